@@ -1,0 +1,17 @@
+"""The parameters of the standard reports. Every job takes them as keyword arguments."""
+
+from datetime import date
+
+# The closing date of the standard reports. It is fixed so that a report can be reproduced; a scheduled run passes its
+# own ``as_of``, or ``None`` for today.
+AS_OF = date(2025, 6, 15)
+
+LEDGERS = ("journal_a", "journal_b", "journal_c")
+
+FOLLOW_UP_DAYS = 14
+LAPSE_START_YEAR = 2018
+ACTIVE_START_YEAR = 2020
+LOOK_BACK_MONTHS = 18
+
+# A backlog is loaded in steps that end before these days, so that a stop loses one step at most.
+LOAD_CUTOFFS = ("2024-01-01", "2025-01-01")
