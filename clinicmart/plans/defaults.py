@@ -15,3 +15,6 @@ LOOK_BACK_MONTHS = 18
 
 # A backlog is loaded in steps that end before these days, so that a stop loses one step at most.
 LOAD_CUTOFFS = ("2024-01-01", "2025-01-01")
+
+# Models learn from the sales before this day, a year before the closing month, so that the year after can test them.
+MODEL_CUTOFF = date(2024, 7, 1)

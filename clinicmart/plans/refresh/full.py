@@ -148,15 +148,16 @@ def full_refresh(
     source: SourceLike,
     *,
     output: Location | None = None,
+    ledgers: Sequence[str] = LEDGERS,
+    ledger_source: SourceLike | None = None,
+    extracts: Mapping[str, Extract] = EXTRACTS,
     limit: int | None = None,
     as_of: DateLike | None = AS_OF,
-    **settings,
 ) -> DataFrame:
-    """Rebuild and publish every dashboard dataset, and report the number of rows and columns of each.
-
-    All settings are those of ``refresh_dashboard``.
-    """
-    refresh = refresh_dashboard(spark, source, output, limit=limit, as_of=as_of, **settings)
+    """Rebuild and publish every dashboard dataset, and report the number of rows and columns of each."""
+    refresh = refresh_dashboard(
+        spark, source, output, ledgers=ledgers, ledger_source=ledger_source, extracts=extracts, limit=limit, as_of=as_of
+    )
     return refresh.sizes().select("dataset", "row_count", "column_count")
 
 
@@ -164,14 +165,18 @@ def limited_refresh(
     spark: SparkSession,
     source: SourceLike,
     *,
-    output: Location | None = None,
+    ledgers: Sequence[str] = LEDGERS,
+    ledger_source: SourceLike | None = None,
+    extracts: Mapping[str, Extract] = EXTRACTS,
     limit: int = 10_000,
     as_of: DateLike | None = AS_OF,
-    **settings,
 ) -> DataFrame:
     """Try out the whole refresh on a limited number of rows, and report the rows fetched and produced.
 
-    The limit cuts customers' histories short, so this shows that the run works and not what the analyses find.
+    The limit cuts customers' histories short, so this shows that the run works and not what the analyses find. For
+    that reason it publishes to scratch space and never replaces the dashboard's data.
     """
-    refresh = refresh_dashboard(spark, source, output, limit=limit, as_of=as_of, **settings)
+    refresh = refresh_dashboard(
+        spark, source, ledgers=ledgers, ledger_source=ledger_source, extracts=extracts, limit=limit, as_of=as_of
+    )
     return refresh.sizes().select("dataset", "fetched_rows", "row_count")

@@ -28,7 +28,7 @@ def _clinic_lines(spark: SparkSession, source: SourceLike) -> DataFrame:
     return Warehouse(spark, source).dated_lines().where(F.col("clinic_tk").isNotNull())
 
 
-def _without_gaps(months: DataFrame, final_month: Column) -> DataFrame:
+def without_gaps(months: DataFrame, final_month: Column) -> DataFrame:
     """Add each clinic's missing months up to ``final_month``, with 0 in every figure."""
     month = F.col("month_index")
     before_next = F.lead(month).over(Window.partitionBy("clinic_tk").orderBy(month)) - 1
@@ -49,7 +49,7 @@ def sales_month_calendar(spark: SparkSession, source: SourceLike) -> DataFrame:
         .agg(F.count_distinct("invoice_date").cast("int").alias("trading_days"), F.count("*").alias("line_count"))
     )
     first_day = month_start("month_index")
-    return _without_gaps(months, F.col("month_index")).select(
+    return without_gaps(months, F.col("month_index")).select(
         "clinic_tk",
         first_day.alias("month_start"),
         month_end("month_index").alias("month_end"),
@@ -122,7 +122,7 @@ def revenue_year_over_year(spark: SparkSession, source: SourceLike, *, as_of: Da
     history = Window.partitionBy("clinic_tk").orderBy("month_index")
     prior = F.col("prior_year_revenue")
     return (
-        _without_gaps(months, F.lit(final_month))
+        without_gaps(months, F.lit(final_month))
         .select(
             "clinic_tk",
             month_start("month_index").alias("month_start"),

@@ -15,11 +15,18 @@ _PLAIN_NAME = r"[A-Za-z_][A-Za-z0-9_$]*"
 _NAME = rf'(?:{_PLAIN_NAME}|\[[\w $-]+\]|"[\w $-]+"|`[\w $-]+`)'
 _QUALIFIED_NAME = re.compile(rf"{_NAME}(?:\.{_NAME}){{0,2}}")
 
-# Without a cursor MySQL ignores the fetch size and sends a whole result at once. The other properties keep
-# one-digit flags and years as numbers, and read the date 0000-00-00 as null.
-_MYSQL_PROPERTIES = "useCursorFetch=true&tinyInt1isBit=false&yearIsDateType=false&zeroDateTimeBehavior=CONVERT_TO_NULL"
-
-_CONNECTOR_CLASSES = {"mysql": "com.mysql.cj.jdbc.Driver", "sqlserver": "com.microsoft.sqlserver.jdbc.SQLServerDriver"}
+_DIALECT_OPTIONS = {
+    "mysql": {
+        "driver": "com.mysql.cj.jdbc.Driver",
+        # Without a cursor MySQL ignores the fetch size and sends a whole result at once.
+        "useCursorFetch": "true",
+        # One-digit flags and years stay numbers, and the date 0000-00-00 is read as null.
+        "tinyInt1isBit": "false",
+        "yearIsDateType": "false",
+        "zeroDateTimeBehavior": "CONVERT_TO_NULL",
+    },
+    "sqlserver": {"driver": "com.microsoft.sqlserver.jdbc.SQLServerDriver"},
+}
 
 # Spark does not pass a row limit on to the database, so it is written in the database's own dialect.
 _STANDARD_LIMIT = "SELECT * FROM {relation} FETCH FIRST {limit} ROWS ONLY"
@@ -78,7 +85,7 @@ class Database(Source):
     def mysql(cls, host: str, database: str, user: str, password: str, port: int = 3306, **tuning) -> "Database":
         """A MySQL database. Its connector jar must be on Spark's class path."""
         _require(host=host, database=database, user=user, password=password)
-        return cls(f"jdbc:mysql://{host}:{port}/{database}?{_MYSQL_PROPERTIES}", user, password, **tuning)
+        return cls(f"jdbc:mysql://{host}:{port}/{database}", user, password, **tuning)
 
     @classmethod
     def sql_server(cls, host: str, database: str, user: str, password: str, port: int = 1433, **tuning) -> "Database":
@@ -96,9 +103,9 @@ class Database(Source):
             "url": self.url,
             "user": self.user,
             "password": self.password,
-            "driver": _CONNECTOR_CLASSES.get(self.dialect),
             "fetchsize": str(self.fetch_size),
             "preferTimestampNTZ": "true",
+            **_DIALECT_OPTIONS.get(self.dialect, {}),
             **self.options,
         }
         return {name: value for name, value in options.items() if value is not None}
