@@ -13,6 +13,6 @@ def has_keyword(name: Column | str, keyword: str) -> Column:
     return F.lower(name).contains(F.lower(F.lit(keyword)))
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A reference to the column with exactly this name, even if the name holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"

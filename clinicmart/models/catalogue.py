@@ -1,25 +1,31 @@
 """Product categories learned from how products are named and sold, as a check on the category keywords."""
 
+import math
 import string
 import unicodedata
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.arguments import whole_number
 from clinicmart.functions.money import line_cost, line_sale, ratio
 from clinicmart.functions.text import CONSULT, DENTAL, has_keyword
 from clinicmart.models.clustering import with_cluster
-from clinicmart.operators.joins import lookup
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize
 
 # A word in fewer names than this is a brand, not a kind of product.
 _COMMON_WORD_PRODUCTS = 4
-# A product's own sales count as much as its name family's once it has this many lines.
-_PRIOR_LINES = 50
-
+# How much a product's name family counts in its sales pattern, against the product's own sales.
+_FAMILY_WEIGHT = 0.8
+# Groups closer than this, in the units of ``_sales_pattern``, are of one kind.
+_SAME_KIND_DISTANCE = 2
+_SMALLEST_UNIT = 0.02
+_MOST_GROUPS = 32
+# A group belongs to a category if the keyword is this many times as common in it as in the whole catalogue.
+_CATEGORY_LIFT = 5
+
+_CATEGORIES = (CONSULT, DENTAL)
 _TRAITS = ("log_price", "cost_share", "fee_share")
 
 
@@ -42,7 +48,7 @@ def _with_name_family(products: DataFrame) -> DataFrame:
 
 
 def _sales_traits(sales: DataFrame) -> DataFrame:
-    """Per product, its paid ``lines`` and the sum over them of each trait: how dear, how costly, and with a fee or not."""
+    """Per product, its paid ``lines`` and their summed traits: how dear, how costly, and whether with a fee."""
     traits = (
         F.log(line_sale()),
         F.least(F.abs(ratio(line_cost(), line_sale())), F.lit(1)),
@@ -55,40 +61,62 @@ def _sales_traits(sales: DataFrame) -> DataFrame:
     )
 
 
-def _smoothed_within_family(products: DataFrame) -> DataFrame:
-    """Turn each trait into a mean, drawn towards that of the name family. An unsold product takes its family's."""
-    usual = {name: f"usual_{name}" for name in _TRAITS}
-    families = products.groupBy("name_family").agg(*(ratio(F.sum(n), F.sum("lines")).alias(usual[n]) for n in _TRAITS))
-    smoothed = {
-        name: F.coalesce(
-            (F.col(name) + _PRIOR_LINES * F.col(usual[name])) / (F.col("lines") + _PRIOR_LINES),
-            ratio(name, "lines"),
-            usual[name],
-        )
-        for name in _TRAITS
-    }
-    return products.join(families, "name_family", "left").withColumns(smoothed).drop(*usual.values())
+def _with_family_traits(products: DataFrame) -> DataFrame:
+    """Add the mean of each trait over all lines of the product's name family."""
+    means = (ratio(F.sum(name), F.sum("lines")).alias(f"family_{name}") for name in _TRAITS)
+    return products.join(products.groupBy("name_family").agg(*means), "name_family", "left")
+
 
+def _sales_pattern(products: DataFrame) -> list[Column]:
+    """A product's mean traits, drawn towards those of its name family. An unsold product takes its family's.
 
-def product_name_groups(spark: SparkSession, source: SourceLike, *, groups: int = 16, seed: int = 0) -> DataFrame:
+    The unit of each trait is how much it differs between like-named products, which are surely of one kind. A trait
+    thus counts for as much as it can tell kinds apart.
+    """
+    lines = F.col("lines")
+    variances = (ratio(F.sum(lines * (ratio(n, lines) - F.col(f"family_{n}")) ** 2), F.sum(lines)) for n in _TRAITS)
+    pattern = []
+    for name, variance in zip(_TRAITS, products.agg(*variances).first()):
+        own, family = ratio(name, lines), F.col(f"family_{name}")
+        mean = F.coalesce(own + _FAMILY_WEIGHT * (family - own), own, family)
+        pattern.append(mean / max(math.sqrt(variance or 0), _SMALLEST_UNIT))
+    return pattern
+
+
+def _group_categories(grouped: DataFrame) -> DataFrame:
+    """Name each group after the keyword that begins a word in most of its names, or in far more than is usual."""
+    words = _plain_words("product_name")
+
+    def share(keyword: str) -> Column:
+        return F.avg(F.exists(words, lambda word: word.startswith(keyword)).cast("int"))
+
+    usual = grouped.agg(*map(share, _CATEGORIES)).first()
+    names = (
+        F.when(share(keyword) > min(0.5, _CATEGORY_LIFT * (usual_share or 0)), keyword)
+        for keyword, usual_share in zip(_CATEGORIES, usual)
+    )
+    return grouped.groupBy("group_no").agg(F.coalesce(*names).alias("category"))
+
+
+def product_name_groups(spark: SparkSession, source: SourceLike, *, seed: int = 0) -> DataFrame:
     """Every product with its learned group, that group's category, and a ``finding`` where the keywords disagree.
 
     Products are clustered by how they sell, and like-named products share their evidence. A group is consult or dental
-    if the keyword picks most of its named products. A product in it without the keyword, such as a "Recheck", is
-    ``missed``. One with a keyword outside such a group, such as "Incidental Supplies", is ``wrongly_picked``. A product
-    that neither sold nor has a name like one that did gets no group.
+    if that word stands out in its names. A product in it without the keyword, such as a "Revisit", is ``missed``. One
+    with a keyword outside such a group, such as "Incidental Supplies", is ``wrongly_picked``. A product that neither
+    sold nor has a name like one that did gets no group.
     """
     warehouse = Warehouse(spark, source)
     named = _with_name_family(warehouse.dimension("product_tk", "product_name"))
-    products = materialize(named.join(_sales_traits(warehouse.sales), "product_tk", "left"), "products")
-    described = _smoothed_within_family(products).dropna(subset=list(_TRAITS))
-    traits = [F.col(name) for name in _TRAITS]
-    grouped = with_cluster(described, "group_no", traits, whole_number(groups, "groups", minimum=1), seed)
+    sold = materialize(named.join(_sales_traits(warehouse.sales), "product_tk", "left"), "products")
+    products = materialize(_with_family_traits(sold), "products")
+    pattern = _sales_pattern(products)
+    described = products.where(pattern[0].isNotNull())
+    grouped = with_cluster(described, "group_no", pattern, _MOST_GROUPS, seed, merge_within=_SAME_KIND_DISTANCE)
 
-    picks = {keyword: has_keyword("product_name", keyword) for keyword in (CONSULT, DENTAL)}
-    majority = F.coalesce(*(F.when(F.avg(picked.cast("int")) > 0.5, keyword) for keyword, picked in picks.items()))
-    categories = grouped.groupBy("group_no").agg(majority.alias("category"))
+    categories = _group_categories(grouped)
 
+    picks = {keyword: has_keyword("product_name", keyword) for keyword in _CATEGORIES}
     category = F.col("category")
     confirmed = F.coalesce(*(F.when(picked & (category == keyword), True) for keyword, picked in picks.items()))
     finding = (
@@ -96,15 +124,13 @@ def product_name_groups(spark: SparkSession, source: SourceLike, *, groups: int
         .when(category.isNotNull(), "missed")
         .when(picks[CONSULT] | picks[DENTAL], "wrongly_picked")
     )
-    return (
-        products.join(grouped.select("product_tk", "group_no").join(categories, "group_no"), "product_tk", "left")
-        .select(
-            "product_tk",
-            "product_name",
-            "name_family",
-            F.coalesce("lines", F.lit(0)).alias("paid_lines"),
-            "group_no",
-            category,
-            finding.alias("finding"),
-        )
+    groups = grouped.select("product_tk", "group_no").join(categories, "group_no")
+    return products.join(groups, "product_tk", "left").select(
+        "product_tk",
+        "product_name",
+        "name_family",
+        F.coalesce("lines", F.lit(0)).alias("paid_lines"),
+        "group_no",
+        category,
+        finding.alias("finding"),
     )

@@ -1,7 +1,10 @@
-"""K-means on standardised columns."""
+"""K-means over columns."""
 
+import math
 from collections.abc import Sequence
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,23 +14,44 @@ from pyspark.sql import functions as F
 _SMALLEST_SPREAD = 1e-12
 
 
-def with_cluster(rows: DataFrame, name: str, features: Sequence[Column], clusters: int, seed: int) -> DataFrame:
-    """Add the column ``name``: each row's cluster, learned with every feature scaled to mean 0 and variance 1.
-
-    Clusters are numbered from 0 in rising order of their first feature, so that the numbers mean something. There are
-    fewer clusters than asked for if there are fewer distinct rows.
-    """
+def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
+    """The features scaled to mean 0 and variance 1 over ``rows``. A constant feature becomes 0."""
     moments = rows.agg(*(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
-    point = [
-        (feature - mean) / spread
+    return [
+        (feature - mean) / spread if (spread or 0) > _SMALLEST_SPREAD else F.lit(0.0)
         for feature, (mean, spread) in zip(features, moments)
-        if (spread or 0) > _SMALLEST_SPREAD
     ]
-    if not point or clusters == 1:
-        return rows.withColumn(name, F.lit(0))
 
+
+def with_cluster(
+    rows: DataFrame, name: str, point: Sequence[Column], clusters: int, seed: int, merge_within: float = 0
+) -> DataFrame:
+    """Add the column ``name``: the cluster of each row's ``point``, numbered from 0 along the first coordinate.
+
+    Args:
+        clusters: how many to look for. There are fewer if there are fewer distinct points.
+        merge_within: clusters whose centres are closer than this become one. Asking for too many clusters and
+            merging them finds out how many there are.
+    """
+    if clusters == 1 or rows.isEmpty():
+        return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(F.array(*point)))
-    model = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed, maxIter=40, tol=5e-3).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).withColumn(name, numbers[F.col(name)]).drop("_point")
+    model = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed, maxIter=40, tol=0.01).fit(points)
+    numbers = _number_clusters(np.array(model.clusterCenters()), merge_within)
+    return model.transform(points).withColumn(name, F.lit(numbers)[F.col(name)]).drop("_point")
+
+
+def _number_clusters(centres: np.ndarray, merge_within: float) -> list[int]:
+    """The final number of each centre, after joining the closest two groups for as long as they are close enough."""
+
+    def middle(group: tuple[int, ...]) -> list[float]:
+        return centres[list(group)].mean(axis=0).tolist()
+
+    groups = {(place,) for place in range(len(centres))}
+    while len(groups) > 1:
+        distance, one, other = min((math.dist(middle(a), middle(b)), a, b) for a, b in combinations(sorted(groups), 2))
+        if distance >= merge_within:
+            break
+        groups = groups - {one, other} | {one + other}
+    numbers = {place: number for number, group in enumerate(sorted(groups, key=middle)) for place in group}
+    return [numbers[place] for place in range(len(centres))]

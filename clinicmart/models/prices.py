@@ -6,7 +6,7 @@ price over cost the fair measure. Only a line without a cost is judged on its ba
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicmart.operators.joins import lookup
@@ -21,35 +21,50 @@ _FEWEST_LINES = 5
 # A line is unusual beyond this many times the deviation that nine in ten of its product's lines stay within.
 _SPREADS = 3
 
-_PRODUCT = ["basis", "product_tk"]
-_CELL = [*_PRODUCT, "clinic_tk", "sale_year"]
+_PRODUCT = ("basis", "product_tk")
+_CELL = (*_PRODUCT, "clinic_tk", "sale_year")
 # The usual price is the sum of these effects: the product's own, the price level of the clinic in that year, and what
 # the clinic charged differently for the product in that year.
-_EFFECTS = {"product_effect": _PRODUCT, "clinic_effect": ["basis", "clinic_tk", "sale_year"], "cell_effect": _CELL}
+_EFFECTS = (_PRODUCT, ("basis", "clinic_tk", "sale_year"), _CELL)
 
 
-def _learn_usual_prices(histogram: DataFrame) -> DataFrame:
-    """The ``usual`` step and the ``spread`` of each product, clinic and year, by medians, which errors do not move."""
+def _with_quantile(histogram: DataFrame, key: tuple[str, ...], value: Column, level: float) -> DataFrame:
+    """Add the exact ``quantile`` of a value within ``key``, or null for too few lines. It is never a lone maximum."""
+    lines, group = F.sum("count"), Window.partitionBy(*key)
+    so_far, in_all = lines.over(group.orderBy("value")), lines.over(group)
+    quantiles = materialize(
+        histogram.groupBy(*key, value.alias("value"))
+        .agg(lines.alias("count"))
+        .withColumn("reached", (so_far > level * (in_all - 1)) & (in_all >= _FEWEST_LINES))
+        .where(F.col("reached"))
+        .groupBy(*key)
+        .agg(F.min("value").alias("quantile"))
+        .select(F.struct(*key).alias("key"), "quantile"),
+        "price-quantiles",
+    )
+    return lookup(histogram.withColumn("key", F.struct(*key)), quantiles, "key").drop("key")
+
 
-    def quantile(value: Column, level: float, key: list[str], name: str) -> DataFrame:
-        estimate = F.when(F.sum("count") >= _FEWEST_LINES, F.round(F.percentile(value, level, F.col("count"))))
-        return materialize(histogram.groupBy(*key).agg(estimate.alias(name)).dropna(subset=name), "price-effects")
+def _unusual_steps(histogram: DataFrame, factor: float) -> DataFrame:
+    """The entries of a histogram of price steps that lie far from the usual price, with their ``deviation``.
 
-    usual = F.lit(0)
-    for name, key in _EFFECTS.items():
-        histogram = lookup(histogram, quantile(F.col("step") - usual, 0.5, key, name), key)
-        usual += F.col(name) if key == _PRODUCT else F.coalesce(name, F.lit(0))
-    histogram = lookup(histogram, quantile(F.abs(F.col("step") - usual), 0.9, _PRODUCT, "spread"), _PRODUCT, "inner")
-    cells = histogram.select(F.struct(*_CELL).alias("cell"), usual.alias("usual"), "spread").distinct()
-    return materialize(cells, "usual-prices")
+    Each effect is the median, which errors do not move, of what the earlier effects leave unexplained.
+    """
+    deviation, quantile = F.col("deviation"), F.col("quantile")
+    histogram = histogram.withColumn("deviation", F.col("step"))
+    for key in _EFFECTS:
+        explained = _with_quantile(histogram, key, deviation, 0.5)
+        histogram = explained.withColumn("deviation", deviation - F.coalesce(quantile, F.lit(0))).drop("quantile")
+    far = (F.abs(deviation) > _STEPS * math.log(factor)) & (F.abs(deviation) > _SPREADS * quantile)
+    return _with_quantile(histogram, _PRODUCT, F.abs(deviation), 0.9).where(far)
 
 
-def unusual_sale_lines(spark: SparkSession, source: SourceLike, *, factor: float = 2.0) -> DataFrame:
+def unusual_sale_lines(spark: SparkSession, source: SourceLike, *, factor: float = 2.5) -> DataFrame:
     """The lines priced far from what their product usually costs the customer at that clinic in that year.
 
     A line must be off by at least ``factor``, up or down, and by much more than the product's prices normally vary.
     ``price_ratio`` is its ``unit_sale`` over the ``usual_price``, and ``basis`` says whether that price was scaled by
-    the line's cost. Refunds are judged like sales, and free items are taken to be meant.
+    the line's cost. Refunds are judged like sales. Free items, and by default half prices, are taken to be meant.
     """
     if factor <= 1:
         raise ValueError(f"factor must be above 1, got {factor!r}")
@@ -62,15 +77,15 @@ def unusual_sale_lines(spark: SparkSession, source: SourceLike, *, factor: float
         .withColumn("sale_year", F.year("invoice_date"))
         .withColumns({basis: F.rint(_STEPS * F.log(measure)).cast("int") for basis, measure in measures.items()})
     )
-    steps = lines.unpivot(_CELL[1:], list(measures), "basis", "step").dropna(subset="step")
-    usual_prices = _learn_usual_prices(materialize(steps.groupBy(*_CELL, "step").count(), "price-histogram"))
+    steps = lines.unpivot(list(_CELL[1:]), list(measures), "basis", "step").dropna(subset="step")
+    histogram = materialize(steps.groupBy(*_CELL, "step").count(), "price-histogram")
+    entry = F.struct(*_CELL, "step").alias("entry")
+    flagged = materialize(_unusual_steps(histogram, factor).select(entry, "deviation"), "unusual-prices")
 
-    lines = lines.withColumn("basis", F.when(F.col("cost").isNotNull(), "cost").otherwise("price"))
-    deviation = F.coalesce("cost", "price") - F.col("usual")
-    unusual = lookup(lines.withColumn("cell", F.struct(*_CELL)), usual_prices, "cell", "inner").where(
-        F.abs(deviation) > F.greatest(_SPREADS * F.col("spread"), F.lit(_STEPS * math.log(factor)))
-    )
-    price_ratio = F.exp(deviation / _STEPS)
+    basis = F.when(F.col("cost").isNotNull(), "cost").otherwise("price")
+    judged = lines.withColumns({"basis": basis, "step": F.coalesce("cost", "price")}).select("*", entry)
+    unusual = lookup(judged, flagged, "entry", "inner")
+    price_ratio = F.exp(F.col("deviation") / _STEPS)
     return warehouse.attach(unusual, "product_tk", "product_name").select(
         "sale_id",
         "visit_id",

@@ -40,7 +40,7 @@ def product_recommendations(
     history = warehouse.customer_lines().where(F.col("invoice_date") < calendar_date(cutoff, "cutoff"))
     # Only products of the catalogue are collected, so its size bounds even the walk-in account's set.
     baskets = materialize(
-        warehouse.attach(history, "product_tk", how="left_semi")
+        warehouse.with_known(history, "product_tk")
         .groupBy(F.col("customer_tk").cast("bigint").alias("customer_tk"))
         .agg(F.sort_array(F.collect_set(F.col("product_tk").cast("bigint"))).alias("products")),
         "histories",

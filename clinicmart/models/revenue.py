@@ -67,7 +67,7 @@ def clinic_revenue_forecast(spark: SparkSession, source: SourceLike, *, cutoff:
     warehouse = Warehouse(spark, source)
     first = index_of_month(calendar_date(cutoff, "cutoff"))
     sold = (
-        warehouse.attach(warehouse.dated_lines(), "clinic_tk", how="left_semi")
+        warehouse.with_known(warehouse.dated_lines(), "clinic_tk")
         .where(F.col("invoice_date") <= last_day_of(first + 11))
         .groupBy("clinic_tk", month_index("invoice_date").alias("month_index"))
         .agg(revenue().alias("revenue"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.functions.arguments import DateLike, whole_number
-from clinicmart.models.clustering import with_cluster
+from clinicmart.models.clustering import standardized, with_cluster
 from clinicmart.models.regression import log_size
 from clinicmart.plans.customers.value import customer_value
 from clinicmart.plans.defaults import AS_OF
@@ -17,8 +17,8 @@ def customer_segments(
 ) -> DataFrame:
     """Group the customers into segments of similar recency, visit frequency and spending. Segment 0 spends least.
 
-    The three are compared as logarithms, or the walk-in account and a few breeders would get the segments to themselves.
+    The three are compared as logarithms, or the walk-in account and a few breeders would take most segments.
     """
     customers = materialize(customer_value(Warehouse(spark, source), as_of), "customer-value")
-    features = [log_size(name) for name in ("revenue", "visit_days", "recency_days")]
-    return with_cluster(customers, "segment", features, whole_number(segments, "segments", minimum=1), seed)
+    point = standardized(customers, [log_size(name) for name in ("revenue", "visit_days", "recency_days")])
+    return with_cluster(customers, "segment", point, whole_number(segments, "segments", minimum=1), seed)

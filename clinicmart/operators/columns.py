@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from clinicmart.functions.text import column
+from clinicmart.functions.text import quoted
 
 _PROBE_ROWS = 200
 
@@ -22,7 +22,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def has_value(field: StructField) -> Column:
     """Whether a row has a value in this column. Null and NaN are missing; 0 and empty text are values."""
-    value = column(field.name)
+    value = F.col(quoted(field.name))
     if isinstance(field.dataType, FloatType | DoubleType):
         return value.isNotNull() & ~F.isnan(value)
     return value.isNotNull()
@@ -34,11 +34,14 @@ def drop_empty_columns(rows: DataFrame) -> DataFrame:
     A look at a few rows proves most columns filled. Only the others are then checked over the whole table, which for
     columnar files reads next to nothing.
     """
-    fields = rows.schema.fields
-    probe = rows.select(*map(has_value, fields)).take(_PROBE_ROWS)
-    undecided = [field for place, field in enumerate(fields) if not any(row[place] for row in probe)]
+    # Columns are addressed by position, because a query's result may repeat a name.
+    names = {f"column{place}": name for place, name in enumerate(rows.columns)}
+    numbered = rows.toDF(*names)
+    flags = numbered.select(*(has_value(field).alias(field.name) for field in numbered.schema))
+    probe = flags.take(_PROBE_ROWS)
+    undecided = [column for column in names if not any(row[column] for row in probe)]
     if not probe or not undecided:
         return rows
-    filled = rows.agg(*(F.bool_or(has_value(field)) for field in undecided)).first()
-    empty = {field.name for field, found in zip(undecided, filled) if not found}
-    return rows.select(*(column(name) for name in rows.columns if name not in empty))
+    filled = dict(zip(undecided, flags.agg(*map(F.bool_or, undecided)).first()))
+    kept = [column for column in names if filled.get(column, True)]
+    return numbered.select(*kept).toDF(*map(names.get, kept))

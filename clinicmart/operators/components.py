@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if remaining.isEmpty():
             break
         merges.append(_merge_targets(remaining, step))
-        remaining = _simple_graph(_follow(_follow(remaining, "a", merges[-1]), "b", merges[-1], sample_from=remaining))
+        remaining = _simple_graph(_follow(_follow(remaining, "a", merges[-1]), "b", merges[-1], keys_from=remaining))
 
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for earlier in reversed(merges):
@@ -47,7 +47,7 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     return materialize(neighbours.groupBy("node").agg(first.alias("component")), "merges")
 
 
-def _follow(rows: DataFrame, name: str, merges: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def _follow(rows: DataFrame, name: str, merges: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in the column ``name`` by the nodes that they were merged into."""
-    moved = lookup(rows, merges.toDF(name, "_target"), name, sample_from=sample_from)
+    moved = lookup(rows, merges.toDF(name, "_target"), name, keys_from=keys_from)
     return moved.withColumn(name, F.coalesce("_target", name)).drop("_target")

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.text import column
 from clinicmart.storage.files import source_bytes
 
 BROADCAST_BYTES_SETTING = "spark.clinicmart.broadcastBytes"
@@ -42,31 +41,44 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    sample_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, keeping the columns of ``rows`` first and in their order.
+    """Join ``rows`` to ``table``, which has one row per key. The columns of ``rows`` stay first and in their order.
 
-    A table that is known to be small is broadcast. Otherwise a sample of the key columns finds the hot keys, and
-    those are salted. The sample only steers where rows go; the result is that of the plain join either way.
+    A table that is known to be small is broadcast. If the rows are, as in a nightly batch, their keys are broadcast to
+    pick the few table rows needed. Otherwise a sample of the key columns finds the hot keys, and those are salted. The
+    sample only steers where rows go; the result is always that of the plain join.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        sample_from: rows with the same hot keys that are cheaper to read, such as the fact table before its joins.
+        keys_from: a superset of the rows that is cheaper to read, such as the fact table before its joins.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"lookup cannot do a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
-    clashes = sorted(set(added) & set(rows.columns))
-    if clashes:
+    clashes = sorted(set(table.columns) & set(rows.columns) - set(keys))
+    if clashes and how in ("left", "inner"):
         raise ValueError(f"both sides of the join have the columns {', '.join(clashes)}")
 
     if fits_in_memory(table):
-        joined = rows.join(F.broadcast(table), keys, how)
-    else:
-        hot = None if rows.isStreaming else _hot_keys(rows if sample_from is None else sample_from, keys)
-        joined = rows.join(table, keys, how) if hot is None else _salted_join(rows, table, keys, how, hot)
-    return joined.select(*map(column, rows.columns + added))
+        return _join(rows, F.broadcast(table), keys, how)
+    if how == "left_semi":
+        # The same rows, but Spark would move a semi join, and its shuffle, ahead of the joins that thin them out.
+        table, how = table.select(*keys), "inner"
+    if rows.isStreaming:
+        return _join(rows, table, keys, how)
+    key_source = rows if keys_from is None else keys_from
+    if fits_in_memory(key_source):
+        return _join(rows, table.join(F.broadcast(key_source.select(*keys).distinct()), keys, "left_semi"), keys, how)
+    hot = _hot_keys(key_source, keys)
+    return _join(rows, table, keys, how) if hot is None else _salted_join(rows, table, keys, how, hot)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Like a join on column names, except that the keys are not moved to the front."""
+    aliases = {key: f"_table_{key}" for key in keys}
+    equal = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -104,7 +116,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
     slices = F.coalesce("_slices", F.lit(1))
     dealt = with_slices(rows).withColumn("_slice", F.spark_partition_id() % slices).drop("_slices")
     copied = with_slices(table).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
-    return dealt.join(copied, [*keys, "_slice"], how)
+    return _join(dealt, copied, [*keys, "_slice"], how).drop("_slice")
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

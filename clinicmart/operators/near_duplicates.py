@@ -1,6 +1,6 @@
 """Pairs of records whose texts are at most one typing error apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.storage.scratch import materialize
@@ -54,19 +54,23 @@ def _other(rows: DataFrame) -> DataFrame:
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs of texts that become equal when one loses a character, or when both lose the one at the same place.
 
-    Each text is shuffled as one hash per character. Barring a collision of hashes, every candidate is a true match.
+    Each text is shuffled as one hash per character. The texts are distinct, so those that share a variant are bounded
+    by its length times the alphabet. Barring a collision of hashes, every candidate is a true match.
     """
     cut = F.col("cut")
     remainder = F.when(cut == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), cut, F.lit(1)))
-    variants = texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
-        F.xxhash64("group", remainder).alias("variant"), cut, "text_id"
+    variants = materialize(
+        texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select(F.xxhash64("group", remainder).alias("variant"), cut, "text_id")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("variant")))
+        .where(F.col("sharers") > 1),
+        "variants",
     )
     one_changed = (cut == F.col("other_cut")) & (F.col("text_id") < F.col("other_text_id"))
     one_inserted = (cut == 0) & (F.col("other_cut") > 0) & (F.col("text_id") != F.col("other_text_id"))
     ids = ("text_id", "other_text_id")
     return (
-        # Spark would size this side by the texts, which are many times smaller, and might try to broadcast it.
-        variants.join(_other(variants).hint("merge"), F.col("variant") == F.col("other_variant"))
+        variants.join(_other(variants), F.col("variant") == F.col("other_variant"))
         .where(one_changed | one_inserted)
         .select(F.least(*ids), F.greatest(*ids))
         .toDF(*ids)

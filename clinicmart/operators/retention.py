@@ -1,7 +1,7 @@
 """Who stays and who leaves: lapsed and active customers.
 
-Both questions are answered on one row per customer and month, for all periods in a single pass. Only the verdict is
-joined back to the wide sale lines.
+Both questions are answered on one row per customer and month, for all periods in a single pass. The answers are packed
+into one short list per customer, bounded by the calendar, and only that is joined back to the wide sale lines.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike, as_of_date, require_columns, whole_number
 from clinicmart.functions.dates import each_between, index_of_month, month_end, month_index, month_start, period_label
-from clinicmart.functions.text import column
 from clinicmart.operators.joins import lookup
 
 # A customer has lapsed after this many calendar months without a purchase.
@@ -83,51 +82,47 @@ def lapse_periods(spark: SparkSession, anchors: MonthRange) -> DataFrame:
     )
 
 
-def with_lapse_range(months: DataFrame) -> DataFrame:
-    """Add the anchors ``lapsed_from`` to ``lapsed_to`` at which a month's purchases are those of a lapsed customer.
+def lapse_runs(months: DataFrame) -> DataFrame:
+    """From ``purchase_months``, each run of anchors ``first`` to ``last`` at which a customer is lapsed.
 
-    A month lies in the earlier year of the 12 anchors after it. Of these, the lapsed ones come after the customer's
-    last purchase within that reach, and at least a year before the purchase after it. The range is often empty.
+    A run starts right after a purchase. It ends when that purchase is over a year old, or the next comes into view.
     """
     month = F.col("month_index")
-    last_in_reach = F.max(month).over(customer_months().rangeBetween(0, LAPSE_MONTHS - 1))
-    comeback = F.min(month).over(customer_months().rangeBetween(LAPSE_MONTHS, 2 * LAPSE_MONTHS - 1))
-    return months.withColumns(
-        {"lapsed_from": last_in_reach + 1, "lapsed_to": F.least(month + LAPSE_MONTHS, comeback - LAPSE_MONTHS)}
+    last = F.least(month + LAPSE_MONTHS, F.lead(month).over(customer_months()) - LAPSE_MONTHS)
+    runs = months.select("customer_tk", (month + 1).alias("first"), last.alias("last"))
+    return runs.where(F.col("first") <= F.col("last"))
+
+
+def lapses_per_customer(lines: DataFrame) -> DataFrame:
+    """One row per customer who ever lapsed, with their runs in ``_lapses``. There is at most one run a year."""
+    runs = lapse_runs(purchase_months(lines))
+    return runs.groupBy("customer_tk").agg(F.collect_list(F.struct("first", "last")).alias("_lapses"))
+
+
+def repeat_per_lapsed_period(lines: DataFrame, anchors: MonthRange) -> DataFrame:
+    """Turn lines that carry their customer's ``_lapses`` into one row per lapsed anchor, labelled ``l_period``."""
+    month = month_index("invoice_date")
+    always = F.array(F.struct(F.lit(anchors.first).alias("first"), F.lit(anchors.last).alias("last")))
+    runs = F.when(F.col("customer_tk").isNull(), always).otherwise(F.col("_lapses"))
+    each_anchor = anchors.each_within(F.greatest("_run.first", month + 1), F.least("_run.last", month + LAPSE_MONTHS))
+    repeated = (
+        lines.where(F.col("invoice_date").isNotNull())
+        .withColumn("_run", F.explode(runs))
+        .withColumn("_anchor", each_anchor)
     )
+    labels = lapse_periods(lines.sparkSession, anchors).select(F.col("anchor").alias("_anchor"), "l_period")
+    return lookup(repeated, labels, "_anchor", "inner").drop("_lapses", "_run", "_anchor")
 
 
-def lapsed_customer_lines(
-    sales: DataFrame, start_year: int = 2018, as_of: DateLike | None = None, *, history: DataFrame | None = None
-) -> DataFrame:
+def lapsed_customer_lines(sales: DataFrame, start_year: int = 2018, as_of: DateLike | None = None) -> DataFrame:
     """For every anchor month, the previous year's lines of the customers who bought nothing in the following year.
 
     The result has all input columns and ``l_period``, the label of the anchor. Periods overlap, so a line appears up
     to 12 times. A line without a customer cannot be followed by another purchase and is always lapsed.
-
-    Args:
-        history: the ``customer_tk`` and ``invoice_date`` of all lines, for when ``sales`` holds only some of them,
-            such as one clinic's, or is costly to compute twice. By default it is ``sales`` itself.
     """
     require_columns(sales, "customer_tk", "invoice_date")
-    history = sales if history is None else history
     anchors = lapse_anchors(start_year, as_of)
-    lapses = (
-        with_lapse_range(purchase_months(history))
-        .where(F.col("lapsed_from") <= F.col("lapsed_to"))
-        .withColumnsRenamed({"month_index": "_month", "lapsed_from": "_from", "lapsed_to": "_to"})
-    )
-
-    month = F.col("_month")
-    lines, all_lines = (rows.withColumn("_month", month_index("invoice_date")) for rows in (sales, history))
-    in_reach = lines.where(month.between(anchors.first - LAPSE_MONTHS, anchors.last - 1))
-    lapsed = lookup(in_reach, lapses, ["customer_tk", "_month"], sample_from=all_lines).where(
-        F.col("_from").isNotNull() | F.col("customer_tk").isNull()
-    )
-    each_anchor = anchors.each_within(F.coalesce("_from", month + 1), F.coalesce("_to", month + LAPSE_MONTHS))
-    labels = lapse_periods(sales.sparkSession, anchors).select(F.col("anchor").alias("_anchor"), "l_period")
-    labelled = lookup(lapsed.withColumn("_anchor", each_anchor), labels, "_anchor", "inner")
-    return labelled.select(*map(column, sales.columns), "l_period")
+    return repeat_per_lapsed_period(lookup(sales, lapses_per_customer(sales), "customer_tk"), anchors)
 
 
 def bought_within(look_back: int) -> Column:
@@ -136,9 +131,19 @@ def bought_within(look_back: int) -> Column:
     return F.coalesce(away <= whole_number(look_back, "months"), F.lit(False))
 
 
-def active_months(months: DataFrame, look_back: int) -> DataFrame:
-    """Those of the ``purchase_months`` that come at most ``look_back`` months after the customer's previous one."""
-    return months.withColumn("again", bought_within(look_back)).where(F.col("again")).drop("again")
+def active_months_per_customer(months: DataFrame, look_back: int, reported: MonthRange) -> DataFrame:
+    """From ``purchase_months``, one row per customer who is active in a reported month, with ``_active_months``."""
+    return (
+        months.withColumn("again", bought_within(look_back))
+        .where(F.col("again") & reported.contains(F.col("month_index")))
+        .groupBy("customer_tk")
+        .agg(F.collect_list("month_index").alias("_active_months"))
+    )
+
+
+def in_active_month(month: Column) -> Column:
+    """For rows that carry their customer's ``_active_months``: whether this month is one of them."""
+    return F.array_contains("_active_months", month)
 
 
 def active_customer_lines(
@@ -155,10 +160,10 @@ def active_customer_lines(
     An earlier line in the same month does not count. Columns are unchanged.
     """
     require_columns(visits, "customer_tk", date_column)
-    reported = reporting_months(start_year, as_of).contains(F.col("_month"))
-    active = active_months(purchase_months(visits, date_column), months).withColumnRenamed("month_index", "_month")
-    lines = visits.withColumn("_month", month_index(date_column))
-    return lookup(lines.where(reported), active.where(reported), ["customer_tk", "_month"], "left_semi").drop("_month")
+    reported, month = reporting_months(start_year, as_of), month_index(date_column)
+    active = active_months_per_customer(purchase_months(visits, date_column), months, reported)
+    lines = lookup(visits.where(reported.contains(month)), active, "customer_tk", "inner")
+    return lines.where(in_active_month(month)).drop("_active_months")
 
 
 def distinct_customers(lines: DataFrame) -> DataFrame:

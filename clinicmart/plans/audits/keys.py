@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.money import revenue, total
-from clinicmart.functions.text import column
+from clinicmart.functions.text import quoted
 from clinicmart.operators.columns import stack
 from clinicmart.operators.joins import lookup
 from clinicmart.sources.base import SourceLike
@@ -35,6 +35,7 @@ def warehouse_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     Rows are counted per key value before they meet the dimensions, so the join sees each value once.
     """
     warehouse = Warehouse(spark, source)
+    warehouse.open_sales_with(*DIMENSIONS)
     audited = ("table_name", "column_name")
     uses = stack(
         warehouse.table(table).unpivot([], list(keys), "column_name", "key").withColumn("table_name", F.lit(table))
@@ -68,6 +69,7 @@ def warehouse_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def _with_missing_dimensions(warehouse: Warehouse) -> DataFrame:
     """All sale lines with their clinic's ``owner_tk`` and ``missing``, the sorted list of dimensions they fail."""
+    warehouse.open_sales_with(*DIMENSIONS)
     lines = lookup(warehouse.sales, warehouse.owned_clinics().select("clinic_tk", "owner_tk"), "clinic_tk")
     failed = {}
     for name, key in _VISIT_KEYS.items():
@@ -75,7 +77,7 @@ def _with_missing_dimensions(warehouse: Warehouse) -> DataFrame:
         failed[name] = F.col(f"_has_{name}").isNull()
     failed["practice"] = ~failed["clinic"] & F.col("owner_tk").isNull()
     missing = F.concat_ws(",", *(F.when(failed[name], name) for name in sorted(failed)))
-    return lines.select(*map(column, warehouse.sales.columns), "owner_tk", missing.alias("missing"))
+    return lines.select(*map(quoted, warehouse.sales.columns), "owner_tk", missing.alias("missing"))
 
 
 def dropped_visit_lines(spark: SparkSession, source: SourceLike, *, output: Location | None = None) -> DataFrame:

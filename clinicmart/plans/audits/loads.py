@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.functions.text import column
+from clinicmart.functions.text import quoted
 from clinicmart.operators.joins import lookup
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def repeated_sale_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
     repeated = sales.groupBy("sale_id").count().where(F.col("count") > 1)
     return (
         lookup(sales, repeated, "sale_id", "left_semi")
-        .groupBy(*map(column, sales.columns))
+        .groupBy(*map(quoted, sales.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy("sale_id")
         .agg(

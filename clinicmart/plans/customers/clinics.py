@@ -33,7 +33,7 @@ def clinic_transfers(spark: SparkSession, source: SourceLike) -> DataFrame:
     warehouse = Warehouse(spark, source)
     owners = warehouse.dimension("clinic_tk", "practice_tk")
     moves = (
-        warehouse.attach(warehouse.customer_lines(), "clinic_tk", how="left_semi")
+        warehouse.with_known(warehouse.customer_lines(), "clinic_tk")
         .groupBy("customer_tk", "invoice_date")
         .agg(F.min("clinic_tk").alias("to_clinic_tk"))
         .withColumn("from_clinic_tk", F.lag("to_clinic_tk").over(customer_timeline()))

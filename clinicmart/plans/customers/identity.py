@@ -44,7 +44,7 @@ def customer_households(spark: SparkSession, source: SourceLike) -> DataFrame:
     keepers = materialize(warehouse.sales.select("customer_tk", "patient_tk").dropna().distinct(), "keepers")
     known_keepers = keepers
     for key in keepers.columns:
-        known_keepers = lookup(known_keepers, warehouse.dimension(key), key, "left_semi", sample_from=keepers)
+        known_keepers = lookup(known_keepers, warehouse.dimension(key), key, "left_semi", keys_from=keepers)
     numbered = warehouse.dimension("customer_tk", "customer_id").where(F.col("customer_id") != "")
 
     links = _links_through(known_keepers, "patient_tk").union(_links_through(numbered, "customer_id"))

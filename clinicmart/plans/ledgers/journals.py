@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.functions.text import column
+from clinicmart.functions.text import quoted
 from clinicmart.operators.columns import drop_empty_columns, has_value, stack
 from clinicmart.plans.defaults import LEDGERS
 from clinicmart.sources.base import SourceLike
@@ -39,7 +39,7 @@ def journals_limited(
     """A preview of at most ``limit`` rows of each ledger, or all for ``None``, in the columns that they all have."""
     tables = read_ledgers(spark, source, ledgers, limit)
     shared = [name for name in tables[ledgers[0]].columns if all(name in rows.columns for rows in tables.values())]
-    return label_and_stack({name: rows.select(*map(column, shared)) for name, rows in tables.items()})
+    return label_and_stack({name: rows.select(*map(quoted, shared)) for name, rows in tables.items()})
 
 
 def journal_empty_columns(spark: SparkSession, source: SourceLike, *, ledgers: Sequence[str] = LEDGERS) -> DataFrame:

@@ -1,19 +1,21 @@
 """Rebuilding and publishing every dashboard dataset in one run."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike, as_of_date, row_limit
 from clinicmart.operators.columns import stack
+from clinicmart.operators.joins import fits_in_memory
 from clinicmart.operators.retention import active_customer_lines, lapsed_customer_lines
 from clinicmart.operators.sequences import dental_visits_after_consult, follow_up_lines
 from clinicmart.plans.defaults import AS_OF, LEDGERS
 from clinicmart.plans.ledgers.journals import journals_union
+from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import roster_view, sales_view, visit_view
 from clinicmart.sources.warehouse import Warehouse
@@ -40,6 +42,9 @@ DATASETS = {
     "active_customers": "visit_lines",
 }
 
+# A limited run first tries this many sale lines per row wanted.
+_SPARE_LINES = 4
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -89,37 +94,49 @@ def refresh_dashboard(
     limit, today = row_limit(limit), as_of_date(as_of)
     _check_settings(spark, source, ledgers, extracts)
     warehouse = Warehouse(spark, source)
-
-    def extract(name: str) -> DataFrame:
-        if isinstance(extracts[name], str):
-            return warehouse.source.query(spark, extracts[name], limit)
-        rows = extracts[name](warehouse)
-        return rows if limit is None else rows.limit(limit)
-
-    inputs = {name: extract(name) for name in EXTRACTS}
-    ledger_source = source if ledger_source is None else ledger_source
-    inputs["journals_union"] = journals_union(spark, ledger_source, ledgers=ledgers, limit=limit)
+    inputs = {name: _extract(warehouse, extracts[name], limit) for name in EXTRACTS}
+    inputs["journals_union"] = journals_union(spark, ledger_source or source, ledgers=ledgers, limit=limit)
+    with new_release(spark, output_folder(spark, output, "dashboard")) as release:
+        return Refresh(release, _write_datasets(spark, inputs, release, today))
+
+
+def _extract(warehouse: Warehouse, definition: Extract, limit: int | None) -> DataFrame:
+    if isinstance(definition, str):
+        return warehouse.source.query(warehouse.spark, definition, limit)
+    if limit is None:
+        return definition(warehouse)
+    if definition in (sales_view, visit_view) and not fits_in_memory(warehouse.sales):
+        # These work line by line, so a few lines usually fill the limit. Only if they do not are all lines joined.
+        few_lines = materialize(warehouse.sales.limit(_SPARE_LINES * limit), "trial")
+        rows = materialize(definition(warehouse.replacing(f_sales=few_lines)).limit(limit), "trial")
+        if rows.count() == limit:
+            return rows
+    return definition(warehouse).limit(limit)
+
+
+def _write_datasets(
+    spark: SparkSession, inputs: Mapping[str, DataFrame], release: str, as_of: date
+) -> dict[str, DataFrame]:
+    """Store each extract and then the analyses made from it, and return them all as stored."""
     analyses = {
         "follow_up_consults": follow_up_lines,
         "dental_after_consult": dental_visits_after_consult,
-        "lapsed_clients": lambda sales: lapsed_customer_lines(sales, as_of=today),
-        "active_customers": lambda visits: active_customer_lines(visits, as_of=today),
+        "lapsed_clients": lambda sales: lapsed_customer_lines(sales, as_of=as_of),
+        "active_customers": lambda visits: active_customer_lines(visits, as_of=as_of),
     }
 
-    with new_release(spark, output_folder(spark, output, "dashboard")) as release:
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        if name not in DATASETS:
+            return materialize(rows, "extract")
+        rows.write.parquet(f"{release}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{release}/{name}")
+
+    def store_with_analyses(extract: str) -> dict[str, DataFrame]:
+        rows = store(extract, inputs[extract])
+        made_from_it = [name for name in analyses if DATASETS[name] == extract]
+        return {extract: rows, **concurrently(spark, lambda name: store(name, analyses[name](rows)), made_from_it)}
 
-        def store(name: str) -> DataFrame:
-            rows = analyses[name](pending[DATASETS[name]].result()) if name in analyses else inputs[name]
-            if name not in DATASETS:
-                return materialize(rows, "extract")
-            rows.write.parquet(f"{release}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{release}/{name}")
-
-        pending = {}
-        with ThreadPoolExecutor(len(inputs) + len(analyses)) as pool:
-            for name in (*inputs, *analyses):
-                pending[name] = pool.submit(inheritable_thread_target(spark)(store), name)
-        return Refresh(release, {name: result.result() for name, result in pending.items()})
+    return dict(ChainMap(*concurrently(spark, store_with_analyses, inputs).values()))
 
 
 def _check_settings(

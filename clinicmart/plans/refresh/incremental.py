@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.arguments import DateLike, calendar_date
 from clinicmart.functions.dates import month_start
 from clinicmart.functions.money import total
-from clinicmart.operators.retention import lapse_anchors, purchase_months, with_lapse_range
+from clinicmart.operators.retention import lapse_anchors, lapse_runs, purchase_months
 from clinicmart.plans.defaults import AS_OF, LAPSE_START_YEAR, LOAD_CUTOFFS
 from clinicmart.plans.refresh.batches import arrived, instant, ordered_cutoffs
 from clinicmart.sources.base import SourceLike
@@ -104,12 +104,11 @@ class LapseList:
         Only the anchors with a change are rewritten, so repeating an update writes nothing.
         """
         self._record_purchases(warehouse, loaded_before)
-        each_anchor = lapse_anchors(start_year, as_of).each_within(F.col("lapsed_from"), F.col("lapsed_to"))
+        each_anchor = lapse_anchors(start_year, as_of).each_within(F.col("first"), F.col("last"))
         wanted = (
-            with_lapse_range(self.months.read().distinct())
+            lapse_runs(self.months.read().distinct())
             .withColumn("anchor", each_anchor)
             .select(month_start("anchor").alias("anchor_month"), "customer_tk")
-            .distinct()
         )
         if not self.lapses.exists:
             self.lapses.replace(wanted)

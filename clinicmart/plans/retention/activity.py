@@ -8,10 +8,11 @@ from clinicmart.functions.dates import month_index, month_start
 from clinicmart.functions.money import revenue, total
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.retention import (
-    active_customer_lines,
-    active_months,
+    MonthRange,
+    active_months_per_customer,
     bought_within,
     customer_months,
+    in_active_month,
     purchase_months,
     reporting_months,
 )
@@ -26,6 +27,10 @@ from clinicmart.storage.tables import StoredTable
 _SKETCH_BITS = 13
 
 
+def _active_months(attendance: DataFrame, look_back: int, reported: MonthRange) -> DataFrame:
+    return active_months_per_customer(attendance.select("customer_tk", "month_index").distinct(), look_back, reported)
+
+
 def active_customers(
     spark: SparkSession,
     source: SourceLike,
@@ -35,9 +40,11 @@ def active_customers(
     as_of: DateLike | None = AS_OF,
 ) -> DataFrame:
     """Each month's visit lines of the customers who had also bought in the months before it."""
-    return visit_view(
-        Warehouse(spark, source), pick=lambda lines: active_customer_lines(lines, start_year, months, as_of)
-    )
+    warehouse = Warehouse(spark, source)
+    reported, month = reporting_months(start_year, as_of), month_index("date_field")
+    active = _active_months(warehouse.attendance(), months, reported)
+    lines = visit_view(warehouse, pick=lambda lines: lines.where(reported.contains(month)), per_customer=active)
+    return lines.where(in_active_month(month)).drop("_active_months")
 
 
 def active_customer_counts(
@@ -49,18 +56,12 @@ def active_customer_counts(
     as_of: DateLike | None = AS_OF,
 ) -> DataFrame:
     """Each clinic's customers per month, with the number, animals and revenue of the active ones."""
-    reported = reporting_months(start_year, as_of).contains(F.col("month_index"))
-    attendance = materialize(
-        Warehouse(spark, source)
-        .complete_lines()
-        .groupBy("clinic_tk", month_index("invoice_date").alias("month_index"), "customer_tk", "patient_tk")
-        .agg(revenue().alias("revenue")),
-        "attendance",
-    )
-    returning = active_months(attendance.select("customer_tk", "month_index").distinct(), months).where(reported)
+    reported, month = reporting_months(start_year, as_of), F.col("month_index")
+    attendance = materialize(Warehouse(spark, source).attendance(revenue().alias("revenue")), "attendance")
     active = F.col("is_active")
     return (
-        lookup(attendance.where(reported), returning.withColumn("is_active", F.lit(True)), returning.columns)
+        lookup(attendance.where(reported.contains(month)), _active_months(attendance, months, reported), "customer_tk")
+        .withColumn("is_active", in_active_month(month))
         .groupBy("clinic_tk", month_start("month_index").alias("month_start"))
         .agg(
             F.count_distinct("customer_tk").alias("customers"),

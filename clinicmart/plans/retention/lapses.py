@@ -12,10 +12,10 @@ from clinicmart.operators.retention import (
     customer_months,
     lapse_anchors,
     lapse_periods,
-    lapsed_customer_lines,
+    lapses_per_customer,
     latest_anchor,
     purchase_months,
-    with_lapse_range,
+    repeat_per_lapsed_period,
 )
 from clinicmart.plans.defaults import AS_OF, LAPSE_START_YEAR
 from clinicmart.sources.base import SourceLike
@@ -27,8 +27,8 @@ def lapsed_clients(
     spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = AS_OF
 ) -> DataFrame:
     """For every monthly period, the previous year's enriched lines of customers who bought nothing the year after."""
-    warehouse = Warehouse(spark, source)
-    return lapsed_customer_lines(sales_view(warehouse), start_year, as_of, history=warehouse.lines())
+    warehouse, anchors = Warehouse(spark, source), lapse_anchors(start_year, as_of)
+    return repeat_per_lapsed_period(sales_view(warehouse, per_customer=lapses_per_customer(warehouse.lines())), anchors)
 
 
 def lapse_period_summary(
@@ -59,6 +59,20 @@ def lapse_period_summary(
     )
 
 
+def _with_lapse_range(months: DataFrame) -> DataFrame:
+    """Add the anchors ``lapsed_from`` to ``lapsed_to`` at which a month's purchases are those of a lapsed customer.
+
+    A month lies in the earlier year of the 12 anchors after it. Of these, the lapsed ones come after the customer's
+    last purchase within that reach, and at least a year before the purchase after it. The range is often empty.
+    """
+    month = F.col("month_index")
+    last_in_reach = F.max(month).over(customer_months().rangeBetween(0, LAPSE_MONTHS - 1))
+    comeback = F.min(month).over(customer_months().rangeBetween(LAPSE_MONTHS, 2 * LAPSE_MONTHS - 1))
+    return months.withColumns(
+        {"lapsed_from": last_in_reach + 1, "lapsed_to": F.least(month + LAPSE_MONTHS, comeback - LAPSE_MONTHS)}
+    )
+
+
 def lapsed_revenue_by_clinic(
     spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = AS_OF
 ) -> DataFrame:
@@ -77,7 +91,7 @@ def lapsed_revenue_by_clinic(
     )
     at_this_clinic = Window.partitionBy("customer_tk", "clinic_tk").orderBy(month)
     patterns = (
-        with_lapse_range(clinic_months)
+        _with_lapse_range(clinic_months)
         .withColumn("counted_to", F.least(month + LAPSE_MONTHS, F.lead(month).over(at_this_clinic)))
         .groupBy("clinic_tk", month, "counted_to", "lapsed_from", "lapsed_to")
         .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
@@ -133,6 +147,7 @@ def lapsed_recall_list(spark: SparkSession, source: SourceLike, *, as_of: DateLi
         )
         .where(F.col("last_date") < first_day_of(anchor))
     )
-    calls = open_accounts(warehouse).select("customer_tk", "customer_id", "name", "clinic_tk").join(lapsed, "customer_tk")
+    accounts = open_accounts(warehouse).select("customer_tk", "customer_id", "name", "clinic_tk")
+    calls = accounts.join(lapsed, "customer_tk")
     ranked = total_before(calls, ["clinic_tk"], [F.desc("revenue"), "customer_tk"], F.lit(1), "position")
     return ranked.withColumn("position", F.col("position") + 1)

@@ -14,6 +14,7 @@ from clinicmart.functions.dates import (
     month_start,
 )
 from clinicmart.functions.money import line_cost, line_sale, money, ratio, revenue, total
+from clinicmart.operators.columns import stack
 from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
@@ -62,24 +63,33 @@ def sales_month_calendar(spark: SparkSession, source: SourceLike) -> DataFrame:
 def clinic_monthly_performance(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each clinic's monthly visits, customers, revenue and margin, with the consult and dental revenue.
 
-    Lines without a clinic or date form groups of their own, so the report adds up to the whole warehouse.
+    Lines without a clinic or date form groups of their own, so the report adds up to the whole warehouse. Sums and
+    distinct counts are taken apart, because Spark would repeat every line, with all its amounts, once per count.
     """
     warehouse = Warehouse(spark, source)
-    figures = {
-        "line_count": F.count("*"),
-        "visits": F.count_distinct("visit_id"),
-        "customers": F.count_distinct("customer_tk"),
-        "revenue": revenue(),
-        "margin": total(line_sale() - line_cost()),
-        "consult_revenue": revenue(F.col("is_consult")),
-        "dental_revenue": revenue(F.col("is_dental")),
-    }
+    key = ("clinic_tk", "month_start")
+    lines = warehouse.lines().withColumn("month_start", F.trunc("invoice_date", "month"))
+    counts = lines.groupBy(*key).agg(
+        F.count_distinct("visit_id").alias("visits"), F.count_distinct("customer_tk").alias("customers")
+    )
+    sums = (
+        warehouse.categorized(lines)
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("line_count"),
+            revenue().alias("revenue"),
+            total(line_sale() - line_cost()).alias("margin"),
+            revenue(F.col("is_consult")).alias("consult_revenue"),
+            revenue(F.col("is_dental")).alias("dental_revenue"),
+        )
+    )
+    figures = ("line_count", "visits", "customers", "revenue", "margin", "consult_revenue", "dental_revenue")
     return (
-        warehouse.categorized(warehouse.lines())
-        .groupBy("clinic_tk", F.trunc("invoice_date", "month").alias("month_start"))
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        stack([counts, sums])
+        .groupBy(*key)
+        .agg(*(F.max(name).alias(name) for name in figures))
         .join(warehouse.dimension("clinic_tk", "clinic_name"), "clinic_tk", "left")
-        .select("clinic_tk", "month_start", "clinic_name", *figures)
+        .select(*key, "clinic_name", *figures)
     )
 
 

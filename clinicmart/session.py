@@ -1,21 +1,31 @@
-"""A Spark session with the settings that suit these jobs. The results do not depend on any of them."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+# These suit the jobs, but no result depends on any of them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Hot keys are salted by the jobs themselves; these let Spark split whatever skew is left.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spares the sort of the wide side of a join wherever the other side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keeps the per-customer state of a stream off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression doubles the time taken to build a plan.
+    # Streams and iterative jobs run the same plans again and again; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,3 +36,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def concurrently(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Call ``work`` for all names at the same time, so that Spark jobs which do not wait for each other overlap."""
+    names = list(names)
+    if len(names) < 2:
+        return {name: work(name) for name in names}
+    with ThreadPoolExecutor(min(len(names), 16)) as pool:
+        pending = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+    return {name: result.result() for name, result in pending.items()}

@@ -24,6 +24,8 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_FILE,
     )
     (writer if partition_by is None else writer.partitionBy(partition_by)).csv(folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.operators.columns import stack
 from clinicmart.operators.versions import latest_versions
+from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike, as_source
 
 # The columns that every ledger has. Account codes are text, because leading zeros matter.
@@ -29,7 +30,7 @@ def read_ledgers(
     if len(set(names)) < len(names):
         raise ValueError(f"a ledger is listed twice in {', '.join(names)}")
     tables = as_source(source)
-    return {name: tables.table(spark, name, limit) for name in names}
+    return concurrently(spark, lambda name: tables.table(spark, name, limit), names)
 
 
 def label_and_stack(ledgers: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.money import line_cost, line_sale
-from clinicmart.functions.text import column
+from clinicmart.functions.text import quoted
 from clinicmart.operators.joins import lookup
-from clinicmart.sources.warehouse import Warehouse
+from clinicmart.sources.warehouse import DIMENSIONS, Warehouse
+
+Pick = Callable[[DataFrame], DataFrame]
 
 _MONTH_COLUMNS = ("year", "month", "month_desc", "month_short_desc")
 
@@ -20,7 +22,7 @@ _VISIT_COLUMNS = (
 )
 
 
-def sales_view(warehouse: Warehouse, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def sales_view(warehouse: Warehouse, pick: Pick | None = None, per_customer: DataFrame | None = None) -> DataFrame:
     """Every sale line with all its columns, the names behind its keys, its calendar details and its totals.
 
     A null or unmatched key leaves that dimension's columns null and never drops the line. The practice is the one
@@ -29,18 +31,23 @@ def sales_view(warehouse: Warehouse, pick: Callable[[DataFrame], DataFrame] | No
     Args:
         pick: selects the lines to keep, seeing their ``invoice_date`` and ``product_name``. It runs before the join
             to the customers, the only one that may need a shuffle, so that only kept lines pay for it.
+        per_customer: further columns by ``customer_tk``. They ride on that same join instead of needing another.
     """
+    warehouse.open_sales_with("invoice_date_tk", "product_tk", "practice_tk", "clinic_tk", "customer_tk")
     lines = warehouse.attach(
         warehouse.sales, "invoice_date_tk", F.col("date_field").alias("invoice_date"), *_MONTH_COLUMNS
     )
     lines = warehouse.attach(lines, "product_tk", "product_name")
     if pick is not None:
         lines = pick(lines)
+    customers = warehouse.dimension("customer_tk", "customer_id", "name")
+    if per_customer is not None:
+        customers = customers.join(per_customer, "customer_tk", "full")
+    lines = lookup(lines, customers, "customer_tk", keys_from=warehouse.sales)
     lines = warehouse.attach(lines, "practice_tk", "practice_name")
     lines = warehouse.attach(lines, "clinic_tk", "clinic_name")
-    lines = warehouse.attach(lines, "customer_tk", "customer_id", "name")
     return lines.select(
-        *map(column, warehouse.sales.columns),
+        *map(quoted, warehouse.sales.columns),
         "practice_name",
         "clinic_name",
         "customer_id",
@@ -50,6 +57,7 @@ def sales_view(warehouse: Warehouse, pick: Callable[[DataFrame], DataFrame] | No
         line_sale().alias("total_sale"),
         *_MONTH_COLUMNS,
         "product_name",
+        *customers.columns[3:],
     )
 
 
@@ -66,28 +74,29 @@ def roster_view(warehouse: Warehouse) -> DataFrame:
         ("practice_tk", "practice_name"),
         ("clinic_tk", "clinic_name"),
     ):
-        roster = lookup(roster, warehouse.dimension(key, *details), key, sample_from=warehouse.customers)
+        roster = lookup(roster, warehouse.dimension(key, *details), key, keys_from=warehouse.customers)
     return roster
 
 
-def visit_view(warehouse: Warehouse, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def visit_view(warehouse: Warehouse, pick: Pick | None = None, per_customer: DataFrame | None = None) -> DataFrame:
     """The sale lines whose keys all match a dimension row. The practice is the clinic's present owner.
 
     Args:
-        pick: selects the lines to keep, seeing their ``date_field``. It runs before the join to the customers, which
-            keeps or drops each customer whole, so it must judge each customer by their own lines alone.
+        pick: selects the lines to keep, seeing their ``date_field``. It runs before the joins that may need a shuffle.
+        per_customer: the only customers to keep, with further columns. It rides on the join to the customers.
     """
+    warehouse.open_sales_with(*DIMENSIONS)
     lines = warehouse.attach(warehouse.sales, "invoice_date_tk", "date_tk", "date_field", "month", "year", how="inner")
-    lines = lookup(lines, warehouse.owned_clinics(), "clinic_tk", "left_semi", sample_from=warehouse.sales)
-    lines = warehouse.attach(lines, "user_tk", how="left_semi")
-    lines = warehouse.attach(lines, "product_tk", how="left_semi")
-    lines = warehouse.attach(lines, "patient_tk", "patient_id", how="inner")
     if pick is not None:
         lines = pick(lines)
-    lines = warehouse.attach(lines, "customer_tk", "customer_id", "active", how="inner")
+    customers = warehouse.dimension("customer_tk", "customer_id", "active")
+    if per_customer is not None:
+        customers = customers.join(per_customer, "customer_tk")
+    lines = lookup(lines, customers, "customer_tk", "inner", keys_from=warehouse.sales)
+    lines = warehouse.attach(lines, "patient_tk", "patient_id", how="inner")
 
-    # Names come last, so that any shuffle above moves keys instead of text.
-    lines = lookup(lines, warehouse.owned_clinics(), "clinic_tk", sample_from=warehouse.sales)
-    lines = warehouse.attach(lines, "user_tk", "user_name", "clinician")
-    lines = warehouse.attach(lines, "product_tk", "product_name")
-    return lines.select(*_VISIT_COLUMNS)
+    # The small dimensions drop few lines and add much text, so they come after any shuffle.
+    lines = lookup(lines, warehouse.owned_clinics(), "clinic_tk", "inner", keys_from=warehouse.sales)
+    lines = warehouse.attach(lines, "user_tk", "user_name", "clinician", how="inner")
+    lines = warehouse.attach(lines, "product_tk", "product_name", how="inner")
+    return lines.select(*_VISIT_COLUMNS, *customers.columns[3:])

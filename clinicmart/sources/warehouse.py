@@ -5,8 +5,10 @@ import copy
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.functions.dates import month_index
 from clinicmart.functions.text import CONSULT, DENTAL, has_keyword
 from clinicmart.operators.joins import lookup
+from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike, as_source
 
 SALES_SCHEMA = (
@@ -38,11 +40,16 @@ class Warehouse:
         self._stand_ins: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        if name in self._stand_ins:
-            return self._stand_ins[name]
-        if name not in self._tables:
-            self._tables[name] = self.source.table(self.spark, name)
-        return self._tables[name]
+        self._open([name])
+        return self._stand_ins[name] if name in self._stand_ins else self._tables[name]
+
+    def open_sales_with(self, *keys: str) -> None:
+        """Open the fact table and the dimensions behind these keys together, since opening is mostly waiting."""
+        self._open(["f_sales", *(DIMENSIONS[key][0] for key in keys)])
+
+    def _open(self, names: list[str]) -> None:
+        closed = [name for name in dict.fromkeys(names) if name not in self._tables and name not in self._stand_ins]
+        self._tables.update(concurrently(self.spark, lambda name: self.source.table(self.spark, name), closed))
 
     @property
     def sales(self) -> DataFrame:
@@ -65,7 +72,7 @@ class Warehouse:
 
     def attach(self, lines: DataFrame, key: str, *columns: Column | str, how: str = "left") -> DataFrame:
         """Add columns of a dimension to sale lines. Hot keys are looked for in the fact table, before any join."""
-        return lookup(lines, self.dimension(key, *columns), key, how, sample_from=self.sales)
+        return lookup(lines, self.dimension(key, *columns), key, how, keys_from=self.sales)
 
     def owned_clinics(self) -> DataFrame:
         """The clinics whose present owner is a known practice, with its key as ``owner_tk`` and its name."""
@@ -75,6 +82,7 @@ class Warehouse:
 
     def lines(self) -> DataFrame:
         """All sale lines with their ``invoice_date``, which is null for an undated line."""
+        self.open_sales_with("invoice_date_tk")
         return self.attach(self.sales, "invoice_date_tk", F.col("date_field").cast("date").alias("invoice_date"))
 
     def dated_lines(self) -> DataFrame:
@@ -85,13 +93,30 @@ class Warehouse:
         """The sale lines that have a date and a customer key, and so a place in someone's history."""
         return self.dated_lines().where(F.col("customer_tk").isNotNull())
 
-    def complete_lines(self) -> DataFrame:
-        """The dated sale lines that are in the visit extract, because all their keys match, without its names."""
-        lines = lookup(self.dated_lines(), self.owned_clinics(), "clinic_tk", "left_semi", sample_from=self.sales)
-        for key in ("user_tk", "product_tk", "patient_tk", "customer_tk"):
+    def catalogued(self, lines: DataFrame) -> DataFrame:
+        """The lines whose product, staff member, clinic and clinic's owner are all in the warehouse."""
+        lines = lookup(lines, self.owned_clinics(), "clinic_tk", "left_semi", keys_from=self.sales)
+        return self.with_known(lines, "user_tk", "product_tk")
+
+    def with_known(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """The lines, or sums of lines, whose values of these keys are all in their dimensions."""
+        for key in keys:
             lines = self.attach(lines, key, how="left_semi")
         return lines
 
+    def attendance(self, *figures: Column) -> DataFrame:
+        """The visit extract's dated lines as ``line_count`` and figures per clinic, customer, animal and month.
+
+        Lines are summed before their customer and animal are checked, so that those two joins move far fewer rows.
+        """
+        self.open_sales_with(*DIMENSIONS)
+        sums = (
+            self.catalogued(self.dated_lines())
+            .groupBy("clinic_tk", "customer_tk", "patient_tk", month_index("invoice_date").alias("month_index"))
+            .agg(F.count("*").alias("line_count"), *figures)
+        )
+        return self.with_known(sums, "patient_tk", "customer_tk")
+
     def categorized(self, lines: DataFrame) -> DataFrame:
         """Add ``is_consult`` and ``is_dental``, null for an unnamed product. Each name is tested once, not per line."""
         return self.attach(

@@ -39,7 +39,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, spares every further consumer the work, and tells Spark the true size of the result.
     """
-    spark = rows.sparkSession
+    spark, names = rows.sparkSession, rows.columns
+    if len({name.lower() for name in names}) < len(names):
+        # A query may repeat a column name, but a file may not.
+        return materialize(rows.toDF(*(f"column{place}" for place in range(len(names)))), purpose).toDF(*names)
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike, whole_number
-from clinicmart.functions.dates import first_day_of, last_day_of, month_index, month_start
+from clinicmart.functions.dates import first_day_of, last_day_of, month_start
 from clinicmart.functions.money import revenue
 from clinicmart.operators.retention import LAPSE_MONTHS, bought_within, latest_anchor, reporting_months
 from clinicmart.plans.defaults import ACTIVE_START_YEAR, LOOK_BACK_MONTHS
@@ -36,9 +36,9 @@ class ActiveCustomersStream(StreamingJob):
     def update(self, batch: DataFrame, progress: dict) -> None:
         counts = (
             self.warehouse.replacing(f_sales=batch)
-            .complete_lines()
-            .groupBy("customer_tk", month_index("invoice_date").alias("month_index"))
-            .agg(F.count("*").alias("line_count"))
+            .attendance()
+            .groupBy("customer_tk", "month_index")
+            .agg(F.sum("line_count").alias("line_count"))
         )
         add_line_counts(self.table, counts, self.months, bought_within(self.months).alias("is_active"), progress)
 

@@ -5,12 +5,16 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicmart.storage.commits import CommitLog
+
 _KEY, _INT, _TEXT, _DAY = pa.int64(), pa.int32(), pa.string(), pa.date32()
 _AMOUNT, _MOMENT = pa.decimal128(12, 2), pa.timestamp("us")
 
@@ -46,7 +50,7 @@ SCHEMAS = {
 
 AWKWARD_TEXTS = (
     None, "", " ", "  padded  ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "\\N", "null", "NULL", "#hash",
-    "two\nlines", "ends\n", "\n", "windows\r\nlines", "lone\rreturn", "\r", "tab\there", "café 🐾", "﻿mark",
+    "two\nlines", "ends\n", "\n", "windows\r\nlines", "lone\rreturn", "\r", "tab\there", "café 🐾", "\ufeffmark",
     "nul\x00inside", "long " * 3_000,
 )
 
@@ -218,3 +222,21 @@ def _awkward_ledger(rng: random.Random, days: list[date]) -> list[dict]:
             )
     moved = [{**row, "account_code": "9", "synced_at": row["synced_at"] + timedelta(days=400)} for row in rows[::25]]
     return _with_repeats(rng, rows + moved, "synced_at", "amount")
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commit(number: int) -> Iterator[None]:
+    """Within the block, stop a job after it has written the data for its ``number``-th commit, but not the record."""
+    commit, calls = CommitLog.commit, count(1)
+
+    def stopping(log: CommitLog, record: dict) -> None:
+        if next(calls) == number:
+            raise Stopped
+        commit(log, record)
+
+    with patch.object(CommitLog, "commit", stopping):
+        yield
