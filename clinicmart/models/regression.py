@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 _FEWEST_EXAMPLES = 10
 # A light ridge penalty keeps the fit stable when features overlap or are constant.
 _PENALTY = 1e-3
-_TOLERANCE = 1e-4
+# Fitting stops once no coefficient moves by more than this.
+_TOLERANCE = 0.02
 # Keeps ``exp`` finite for an account far outside anything seen in training.
 _LARGEST_SCORE = 30
 

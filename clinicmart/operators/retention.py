@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike, as_of_date, require_columns, whole_number
-from clinicmart.functions.dates import each_between, index_of_month, month_end, month_index, month_start, period_label
+from clinicmart.functions.dates import (
+    each_between,
+    first_day_of,
+    index_of_month,
+    last_day_of,
+    month_end,
+    month_index,
+    month_start,
+    period_label,
+)
 from clinicmart.operators.joins import lookup
 
 # A customer has lapsed after this many calendar months without a purchase.
@@ -54,6 +63,11 @@ def latest_anchor(as_of: DateLike | None) -> int:
     return index_of_month(as_of_date(as_of)) - (LAPSE_MONTHS - 1)
 
 
+def in_years_around(anchor: int) -> Column:
+    """Whether a line's ``invoice_date`` lies in the year before an anchor or in the year that starts with it."""
+    return F.col("invoice_date").between(first_day_of(anchor - LAPSE_MONTHS), last_day_of(anchor + LAPSE_MONTHS - 1))
+
+
 def lapse_anchors(start_year: int, as_of: DateLike | None) -> MonthRange:
     """The anchors: the months at which the year before is compared with the year that follows."""
     first = date(whole_number(start_year, "start_year", minimum=1), FIRST_ANCHOR_MONTH, 1)
@@ -101,17 +115,18 @@ def lapses_per_customer(lines: DataFrame) -> DataFrame:
 
 def repeat_per_lapsed_period(lines: DataFrame, anchors: MonthRange) -> DataFrame:
     """Turn lines that carry their customer's ``_lapses`` into one row per lapsed anchor, labelled ``l_period``."""
-    month = month_index("invoice_date")
+    month = F.col("_month")
     always = F.array(F.struct(F.lit(anchors.first).alias("first"), F.lit(anchors.last).alias("last")))
     runs = F.when(F.col("customer_tk").isNull(), always).otherwise(F.col("_lapses"))
     each_anchor = anchors.each_within(F.greatest("_run.first", month + 1), F.least("_run.last", month + LAPSE_MONTHS))
     repeated = (
         lines.where(F.col("invoice_date").isNotNull())
+        .withColumn("_month", month_index("invoice_date"))
         .withColumn("_run", F.explode(runs))
         .withColumn("_anchor", each_anchor)
     )
     labels = lapse_periods(lines.sparkSession, anchors).select(F.col("anchor").alias("_anchor"), "l_period")
-    return lookup(repeated, labels, "_anchor", "inner").drop("_lapses", "_run", "_anchor")
+    return lookup(repeated, labels, "_anchor", "inner").drop("_lapses", "_month", "_run", "_anchor")
 
 
 def lapsed_customer_lines(sales: DataFrame, start_year: int = 2018, as_of: DateLike | None = None) -> DataFrame:
@@ -125,16 +140,16 @@ def lapsed_customer_lines(sales: DataFrame, start_year: int = 2018, as_of: DateL
     return repeat_per_lapsed_period(lookup(sales, lapses_per_customer(sales), "customer_tk"), anchors)
 
 
-def bought_within(look_back: int) -> Column:
+def bought_within(look_back: int, month: Column) -> Column:
     """Over rows keyed by customer and month: whether the customer also has one of the ``look_back`` months before."""
-    away = F.col("month_index") - F.lag("month_index").over(customer_months())
+    away = month - F.lag(month).over(Window.partitionBy("customer_tk").orderBy(month))
     return F.coalesce(away <= whole_number(look_back, "months"), F.lit(False))
 
 
 def active_months_per_customer(months: DataFrame, look_back: int, reported: MonthRange) -> DataFrame:
     """From ``purchase_months``, one row per customer who is active in a reported month, with ``_active_months``."""
     return (
-        months.withColumn("again", bought_within(look_back))
+        months.withColumn("again", bought_within(look_back, F.col("month_index")))
         .where(F.col("again") & reported.contains(F.col("month_index")))
         .groupBy("customer_tk")
         .agg(F.collect_list("month_index").alias("_active_months"))

@@ -5,7 +5,12 @@ tables, a mapping of DataFrames or any ``Source``, such as a database.
 """
 
 from clinicmart.plans.audits.keys import dropped_visit_lines, practice_attribution_gap, warehouse_key_audit
-from clinicmart.plans.audits.loads import approx_heavy_keys, late_arrival_profile, repeated_sale_ids
+from clinicmart.plans.audits.loads import (
+    approx_heavy_keys,
+    late_arrival_profile,
+    repeated_sale_ids,
+    revenue_overstatement,
+)
 from clinicmart.plans.consults.categories import category_visits, keyword_products
 from clinicmart.plans.consults.dental import (
     dental_after_consult,
@@ -20,12 +25,17 @@ from clinicmart.plans.consults.follow_ups import (
     follow_up_threshold_sweep,
 )
 from clinicmart.plans.customers.clinics import clinic_transfers, roster_growth
-from clinicmart.plans.customers.identity import customer_households, duplicate_customer_pairs
+from clinicmart.plans.customers.identity import customer_households, duplicate_customer_pairs, household_lapses
 from clinicmart.plans.customers.value import customer_value_scores
 from clinicmart.plans.extracts.custom import customer_history_sample, warehouse_query_extract
 from clinicmart.plans.extracts.export import roster_file_export
 from clinicmart.plans.extracts.views import customer_roster, sales_enriched, visit_lines, visit_lines_in_date_range
-from clinicmart.plans.ledgers.accounts import account_monthly_balances, ledger_profit_and_loss, unbalanced_journals
+from clinicmart.plans.ledgers.accounts import (
+    account_monthly_balances,
+    ledger_profit_and_loss,
+    receivables_aging,
+    unbalanced_journals,
+)
 from clinicmart.plans.ledgers.journals import journal_empty_columns, journals_limited, journals_union
 from clinicmart.plans.ledgers.reconciliation import ledger_sales_reconciliation
 from clinicmart.plans.refresh.full import full_refresh, limited_refresh
@@ -46,6 +56,7 @@ from clinicmart.plans.retention.lapses import (
     lapsed_recall_list,
     lapsed_revenue_by_clinic,
 )
+from clinicmart.plans.retention.reminders import overdue_patients
 from clinicmart.plans.revenue.clinics import (
     approx_visit_value_quantiles,
     clinic_monthly_performance,
@@ -82,6 +93,7 @@ __all__ = [
     "follow_up_threshold_sweep",
     "frequent_product_bundles",
     "full_refresh",
+    "household_lapses",
     "incremental_lapse_refresh",
     "incremental_sales_refresh",
     "initial_consult_windows",
@@ -100,11 +112,14 @@ __all__ = [
     "ledger_sales_reconciliation",
     "limited_refresh",
     "lost_customers",
+    "overdue_patients",
     "patient_care_episodes",
     "practice_attribution_gap",
+    "receivables_aging",
     "repeated_sale_ids",
     "retained_customers",
     "return_time_curve",
+    "revenue_overstatement",
     "revenue_rollup",
     "revenue_year_over_year",
     "roster_file_export",

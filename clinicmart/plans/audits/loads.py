@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.functions.money import money, revenue
 from clinicmart.functions.text import quoted
 from clinicmart.operators.joins import lookup
+from clinicmart.operators.versions import latest_versions
 from clinicmart.sources.base import SourceLike
-from clinicmart.sources.warehouse import Warehouse
+from clinicmart.sources.warehouse import SALE_KEY, Warehouse
 
 # A sale normally arrives with the load of the following night.
 _ON_TIME_DAYS = 1
@@ -40,6 +42,29 @@ def repeated_sale_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def revenue_overstatement(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """By how much copies and superseded loads inflate each clinic's monthly revenue on the dashboard.
+
+    The extracts count every row. The corrected figures count only the latest load of each sale, and identical rows
+    once. Rows without a sale number cannot be matched to a reload and count in both.
+    """
+    warehouse, numbered = Warehouse(spark, source), F.col("sale_id").isNotNull()
+    sales, corrected = warehouse.sales, F.col("_corrected")
+    current = latest_versions(sales.where(numbered), SALE_KEY, "loaded_at").union(sales.where(~numbered))
+    both = sales.withColumn("_corrected", F.lit(False)).union(current.withColumn("_corrected", F.lit(True)))
+    return (
+        warehouse.attach(both, "invoice_date_tk", F.trunc("date_field", "month").alias("month_start"))
+        .groupBy("clinic_tk", "month_start")
+        .agg(
+            F.count_if(~corrected).alias("reported_lines"),
+            F.count_if(corrected).alias("corrected_lines"),
+            revenue(~corrected).alias("reported_revenue"),
+            revenue(corrected).alias("corrected_revenue"),
+        )
+        .withColumn("overstatement", money(F.col("reported_revenue") - F.col("corrected_revenue")))
+    )
+
+
 def late_arrival_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How many days after the sale each clinic's lines reach the warehouse, and so how far back a refresh must look.
 

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.functions.arguments import DateLike
+from clinicmart.functions.dates import first_day_of
 from clinicmart.operators.components import connected_components
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.near_duplicates import near_duplicate_pairs
+from clinicmart.operators.retention import in_years_around, latest_anchor
+from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize
@@ -35,12 +39,7 @@ def _links_through(accounts: DataFrame, shared: str) -> DataFrame:
     return lookup(accounts, hubs, shared, "inner").select("customer_tk", "lowest").toDF("a", "b")
 
 
-def customer_households(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Put accounts that share an animal or a customer number, directly or through others, into one household.
-
-    A household is named by its lowest ``customer_tk``. An account without links is a household of one.
-    """
-    warehouse = Warehouse(spark, source)
+def _households(warehouse: Warehouse) -> DataFrame:
     keepers = materialize(warehouse.sales.select("customer_tk", "patient_tk").dropna().distinct(), "keepers")
     known_keepers = keepers
     for key in keepers.columns:
@@ -59,3 +58,26 @@ def customer_households(spark: SparkSession, source: SourceLike) -> DataFrame:
             F.coalesce("size", F.lit(1)).alias("household_size"),
         )
     )
+
+
+def customer_households(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Put accounts that share an animal or a customer number, directly or through others, into one household.
+
+    A household is named by its lowest ``customer_tk``. An account without links is a household of one.
+    """
+    return _households(Warehouse(spark, source))
+
+
+def household_lapses(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+    """The accounts that lapsed in the latest period, and whether their whole household did.
+
+    An account whose household still buys has not been lost, and its owner should not be called as if it had.
+    """
+    warehouse, anchor = Warehouse(spark, source), latest_anchor(as_of)
+    buyers = warehouse.customer_lines().where(in_years_around(anchor)).groupBy("customer_tk")
+    accounts = materialize(
+        _households(warehouse).join(buyers.agg(F.max("invoice_date").alias("last_date")), "customer_tk"), "accounts"
+    )
+    households = accounts.groupBy("household_tk").agg(F.max("last_date").alias("household_last_date"))
+    lapsed = lookup(accounts.where(F.col("last_date") < first_day_of(anchor)), households, "household_tk")
+    return lapsed.withColumn("household_lapsed", F.col("household_last_date") < first_day_of(anchor))

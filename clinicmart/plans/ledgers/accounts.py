@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.money import money, total
-from clinicmart.plans.defaults import LEDGERS
+from clinicmart.plans.defaults import AS_OF, LEDGERS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.ledgers import current_journal_lines
 
 ALL_LEDGERS = "all"
 
+# The first day of each band of an unpaid invoice's age.
+_AGE_BANDS = (0, 31, 61, 91, 366)
+
 
 def _booked_lines(spark: SparkSession, source: SourceLike, ledgers: Sequence[str]) -> DataFrame:
     """The current lines that have an amount and a date, with the first day of their month."""
@@ -69,3 +73,31 @@ def unbalanced_journals(spark: SparkSession, source: SourceLike, *, ledgers: Seq
         )
         .where((F.col("imbalance") != 0) | (F.col("missing_amounts") > 0))
     )
+
+
+def receivables_aging(
+    spark: SparkSession,
+    source: SourceLike,
+    *,
+    ledgers: Sequence[str] = LEDGERS,
+    account_code: str = "0110",
+    as_of: DateLike | None = AS_OF,
+) -> DataFrame:
+    """What customers still owe each ledger, by the age of the invoice: up to 30, 60, 90 and 365 days, and older.
+
+    An invoice is unpaid while its lines on the receivables account, up to the as-of date, add up to more than zero.
+    Its age counts from the earliest of them, and ``age_from_days`` is where its band starts.
+    """
+    today = as_of_date(as_of)
+    age = F.datediff(F.lit(today), "invoiced")
+    band = F.greatest(*(F.when(age >= start, start) for start in _AGE_BANDS))
+    return (
+        current_journal_lines(spark, source, ledgers)
+        .where((F.col("account_code") == account_code) & F.col("invoice_no").isNotNull())
+        .where(F.col("journal_date") <= today)
+        .groupBy("ledger", "invoice_no")
+        .agg(F.min("journal_date").alias("invoiced"), total("amount").alias("owed"))
+        .where(F.col("owed") > 0)
+        .groupBy("ledger", band.alias("age_from_days"))
+        .agg(F.count("*").alias("invoices"), total("owed").alias("owed"))
+    )

@@ -16,14 +16,14 @@ from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import sales_view
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location, materialize, output_folder
-from clinicmart.storage.tables import StoredTable, by_month
+from clinicmart.storage.tables import StoredTable, by_period
 
 _LAPSE_KEY = ["anchor_month", "customer_tk"]
 
 
 def enriched_sales_table(spark: SparkSession, folder: Location) -> StoredTable:
     """A stored table of enriched sale lines, arranged by invoice month."""
-    return StoredTable(spark, folder, by_month("invoice_date", "invoice_month"))
+    return StoredTable(spark, folder, by_period("month", "invoice_date", "invoice_month"))
 
 
 def add_new_sales(warehouse: Warehouse, table: StoredTable, loaded_before: DateLike | None = None) -> None:
@@ -90,7 +90,7 @@ class LapseList:
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.months = StoredTable(spark, f"{folder}/purchase_months")
-        self.lapses = StoredTable(spark, f"{folder}/lapses", by_month("anchor_month", "anchor"))
+        self.lapses = StoredTable(spark, f"{folder}/lapses", by_period("quarter", "anchor_month", "anchor_quarter"))
 
     def update(
         self,
@@ -101,7 +101,7 @@ class LapseList:
     ) -> DataFrame:
         """Make the stored list right for ``as_of``, and return the entries that were ``added`` or ``removed``.
 
-        Only the anchors with a change are rewritten, so repeating an update writes nothing.
+        Only the quarters with a change are rewritten, so repeating an update writes nothing.
         """
         self._record_purchases(warehouse, loaded_before)
         each_anchor = lapse_anchors(start_year, as_of).each_within(F.col("first"), F.col("last"))
@@ -123,9 +123,9 @@ class LapseList:
             .select(*_LAPSE_KEY, F.when(F.col("wanted"), "added").otherwise("removed").alias("change")),
             "lapse-changes",
         )
-        if anchors := self.lapses.parts_of(changes):
-            kept = self.lapses.read(anchors).join(changes, _LAPSE_KEY, "left_anti")
-            self.lapses.replace(kept.union(changes.where(F.col("change") == "added").drop("change")), anchors)
+        if quarters := self.lapses.parts_of(changes):
+            kept = self.lapses.read(quarters).join(changes, _LAPSE_KEY, "left_anti")
+            self.lapses.replace(kept.union(changes.where(F.col("change") == "added").drop("change")), quarters)
         return changes
 
     def _record_purchases(self, warehouse: Warehouse, loaded_before: DateLike | None) -> None:

@@ -15,11 +15,9 @@ from clinicmart.plans.defaults import LEDGERS, LOAD_CUTOFFS
 from clinicmart.plans.refresh.batches import batches
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.ledgers import LINE_KEY, label_and_stack, read_ledgers
-from clinicmart.sources.warehouse import Warehouse
+from clinicmart.sources.warehouse import SALE_KEY, Warehouse
 from clinicmart.storage.scratch import Location, output_folder
-from clinicmart.storage.tables import Layout, StoredTable, by_id_range
-
-SALE_KEY = ("sale_id", "visit_id")
+from clinicmart.storage.tables import StoredTable, by_id_range, by_period
 
 
 class CurrentSales:
@@ -27,7 +25,7 @@ class CurrentSales:
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.lines = StoredTable(spark, f"{folder}/lines", by_id_range("sale_id"))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", Layout("load_year", F.year("loaded_at")))
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", by_period("year", "loaded_at", "load_year"))
 
     def merge(self, batch: DataFrame) -> None:
         numbered = F.col("sale_id").isNotNull()

@@ -171,7 +171,7 @@ def customer_lifecycle_flows(
         .select(
             month,
             F.lag(month).over(customer_months()).isNull().alias("is_first"),
-            bought_within(months).alias("is_recent"),
+            bought_within(months, month).alias("is_recent"),
             F.least(month + months, F.lead(month).over(customer_months()) - 1).alias("followed_to"),
         )
         .groupBy(month, "is_first", "is_recent", "followed_to")

@@ -10,6 +10,7 @@ from clinicmart.operators.ranking import total_before
 from clinicmart.operators.retention import (
     LAPSE_MONTHS,
     customer_months,
+    in_years_around,
     lapse_anchors,
     lapse_periods,
     lapses_per_customer,
@@ -133,12 +134,9 @@ def lapsed_recall_list(spark: SparkSession, source: SourceLike, *, as_of: DateLi
     """Each clinic's call list of the open accounts that lapsed in the latest period, most valuable first."""
     warehouse = Warehouse(spark, source)
     anchor = latest_anchor(as_of)
-    both_years = F.col("invoice_date").between(
-        first_day_of(anchor - LAPSE_MONTHS), last_day_of(anchor + LAPSE_MONTHS - 1)
-    )
     lapsed = (
         warehouse.customer_lines()
-        .where(both_years)
+        .where(in_years_around(anchor))
         .groupBy("customer_tk")
         .agg(
             F.max("invoice_date").alias("last_date"),

@@ -17,6 +17,9 @@ SALES_SCHEMA = (
     "unit_sale DECIMAL(12,2), fixed_sale DECIMAL(12,2), loaded_at TIMESTAMP_NTZ"
 )
 
+# What a reload replaces. A sale number alone can recur under another visit.
+SALE_KEY = ("sale_id", "visit_id")
+
 # Each referring column, with the dimension that it refers to and that dimension's key.
 DIMENSIONS = {
     "practice_tk": ("d_practice", "practice_tk"),

@@ -6,20 +6,26 @@ ever overwritten or deleted.
 """
 
 import json
+import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 from clinicmart.storage.files import create_text, list_names, read_text
+from clinicmart.storage.scratch import Location
 
 
 class CommitLog:
-    """The records of one output folder. ``record`` is the newest, and is empty before the first commit."""
+    """The records of one output folder. ``record`` is the newest, and is empty before the first commit.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Every record has ``parts``: for each part of the output, the subfolders that now hold it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
-        self.folder = folder
-        names = [name for name in list_names(spark, f"{folder}/_commits") if name.endswith(".json")]
+        self.folder = os.fspath(folder)
+        names = [name for name in list_names(spark, f"{self.folder}/_commits") if name.endswith(".json")]
         self.number = int(names[-1].removesuffix(".json")) if names else 0
         self.record: dict = json.loads(read_text(spark, self._path(self.number))) if names else {}
 
@@ -41,3 +47,22 @@ class CommitLog:
         if not self.record:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
         return self.record
+
+
+def superseded_folders(spark: SparkSession, folder: Location) -> list[str]:
+    """The data folders of an output that are no longer current, or that a stopped run left behind.
+
+    They can be removed once no reader is still on an older commit. A run that is under way is never listed.
+    """
+    log = CommitLog(spark, folder)
+    current = {name for names in log.current()["parts"].values() for name in names}
+    # A stopped stream reads the newest commit's change again when it resumes.
+    current.update(log.record.get("removed", ()), log.record.get("added", ()))
+    superseded = []
+    for version in list_names(spark, log.folder):
+        number = re.fullmatch(r"v(\d+)-[0-9a-f]{8}", version)
+        if not number or int(number[1]) > log.number or version in current:
+            continue
+        parts = {f"{version}/{entry}" for entry in list_names(spark, f"{log.folder}/{version}") if "=" in entry}
+        superseded += sorted(parts - current) if parts & current else [version]
+    return [f"{log.folder}/{name}" for name in superseded]

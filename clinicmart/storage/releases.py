@@ -1,6 +1,5 @@
 """Publishing a set of files that replaces the previous set in one step."""
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,13 +12,14 @@ from clinicmart.storage.scratch import Location
 @contextmanager
 def new_release(spark: SparkSession, output: Location) -> Iterator[str]:
     """Yield a fresh folder to fill. It becomes the current release of ``output`` if the block ends without error."""
-    log = CommitLog(spark, os.fspath(output))
+    log = CommitLog(spark, output)
     name = log.fresh_name()
     yield f"{log.folder}/{name}"
-    log.commit({"release": name})
+    log.commit({"parts": {"release": [name]}})
 
 
 def current_release(spark: SparkSession, output: Location) -> str:
     """The folder of the latest complete release in ``output``."""
-    log = CommitLog(spark, os.fspath(output))
-    return f"{log.folder}/{log.current()['release']}"
+    log = CommitLog(spark, output)
+    (name,) = log.current()["parts"]["release"]
+    return f"{log.folder}/{name}"

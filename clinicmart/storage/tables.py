@@ -4,9 +4,8 @@ A table is divided into parts, so that an update reads and rewrites only the par
 is saved in the same commit as its rows, which is what lets it restart without losing or doubling any.
 """
 
-import os
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,41 +18,45 @@ from clinicmart.storage.scratch import Location
 # The part that takes rows without a date or id.
 NO_PART = "none"
 
-_SMALL_WRITE_BYTES = 128 * 1024 * 1024
+_SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are divided into parts. Each part is stored in folders called ``<name>=<label>``."""
+    """How rows are divided into parts: by the SQL expression ``label``, into folders called ``<name>=<value>``."""
 
     name: str
-    label: Column
+    label: str
 
 
-def by_month(date_column: str, name: str) -> Layout:
-    """One part per calendar month, labelled with its first day."""
-    return Layout(name, F.trunc(F.col(date_column).cast("date"), "month"))
+UNDIVIDED = Layout("part", "'all'")
 
 
-def by_id_range(id_column: str) -> Layout:
+def by_period(period: str, day: str, name: str) -> Layout:
+    """One part per ``month``, ``quarter`` or ``year`` of the column ``day``, labelled with its first day."""
+    return Layout(name, f"trunc(CAST({day} AS DATE), '{period}')")
+
+
+def by_id_range(key: str) -> Layout:
     """One part per range of ids, labelled with its first id. Ids are issued in order, so new rows touch few parts.
 
     A range spans at least 65,536 ids and widens with their magnitude, to between 1/32 and 1/16 of it. The number of
     parts thus stays below 1,500 for any ids and any table size, with nothing to tune.
     """
-    magnitude = F.floor(F.log2(F.abs(F.col(id_column).cast("double")) + 1))
-    bits = F.greatest(magnitude - 4, F.lit(16)).cast("int")
-    first_id = F.call_function("shiftleft", F.call_function("shiftright", F.col(id_column).cast("bigint"), bits), bits)
-    return Layout(f"{id_column}_from", first_id)
+    bits = f"CAST(greatest(floor(log2(abs(CAST({key} AS DOUBLE)) + 1)) - 4, 16) AS INT)"
+    return Layout(f"{key}_from", f"shiftleft(shiftright(CAST({key} AS BIGINT), {bits}), {bits})")
 
 
 class StoredTable:
-    """A table in ``folder``, as of its newest commit. One job at a time may write it; any number may read it."""
+    """A table in ``folder``, as of its newest commit. One job at a time may write it; any number may read it.
+
+    ``layout`` applies to a new table. One that exists keeps the layout that it was made with.
+    """
 
-    def __init__(self, spark: SparkSession, folder: Location, layout: Layout | None = None):
+    def __init__(self, spark: SparkSession, folder: Location, layout: Layout = UNDIVIDED):
         self.spark = spark
-        self.layout = layout or Layout("part", F.lit("all"))
-        self._log = CommitLog(spark, os.fspath(folder))
+        self._log = CommitLog(spark, folder)
+        self.layout = Layout(**self._log.record["layout"]) if self.exists else layout
 
     @property
     def exists(self) -> bool:
@@ -71,7 +74,7 @@ class StoredTable:
     @property
     def part(self) -> Column:
         """The label of the part that a row belongs to."""
-        return F.coalesce(self.layout.label.cast("string"), F.lit(NO_PART))
+        return F.coalesce(F.expr(self.layout.label).cast("string"), F.lit(NO_PART))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to. Every layout has a bounded number of them."""
@@ -100,9 +103,16 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, parts: Iterable[str] | None = None, **progress) -> None:
         """Put ``rows`` in the place of the whole table, or of some parts."""
+        self._log.commit({**self._stage(rows, parts), "progress": {**self.progress, **progress}})
+
+    def compact(self) -> None:
+        """Rewrite the parts that appends have spread over several folders. This does not count as a change."""
+        if scattered := [label for label, names in self._folders.items() if len(names) > 1]:
+            self._log.commit({**self._log.record, "parts": self._stage(self.read(scattered), scattered)["parts"]})
+
+    def _stage(self, rows: DataFrame, parts: Iterable[str] | None) -> dict:
+        """Write ``rows``, and return the record that would put them in the place of ``parts``."""
         whole = parts is None or not self.exists
-        if not whole and self._log.record["layout"] != self.layout.name:
-            raise ValueError(f"{self._log.folder} is divided by {self._log.record['layout']}, not {self.layout.name}")
         schema = rows.schema if whole else self._widened(rows.schema)
         dropped = set(self._folders if whole else parts)
         added = self._write(rows)
@@ -110,16 +120,13 @@ class StoredTable:
         folders = {label: list(names) for label, names in self._folders.items() if label not in dropped}
         for label, name in added.items():
             folders.setdefault(label, []).append(name)
-        self._log.commit(
-            {
-                "layout": self.layout.name,
-                "schema": schema.jsonValue(),
-                "parts": folders,
-                "removed": self._folders_of(dropped),
-                "added": list(added.values()),
-                "progress": {**self.progress, **progress},
-            }
-        )
+        return {
+            "layout": asdict(self.layout),
+            "schema": schema.jsonValue(),
+            "parts": folders,
+            "removed": self._folders_of(dropped),
+            "added": list(added.values()),
+        }
 
     def _folders_of(self, parts: Iterable[str]) -> list[str]:
         return [name for label in sorted(set(parts)) for name in self._folders.get(label, ())]

@@ -12,17 +12,17 @@ from clinicmart.operators.sequences import category_days, customer_timeline, day
 from clinicmart.plans.defaults import FOLLOW_UP_DAYS
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
-from clinicmart.storage.tables import StoredTable, by_month
-from clinicmart.streaming.job import StreamingJob, add_line_counts, awaits, months_around
+from clinicmart.storage.tables import StoredTable, by_period
+from clinicmart.streaming.job import StreamingJob, add_line_counts, awaits, quarters_around
 
 
-def _by_invoice_month(warehouse: Warehouse, folder: str) -> StoredTable:
-    return StoredTable(warehouse.spark, folder, by_month("invoice_date", "invoice_month"))
+def _by_quarter(warehouse: Warehouse, folder: str) -> StoredTable:
+    return StoredTable(warehouse.spark, folder, by_period("quarter", "invoice_date", "quarter"))
 
 
-def _months_spanned(days: int) -> int:
-    """How many month ends can lie within this many days."""
-    return math.ceil(days / 28)
+def _quarters_spanned(days: int) -> int:
+    """How many ends of a quarter can lie within this many days."""
+    return math.ceil(days / 90)
 
 
 class FollowUpStream(StreamingJob):
@@ -33,7 +33,7 @@ class FollowUpStream(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, folder: Location, days: int = FOLLOW_UP_DAYS):
         self.warehouse, self.days = warehouse, whole_number(days, "days")
-        super().__init__(folder, _by_invoice_month(warehouse, f"{folder}/consult_days"), days=self.days)
+        super().__init__(folder, _by_quarter(warehouse, f"{folder}/consult_days"), days=self.days)
 
     def update(self, batch: DataFrame, progress: dict) -> None:
         counts = (
@@ -44,7 +44,7 @@ class FollowUpStream(StreamingJob):
         )
         follows = F.datediff("invoice_date", F.lag("invoice_date").over(customer_timeline())) <= self.days
         follow_ups = F.col("line_count") - F.when(follows, 0).otherwise(1)
-        add_line_counts(self.table, counts, _months_spanned(self.days), follow_ups.alias("follow_up_lines"), progress)
+        add_line_counts(self.table, counts, _quarters_spanned(self.days), follow_ups.alias("follow_up_lines"), progress)
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("follow_up_lines") > 0).drop("line_count")
@@ -58,8 +58,8 @@ class DentalAfterConsultStream(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, folder: Location, days: int = FOLLOW_UP_DAYS):
         self.warehouse, self.days = warehouse, whole_number(days, "days")
-        super().__init__(folder, _by_invoice_month(warehouse, f"{folder}/reported"), days=self.days)
-        self.visits = _by_invoice_month(warehouse, f"{folder}/visits")
+        super().__init__(folder, _by_quarter(warehouse, f"{folder}/reported"), days=self.days)
+        self.visits = _by_quarter(warehouse, f"{folder}/visits")
 
     def update(self, batch: DataFrame, progress: dict) -> None:
         if awaits(self.visits, progress["batch_id"]):
@@ -68,8 +68,8 @@ class DentalAfterConsultStream(StreamingJob):
             self.visits.append(category_days(lines, F.col("is_consult"), F.col("is_dental")), **progress)
         _, new_visits = self.visits.last_change()
 
-        reach = _months_spanned(self.days)
-        months = months_around(self.visits.parts_of(new_visits), reach, reach)
-        nearby = self.visits.read(months).join(distinct_customers(new_visits), "customer_tk", "left_semi")
+        reach = _quarters_spanned(self.days)
+        quarters = quarters_around(self.visits.parts_of(new_visits), reach, reach)
+        nearby = self.visits.read(quarters).join(distinct_customers(new_visits), "customer_tk", "left_semi")
         found = days_since(nearby, F.col("first"), F.col("then")).where(F.col("gap_days") <= self.days).select(*VISIT)
-        self.table.append(found.subtract(self.table.read(months)) if self.table.exists else found, **progress)
+        self.table.append(found.subtract(self.table.read(quarters)) if self.table.exists else found, **progress)

@@ -1,16 +1,18 @@
 """Who is active and who has lapsed, as sales arrive."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike, whole_number
-from clinicmart.functions.dates import first_day_of, last_day_of, month_start
+from clinicmart.functions.dates import first_day_of, last_day_of, month_index, month_start
 from clinicmart.functions.money import revenue
 from clinicmart.operators.retention import LAPSE_MONTHS, bought_within, latest_anchor, reporting_months
 from clinicmart.plans.defaults import ACTIVE_START_YEAR, LOOK_BACK_MONTHS
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
-from clinicmart.storage.tables import Layout, StoredTable, by_id_range
+from clinicmart.storage.tables import StoredTable, by_id_range, by_period
 from clinicmart.streaming.job import StreamingJob, add_line_counts
 
 
@@ -30,25 +32,22 @@ class ActiveCustomersStream(StreamingJob):
     ):
         self.warehouse, self.months = warehouse, whole_number(months, "months")
         self.start_year, self.as_of = start_year, as_of
-        table = StoredTable(warehouse.spark, f"{folder}/customer_months", Layout("month", month_start("month_index")))
+        table = StoredTable(warehouse.spark, f"{folder}/months", by_period("quarter", "month_start", "quarter"))
         super().__init__(folder, table, months=self.months)
 
     def update(self, batch: DataFrame, progress: dict) -> None:
         counts = (
             self.warehouse.replacing(f_sales=batch)
             .attendance()
-            .groupBy("customer_tk", "month_index")
+            .groupBy("customer_tk", month_start("month_index").alias("month_start"))
             .agg(F.sum("line_count").alias("line_count"))
         )
-        add_line_counts(self.table, counts, self.months, bought_within(self.months).alias("is_active"), progress)
+        is_active = bought_within(self.months, month_index("month_start")).alias("is_active")
+        add_line_counts(self.table, counts, math.ceil(self.months / 3), is_active, progress)
 
     def result(self) -> DataFrame:
-        reported = reporting_months(self.start_year, self.as_of).contains(F.col("month_index"))
-        return (
-            self.table.read()
-            .where(reported & F.col("is_active"))
-            .select("customer_tk", month_start("month_index").alias("month_start"), "line_count")
-        )
+        reported = reporting_months(self.start_year, self.as_of).contains(month_index("month_start"))
+        return self.table.read().where(reported & F.col("is_active")).drop("is_active")
 
 
 class LapseWatchStream(StreamingJob):

@@ -87,26 +87,26 @@ class StreamingJob(ABC):
         return self.result()
 
 
-def months_around(parts: Iterable[str], before: int, after: int) -> list[str]:
-    """The parts of a table arranged by month that lie within some months of the given ones."""
+def quarters_around(parts: Iterable[str], before: int, after: int) -> list[str]:
+    """The parts of a table divided by quarter that lie within some quarters of the given ones."""
     months = [index_of_month(date.fromisoformat(label)) for label in parts]
-    return sorted({str(first_day_of(month + step)) for month in months for step in range(-before, after + 1)})
+    return sorted({str(first_day_of(month + 3 * step)) for month in months for step in range(-before, after + 1)})
 
 
 def add_line_counts(table: StoredTable, counts: DataFrame, reach: int, verdict: Column, progress: dict) -> None:
-    """Add a batch's ``line_count`` per key to a table arranged by month, and judge the affected rows again.
+    """Add a batch's ``line_count`` per key to a table divided by quarter, and judge the affected rows again.
 
-    ``verdict`` is a window expression that looks at most ``reach`` months back. New lines can thus change the months
-    up to ``reach`` after theirs, and judging those needs the months up to ``reach`` before.
+    ``verdict`` is a window expression that looks at most ``reach`` quarters back. New lines can thus change the
+    quarters up to ``reach`` after theirs, and judging those needs the quarters up to ``reach`` before.
     """
     if not table.exists:
         table.replace(counts.select("*", verdict), **progress)
         return
     touched = table.parts_of(counts)
-    changed = months_around(touched, 0, reach)
+    changed = quarters_around(touched, 0, reach)
     key = [name for name in counts.columns if name != "line_count"]
     merged = (
-        table.read(months_around(touched, reach, reach))
+        table.read(quarters_around(touched, reach, reach))
         .select(*counts.columns)
         .union(counts)
         .groupBy(*key)

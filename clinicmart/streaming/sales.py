@@ -9,7 +9,7 @@ from clinicmart.plans.refresh.incremental import enriched_sales_table
 from clinicmart.sources.views import sales_view
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
-from clinicmart.storage.tables import StoredTable, by_month
+from clinicmart.storage.tables import StoredTable, by_period
 from clinicmart.streaming.job import StreamingJob, awaits
 
 
@@ -34,7 +34,7 @@ class DailyRevenueStream(StreamingJob):
     def __init__(self, warehouse: Warehouse, folder: Location):
         super().__init__(folder, StoredTable(warehouse.spark, f"{folder}/totals"))
         self.warehouse = warehouse
-        self.counted = StoredTable(warehouse.spark, f"{folder}/counted", by_month("loaded_at", "load_month"))
+        self.counted = StoredTable(warehouse.spark, f"{folder}/counted", by_period("quarter", "loaded_at", "quarter"))
 
     def update(self, batch: DataFrame, progress: dict) -> None:
         if awaits(self.counted, progress["batch_id"]):
@@ -54,12 +54,12 @@ class DailyRevenueStream(StreamingJob):
     def _not_yet_counted(self, batch: DataFrame) -> DataFrame:
         if not self.counted.exists:
             return batch.distinct()
-        months, first, last = batch.agg(
+        quarters, first, last = batch.agg(
             F.collect_set(self.counted.part), F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")
         ).first()
-        if not months:
+        if not quarters:
             return batch
-        same_loads = self.counted.read(months).where(F.col("loaded_at").between(instant(first), instant(last)))
+        same_loads = self.counted.read(quarters).where(F.col("loaded_at").between(instant(first), instant(last)))
         return (
             batch.withColumn("_is_new", F.lit(True))
             .unionByName(same_loads.withColumn("_is_new", F.lit(False)))

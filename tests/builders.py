@@ -159,7 +159,7 @@ def _awkward_dimensions(rng: random.Random, days: list[date]) -> dict[str, list[
             rows("d_customer", customers),
             rows("d_patient", ((_maybe(rng, f"P{number % 150}"),) for number in range(200))),
             rows("d_practice", [("North",), ("North",), (None,), ("Without clinics",)]),
-            rows("d_clinic", [(0, "One"), (0, "One"), (1, None), (2, "Four"), (1, "Five"), (None, "Six"), (77, "Sold")]),
+            rows("d_clinic", [(0, "A"), (0, "A"), (1, None), (2, "D"), (1, "E"), (None, "F"), (77, "Sold")]),
             rows("d_user", [("Vet", 1), ("Vet", 1), (None, 1), ("Nurse", 0), ("Locum", None), ("Other", 2)]),
             rows("d_product", ((name,) for name in _PRODUCT_NAMES)),
             rows("d_date", calendar),
@@ -211,7 +211,7 @@ def _awkward_ledger(rng: random.Random, days: list[date]) -> list[dict]:
                     "journal_date": _maybe(rng, day),
                     "source_type": "INVOICE",
                     "invoice_no": _maybe(rng, rng.randrange(1_000)),
-                    "account_code": rng.choice(("0100", "100", "4-100", "4100", "4100", " ", "", None)),
+                    "account_code": rng.choice(("0110", "0110", "110", "4-100", "4100", " ", "", None)),
                     "account_name": "Account",
                     "account_type": rng.choice(("REVENUE", "Revenue", "revenue ", "Cost", "EXPENSE", "ASSET", None)),
                     "description": rng.choice(AWKWARD_TEXTS),

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from clinicmart.storage.commits import superseded_folders
 from clinicmart.storage.releases import current_release, new_release
 from clinicmart.storage.scratch import materialize, shared_folder
-from clinicmart.storage.tables import StoredTable, by_id_range, by_month
+from clinicmart.storage.tables import StoredTable, by_id_range, by_period
 from tests.builders import Stopped, frame, stopping_before_commit
 from tests.compare import bag, tuples
 
@@ -21,7 +22,7 @@ def values(rows):
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: StoredTable(spark, tmp_path, by_month("day", "month"))
+    return lambda: StoredTable(spark, tmp_path, by_period("month", "day", "month"))
 
 
 def test_intermediate_results_are_stored_in_the_shared_folder(spark):
@@ -47,6 +48,10 @@ def test_a_failed_release_leaves_the_previous_one_current(spark, tmp_path):
         Path(second).mkdir()
         raise Stopped
     assert current_release(spark, tmp_path) == first
+    assert superseded_folders(spark, tmp_path) == []
+    with new_release(spark, tmp_path) as third:
+        Path(third).mkdir()
+    assert superseded_folders(spark, tmp_path) == [first, second]
 
 
 def test_replacing_a_part_leaves_the_others_files_alone(spark, reopen):
@@ -62,6 +67,18 @@ def test_replacing_a_part_leaves_the_others_files_alone(spark, reopen):
     assert table.progress == {"step": 2, "kept": True}
 
 
+def test_compacting_keeps_the_rows_and_supersedes_only_the_scattered_parts(spark, reopen, tmp_path):
+    reopen().append(frame(spark, ROWS, [("2024-01-01", 1), ("2024-02-01", 2)]))
+    reopen().append(frame(spark, ROWS, [("2024-01-02", 3)]), step=2)
+    StoredTable(spark, tmp_path).compact()
+    assert (values(reopen().read()), reopen().progress) == ([1, 2, 3], {"step": 2})
+    assert [values(rows) for rows in reopen().last_change()] == [[], [3]]
+    assert len(reopen().read().inputFiles()) == 2
+    reopen().append(frame(spark, ROWS, []))
+    unused = superseded_folders(spark, tmp_path)
+    assert len(unused) == 2 and not any(folder in file for folder in unused for file in reopen().read().inputFiles())
+
+
 def test_a_stopped_write_is_invisible(spark, reopen):
     reopen().append(frame(spark, ROWS, [("2024-01-01", 1)]), step=1)
     with pytest.raises(Stopped), stopping_before_commit(1):
@@ -77,18 +94,22 @@ def test_a_second_writer_cannot_undo_the_first(spark, reopen):
     assert values(reopen().read()) == [1]
 
 
-def test_columns_may_be_added_but_not_retyped_or_divided_differently(spark, reopen, tmp_path):
+def test_columns_may_be_added_but_not_retyped(spark, reopen):
     reopen().append(frame(spark, ROWS, [("2024-01-01", 1)]))
     reopen().append(frame(spark, "note string, value int, day date", [("new", 2, "2024-03-01")]))
     assert sorted(tuples(reopen().read().drop("day"))) == [(1, None), (2, "new")]
     with pytest.raises(ValueError, match="value is stored as int"):
         reopen().append(frame(spark, "day date, value string", []))
-    with pytest.raises(ValueError, match="divided by month"):
-        StoredTable(spark, tmp_path).append(frame(spark, ROWS, []))
+
+
+def test_a_table_keeps_its_layout(spark, reopen, tmp_path):
+    reopen().append(frame(spark, ROWS, [("2024-01-01", 1)]))
+    StoredTable(spark, tmp_path).append(frame(spark, ROWS, [("2024-01-31", 2), ("2024-02-01", 3)]))
+    assert values(reopen().read(["2024-01-01"])) == [1, 2]
 
 
 def test_id_ranges_are_few_and_keep_neighbours_together(spark):
-    label = by_id_range("id").label
+    label = F.expr(by_id_range("id").label)
     anywhere = spark.range(200_000).select(F.expr("shiftright(xxhash64(id), CAST(id % 64 AS INT))").alias("id"))
     assert anywhere.select(label).distinct().count() < 1_500
     assert spark.range(10**12, 10**12 + 10**9, 10**5).select(label).distinct().count() <= 2
