@@ -55,7 +55,7 @@ def _extract_definitions(path: str) -> dict:
 def _option_style(parameter: inspect.Parameter) -> dict:
     """How the text on the command line becomes a parameter's value."""
     if parameter.name == "as_of":
-        return {"type": lambda text: None if text == "today" else text, "help": "a date, or 'today'"}
+        return {"default": None, "help": "default: today"}
     if parameter.name == "ledger_source":
         return {"type": lambda address: open_source(address, "LEDGER"), "help": _SOURCE_HELP}
     if parameter.name == "extracts":

@@ -14,5 +14,5 @@ def has_keyword(name: Column | str, keyword: str) -> Column:
 
 
 def quoted(name: str) -> str:
-    """A reference to the column with exactly this name, even if the name holds dots or backticks."""
+    """A column name in quotes, so that dots and backticks in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

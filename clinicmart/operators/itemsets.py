@@ -18,21 +18,30 @@ from clinicmart.storage.scratch import materialize
 def frequent_itemsets(contents: DataFrame, max_size: int, min_baskets: int, min_support: float) -> DataFrame:
     """The sets of 2 to ``max_size`` items that lie in at least ``min_baskets`` and ``min_support`` of all baskets.
 
-    A set is only extended by items that form a frequent pair with each of its members, and only while it is frequent
-    itself. A long basket thus costs what its frequent sets cost, not what all its subsets would.
+    Rare items are dropped first. That bounds every basket, however many rows it has, by the mean number of rows in a
+    basket over ``min_support``. Beyond pairs, a set is only extended while it is frequent, and only by items that form
+    a frequent pair with each member, so a long basket costs what its frequent sets cost and not what all subsets would.
 
     Args:
-        contents: the columns ``basket`` and ``item``, without nulls. Items come from a catalogue, whose size bounds
-            that of any basket however many rows it has.
+        contents: the columns ``basket`` and ``item``, without nulls. Repeats change nothing.
 
     Returns:
         ``items`` in ascending order, the number of ``baskets`` holding them all, and its share as ``support``.
     """
     whole_number(max_size, "max_size", minimum=2)
-    baskets = materialize(contents.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest")), "baskets")
-    basket_count = baskets.count()
-    by_share = math.ceil(Fraction(str(proportion(min_support, "min_support"))) * basket_count)
-    needed = max(whole_number(min_baskets, "min_baskets"), by_share)
+    share = Fraction(str(proportion(min_support, "min_support")))
+    basket_count = contents.select("basket").distinct().count()
+    needed = max(whole_number(min_baskets, "min_baskets"), math.ceil(share * basket_count))
+
+    common = contents.groupBy("item").count().where(F.col("count") >= needed)
+    baskets = materialize(
+        lookup(contents, materialize(common, "items"), "item", "left_semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+        .where(F.size("rest") > 1)
+        .select("rest"),
+        "baskets",
+    )
 
     def frequent(occurrences: DataFrame, *key: str) -> DataFrame:
         counts = occurrences.groupBy(*key).agg(F.count("*").alias("baskets"))

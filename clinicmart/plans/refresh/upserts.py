@@ -1,7 +1,7 @@
 """Stored tables in which a record that is delivered again replaces its older rows.
 
 A merge keeps the newest version among the stored and the new rows, so it gives the same table if a batch is applied
-twice or out of order. It rewrites only the ranges of ids that the batch touches.
+twice or out of order.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike
+from clinicmart.operators.columns import stack
+from clinicmart.operators.joins import lookup
 from clinicmart.operators.versions import latest_versions
 from clinicmart.plans.defaults import LEDGERS, LOAD_CUTOFFS
 from clinicmart.plans.refresh.batches import batches
@@ -20,6 +22,21 @@ from clinicmart.storage.scratch import Location, output_folder
 from clinicmart.storage.tables import StoredTable, by_id_range, by_period
 
 
+def merge_latest(table: StoredTable, batch: DataFrame, key: Sequence[str], version: str, **progress) -> None:
+    """Merge a batch into a table whose parts are ranges of its key.
+
+    The key columns alone are searched for records that the batch delivers again. Only the parts that hold one are
+    rewritten; to all others the batch's rows are just added.
+    """
+    parts = []
+    if table.exists:
+        record = F.struct(*key).alias("_record")
+        in_range = table.read(table.parts_of(batch)).select(*key, record)
+        parts = table.parts_of(lookup(in_range, batch.select(record).distinct(), "_record", "left_semi"))
+        batch = stack([table.read(parts), batch])
+    table.replace(latest_versions(batch, key, version), parts, **progress)
+
+
 class CurrentSales:
     """The latest load of every sale in ``lines``, and the rows that have no sale number in ``quarantine``."""
 
@@ -30,7 +47,7 @@ class CurrentSales:
     def merge(self, batch: DataFrame) -> None:
         numbered = F.col("sale_id").isNotNull()
         self.quarantine.merge(batch.where(~numbered), lambda rows: rows.distinct())
-        self.lines.merge(batch.where(numbered), lambda rows: latest_versions(rows, SALE_KEY, "loaded_at"))
+        merge_latest(self.lines, batch.where(numbered), SALE_KEY, "loaded_at")
 
 
 class CurrentJournal:
@@ -40,7 +57,7 @@ class CurrentJournal:
         self.lines = StoredTable(spark, f"{folder}/lines", by_id_range("journal_line_id"))
 
     def merge(self, batch: DataFrame, **progress) -> None:
-        self.lines.merge(batch, lambda rows: latest_versions(rows, LINE_KEY, "synced_at"), **progress)
+        merge_latest(self.lines, batch, LINE_KEY, "synced_at", **progress)
 
 
 def sales_correction_upsert(

@@ -150,12 +150,17 @@ class StoredTable:
         """Write rows into a fresh folder and return its subfolder for each part."""
         name, key = self._log.fresh_name(), self.layout.name
         labelled = rows.withColumn(key, self.part)
-        if source_bytes(rows) <= _SMALL_WRITE_BYTES:
-            # Opening files is all the work there is, so every core gets some.
-            labelled = labelled.repartition(self.spark.sparkContext.defaultParallelism, key)
-        else:
-            # Spark splits a large part over many tasks and packs small ones together.
-            labelled = labelled.hint("rebalance", key)
+        if self.layout != UNDIVIDED:
+            labelled = _gathered_by(labelled, key)
         labelled.write.partitionBy(key).parquet(f"{self._log.folder}/{name}")
         entries = list_names(self.spark, f"{self._log.folder}/{name}")
         return {entry.removeprefix(f"{key}="): f"{name}/{entry}" for entry in entries if entry.startswith(f"{key}=")}
+
+
+def _gathered_by(rows: DataFrame, part: str) -> DataFrame:
+    """Bring the rows of each part together, or every task would write a small file into every part."""
+    if source_bytes(rows) <= _SMALL_WRITE_BYTES:
+        # Opening files is all the work there is, so every core gets some.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, part)
+    # Spark splits a large part over many tasks and packs small ones together.
+    return rows.hint("rebalance", part)

@@ -40,11 +40,11 @@ def test_bad_settings_stop_before_spark_starts(arguments, message, capsys, monke
     assert message in capsys.readouterr().err
 
 
-def test_lists_today_and_logins_are_understood(monkeypatch):
+def test_lists_and_logins_are_understood_and_the_date_is_today(monkeypatch):
     # The login is made up for the test.
     monkeypatch.setenv("CLINICMART_LEDGER_USER", "reader")
     monkeypatch.setenv("CLINICMART_LEDGER_PASSWORD", "made-up-secret")
-    arguments = "full_refresh catalog:sales --as-of today --ledgers a b --ledger-source jdbc:sqlserver://db.example"
+    arguments = "full_refresh catalog:sales --ledgers a b --ledger-source jdbc:sqlserver://db.example"
     options = build_parser().parse_args(arguments.split())
     assert (options.source.database, options.as_of, options.ledgers) == ("sales", None, ["a", "b"])
     assert options.ledger_source.user == "reader"

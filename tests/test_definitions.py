@@ -1,5 +1,7 @@
 """Every job with an SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clinicmart import plans
@@ -35,19 +37,39 @@ def check(spark, folder, name):
     return expected.num_rows
 
 
+@pytest.fixture(scope="module")
+def checks():
+    return {}
+
+
+@pytest.fixture
+def checked(spark, request, checks):
+    """Like ``check``, but a test's first case runs all its selected cases side by side, as each mostly waits."""
+
+    def outcome(folder, name):
+        if folder not in checks:
+            cases = [item for item in request.session.items if item.originalname == request.node.originalname]
+            with ThreadPoolExecutor(4) as pool:
+                names = (case.callspec.params["name"] for case in cases)
+                checks[folder] = {each: pool.submit(check, spark, folder, each) for each in names}
+        return checks[folder][name].result()
+
+    return outcome
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_warehouse(spark, small, name):
-    assert check(spark, small, name) > 0
+def test_on_the_sample_warehouse(checked, small, name):
+    assert checked(small, name) > 0
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, awkward, name):
-    assert check(spark, awkward, name) > 0
+def test_on_awkward_rows(checked, awkward, name):
+    assert checked(awkward, name) > 0
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS.keys() - DROPS_EMPTY_COLUMNS))
-def test_on_empty_tables(spark, empty, name):
-    check(spark, empty, name)
+def test_on_empty_tables(checked, empty, name):
+    checked(empty, name)
 
 
 @pytest.mark.parametrize("name", JOINS_ON_HOT_KEYS)

@@ -13,7 +13,7 @@ from clinicmart.plans.refresh.incremental import LapseList, add_new_sales, enric
 from clinicmart.plans.refresh.upserts import CurrentSales
 from clinicmart.storage.releases import current_release
 from clinicmart.storage.tables import StoredTable
-from tests.builders import Stopped, stopping_before_commit
+from tests.builders import Stopped, frame, stopping_before_commit
 from tests.compare import assert_same_result, bag, run_sql, tuples
 
 DEFINITIONS = sql_definitions()
@@ -102,6 +102,16 @@ def test_corrections_may_be_merged_twice_and_out_of_order(spark, awkward, tmp_pa
     assert bag(stored.quarantine.read()) == bag(sales.where("sale_id IS NULL").distinct())
 
 
+def test_a_merge_rewrites_only_the_range_of_a_reloaded_sale(spark, tmp_path):
+    schema, stored = "sale_id bigint, visit_id bigint, loaded_at timestamp_ntz", CurrentSales(spark, tmp_path)
+    stored.merge(frame(spark, schema, [(1, 1, "2024-01-01"), (900_000, None, "2024-01-01")]))
+    untouched = stored.lines.read(["0"]).inputFiles()
+    stored.merge(frame(spark, schema, [(1, 2, "2024-01-02"), (900_000, None, "2024-01-02")]))
+    lines = stored.lines.read()
+    assert set() < set(untouched) < set(lines.inputFiles())
+    assert sorted(tuples(lines.select("sale_id", F.day("loaded_at")))) == [(1, 1), (1, 2), (900_000, 2)]
+
+
 def test_a_ledger_with_new_columns_can_join_later(spark, awkward, tmp_path):
     plans.journal_sync_upsert(spark, awkward, output=tmp_path, ledgers=["journal_a"], since="2022-01-01", cutoffs=[])
     merged = plans.journal_sync_upsert(spark, awkward, output=tmp_path, cutoffs=[])

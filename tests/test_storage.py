@@ -74,7 +74,7 @@ def test_compacting_keeps_the_rows_and_supersedes_only_the_scattered_parts(spark
     assert (values(reopen().read()), reopen().progress) == ([1, 2, 3], {"step": 2})
     assert [values(rows) for rows in reopen().last_change()] == [[], [3]]
     assert len(reopen().read().inputFiles()) == 2
-    reopen().append(frame(spark, ROWS, []))
+    reopen().append(frame(spark, ROWS, [("2024-03-01", 4)]))
     unused = superseded_folders(spark, tmp_path)
     assert len(unused) == 2 and not any(folder in file for folder in unused for file in reopen().read().inputFiles())
 
