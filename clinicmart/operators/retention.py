@@ -46,6 +46,11 @@ class MonthRange:
     first: int
     last: int
 
+    @property
+    def days(self) -> tuple[date, date]:
+        """The first and the last day."""
+        return first_day_of(self.first), last_day_of(self.last)
+
     def contains(self, index: Column) -> Column:
         return index.between(self.first, self.last)
 
@@ -63,9 +68,9 @@ def latest_anchor(as_of: DateLike | None) -> int:
     return index_of_month(as_of_date(as_of)) - (LAPSE_MONTHS - 1)
 
 
-def in_years_around(anchor: int) -> Column:
-    """Whether a line's ``invoice_date`` lies in the year before an anchor or in the year that starts with it."""
-    return F.col("invoice_date").between(first_day_of(anchor - LAPSE_MONTHS), last_day_of(anchor + LAPSE_MONTHS - 1))
+def years_around(anchor: int) -> MonthRange:
+    """The year before an anchor and the year that starts with it."""
+    return MonthRange(anchor - LAPSE_MONTHS, anchor + LAPSE_MONTHS - 1)
 
 
 def lapse_anchors(start_year: int, as_of: DateLike | None) -> MonthRange:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.arguments import whole_number
 from clinicmart.functions.dates import each_between
 from clinicmart.functions.money import ratio
+from clinicmart.operators.columns import stack
 from clinicmart.operators.sequences import (
     customer_timeline,
     days_since,
@@ -66,16 +67,15 @@ def follow_up_threshold_sweep(spark: SparkSession, source: SourceLike, *, max_da
     warehouse = Warehouse(spark, source)
     lines = warehouse.categorized(warehouse.lines())
     consults = lines.where(F.col("is_consult"))
-    lines_per_sale = consults.groupBy("sale_id").agg(F.count("*").alias("lines"))
+    lines_per_sale = consults.groupBy("sale_id").agg(F.count("*").alias("follow_up_lines"))
 
-    sales = shortest_gap_per_sale(consults).join(lines_per_sale, "sale_id").select("gap_days", "lines", F.lit(0))
-    visits = days_since(lines, F.col("is_consult"), F.col("is_dental")).select("gap_days", F.lit(0), F.lit(1))
-    every_threshold = spark.range(1, numPartitions=1).select(F.lit(0), F.lit(0), F.lit(0))
-    counts = [F.sum(name).alias(name) for name in ("follow_up_lines", "dental_visits")]
+    sales = shortest_gap_per_sale(consults).join(lines_per_sale, "sale_id")
+    visits = days_since(lines, F.col("is_consult"), F.col("is_dental")).withColumn("dental_visits", F.lit(1))
+    # A gap of 0 that counts for nothing makes every threshold appear.
+    no_sale = spark.range(1, numPartitions=1).select(F.lit(0).alias("gap_days"))
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("follow_up_lines", "dental_visits")]
     return (
-        sales.union(visits)
-        .union(every_threshold)
-        .toDF("gap_days", "follow_up_lines", "dental_visits")
+        stack([sales, visits, no_sale])
         .groupBy("gap_days")
         .agg(*counts)
         .withColumn("days_threshold", each_between(F.col("gap_days"), max_days))

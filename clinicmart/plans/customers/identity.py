@@ -8,7 +8,7 @@ from clinicmart.functions.dates import first_day_of
 from clinicmart.operators.components import connected_components
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.near_duplicates import near_duplicate_pairs
-from clinicmart.operators.retention import in_years_around, latest_anchor
+from clinicmart.operators.retention import latest_anchor, years_around
 from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
@@ -74,7 +74,7 @@ def household_lapses(spark: SparkSession, source: SourceLike, *, as_of: DateLike
     An account whose household still buys has not been lost, and its owner should not be called as if it had.
     """
     warehouse, anchor = Warehouse(spark, source), latest_anchor(as_of)
-    buyers = warehouse.customer_lines().where(in_years_around(anchor)).groupBy("customer_tk")
+    buyers = warehouse.between(*years_around(anchor).days).customer_lines().groupBy("customer_tk")
     accounts = materialize(
         _households(warehouse).join(buyers.agg(F.max("invoice_date").alias("last_date")), "customer_tk"), "accounts"
     )

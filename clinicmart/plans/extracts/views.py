@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.functions.arguments import DateLike
-from clinicmart.operators.filters import in_date_range
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import roster_view, sales_view, visit_view
 from clinicmart.sources.warehouse import Warehouse
@@ -28,4 +27,4 @@ def visit_lines_in_date_range(
     spark: SparkSession, source: SourceLike, *, start: DateLike = "2023-07-01", end: DateLike = "2024-06-30"
 ) -> DataFrame:
     """The visit lines from one day to another, such as a financial year."""
-    return visit_view(Warehouse(spark, source), pick=lambda lines: in_date_range(lines, start, end))
+    return visit_view(Warehouse(spark, source).between(start, end))

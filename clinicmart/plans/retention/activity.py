@@ -40,11 +40,10 @@ def active_customers(
     as_of: DateLike | None = AS_OF,
 ) -> DataFrame:
     """Each month's visit lines of the customers who had also bought in the months before it."""
-    warehouse = Warehouse(spark, source)
-    reported, month = reporting_months(start_year, as_of), month_index("date_field")
+    warehouse, reported = Warehouse(spark, source), reporting_months(start_year, as_of)
     active = _active_months(warehouse.attendance(), months, reported)
-    lines = visit_view(warehouse, pick=lambda lines: lines.where(reported.contains(month)), per_customer=active)
-    return lines.where(in_active_month(month)).drop("_active_months")
+    lines = visit_view(warehouse.between(*reported.days), per_customer=active)
+    return lines.where(in_active_month(month_index("date_field"))).drop("_active_months")
 
 
 def active_customer_counts(

@@ -17,14 +17,15 @@ EARLIER_PERIOD = ("2023-01-01", "2023-12-31")
 LATER_PERIOD = ("2024-01-01", "2024-12-31")
 
 
-def _compare_periods(lines: DataFrame, earlier: Period, later: Period) -> DataFrame:
+def _compare_periods(warehouse: Warehouse, earlier: Period, later: Period) -> DataFrame:
     """One row per customer of the earlier period with their figures in both periods, from a single aggregation."""
-    in_earlier, in_later = (
-        F.col("invoice_date").between(calendar_date(start, f"{name} start"), calendar_date(end, f"{name} end"))
-        for name, (start, end) in (("earlier", earlier), ("later", later))
-    )
+    earlier = calendar_date(earlier[0], "earlier start"), calendar_date(earlier[1], "earlier end")
+    later = calendar_date(later[0], "later start"), calendar_date(later[1], "later end")
+    in_earlier, in_later = F.col("invoice_date").between(*earlier), F.col("invoice_date").between(*later)
     return (
-        lines.where(in_earlier | in_later)
+        warehouse.between(min(earlier + later), max(earlier + later))
+        .customer_lines()
+        .where(in_earlier | in_later)
         .groupBy("customer_tk")
         .agg(
             F.max(F.when(in_earlier, F.col("invoice_date"))).alias("last_date"),
@@ -42,7 +43,7 @@ def lost_customers(
 ) -> DataFrame:
     """The customers who bought in one period and not in the next, with what they had spent."""
     return (
-        _compare_periods(Warehouse(spark, source).customer_lines(), earlier, later)
+        _compare_periods(Warehouse(spark, source), earlier, later)
         .where(~F.col("came_back"))
         .select("customer_tk", "last_date", "line_count", F.col("earlier_revenue").alias("revenue"))
     )
@@ -53,7 +54,7 @@ def retained_customers(
 ) -> DataFrame:
     """The customers who bought in both of two periods, with their spending in each."""
     return (
-        _compare_periods(Warehouse(spark, source).customer_lines(), earlier, later)
+        _compare_periods(Warehouse(spark, source), earlier, later)
         .where(F.col("came_back"))
         .select("customer_tk", "earlier_revenue", "later_revenue")
     )

@@ -10,13 +10,13 @@ from clinicmart.operators.ranking import total_before
 from clinicmart.operators.retention import (
     LAPSE_MONTHS,
     customer_months,
-    in_years_around,
     lapse_anchors,
     lapse_periods,
     lapses_per_customer,
     latest_anchor,
     purchase_months,
     repeat_per_lapsed_period,
+    years_around,
 )
 from clinicmart.plans.defaults import AS_OF, LAPSE_START_YEAR
 from clinicmart.sources.base import SourceLike
@@ -135,8 +135,8 @@ def lapsed_recall_list(spark: SparkSession, source: SourceLike, *, as_of: DateLi
     warehouse = Warehouse(spark, source)
     anchor = latest_anchor(as_of)
     lapsed = (
-        warehouse.customer_lines()
-        .where(in_years_around(anchor))
+        warehouse.between(*years_around(anchor).days)
+        .customer_lines()
         .groupBy("customer_tk")
         .agg(
             F.max("invoice_date").alias("last_date"),

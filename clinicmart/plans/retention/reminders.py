@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike, as_of_date, whole_number
+from clinicmart.functions.dates import first_day_of, index_of_month
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.joins import lookup
 from clinicmart.plans.defaults import AS_OF
@@ -26,10 +27,9 @@ def overdue_patients(
     account is open. An animal that has missed two in a row has probably died or moved, and is left out.
     """
     warehouse, today = Warehouse(spark, source), as_of_date(as_of)
-    whole_number(months, "months", minimum=1)
-    treatments = warehouse.attach(warehouse.customer_lines(), "product_tk", "product_name").where(
-        has_keyword("product_name", keyword) & (F.col("invoice_date") <= today)
-    )
+    since = first_day_of(index_of_month(today) - 2 * whole_number(months, "months", minimum=1))
+    lines = warehouse.attach(warehouse.between(since, today).customer_lines(), "product_tk", "product_name")
+    treatments = lines.where(has_keyword("product_name", keyword))
     overdue = (
         treatments.groupBy("patient_tk")
         .agg(F.max(F.struct(F.col("invoice_date").alias("last_date"), "customer_tk")).alias("latest"))

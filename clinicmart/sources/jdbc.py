@@ -58,7 +58,7 @@ class Database(Source):
     rows, and they all see the same rows even if it changes meanwhile.
 
     Attributes:
-        fetch_size: rows per network round trip.
+        fetch_size: rows fetched at a time.
         connections: how many tasks read one table at the same time, each its own range of a numeric column.
         split_columns: that column, by table name. By default it is the table's first integer column.
         query_split_column: that column for the results of queries. Without it a query uses one connection, because
@@ -140,7 +140,7 @@ class Database(Source):
         return materialize(reader.load(), "jdbc")
 
     def _ranges(self, spark: SparkSession, relation: str, split_column: str | None) -> dict[str, str]:
-        """Options that split a read into ranges. The outer ranges are open and the first takes nulls: no row is lost."""
+        """Options that split a read into ranges. The outer ones are open and the first takes nulls: no row is lost."""
         if split_column is None or self.connections == 1:
             return {}
         column = _checked_name(split_column)

@@ -10,8 +10,6 @@ from clinicmart.functions.text import quoted
 from clinicmart.operators.joins import lookup
 from clinicmart.sources.warehouse import DIMENSIONS, Warehouse
 
-Pick = Callable[[DataFrame], DataFrame]
-
 _MONTH_COLUMNS = ("year", "month", "month_desc", "month_short_desc")
 
 _VISIT_COLUMNS = (
@@ -22,7 +20,13 @@ _VISIT_COLUMNS = (
 )
 
 
-def sales_view(warehouse: Warehouse, pick: Pick | None = None, per_customer: DataFrame | None = None) -> DataFrame:
+def _further_columns(per_customer: DataFrame | None) -> list[str]:
+    return [] if per_customer is None else per_customer.drop("customer_tk").columns
+
+
+def sales_view(
+    warehouse: Warehouse, pick: Callable[[DataFrame], DataFrame] | None = None, per_customer: DataFrame | None = None
+) -> DataFrame:
     """Every sale line with all its columns, the names behind its keys, its calendar details and its totals.
 
     A null or unmatched key leaves that dimension's columns null and never drops the line. The practice is the one
@@ -57,7 +61,7 @@ def sales_view(warehouse: Warehouse, pick: Pick | None = None, per_customer: Dat
         line_sale().alias("total_sale"),
         *_MONTH_COLUMNS,
         "product_name",
-        *customers.columns[3:],
+        *_further_columns(per_customer),
     )
 
 
@@ -78,17 +82,14 @@ def roster_view(warehouse: Warehouse) -> DataFrame:
     return roster
 
 
-def visit_view(warehouse: Warehouse, pick: Pick | None = None, per_customer: DataFrame | None = None) -> DataFrame:
+def visit_view(warehouse: Warehouse, per_customer: DataFrame | None = None) -> DataFrame:
     """The sale lines whose keys all match a dimension row. The practice is the clinic's present owner.
 
     Args:
-        pick: selects the lines to keep, seeing their ``date_field``. It runs before the joins that may need a shuffle.
         per_customer: the only customers to keep, with further columns. It rides on the join to the customers.
     """
     warehouse.open_sales_with(*DIMENSIONS)
     lines = warehouse.attach(warehouse.sales, "invoice_date_tk", "date_tk", "date_field", "month", "year", how="inner")
-    if pick is not None:
-        lines = pick(lines)
     customers = warehouse.dimension("customer_tk", "customer_id", "active")
     if per_customer is not None:
         customers = customers.join(per_customer, "customer_tk")
@@ -99,4 +100,4 @@ def visit_view(warehouse: Warehouse, pick: Pick | None = None, per_customer: Dat
     lines = lookup(lines, warehouse.owned_clinics(), "clinic_tk", "inner", keys_from=warehouse.sales)
     lines = warehouse.attach(lines, "user_tk", "user_name", "clinician", how="inner")
     lines = warehouse.attach(lines, "product_tk", "product_name", how="inner")
-    return lines.select(*_VISIT_COLUMNS, *customers.columns[3:])
+    return lines.select(*_VISIT_COLUMNS, *_further_columns(per_customer))

@@ -5,9 +5,11 @@ import copy
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.functions.arguments import DateLike
 from clinicmart.functions.dates import month_index
 from clinicmart.functions.text import CONSULT, DENTAL, has_keyword
-from clinicmart.operators.joins import lookup
+from clinicmart.operators.filters import in_date_range
+from clinicmart.operators.joins import fits_in_memory, lookup
 from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike, as_source
 
@@ -68,6 +70,19 @@ class Warehouse:
         changed._stand_ins = {**self._stand_ins, **tables}
         return changed
 
+    def between(self, start: DateLike, end: DateLike) -> "Warehouse":
+        """This warehouse with only the sales dated from one day to another, both included.
+
+        A filter on dates would stop at the calendar. For a large fact table the days' keys are therefore written into
+        the filter, where they let the scan skip every file and row group that has none of them.
+        """
+        key = "invoice_date_tk"
+        self.open_sales_with(key)
+        days = in_date_range(self.dimension(key, "date_field"), start, end).select(key)
+        if fits_in_memory(self.sales):
+            return self.replacing(f_sales=lookup(self.sales, days, key, "left_semi"))
+        return self.replacing(f_sales=self.sales.where(F.col(key).isin([day[key] for day in days.collect()])))
+
     def dimension(self, key: str, *columns: Column | str) -> DataFrame:
         """Columns of the dimension that ``key`` refers to, with its own key renamed to match."""
         table, own_key = DIMENSIONS[key]

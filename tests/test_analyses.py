@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -164,9 +165,7 @@ def test_follow_ups_match_brute_force(spark, lines, days):
     consults = [line for line in lines if "consult" in (line[3] or "").lower()]
     placed = [line for line in consults if None not in line[1:3]]
     placed.sort(key=lambda line: (line[1], line[2], line[0] is None, line[0] or 0))
-    flagged = {
-        line[0] for before, line in zip(placed, placed[1:]) if before[1] == line[1] and (line[2] - before[2]).days <= days
-    }
+    flagged = {line[0] for last, line in pairwise(placed) if last[1] == line[1] and (line[2] - last[2]).days <= days}
     expected = Counter(line for line in consults if line[0] in flagged - {None})
     assert bag(follow_up_lines(frame(spark, LINES, lines), days)) == expected
 

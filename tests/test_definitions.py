@@ -14,7 +14,7 @@ DEFINITIONS = sql_definitions()
 # The definitions of these two name the columns that are empty when there are rows. Without rows, all columns stay.
 DROPS_EMPTY_COLUMNS = {"journals_union", "warehouse_query_extract"}
 
-JOINS_ON_HOT_KEYS = [
+PLANNED_BY_SIZE = [
     "active_customer_counts",
     "active_customers",
     "consult_gaps",
@@ -23,6 +23,9 @@ JOINS_ON_HOT_KEYS = [
     "follow_up_consults",
     "frequent_product_bundles",
     "lapsed_clients",
+    "lapsed_recall_list",
+    "lost_customers",
+    "overdue_patients",
     "repeated_sale_ids",
     "sales_correction_upsert",
     "unbalanced_journals",
@@ -72,8 +75,8 @@ def test_on_empty_tables(checked, empty, name):
     checked(empty, name)
 
 
-@pytest.mark.parametrize("name", JOINS_ON_HOT_KEYS)
-def test_with_salted_joins(spark, awkward, as_if_huge, name):
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_on_the_paths_for_huge_tables(spark, awkward, as_if_huge, name):
     check(spark, awkward, name)
 
 

@@ -77,7 +77,8 @@ def test_a_customer_s_fate_depends_on_the_seed_and_share_alone(spark, small):
     sales = spark.read.parquet(f"{small}/f_sales.parquet")
 
     def chosen(rows, **options):
-        return {key for (key,) in tuples(plans.customer_history_sample(spark, {"f_sales": rows}, **options)[["customer_tk"]])}
+        sample = plans.customer_history_sample(spark, {"f_sales": rows}, **options)
+        return {key for (key,) in tuples(sample.select("customer_tk"))}
 
     assert chosen(sales.where("customer_tk < 500").repartition(5)) == {key for key in chosen(sales) if key < 500}
     assert chosen(sales, seed=1) != chosen(sales)

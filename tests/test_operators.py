@@ -13,7 +13,7 @@ from clinicmart.operators import filters
 from clinicmart.operators.columns import drop_empty_columns, stack
 from clinicmart.operators.components import connected_components
 from clinicmart.operators.itemsets import frequent_itemsets
-from clinicmart.operators.joins import ROWS_PER_KEY_SETTING, lookup, repeat_rows
+from clinicmart.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_KEY_SETTING, lookup, repeat_rows
 from clinicmart.operators.near_duplicates import near_duplicate_pairs
 from clinicmart.operators.ranking import total_before
 from clinicmart.operators.versions import latest_versions
@@ -52,6 +52,14 @@ def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed, as_if_huge
         assert largest_task_share(lookup(rows, table, "key")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_pick_what_they_need_from_a_large_table(spark, skewed, how):
+    _, table = skewed
+    rows = frame(spark, "key bigint", [(0,), (0,), (1,), (2,), (None,)])
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        assert bag(lookup(rows, table, "key", how)) == bag(rows.join(table, "key", how))
+
+
 def test_a_lookup_refuses_to_shadow_a_column(skewed):
     rows, table = skewed
     with pytest.raises(ValueError, match="payload"):

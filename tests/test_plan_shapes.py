@@ -41,6 +41,12 @@ def test_only_the_needed_columns_and_days_are_read(spark, small, explain):
     assert "EqualTo(active,1)" in explain(plans.customer_roster(spark, small))
 
 
+def test_a_date_range_reaches_the_scan_of_a_large_fact_table(spark, medium, explain):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000000"}):
+        plan = explain(plans.visit_lines_in_date_range(spark, medium, start="2024-02-28", end="2024-03-01"))
+    assert re.search(r"PushedFilters: \[In\(invoice_date_tk, \[20240228,20240229,20240301\]\)", plan)
+
+
 def test_small_dimensions_cost_no_shuffle_and_large_ones_are_not_broadcast(spark, medium, explain):
     assert "hashpartitioning" not in explain(plans.sales_enriched(spark, medium))
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

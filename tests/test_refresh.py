@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart import SourceError, Warehouse, plans, published_dataset, refresh_dashboard
+from clinicmart.operators.joins import BROADCAST_BYTES_SETTING
 from clinicmart.plans.definitions import sql_definitions
 from clinicmart.plans.refresh.full import DATASETS, EXTRACTS
 from clinicmart.plans.refresh.incremental import LapseList, add_new_sales, enriched_sales_table
 from clinicmart.plans.refresh.upserts import CurrentSales
 from clinicmart.storage.releases import current_release
 from clinicmart.storage.tables import StoredTable
-from tests.builders import Stopped, frame, stopping_before_commit
+from tests.builders import Stopped, frame, session_settings, stopping_before_commit
 from tests.compare import assert_same_result, bag, run_sql, tuples
 
 DEFINITIONS = sql_definitions()
@@ -46,6 +47,14 @@ def test_a_limited_refresh_cuts_each_extract_and_ledger(spark, tiny, awkward):
         assert fetched == 150 and rows <= (12 if name == "lapsed_clients" else 1) * fetched
 
 
+@pytest.mark.parametrize("limit", [40, 100_000])
+def test_a_trial_on_a_large_warehouse_still_fills_its_limit(spark, awkward, limit):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "40000"}):
+        fetched = {name: rows for name, rows, _ in tuples(plans.limited_refresh(spark, awkward, limit=limit))}
+    for dataset in ("sales_enriched", "active_customers"):
+        assert fetched[dataset] == min(limit, run_sql(awkward, DEFINITIONS[DATASETS[dataset]]).num_rows)
+
+
 def test_settings_are_checked_before_anything_is_read(spark, tmp_path):
     with pytest.raises(ValueError, match="extract customer_roster.*extract visit_lines.*list of ledgers"):
         refresh_dashboard(spark, "nowhere", tmp_path, extracts={"sales_enriched": "SELECT 1"}, ledgers=[])
@@ -120,6 +129,6 @@ def test_a_ledger_with_new_columns_can_join_later(spark, awkward, tmp_path):
 
 def test_reconciliation_stores_the_invoices_that_need_a_look(spark, awkward, tmp_path):
     report = plans.ledger_sales_reconciliation(spark, awkward, output=tmp_path)
-    stored = StoredTable(spark, tmp_path).read()
-    summed = stored.groupBy("practice_tk", "outcome").agg(F.count_distinct("invoice_no"), F.sum("sold"), F.sum("booked"))
+    stored = StoredTable(spark, tmp_path).read().groupBy("practice_tk", "outcome")
+    summed = stored.agg(F.count_distinct("invoice_no"), F.sum("sold"), F.sum("booked"))
     assert bag(summed) == bag(report.where("outcome IN ('differs', 'no_sale')")) != Counter()

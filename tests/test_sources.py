@@ -42,7 +42,7 @@ def test_an_empty_result_keeps_its_columns(spark, tiny):
     assert "note" in plans.journals_union(spark, tiny, keep_empty_columns=True).columns
 
 
-@pytest.mark.parametrize("query", ["SELECT * FROM nowhere", "DROP TABLE f_sales", "SELECT raise_error('x') FROM d_user"])
+@pytest.mark.parametrize("query", ["SELECT * FROM lost", "DROP TABLE f_sales", "SELECT raise_error('x') FROM d_user"])
 def test_a_failed_query_is_reported(spark, tiny, query):
     with pytest.raises(SourceError, match="cannot read the query's result"):
         plans.warehouse_query_extract(spark, tiny, query=query)
