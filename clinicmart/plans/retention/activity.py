@@ -8,7 +8,6 @@ from clinicmart.functions.dates import month_index, month_start
 from clinicmart.functions.money import revenue, total
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.retention import (
-    MonthRange,
     active_months_per_customer,
     bought_within,
     customer_months,
@@ -19,7 +18,7 @@ from clinicmart.operators.retention import (
 from clinicmart.plans.defaults import ACTIVE_START_YEAR, AS_OF, LOOK_BACK_MONTHS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import visit_view
-from clinicmart.sources.warehouse import Warehouse
+from clinicmart.sources.warehouse import DIMENSIONS, Warehouse
 from clinicmart.storage.scratch import Location, materialize, output_folder
 from clinicmart.storage.tables import StoredTable
 
@@ -27,10 +26,6 @@ from clinicmart.storage.tables import StoredTable
 _SKETCH_BITS = 13
 
 
-def _active_months(attendance: DataFrame, look_back: int, reported: MonthRange) -> DataFrame:
-    return active_months_per_customer(attendance.select("customer_tk", "month_index").distinct(), look_back, reported)
-
-
 def active_customers(
     spark: SparkSession,
     source: SourceLike,
@@ -41,7 +36,13 @@ def active_customers(
 ) -> DataFrame:
     """Each month's visit lines of the customers who had also bought in the months before it."""
     warehouse, reported = Warehouse(spark, source), reporting_months(start_year, as_of)
-    active = _active_months(warehouse.attendance(), months, reported)
+    warehouse.open_sales_with(*DIMENSIONS)
+    # Only lines of the visit extract count. The customer needs no check here, since the extract itself makes it.
+    sightings = warehouse.catalogued(warehouse.dated_lines()).select(
+        "customer_tk", "patient_tk", F.trunc("invoice_date", "month").alias("invoice_date")
+    )
+    bought = purchase_months(warehouse.with_known(sightings.distinct(), "patient_tk"))
+    active = active_months_per_customer(bought, months, reported)
     lines = visit_view(warehouse.between(*reported.days), per_customer=active)
     return lines.where(in_active_month(month_index("date_field"))).drop("_active_months")
 
@@ -57,9 +58,10 @@ def active_customer_counts(
     """Each clinic's customers per month, with the number, animals and revenue of the active ones."""
     reported, month = reporting_months(start_year, as_of), F.col("month_index")
     attendance = materialize(Warehouse(spark, source).attendance(revenue().alias("revenue")), "attendance")
+    returning = active_months_per_customer(attendance.select("customer_tk", month).distinct(), months, reported)
     active = F.col("is_active")
     return (
-        lookup(attendance.where(reported.contains(month)), _active_months(attendance, months, reported), "customer_tk")
+        lookup(attendance.where(reported.contains(month)), returning, "customer_tk")
         .withColumn("is_active", in_active_month(month))
         .groupBy("clinic_tk", month_start("month_index").alias("month_start"))
         .agg(
