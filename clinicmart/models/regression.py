@@ -16,7 +16,7 @@ _FEWEST_EXAMPLES = 10
 # A light ridge penalty keeps the fit stable when features overlap or are constant.
 _PENALTY = 1e-3
 # Fitting stops once no coefficient moves by more than this.
-_TOLERANCE = 0.02
+_TOLERANCE = 1e-3
 # Keeps ``exp`` finite for an account far outside anything seen in training.
 _LARGEST_SCORE = 30
 
@@ -31,23 +31,31 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], outcome:
     yes, everyone = examples.agg(F.count_if(outcome), F.count("*")).first()
     if min(yes, everyone - yes) < _FEWEST_EXAMPLES:
         return F.lit((yes + 1) / (everyone + 2))
-    return 1 / (1 + F.exp(-_linear_score(examples, features, outcome, family="binomial")))
+    return 1 / (1 + F.exp(-_linear_score(examples, features, outcome, "binomial")))
 
 
 def learn_amount(examples: DataFrame, features: Sequence[Column], amount: Column) -> Column:
-    """The expected ``amount`` given the features, by Tweedie regression, which suits many zeros and a long tail."""
+    """The expected ``amount`` given the features: the chance that there is any, times its typical size.
+
+    The size is fitted on logarithms by least squares, which no outlier can make diverge. That gives a geometric mean,
+    which is too low, so the product is scaled to match the examples' amounts, with large accounts counting less.
+    """
     amount = F.greatest(amount, F.lit(0))
     positive, mean = examples.agg(F.count_if(amount > 0), F.avg(amount)).first()
     if positive < _FEWEST_EXAMPLES:
         return F.lit(float(mean or 0))
-    return F.exp(_linear_score(examples, features, amount, family="tweedie", variancePower=1.5, linkPower=0.0))
+    size = F.exp(_linear_score(examples.where(amount > 0), features, F.log(amount), "gaussian"))
+    unscaled = learn_probability(examples, features, amount > 0) * size
+    root = F.col("_root")
+    (scale,) = examples.withColumn("_root", F.sqrt(unscaled)).agg(F.sum(amount / root) / F.sum(root)).first()
+    return unscaled * scale
 
 
-def _linear_score(examples: DataFrame, features: Sequence[Column], label: Column, **family) -> Column:
+def _linear_score(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
     inputs = [feature.cast("double") for feature in features]
     training = examples.select(F.array(*inputs).alias("inputs"), label.cast("double").alias("label")).persist()
     try:
-        regression = GeneralizedLinearRegression(regParam=_PENALTY, tol=_TOLERANCE, **family)
+        regression = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=_TOLERANCE)
         model = regression.fit(training.withColumn("features", array_to_vector("inputs")))
     finally:
         training.unpersist()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart import Warehouse, models
+from clinicmart.models.regression import learn_amount
 from clinicmart.plans.definitions import sql_definitions
 from tests.builders import write_tables
 from tests.compare import bag, run_sql, tuples
@@ -99,6 +100,14 @@ def test_spend_forecast_beats_repeating_last_year(spark, medium):
     assert rows.predicted_revenue.sum() == pytest.approx(rows.actual_revenue.sum(), rel=0.15)
 
 
+def test_one_enormous_example_does_not_wreck_an_amount_model(spark):
+    size = (F.col("id") % 50 + 1).cast("double")
+    examples = spark.range(2_000).select(size.alias("size"), F.when(F.col("id") % 3 > 0, 3 * size).alias("amount"))
+    giant = spark.range(1).select(F.lit(1e7).alias("size"), F.lit(0.0).alias("amount"))
+    expected = learn_amount(examples.union(giant), [F.log("size"), F.lit(1)], F.col("amount"))
+    assert examples.agg(F.sum(expected) / F.sum("amount")).first()[0] == pytest.approx(1, abs=0.3)
+
+
 def test_dental_uptake_ranks_and_is_calibrated(spark, medium):
     rows = scored(spark, medium, "dental_uptake_model")
     assert auc(rows.converted, rows.chance) > 0.62
