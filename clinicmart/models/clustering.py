@@ -33,7 +33,8 @@ def with_cluster(
         merge_within: clusters whose centres are closer than this become one. Asking for too many clusters and
             merging them finds out how many there are.
     """
-    if clusters == 1 or rows.isEmpty():
+    varies = rows.agg(*(F.min(coordinate) < F.max(coordinate) for coordinate in point)).first()
+    if clusters == 1 or not any(varies):
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(F.array(*point)))
     model = KMeans(featuresCol="_point", predictionCol=name, k=clusters, seed=seed, maxIter=40, tol=0.01).fit(points)

@@ -131,6 +131,12 @@ def test_segments_are_tight_and_ordered_by_spending(spark, small):
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.95
 
 
+def test_identical_customers_share_one_segment(spark, tmp_path):
+    sales = [{"customer_tk": key, "invoice_date_tk": 1, "loaded_at": datetime(2024, 1, 2)} for key in range(3)]
+    folder = write_tables(tmp_path, {"f_sales": sales, "d_date": [{"date_tk": 1, "date_field": date(2024, 1, 1)}]})
+    assert list(scored(spark, folder, "customer_segments").segment) == [0, 0, 0]
+
+
 def purchases(folder: str, when: str) -> dict[int, set[int]]:
     sql = f"{LINES} SELECT customer_tk, list(product_tk) FROM lines SEMI JOIN d_product USING (product_tk)"
     return {customer: set(products) for customer, products in tuples(run_sql(folder, f"{sql} WHERE {when} GROUP BY 1"))}
