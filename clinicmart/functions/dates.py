@@ -9,6 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import PERIOD_DAY, PERIOD_LABEL
+
 
 def month_index(day: Column | str) -> Column:
     """The month index of a date column."""
@@ -47,8 +49,7 @@ def each_between(first: Column | int, last: Column | int) -> Column:
 
 def period_label(number: Column, first_day: Column, last_day: Column) -> Column:
     """The dashboard's name of a numbered period, such as ``1. 01-Aug-2018 to 31-Jul-2019``."""
-    layout = "dd-MMM-yyyy"
-    return F.format_string("%d. %s to %s", number, F.date_format(first_day, layout), F.date_format(last_day, layout))
+    return F.format_string(PERIOD_LABEL, number, *(F.date_format(day, PERIOD_DAY) for day in (first_day, last_day)))
 
 
 def index_of_month(day: date) -> int:

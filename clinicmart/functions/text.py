@@ -3,10 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The product catalogue has no category column; these words in a product's name stand in for one.
-CONSULT = "consult"
-DENTAL = "dental"
-
 
 def has_keyword(name: Column | str, keyword: str) -> Column:
     """Whether a name contains ``keyword``, literally and in any letter case, also inside a word. Null for null."""

@@ -7,8 +7,9 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import CONSULT, DENTAL
 from clinicmart.functions.money import line_cost, line_sale, ratio
-from clinicmart.functions.text import CONSULT, DENTAL, has_keyword
+from clinicmart.functions.text import has_keyword
 from clinicmart.models.clustering import with_cluster
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
@@ -40,10 +41,11 @@ def _plain_words(name: Column | str) -> Column:
 
 def _with_name_family(products: DataFrame) -> DataFrame:
     """Add ``name_family``: the name without its rare words, or null if that leaves nothing."""
-    words = products.select("product_tk", F.posexplode(F.array_distinct(_plain_words("product_name"))))
-    common = words.groupBy("col").count().where(F.col("count") >= _COMMON_WORD_PRODUCTS)
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "col")))["col"]
-    families = words.join(common, "col").groupBy("product_tk").agg(F.array_join(in_order, " ").alias("name_family"))
+    each_word = F.posexplode(F.array_distinct(_plain_words("product_name"))).alias("place", "word")
+    words = products.select("product_tk", each_word)
+    common = words.groupBy("word").count().where(F.col("count") >= _COMMON_WORD_PRODUCTS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    families = words.join(common, "word").groupBy("product_tk").agg(F.array_join(in_order, " ").alias("name_family"))
     return products.join(families, "product_tk", "left")
 
 
@@ -113,8 +115,7 @@ def product_name_groups(spark: SparkSession, source: SourceLike, *, seed: int =
     pattern = _sales_pattern(products)
     described = products.where(pattern[0].isNotNull())
     grouped = with_cluster(described, "group_no", pattern, _MOST_GROUPS, seed, merge_within=_SAME_KIND_DISTANCE)
-
-    categories = _group_categories(grouped)
+    groups = grouped.select("product_tk", "group_no").join(_group_categories(grouped), "group_no")
 
     picks = {keyword: has_keyword("product_name", keyword) for keyword in _CATEGORIES}
     category = F.col("category")
@@ -124,7 +125,6 @@ def product_name_groups(spark: SparkSession, source: SourceLike, *, seed: int =
         .when(category.isNotNull(), "missed")
         .when(picks[CONSULT] | picks[DENTAL], "wrongly_picked")
     )
-    groups = grouped.select("product_tk", "group_no").join(categories, "group_no")
     return products.join(groups, "product_tk", "left").select(
         "product_tk",
         "product_name",

@@ -7,12 +7,11 @@ they did in the year that followed. Every such year ends before the cut-off, so
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import LAPSE_MONTHS, MODEL_CUTOFF
 from clinicmart.functions.arguments import DateLike, calendar_date
 from clinicmart.functions.dates import index_of_month, month_index, month_start
 from clinicmart.functions.money import revenue, total
 from clinicmart.models.regression import learn_amount, learn_probability, log_size
-from clinicmart.operators.retention import LAPSE_MONTHS
-from clinicmart.plans.defaults import MODEL_CUTOFF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import DateLike, calendar_date, whole_number
 from clinicmart.models.regression import learn_probability, log_size
 from clinicmart.operators.filters import VISIT
 from clinicmart.operators.joins import lookup
-from clinicmart.plans.defaults import FOLLOW_UP_DAYS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize

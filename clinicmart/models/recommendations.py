@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import MODEL_CUTOFF
 from clinicmart.functions.arguments import DateLike, calendar_date, whole_number
-from clinicmart.plans.defaults import MODEL_CUTOFF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize

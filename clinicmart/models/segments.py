@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, whole_number
 from clinicmart.models.clustering import standardized, with_cluster
 from clinicmart.models.regression import log_size
 from clinicmart.plans.customers.value import customer_value
-from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import ACTIVE_START_YEAR, LAPSE_MONTHS, LAPSE_START_MONTH, LAPSE_START_YEAR, LOOK_BACK_MONTHS
 from clinicmart.functions.arguments import DateLike, as_of_date, require_columns, whole_number
 from clinicmart.functions.dates import (
     each_between,
@@ -23,11 +24,6 @@ from clinicmart.functions.dates import (
 )
 from clinicmart.operators.joins import lookup
 
-# A customer has lapsed after this many calendar months without a purchase.
-LAPSE_MONTHS = 12
-# Lapse periods are counted from August of the start year.
-FIRST_ANCHOR_MONTH = 8
-
 
 def customer_months() -> WindowSpec:
     """A window over each customer's months, oldest first."""
@@ -75,7 +71,7 @@ def years_around(anchor: int) -> MonthRange:
 
 def lapse_anchors(start_year: int, as_of: DateLike | None) -> MonthRange:
     """The anchors: the months at which the year before is compared with the year that follows."""
-    first = date(whole_number(start_year, "start_year", minimum=1), FIRST_ANCHOR_MONTH, 1)
+    first = date(whole_number(start_year, "start_year", minimum=1), LAPSE_START_MONTH, 1)
     return MonthRange(index_of_month(first), latest_anchor(as_of))
 
 
@@ -134,7 +130,9 @@ def repeat_per_lapsed_period(lines: DataFrame, anchors: MonthRange) -> DataFrame
     return lookup(repeated, labels, "_anchor", "inner").drop("_lapses", "_month", "_run", "_anchor")
 
 
-def lapsed_customer_lines(sales: DataFrame, start_year: int = 2018, as_of: DateLike | None = None) -> DataFrame:
+def lapsed_customer_lines(
+    sales: DataFrame, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = None
+) -> DataFrame:
     """For every anchor month, the previous year's lines of the customers who bought nothing in the following year.
 
     The result has all input columns and ``l_period``, the label of the anchor. Periods overlap, so a line appears up
@@ -168,8 +166,8 @@ def in_active_month(month: Column) -> Column:
 
 def active_customer_lines(
     visits: DataFrame,
-    start_year: int = 2020,
-    months: int = 18,
+    start_year: int = ACTIVE_START_YEAR,
+    months: int = LOOK_BACK_MONTHS,
     as_of: DateLike | None = None,
     *,
     date_column: str = "date_field",

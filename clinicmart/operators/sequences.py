@@ -7,8 +7,9 @@ largest window is bounded by the calendar, however many lines a shared walk-in a
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import CONSULT, DENTAL, FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import require_columns, whole_number
-from clinicmart.functions.text import CONSULT, DENTAL, has_keyword
+from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import VISIT
 from clinicmart.operators.joins import lookup, repeat_rows
 
@@ -76,7 +77,7 @@ def shortest_gap_per_sale(lines: DataFrame) -> DataFrame:
     )
 
 
-def follow_up_lines(sales: DataFrame, days: int = 14, *, keyword: str = CONSULT) -> DataFrame:
+def follow_up_lines(sales: DataFrame, days: int = FOLLOW_UP_DAYS, *, keyword: str = CONSULT) -> DataFrame:
     """The consult lines of every sale that had a consult within ``days`` of the customer's previous one.
 
     Follow-ups chain, and a second consult line on the same day is one. The result holds every consult line that
@@ -117,7 +118,7 @@ def days_until(sales: DataFrame, first: Column, then: Column) -> DataFrame:
 
 
 def dental_visits_after_consult(
-    sales: DataFrame, days: int = 14, *, consult_keyword: str = CONSULT, dental_keyword: str = DENTAL
+    sales: DataFrame, days: int = FOLLOW_UP_DAYS, *, consult_keyword: str = CONSULT, dental_keyword: str = DENTAL
 ) -> DataFrame:
     """The distinct dental visits that came 0 to ``days`` days after a consult of the same customer, at any clinic.
 

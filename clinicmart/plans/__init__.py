@@ -7,6 +7,7 @@ tables, a mapping of DataFrames or any ``Source``, such as a database.
 from clinicmart.plans.audits.keys import dropped_visit_lines, practice_attribution_gap, warehouse_key_audit
 from clinicmart.plans.audits.loads import (
     approx_heavy_keys,
+    clinic_load_gaps,
     late_arrival_profile,
     repeated_sale_ids,
     revenue_overstatement,
@@ -48,7 +49,13 @@ from clinicmart.plans.retention.activity import (
     customer_lifecycle_flows,
     trailing_customer_base,
 )
-from clinicmart.plans.retention.cohorts import cohort_retention, lost_customers, retained_customers, return_time_curve
+from clinicmart.plans.retention.cohorts import (
+    cohort_retention,
+    customer_revenue_bridge,
+    lost_customers,
+    retained_customers,
+    return_time_curve,
+)
 from clinicmart.plans.retention.lapses import (
     lapse_period_summary,
     lapse_spells,
@@ -74,6 +81,7 @@ __all__ = [
     "approx_trailing_customers",
     "approx_visit_value_quantiles",
     "category_visits",
+    "clinic_load_gaps",
     "clinic_monthly_performance",
     "clinic_transfers",
     "clinician_follow_up_rate",
@@ -82,6 +90,7 @@ __all__ = [
     "customer_history_sample",
     "customer_households",
     "customer_lifecycle_flows",
+    "customer_revenue_bridge",
     "customer_roster",
     "customer_value_scores",
     "dental_after_consult",

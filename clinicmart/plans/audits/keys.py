@@ -1,6 +1,6 @@
 """Keys that match nothing, and the sales that the visit extract loses through them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.money import revenue, total
@@ -29,44 +29,37 @@ _VISIT_KEYS = {
 }
 
 
-def warehouse_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """For every foreign key in the warehouse, how many rows have a null and how many match no dimension row.
-
-    Rows are counted per key value before they meet the dimensions, so the join sees each value once.
-    """
-    warehouse = Warehouse(spark, source)
-    warehouse.open_sales_with(*DIMENSIONS)
-    audited = ("table_name", "column_name")
-    uses = stack(
-        warehouse.table(table).unpivot([], list(keys), "column_name", "key").withColumn("table_name", F.lit(table))
-        for table, keys in FOREIGN_KEYS.items()
-    )
-    # An empty table has no key values but must still be reported.
-    placeholders = F.array(
-        *(
-            F.struct(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit(0).alias("count"))
-            for table, keys in FOREIGN_KEYS.items()
-            for key in keys
-        )
-    )
-    known = stack(
-        warehouse.dimension(key, F.lit(key), F.lit(True)).toDF("key", "column_name", "known") for key in DIMENSIONS
-    )
-    checked = uses.groupBy(*audited, "key").count().join(known, ["column_name", "key"], "left")
+def _audit_key(warehouse: Warehouse, table: str, key: str) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    rows, unmatched = F.col("count"), F.col("key").isNotNull() & F.col("known").isNull()
+    unmatched = F.col(key).isNotNull() & F.col("known").isNull()
     return (
-        stack([checked, spark.range(1, numPartitions=1).select(F.inline(placeholders))])
-        .groupBy(*audited)
+        warehouse.table(table)
+        .groupBy(key)
+        .count()
+        .join(warehouse.dimension(key, F.lit(True).alias("known")), key, "left")
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(F.col("key").isNull(), rows).otherwise(0)).alias("null_rows"),
-            F.sum(F.when(unmatched, rows).otherwise(0)).alias("unmatched_rows"),
+            F.lit(table).alias("table_name"),
+            F.lit(key).alias("column_name"),
+            rows_where(F.lit(True)).alias("row_count"),
+            rows_where(F.col(key).isNull()).alias("null_rows"),
+            rows_where(unmatched).alias("unmatched_rows"),
             F.count_if(unmatched).alias("unmatched_keys"),
         )
     )
 
 
+def warehouse_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """For every foreign key in the warehouse, how many rows have a null and how many match no dimension row.
+
+    Each check reads one column, and counts its rows per value before they meet the dimension.
+    """
+    warehouse = Warehouse(spark, source)
+    warehouse.open_sales_with(*DIMENSIONS)
+    return stack(_audit_key(warehouse, table, key) for table, keys in FOREIGN_KEYS.items() for key in keys)
+
+
 def _with_missing_dimensions(warehouse: Warehouse) -> DataFrame:
     """All sale lines with their clinic's ``owner_tk`` and ``missing``, the sorted list of dimensions they fail."""
     warehouse.open_sales_with(*DIMENSIONS)

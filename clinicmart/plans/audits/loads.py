@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.functions.money import money, revenue
+from clinicmart.defaults import AS_OF
+from clinicmart.functions.arguments import DateLike, as_of_date, whole_number
+from clinicmart.functions.money import money, ratio, revenue
 from clinicmart.functions.text import quoted
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.versions import latest_versions
@@ -90,6 +92,33 @@ def late_arrival_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def clinic_load_gaps(
+    spark: SparkSession, source: SourceLike, *, missing_visits: int = 10, as_of: DateLike | None = AS_OF
+) -> DataFrame:
+    """The stretches of days without any sale at a clinic that is normally too busy for that.
+
+    A lost load makes the clinic's customers look lapsed. A stretch is listed if the clinic's average rate since its
+    first sale would have put at least ``missing_visits`` into it. One that ends on the as-of date is still going on.
+    """
+    warehouse, today = Warehouse(spark, source), as_of_date(as_of)
+    clinic, day = Window.partitionBy("clinic_tk"), F.col("invoice_date")
+    gap_end = F.coalesce(F.date_sub(F.lead(day).over(clinic.orderBy(day)), 1), F.lit(today))
+    silent_days, days_open = F.datediff(gap_end, day), F.datediff(F.lit(today), F.min(day).over(clinic)) + 1
+    return (
+        warehouse.with_known(warehouse.lines().where(day <= today), "clinic_tk")
+        .groupBy("clinic_tk", day)
+        .agg(F.count_distinct("visit_id").alias("visits"))
+        .select(
+            "clinic_tk",
+            F.date_add(day, 1).alias("gap_start"),
+            gap_end.alias("gap_end"),
+            silent_days.alias("silent_days"),
+            ratio(silent_days * F.sum("visits").over(clinic), days_open).alias("expected_visits"),
+        )
+        .where(F.col("expected_visits") >= whole_number(missing_visits, "missing_visits", minimum=1))
+    )
+
+
 def approx_heavy_keys(
     spark: SparkSession,
     source: SourceLike,

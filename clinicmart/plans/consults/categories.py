@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.text import CONSULT, DENTAL, has_keyword
+from clinicmart.defaults import CONSULT, DENTAL
+from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import VISIT
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse

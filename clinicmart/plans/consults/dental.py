@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import whole_number
 from clinicmart.functions.money import ratio, revenue, total
 from clinicmart.operators.filters import VISIT
 from clinicmart.operators.sequences import customer_timeline, days_since, days_until
-from clinicmart.plans.defaults import FOLLOW_UP_DAYS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import whole_number
 from clinicmart.functions.money import revenue, total
-from clinicmart.plans.defaults import FOLLOW_UP_DAYS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 

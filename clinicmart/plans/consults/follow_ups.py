@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import whole_number
 from clinicmart.functions.dates import each_between
 from clinicmart.functions.money import ratio
@@ -14,7 +15,6 @@ from clinicmart.operators.sequences import (
     line_gaps,
     shortest_gap_per_sale,
 )
-from clinicmart.plans.defaults import FOLLOW_UP_DAYS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import sales_view
 from clinicmart.sources.warehouse import Warehouse

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike
 from clinicmart.functions.dates import first_day_of
 from clinicmart.operators.components import connected_components
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.near_duplicates import near_duplicate_pairs
 from clinicmart.operators.retention import latest_anchor, years_around
-from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.money import MONEY, revenue
 from clinicmart.operators.ranking import total_before
-from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF, LEDGERS
 from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.money import money, total
-from clinicmart.plans.defaults import AS_OF, LEDGERS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.ledgers import current_journal_lines
 

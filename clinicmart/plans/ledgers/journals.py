@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import LEDGERS
 from clinicmart.functions.text import quoted
 from clinicmart.operators.columns import drop_empty_columns, has_value, stack
-from clinicmart.plans.defaults import LEDGERS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.ledgers import label_and_stack, read_ledgers
 from clinicmart.storage.scratch import materialize

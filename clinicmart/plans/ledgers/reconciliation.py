@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import LEDGERS
 from clinicmart.functions.money import line_sale, total
 from clinicmart.operators.columns import stack
-from clinicmart.plans.defaults import LEDGERS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.ledgers import current_journal_lines
 from clinicmart.sources.warehouse import Warehouse

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF, LEDGERS
 from clinicmart.functions.arguments import DateLike, as_of_date, row_limit
 from clinicmart.operators.columns import stack
 from clinicmart.operators.joins import fits_in_memory
 from clinicmart.operators.retention import active_customer_lines, lapsed_customer_lines
 from clinicmart.operators.sequences import dental_visits_after_consult, follow_up_lines
-from clinicmart.plans.defaults import AS_OF, LEDGERS
 from clinicmart.plans.ledgers.journals import journals_union
 from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike

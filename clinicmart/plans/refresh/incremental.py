@@ -1,16 +1,18 @@
 """Stored datasets that are brought up to date from the newly loaded sales alone."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF, LAPSE_MONTHS, LAPSE_START_YEAR, LOAD_CUTOFFS
 from clinicmart.functions.arguments import DateLike, calendar_date
 from clinicmart.functions.dates import month_start
 from clinicmart.functions.money import total
-from clinicmart.operators.retention import lapse_anchors, lapse_runs, purchase_months
-from clinicmart.plans.defaults import AS_OF, LAPSE_START_YEAR, LOAD_CUTOFFS
+from clinicmart.operators.columns import stack
+from clinicmart.operators.retention import MonthRange, distinct_customers, lapse_anchors, lapse_runs, purchase_months
 from clinicmart.plans.refresh.batches import arrived, instant, ordered_cutoffs
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import sales_view
@@ -82,10 +84,32 @@ def incremental_sales_refresh(
     )
 
 
+def _lapsed_at(months: DataFrame, anchors: MonthRange) -> DataFrame:
+    """Who is lapsed at which of some anchors. Months more than a year before the first cannot matter."""
+    relevant = months.where(F.col("month_index") >= anchors.first - LAPSE_MONTHS).select("customer_tk", "month_index")
+    return (
+        lapse_runs(relevant.distinct())
+        .withColumn("anchor", anchors.each_within(F.col("first"), F.col("last")))
+        .select(month_start("anchor").alias("anchor_month"), "customer_tk")
+    )
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The entries that are in only one of two lists, marked as ``added`` or ``removed``."""
+    return (
+        stack([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
+        .groupBy(*_LAPSE_KEY)
+        .agg(F.sum("sign").alias("sign"))
+        .where(F.col("sign") != 0)
+        .select(*_LAPSE_KEY, F.when(F.col("sign") > 0, "added").otherwise("removed").alias("change"))
+    )
+
+
 class LapseList:
     """A stored list of who is lapsed at which anchor month, with the purchase months that it is derived from.
 
-    Keeping those months means that an update reads only the sales loaded since the last one.
+    Keeping those months means that an update reads only the sales loaded since the last one. It then judges everyone
+    at the new anchors, but at the old ones only the customers of those sales.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
@@ -101,41 +125,41 @@ class LapseList:
     ) -> DataFrame:
         """Make the stored list right for ``as_of``, and return the entries that were ``added`` or ``removed``.
 
-        Only the quarters with a change are rewritten, so repeating an update writes nothing.
+        Only the quarters with a change are rewritten, so repeating an update leaves every file as it is.
         """
-        self._record_purchases(warehouse, loaded_before)
-        each_anchor = lapse_anchors(start_year, as_of).each_within(F.col("first"), F.col("last"))
-        wanted = (
-            lapse_runs(self.months.read().distinct())
-            .withColumn("anchor", each_anchor)
-            .select(month_start("anchor").alias("anchor_month"), "customer_tk")
-        )
+        anchors = lapse_anchors(start_year, as_of)
+        progress = {"anchors": astuple(anchors), "run_no": self._record_purchases(warehouse, loaded_before)}
         if not self.lapses.exists:
-            self.lapses.replace(wanted)
+            self.lapses.replace(_lapsed_at(self.months.read(), anchors), **progress)
             return self.lapses.read().withColumn("change", F.lit("added"))
 
-        changes = materialize(
-            wanted.withColumn("change", F.lit("added"))
-            .union(self.lapses.read().withColumn("change", F.lit("removed")))
-            .groupBy(*_LAPSE_KEY)
-            .agg(F.count("*").alias("lists"), F.bool_or(F.col("change") == "added").alias("wanted"))
-            .where(F.col("lists") == 1)
-            .select(*_LAPSE_KEY, F.when(F.col("wanted"), "added").otherwise("removed").alias("change")),
-            "lapse-changes",
-        )
-        if quarters := self.lapses.parts_of(changes):
-            kept = self.lapses.read(quarters).join(changes, _LAPSE_KEY, "left_anti")
-            self.lapses.replace(kept.union(changes.where(F.col("change") == "added").drop("change")), quarters)
+        changes = materialize(self._pending_changes(anchors), "lapse-changes")
+        quarters = self.lapses.parts_of(changes)
+        kept = self.lapses.read(quarters).join(changes, _LAPSE_KEY, "left_anti")
+        self.lapses.replace(kept.union(changes.where(F.col("change") == "added").drop("change")), quarters, **progress)
         return changes
 
-    def _record_purchases(self, warehouse: Warehouse, loaded_before: DateLike | None) -> None:
-        """Store the months of the new sales. The latest load is read again, which is harmless: months are a set."""
+    def _pending_changes(self, anchors: MonthRange) -> DataFrame:
+        months, stored, judged = self.months.read(), self.lapses.read(), MonthRange(*self.lapses.progress["anchors"])
+        if not anchors.first == judged.first <= judged.last <= anchors.last:
+            return _changes(stored, _lapsed_at(months, anchors))
+        buyers = distinct_customers(months.where(F.col("run_no") > self.lapses.progress["run_no"]))
+        at_old_anchors = _lapsed_at(months.join(buyers, "customer_tk"), judged)
+        at_new_anchors = _lapsed_at(months, MonthRange(judged.last + 1, anchors.last))
+        return _changes(stored.join(buyers, "customer_tk"), at_old_anchors.union(at_new_anchors))
+
+    def _record_purchases(self, warehouse: Warehouse, loaded_before: DateLike | None) -> int:
+        """Store the months of the new sales under the next run number, and return it.
+
+        The latest load is read again in case it was incomplete. That is harmless, since the months are a set.
+        """
         cutoff = None if loaded_before is None else calendar_date(loaded_before, "loaded_before")
-        mark = self.months.progress.get("loaded_through")
+        mark, run_no = self.months.progress.get("loaded_through"), self.months.progress.get("run_no", 0) + 1
         new_sales = arrived(warehouse.sales, "loaded_at", mark, cutoff)
         (newest,) = new_sales.agg(F.max("loaded_at").cast("string")).first()
         months = purchase_months(warehouse.replacing(f_sales=new_sales).customer_lines())
-        self.months.append(months, loaded_through=newest or mark)
+        self.months.append(months.withColumn("run_no", F.lit(run_no)), loaded_through=newest or mark, run_no=run_no)
+        return run_no
 
 
 def incremental_lapse_refresh(

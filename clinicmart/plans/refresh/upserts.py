@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import LEDGERS, LOAD_CUTOFFS
 from clinicmart.functions.arguments import DateLike
+from clinicmart.functions.text import quoted
 from clinicmart.operators.columns import stack
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.versions import latest_versions
-from clinicmart.plans.defaults import LEDGERS, LOAD_CUTOFFS
 from clinicmart.plans.refresh.batches import batches
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.ledgers import LINE_KEY, label_and_stack, read_ledgers
@@ -38,15 +39,19 @@ def merge_latest(table: StoredTable, batch: DataFrame, key: Sequence[str], versi
 
 
 class CurrentSales:
-    """The latest load of every sale in ``lines``, and the rows that have no sale number in ``quarantine``."""
+    """The latest load of every sale in ``lines``, and the rows that have no sale number in ``quarantine``.
+
+    Identical rows are quarantined once with their number of ``copies``, which a repeated batch does not raise.
+    """
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.lines = StoredTable(spark, f"{folder}/lines", by_id_range("sale_id"))
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", by_period("year", "loaded_at", "load_year"))
 
     def merge(self, batch: DataFrame) -> None:
-        numbered = F.col("sale_id").isNotNull()
-        self.quarantine.merge(batch.where(~numbered), lambda rows: rows.distinct())
+        numbered, columns = F.col("sale_id").isNotNull(), [quoted(name) for name in batch.columns]
+        unnumbered = batch.where(~numbered).groupBy(*columns).agg(F.count("*").alias("copies"))
+        self.quarantine.merge(unnumbered, lambda rows: rows.groupBy(*columns).agg(F.max("copies").alias("copies")))
         merge_latest(self.lines, batch.where(numbered), SALE_KEY, "loaded_at")
 
 

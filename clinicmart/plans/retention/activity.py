@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import ACTIVE_START_YEAR, AS_OF, LOOK_BACK_MONTHS
 from clinicmart.functions.arguments import DateLike, whole_number
 from clinicmart.functions.dates import month_index, month_start
 from clinicmart.functions.money import revenue, total
@@ -15,7 +16,6 @@ from clinicmart.operators.retention import (
     purchase_months,
     reporting_months,
 )
-from clinicmart.plans.defaults import ACTIVE_START_YEAR, AS_OF, LOOK_BACK_MONTHS
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import visit_view
 from clinicmart.sources.warehouse import DIMENSIONS, Warehouse

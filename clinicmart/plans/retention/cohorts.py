@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date, calendar_date
 from clinicmart.functions.dates import month_index, month_start
 from clinicmart.functions.money import ratio, revenue, total
 from clinicmart.operators.sequences import customer_timeline
-from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 
@@ -60,6 +60,36 @@ def retained_customers(
     )
 
 
+def customer_revenue_bridge(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+    """Each clinic's change in revenue from one finished year to the next, by the customers that it came from.
+
+    ``revenue = prior_revenue + gained - lost + retained_change``: what customers spent who had not been at the clinic
+    the year before, what those had spent who did not come back to it, and how the spending of the others changed.
+    """
+    this_year, last_year = F.col("this_year"), F.col("last_year")
+    return (
+        Warehouse(spark, source)
+        .customer_lines()
+        .groupBy("clinic_tk", "customer_tk", F.year("invoice_date").alias("spent_in"))
+        .agg(revenue().alias("spent"))
+        .withColumn("sale_year", F.explode(F.array("spent_in", F.col("spent_in") + 1)))
+        .where(F.col("sale_year") < as_of_date(as_of).year)
+        .groupBy("clinic_tk", "customer_tk", "sale_year")
+        .agg(
+            F.max(F.when(F.col("spent_in") == F.col("sale_year"), F.col("spent"))).alias("this_year"),
+            F.max(F.when(F.col("spent_in") < F.col("sale_year"), F.col("spent"))).alias("last_year"),
+        )
+        .groupBy("clinic_tk", "sale_year")
+        .agg(
+            total(last_year).alias("prior_revenue"),
+            total(this_year, last_year.isNull()).alias("gained"),
+            total(last_year, this_year.isNull()).alias("lost"),
+            total(this_year - last_year).alias("retained_change"),
+            total(this_year).alias("revenue"),
+        )
+    )
+
+
 def cohort_retention(spark: SparkSession, source: SourceLike) -> DataFrame:
     """For each monthly cohort of first-time buyers, how many buy in every later month and what they spend."""
     ages = (

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF, LAPSE_MONTHS, LAPSE_START_YEAR
 from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.dates import first_day_of, index_of_month, last_day_of, month_index, month_start
 from clinicmart.functions.money import ratio, revenue, total
 from clinicmart.operators.ranking import total_before
 from clinicmart.operators.retention import (
-    LAPSE_MONTHS,
     customer_months,
     lapse_anchors,
     lapse_periods,
@@ -18,7 +18,6 @@ from clinicmart.operators.retention import (
     repeat_per_lapsed_period,
     years_around,
 )
-from clinicmart.plans.defaults import AS_OF, LAPSE_START_YEAR
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import open_accounts, sales_view
 from clinicmart.sources.warehouse import Warehouse

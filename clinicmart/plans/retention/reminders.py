@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date, whole_number
 from clinicmart.functions.dates import first_day_of, index_of_month
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.joins import lookup
-from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import open_accounts
 from clinicmart.sources.warehouse import Warehouse

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.dates import (
     days_in_month,
@@ -15,7 +16,6 @@ from clinicmart.functions.dates import (
 )
 from clinicmart.functions.money import line_cost, line_sale, money, ratio, revenue, total
 from clinicmart.operators.columns import stack
-from clinicmart.plans.defaults import AS_OF
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 

@@ -5,9 +5,10 @@ import copy
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import CONSULT, DENTAL
 from clinicmart.functions.arguments import DateLike
 from clinicmart.functions.dates import month_index
-from clinicmart.functions.text import CONSULT, DENTAL, has_keyword
+from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import in_date_range
 from clinicmart.operators.joins import fits_in_memory, lookup
 from clinicmart.session import concurrently

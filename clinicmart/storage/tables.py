@@ -134,7 +134,7 @@ class StoredTable:
     def _open(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._log.current()["schema"])
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self._log.folder}/{name}" for name in folders))
 
     def _widened(self, incoming: StructType) -> StructType:

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import whole_number
 from clinicmart.operators.filters import VISIT
 from clinicmart.operators.retention import distinct_customers
 from clinicmart.operators.sequences import category_days, customer_timeline, days_since
-from clinicmart.plans.defaults import FOLLOW_UP_DAYS
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
 from clinicmart.storage.tables import StoredTable, by_period

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.arguments import DateLike, whole_number
-from clinicmart.functions.dates import first_day_of, last_day_of, month_index, month_start
+from clinicmart.defaults import ACTIVE_START_YEAR, LAPSE_MONTHS, LOOK_BACK_MONTHS
+from clinicmart.functions.arguments import DateLike, calendar_date, whole_number
+from clinicmart.functions.dates import month_index, month_start
 from clinicmart.functions.money import revenue
-from clinicmart.operators.retention import LAPSE_MONTHS, bought_within, latest_anchor, reporting_months
-from clinicmart.plans.defaults import ACTIVE_START_YEAR, LOOK_BACK_MONTHS
+from clinicmart.operators.retention import bought_within, reporting_months
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
 from clinicmart.storage.tables import StoredTable, by_id_range, by_period
@@ -54,29 +54,32 @@ class LapseWatchStream(StreamingJob):
     """Keeps one status row per customer current: first and last purchase, spending, and whether they have lapsed.
 
     The state is three numbers per customer however late a sale is, so Spark's own streaming aggregation holds it and
-    hands over the customers that changed. A watch covers the sales up to the end of one as-of month.
+    hands over the customers that changed. A sale dated after the as-of month is ignored. Without ``as_of`` that is
+    the month in which the sale arrives, and the watch follows the clock.
     """
 
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, folder: Location, as_of: DateLike | None = None):
-        self.warehouse, self.anchor = warehouse, latest_anchor(as_of)
-        self.last_day = last_day_of(self.anchor + LAPSE_MONTHS - 1)
+        fixed_day = None if as_of is None else calendar_date(as_of, "as_of")
+        self.warehouse, self.today = warehouse, F.current_date() if fixed_day is None else F.lit(fixed_day)
         table = StoredTable(warehouse.spark, f"{folder}/status", by_id_range("customer_tk"))
-        super().__init__(folder, table, through=str(self.last_day))
+        super().__init__(folder, table, as_of=str(fixed_day or "today"))
+
+    def _with_lapsed(self, customers: DataFrame) -> DataFrame:
+        return customers.withColumn("lapsed", month_index(self.today) - month_index("last_date") >= LAPSE_MONTHS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
+        return self._with_lapsed(
             self.warehouse.replacing(f_sales=stream)
             .customer_lines()
-            .where(F.col("invoice_date") <= self.last_day)
+            .where(F.col("invoice_date") <= F.last_day(self.today))
             .groupBy("customer_tk")
             .agg(
                 F.min("invoice_date").alias("first_date"),
                 F.max("invoice_date").alias("last_date"),
                 revenue().alias("revenue"),
             )
-            .withColumn("lapsed", F.col("last_date") < first_day_of(self.anchor))
         )
 
     def update(self, batch: DataFrame, progress: dict) -> None:
@@ -90,3 +93,7 @@ class LapseWatchStream(StreamingJob):
             self.table.replace(unchanged.unionByName(changed), parts, **progress)
         finally:
             changed.unpersist()
+
+    def result(self) -> DataFrame:
+        """A customer lapses without any sale arriving, so the stored verdict is brought up to date on reading."""
+        return self._with_lapsed(self.table.read())

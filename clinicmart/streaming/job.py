@@ -20,7 +20,9 @@ def arriving_files(
     spark: SparkSession, folder: Location, schema: StructType | str = SALES_SCHEMA, files_per_batch: int = 1_000
 ) -> DataFrame:
     """A stream of the Parquet files that appear in a folder. By default they hold sale lines."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(os.fspath(folder))
+    # Left to itself, Spark would skip a file whose own timestamp is a week older than the newest file's.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(os.fspath(folder))
 
 
 def awaits(table: StoredTable, batch_id: int) -> bool:

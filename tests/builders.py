@@ -188,6 +188,8 @@ def _awkward_sales(rng: random.Random, days: list[date]) -> list[dict]:
         customer = 0 if visit % 3 == 0 else _key(rng, 110)
         patient = _key(rng, 200) if rng.random() < 0.12 else customer
         day, clinic = rng.randrange(len(days)), _key(rng, 7)
+        if clinic == 4 and days[day].year in (2020, 2021):
+            continue  # This clinic's loads of two years were lost.
         loaded_at = _arrival(rng, days[day])
         for _ in range(rng.choice((1, 1, 2, 3, 6))):
             sale = rng.choice((1_000 * visit, 1_000 * visit + len(rows) % 7, 1_000 * rng.randrange(-9, 900)))

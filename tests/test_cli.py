@@ -16,7 +16,7 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tiny, tmp_path):
 def test_a_stream_catches_up_and_shows_its_result(spark, awkward, tmp_path, capsys):
     arguments = ["stream_daily_clinic_revenue", awkward, f"{awkward}/f_sales.parquet", "--output", str(tmp_path)]
     assert main(arguments, spark) == 0
-    assert "|clinic_tk|invoice_date|line_count|" in capsys.readouterr().out
+    assert "|clinic_tk|invoice_date|line_count|revenue|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_bad_input_ends_with_a_message(spark, tiny, capsys):

@@ -103,12 +103,21 @@ def test_the_updated_lapse_list_equals_a_fresh_one_and_then_stays(spark, awkward
     assert set(LapseList(spark, tmp_path / "updated").lapses.read().inputFiles()) == set(updated.inputFiles())
 
 
+def test_a_lapse_list_can_be_moved_back_in_time(spark, awkward, tmp_path):
+    warehouse, stored = Warehouse(spark, awkward), LapseList(spark, tmp_path)
+    whole = stored.update(warehouse, "2025-06-15").drop("change")
+    changes = stored.update(warehouse, "2023-11-15", start_year=2020)
+    in_range = "anchor_month BETWEEN '2020-08-01' AND '2022-12-01'"
+    assert bag(stored.lapses.read()) == bag(whole.where(in_range))
+    assert bag(changes) == bag(whole.where(f"NOT {in_range}").withColumn("change", F.lit("removed")))
+
+
 def test_corrections_may_be_merged_twice_and_out_of_order(spark, awkward, tmp_path):
     sales, stored = Warehouse(spark, awkward).sales, CurrentSales(spark, tmp_path)
     for years in ("> 2022", "<= 2020", "BETWEEN 2019 AND 2023"):
         stored.merge(sales.where(f"year(loaded_at) {years}"))
     assert_same_result(stored.lines.read(), run_sql(awkward, DEFINITIONS["sales_correction_upsert"]))
-    assert bag(stored.quarantine.read()) == bag(sales.where("sale_id IS NULL").distinct())
+    assert bag(stored.quarantine.read()) == bag(sales.where("sale_id IS NULL").groupBy(sales.columns).count())
 
 
 def test_a_merge_rewrites_only_the_range_of_a_reloaded_sale(spark, tmp_path):

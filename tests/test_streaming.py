@@ -1,8 +1,9 @@
 """Each stream ends where the batch computation does, however its input is cut, ordered and interrupted."""
 
+import os
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clinicmart import Warehouse, plans, streaming
+from clinicmart.defaults import AS_OF, LEDGERS
 from clinicmart.functions.money import revenue, total
-from clinicmart.plans.defaults import AS_OF, LEDGERS
 from clinicmart.sources.ledgers import current_journal_lines, label_and_stack, read_ledgers
-from tests.builders import stopping_before_commit
+from tests.builders import stopping_before_commit, write_tables
 from tests.compare import bag
 
 
@@ -89,6 +90,35 @@ def test_a_stream_without_rows_has_an_empty_result(spark, empty, tmp_path, name)
     assert running.catch_up(streaming.arriving_files(spark, tmp_path / "in")).count() == 0
 
 
+def test_a_running_stream_takes_up_a_file_with_an_old_timestamp(spark, awkward, tmp_path):
+    recent, restored, _ = shuffled_thirds(f"{awkward}/f_sales.parquet")
+    deliver(recent, tmp_path / "in")
+    pq.write_table(restored, tmp_path / "restored.parquet")
+    os.utime(tmp_path / "restored.parquet", (10**9, 10**9))
+
+    job = streaming.EnrichedSalesStream(Warehouse(spark, awkward), tmp_path / "out")
+    running = job.start(streaming.arriving_files(spark, tmp_path / "in"), every="1 second")
+    try:
+        running.processAllAvailable()
+        os.link(tmp_path / "restored.parquet", tmp_path / "in" / "restored.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.result().count() == recent.num_rows + restored.num_rows
+
+
+def test_a_lapse_watch_without_a_date_follows_the_clock(spark, tmp_path):
+    days = [date.today() + timedelta(days=offset) for offset in (-400, -300, 60)]
+    tables = {
+        "d_date": [{"date_tk": key, "date_field": day} for key, day in enumerate(days)],
+        "f_sales": [{"customer_tk": key, "invoice_date_tk": key, "loaded_at": datetime.now()} for key in range(3)],
+    }
+    folder = write_tables(tmp_path, tables)
+    watch = streaming.LapseWatchStream(Warehouse(spark, folder), tmp_path / "out")
+    status = watch.catch_up(streaming.arriving_files(spark, f"{folder}/f_sales.parquet"))
+    assert bag(status.select("customer_tk", "lapsed")) == Counter([(0, True), (1, False)])
+
+
 def test_a_batch_that_is_offered_again_is_not_applied_again(spark, awkward, tmp_path):
     warehouse = Warehouse(spark, awkward)
     for _ in range(2):
