@@ -13,7 +13,8 @@ from clinicmart.operators.sequences import category_days, customer_timeline, day
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
 from clinicmart.storage.tables import StoredTable, by_period
-from clinicmart.streaming.job import StreamingJob, add_line_counts, awaits, quarters_around
+from clinicmart.streaming.job import StreamingJob, awaits
+from clinicmart.streaming.timelines import add_line_counts, qualifying_lines, quarters_around
 
 
 def _by_quarter(warehouse: Warehouse, folder: str) -> StoredTable:
@@ -44,10 +45,10 @@ class FollowUpStream(StreamingJob):
         )
         follows = F.datediff("invoice_date", F.lag("invoice_date").over(customer_timeline())) <= self.days
         follow_ups = F.col("line_count") - F.when(follows, 0).otherwise(1)
-        add_line_counts(self.table, counts, _quarters_spanned(self.days), follow_ups.alias("follow_up_lines"), progress)
+        add_line_counts(self.table, counts, _quarters_spanned(self.days), follow_ups, progress)
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("follow_up_lines") > 0).drop("line_count")
+        return qualifying_lines(self.table, "follow_up_lines")
 
 
 class DentalAfterConsultStream(StreamingJob):

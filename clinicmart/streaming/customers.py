@@ -13,7 +13,8 @@ from clinicmart.operators.retention import bought_within, reporting_months
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
 from clinicmart.storage.tables import StoredTable, by_id_range, by_period
-from clinicmart.streaming.job import StreamingJob, add_line_counts
+from clinicmart.streaming.job import StreamingJob
+from clinicmart.streaming.timelines import add_line_counts, qualifying_lines
 
 
 class ActiveCustomersStream(StreamingJob):
@@ -42,12 +43,12 @@ class ActiveCustomersStream(StreamingJob):
             .groupBy("customer_tk", month_start("month_index").alias("month_start"))
             .agg(F.sum("line_count").alias("line_count"))
         )
-        is_active = bought_within(self.months, month_index("month_start")).alias("is_active")
-        add_line_counts(self.table, counts, math.ceil(self.months / 3), is_active, progress)
+        active_lines = F.when(bought_within(self.months, month_index("month_start")), F.col("line_count")).otherwise(0)
+        add_line_counts(self.table, counts, math.ceil(self.months / 3), active_lines, progress)
 
     def result(self) -> DataFrame:
         reported = reporting_months(self.start_year, self.as_of).contains(month_index("month_start"))
-        return self.table.read().where(reported & F.col("is_active")).drop("is_active")
+        return qualifying_lines(self.table, "line_count").where(reported)
 
 
 class LapseWatchStream(StreamingJob):

@@ -90,6 +90,26 @@ def test_a_stream_without_rows_has_an_empty_result(spark, empty, tmp_path, name)
     assert running.catch_up(streaming.arriving_files(spark, tmp_path / "in")).count() == 0
 
 
+def test_a_late_sale_changes_the_verdicts_of_later_quarters(spark, tmp_path):
+    days = [date(2020, 10, 20), date(2022, 4, 2), date(2023, 10, 14), date(2023, 9, 30), date(2020, 9, 30)]
+    keys = dict.fromkeys(("practice_tk", "clinic_tk", "customer_tk", "patient_tk", "user_tk", "product_tk"), 1)
+    tables = {
+        **{f"d_{key.removesuffix('_tk')}": [{**keys, "product_name": "Consult"}] for key in keys},
+        "d_date": [{"date_tk": key, "date_field": day} for key, day in enumerate(days)],
+        "f_sales": [{**keys, "invoice_date_tk": key, "loaded_at": datetime.now()} for key in range(len(days))],
+    }
+    warehouse = Warehouse(spark, write_tables(tmp_path, tables))
+    follow_ups = streaming.FollowUpStream(warehouse, tmp_path / "follow-ups")
+    active = streaming.ActiveCustomersStream(warehouse, tmp_path / "active", as_of=AS_OF)
+    for batch_id, arrived in enumerate(["< 3", "= 3", "= 4"]):
+        for job in (follow_ups, active):
+            job.apply(warehouse.sales.where(f"invoice_date_tk {arrived}"), batch_id)
+
+    assert bag(follow_ups.result()) == Counter([(1, date(2023, 10, 14), 1)])
+    assert bag(active.result()) == Counter((1, day.replace(day=1), 1) for day in days[:4])
+    assert [rows.count() for rows in active.table.last_change()] == [0, 2]
+
+
 def test_a_running_stream_takes_up_a_file_with_an_old_timestamp(spark, awkward, tmp_path):
     recent, restored, _ = shuffled_thirds(f"{awkward}/f_sales.parquet")
     deliver(recent, tmp_path / "in")
