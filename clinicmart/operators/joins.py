@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.storage.files import source_bytes
+from clinicmart.storage.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.clinicmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -35,6 +36,11 @@ def fits_in_memory(table: DataFrame) -> bool:
     return source_bytes(table) <= limit
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of large data, stored so that ``lookup`` can judge it by its own size and not by that of its input."""
+    return summary if fits_in_memory(summary) else materialize(summary, "summary")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

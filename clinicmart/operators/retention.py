@@ -22,7 +22,7 @@ from clinicmart.functions.dates import (
     month_start,
     period_label,
 )
-from clinicmart.operators.joins import lookup
+from clinicmart.operators.joins import lookup, measured
 
 
 def customer_months() -> WindowSpec:
@@ -111,7 +111,7 @@ def lapse_runs(months: DataFrame) -> DataFrame:
 def lapses_per_customer(lines: DataFrame) -> DataFrame:
     """One row per customer who ever lapsed, with their runs in ``_lapses``. There is at most one run a year."""
     runs = lapse_runs(purchase_months(lines))
-    return runs.groupBy("customer_tk").agg(F.collect_list(F.struct("first", "last")).alias("_lapses"))
+    return measured(runs.groupBy("customer_tk").agg(F.collect_list(F.struct("first", "last")).alias("_lapses")))
 
 
 def repeat_per_lapsed_period(lines: DataFrame, anchors: MonthRange) -> DataFrame:
@@ -151,7 +151,7 @@ def bought_within(look_back: int, month: Column) -> Column:
 
 def active_months_per_customer(months: DataFrame, look_back: int, reported: MonthRange) -> DataFrame:
     """From ``purchase_months``, one row per customer who is active in a reported month, with ``_active_months``."""
-    return (
+    return measured(
         months.withColumn("again", bought_within(look_back, F.col("month_index")))
         .where(F.col("again") & reported.contains(F.col("month_index")))
         .groupBy("customer_tk")

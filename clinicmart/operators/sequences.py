@@ -11,7 +11,7 @@ from clinicmart.defaults import CONSULT, DENTAL, FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import require_columns, whole_number
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import VISIT
-from clinicmart.operators.joins import lookup, repeat_rows
+from clinicmart.operators.joins import lookup, measured, repeat_rows
 
 
 def customer_timeline() -> WindowSpec:
@@ -86,7 +86,7 @@ def follow_up_lines(sales: DataFrame, days: int = FOLLOW_UP_DAYS, *, keyword: st
     require_columns(sales, "sale_id", "customer_tk", "invoice_date", "product_name")
     consults = sales.where(has_keyword("product_name", keyword))
     followed = shortest_gap_per_sale(consults).where(F.col("gap_days") <= whole_number(days, "days"))
-    return lookup(consults, followed.select("sale_id"), "sale_id", "left_semi")
+    return lookup(consults, measured(followed.select("sale_id")), "sale_id", "left_semi")
 
 
 def category_days(sales: DataFrame, first: Column, then: Column) -> DataFrame:

@@ -5,22 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.operators.joins import lookup
+from clinicmart.operators.joins import fits_in_memory, lookup, measured
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """For each ``key``, its rows with the greatest ``version``, wholly identical rows once. Null equals null.
+    """For each ``key``, its rows with the greatest ``version``, wholly identical rows once. Null keys are equal.
 
     Rows that tie on the version but differ in anything all stay, since a record may consist of several. The newest
     version is found by aggregation and not by a window, so no key has to fit in one task, and only the few keys with
-    several versions take part in the join.
+    several rows take part in the join.
     """
-    keyed = rows.withColumn("_key", F.struct(*key))
-    revised = (
+    repeated = measured(
         rows.groupBy(*key)
-        .agg(F.max(version).alias("_newest"), F.min(version).alias("_oldest"))
-        .where(F.col("_oldest") < F.col("_newest"))
+        .agg(F.max(version).alias("_newest"), F.count("*").alias("_rows"))
+        .where(F.col("_rows") > 1)
         .select(F.struct(*key).alias("_key"), "_newest")
     )
-    current = lookup(keyed, revised, "_key").where(F.col("_newest").isNull() | (F.col(version) == F.col("_newest")))
-    return current.drop("_newest").distinct().drop("_key")
+    joined = lookup(rows.withColumn("_key", F.struct(*key)), repeated, "_key")
+    alone, newest = F.col("_newest").isNull(), F.col(version) == F.col("_newest")
+    if fits_in_memory(repeated):
+        # The join needed no shuffle, so the rows that are alone under their key need not see one at all.
+        current = joined.where(alone).union(joined.where(newest).distinct())
+    else:
+        current = joined.where(alone | newest).distinct()
+    return current.drop("_key", "_newest")

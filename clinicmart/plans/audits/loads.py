@@ -10,7 +10,7 @@ from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date, whole_number
 from clinicmart.functions.money import money, ratio, revenue
 from clinicmart.functions.text import quoted
-from clinicmart.operators.joins import lookup
+from clinicmart.operators.joins import lookup, measured
 from clinicmart.operators.versions import latest_versions
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import SALE_KEY, Warehouse
@@ -28,7 +28,7 @@ def repeated_sale_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
     Copies inflate totals, and a shared number pulls other customers' lines into the follow-up list.
     """
     sales = Warehouse(spark, source).sales.where(F.col("sale_id").isNotNull())
-    repeated = sales.groupBy("sale_id").count().where(F.col("count") > 1)
+    repeated = measured(sales.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id"))
     return (
         lookup(sales, repeated, "sale_id", "left_semi")
         .groupBy(*map(quoted, sales.columns))
