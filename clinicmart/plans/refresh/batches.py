@@ -19,7 +19,9 @@ def ordered_cutoffs(cutoffs: Sequence[DateLike]) -> list[date]:
     return sorted({calendar_date(cutoff, "cutoff") for cutoff in cutoffs})
 
 
-def arrived(rows: DataFrame, arrival: str, since: date | str | None, before: date | str | None) -> DataFrame:
+def arrived(
+    rows: DataFrame, arrival: str, since: date | str | None = None, before: date | str | None = None
+) -> DataFrame:
     """The rows that arrived at or after ``since`` and before ``before``. Either bound may be left open."""
     if since is not None:
         rows = rows.where(F.col(arrival) >= instant(since))

@@ -11,6 +11,7 @@ from clinicmart.defaults import AS_OF, LAPSE_MONTHS, LAPSE_START_YEAR, LOAD_CUTO
 from clinicmart.functions.arguments import DateLike, calendar_date
 from clinicmart.functions.dates import month_start
 from clinicmart.functions.money import total
+from clinicmart.functions.text import quoted
 from clinicmart.operators.columns import stack
 from clinicmart.operators.retention import MonthRange, distinct_customers, lapse_anchors, lapse_runs, purchase_months
 from clinicmart.plans.refresh.batches import arrived, instant, ordered_cutoffs
@@ -28,19 +29,14 @@ def enriched_sales_table(spark: SparkSession, folder: Location) -> StoredTable:
     return StoredTable(spark, folder, by_period("month", "invoice_date", "invoice_month"))
 
 
-def add_new_sales(warehouse: Warehouse, table: StoredTable, loaded_before: DateLike | None = None) -> None:
-    """One run: enrich the sale lines that ``table`` has not seen, and append them under the next ``run_no``.
+def _unseen_sales(sales: DataFrame, table: StoredTable) -> tuple[DataFrame, dict]:
+    """The sale lines that ``table`` does not hold yet, and the progress to commit with them.
 
     The table remembers the latest ``loaded_at`` it holds and how many rows had it. Many rows share a load time, so if
-    the last run caught a load half-way, the count shows it and the rest of that load is added now.
+    the last run caught a load half-way, the count shows it and the rest of that load is found as well.
     """
-    cutoff = None if loaded_before is None else str(calendar_date(loaded_before, "loaded_before"))
-    progress = table.progress
-    mark = progress.get("loaded_through")
-    if cutoff is not None and cutoff <= max(mark or "", progress.get("cutoff", "")):
-        return
-
-    candidates = arrived(warehouse.sales, "loaded_at", mark, cutoff)
+    mark = table.progress.get("loaded_through")
+    candidates = arrived(sales, "loaded_at", since=mark)
     at_mark = F.lit(False) if mark is None else F.col("loaded_at") == instant(mark)
     newest, rows_at_newest, rows_at_mark = (
         candidates.groupBy("loaded_at")
@@ -48,17 +44,30 @@ def add_new_sales(warehouse: Warehouse, table: StoredTable, loaded_before: DateL
         .agg(F.max("loaded_at").cast("string"), F.max_by("count", "loaded_at"), F.sum(F.when(at_mark, F.col("count"))))
         .first()
     )
-    unseen = candidates.where(F.lit(False) if newest is None else ~at_mark & (F.col("loaded_at") <= instant(newest)))
-    if (rows_at_mark or 0) > progress.get("rows_at_mark", 0):
-        held = table.read().where(at_mark).select(*candidates.columns)
+    if newest is None:
+        return sales.limit(0), {}
+
+    unseen = candidates.where(~at_mark & (F.col("loaded_at") <= instant(newest)))
+    if (rows_at_mark or 0) > table.progress.get("rows_at_mark", 0):
+        held = table.read().where(at_mark).select(*map(quoted, sales.columns))
         unseen = unseen.union(candidates.where(at_mark).exceptAll(held))
+    return unseen, {"loaded_through": newest, "rows_at_mark": rows_at_newest}
+
 
-    run = {"run_no": progress.get("run_no", 0) + 1}
-    if cutoff is not None:
-        run["cutoff"] = cutoff
-    if newest is not None:
-        run.update(loaded_through=newest, rows_at_mark=rows_at_newest)
-    table.append(sales_view(warehouse.replacing(f_sales=unseen)).withColumn("run_no", F.lit(run["run_no"])), **run)
+def add_new_sales(warehouse: Warehouse, table: StoredTable, loaded_before: DateLike | None = None) -> None:
+    """One run: enrich the sale lines that ``table`` has not seen, and append them under the next ``run_no``.
+
+    Loads must reach the warehouse in the order of their ``loaded_at``. A run up to a day that the table has already
+    passed is skipped, so that a restarted backlog keeps its run numbers.
+    """
+    cutoff = None if loaded_before is None else str(calendar_date(loaded_before, "loaded_before"))
+    passed = max(table.progress.get(name) or "" for name in ("loaded_through", "cutoff"))
+    if cutoff is not None and cutoff <= passed:
+        return
+    unseen, progress = _unseen_sales(arrived(warehouse.sales, "loaded_at", before=cutoff), table)
+    run_no = table.progress.get("run_no", 0) + 1
+    lines = sales_view(warehouse.replacing(f_sales=unseen)).withColumn("run_no", F.lit(run_no))
+    table.append(lines, run_no=run_no, cutoff=cutoff or passed, **progress)
 
 
 def incremental_sales_refresh(

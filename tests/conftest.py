@@ -1,7 +1,8 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -68,3 +69,25 @@ def as_if_huge(spark) -> Iterator[None]:
     settings = {BROADCAST_BYTES_SETTING: "0", ROWS_PER_KEY_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes) -> Callable:
+    """Call a function with this test's parameters, and return its result or raise its error.
+
+    Small Spark jobs mostly wait, so the first case of a test makes the calls of all its selected cases at once.
+    """
+
+    def outcome(function: Callable):
+        if request.node.nodeid not in outcomes:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes.update({case.nodeid: pool.submit(function, **case.callspec.params) for case in cases})
+        return outcomes[request.node.nodeid].result()
+
+    return outcome

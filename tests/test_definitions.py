@@ -1,6 +1,6 @@
 """Every job with an SQL definition returns exactly what the definition says."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -40,47 +40,27 @@ def check(spark, folder, name):
     return expected.num_rows
 
 
-@pytest.fixture(scope="module")
-def checks():
-    return {}
-
-
-@pytest.fixture
-def checked(spark, request, checks):
-    """Like ``check``, but a test's first case runs all its selected cases side by side, as each mostly waits."""
-
-    def outcome(folder, name):
-        if folder not in checks:
-            cases = [item for item in request.session.items if item.originalname == request.node.originalname]
-            with ThreadPoolExecutor(4) as pool:
-                names = (case.callspec.params["name"] for case in cases)
-                checks[folder] = {each: pool.submit(check, spark, folder, each) for each in names}
-        return checks[folder][name].result()
-
-    return outcome
-
-
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_warehouse(checked, small, name):
-    assert checked(small, name) > 0
+def test_on_the_sample_warehouse(spark, small, side_by_side, name):
+    assert side_by_side(partial(check, spark, small)) > 0
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(checked, awkward, name):
-    assert checked(awkward, name) > 0
+def test_on_awkward_rows(spark, awkward, side_by_side, name):
+    assert side_by_side(partial(check, spark, awkward)) > 0
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS.keys() - DROPS_EMPTY_COLUMNS))
-def test_on_empty_tables(checked, empty, name):
-    checked(empty, name)
+def test_on_empty_tables(spark, empty, side_by_side, name):
+    side_by_side(partial(check, spark, empty))
 
 
 @pytest.mark.parametrize("name", PLANNED_BY_SIZE)
-def test_on_the_paths_for_huge_tables(spark, awkward, as_if_huge, name):
-    check(spark, awkward, name)
+def test_on_the_paths_for_huge_tables(spark, awkward, as_if_huge, side_by_side, name):
+    side_by_side(partial(check, spark, awkward))
 
 
 @pytest.mark.parametrize("name", USES_ARRIVAL_TIMES)
-def test_in_another_time_zone(spark, awkward, name):
+def test_in_another_time_zone(spark, awkward, side_by_side, name):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"}):
-        check(spark, awkward, name)
+        side_by_side(partial(check, spark, awkward))

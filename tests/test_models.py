@@ -77,8 +77,8 @@ def auc(outcome: pd.Series, score: pd.Series) -> float:
 
 @pytest.mark.parametrize("name", SCORED)
 @pytest.mark.parametrize("warehouse", ["awkward", "empty"])
-def test_every_row_is_scored_on_odd_data(spark, request, warehouse, name):
-    scored(spark, request.getfixturevalue(warehouse), name)
+def test_every_row_is_scored_on_odd_data(spark, awkward, empty, side_by_side, warehouse, name):
+    side_by_side(lambda warehouse, name: scored(spark, {"awkward": awkward, "empty": empty}[warehouse], name))
 
 
 @pytest.mark.parametrize("name", ["product_recommendations", "unusual_sale_lines", "product_name_groups"])
@@ -172,11 +172,15 @@ def test_recommendations_are_new_and_beat_popularity(spark, request, warehouse):
         ("product_recommendations", "2024-07-01", ["customer_tk", "position", "product_tk"]),
     ],
 )
-def test_later_sales_do_not_change_a_prediction(spark, small, name, cutoff, columns):
-    warehouse, model = Warehouse(spark, small), getattr(models, name)
-    known = {table: warehouse.table(table) for table in ("d_date", "d_product", "d_clinic")}
-    known["f_sales"] = warehouse.lines().where(F.col("invoice_date") < cutoff).drop("invoice_date").repartition(3)
-    assert bag(model(spark, known).select(columns)) == bag(model(spark, small).select(columns))
+def test_later_sales_do_not_change_a_prediction(spark, small, side_by_side, name, cutoff, columns):
+    def predictions(name, cutoff, columns):
+        warehouse, model = Warehouse(spark, small), getattr(models, name)
+        known = {table: warehouse.table(table) for table in ("d_date", "d_product", "d_clinic")}
+        known["f_sales"] = warehouse.lines().where(F.col("invoice_date") < cutoff).drop("invoice_date").repartition(3)
+        return bag(model(spark, known).select(columns)), bag(model(spark, small).select(columns))
+
+    without_later_sales, with_later_sales = side_by_side(predictions)
+    assert without_later_sales == with_later_sales
 
 
 def test_a_visit_s_chance_does_not_depend_on_its_own_or_later_days(spark, small):
