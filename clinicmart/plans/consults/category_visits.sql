@@ -1,11 +1,16 @@
 -- The lines of each category per clinic, customer and day.
 WITH lines AS (
-    SELECT f_sales.*, date_field AS invoice_date
+    SELECT clinic_tk, customer_tk, date_field AS invoice_date, product_name
     FROM f_sales
     LEFT JOIN d_date ON date_tk = invoice_date_tk
+    JOIN d_product USING (product_tk)
 )
-SELECT category, clinic_tk, customer_tk, invoice_date, count(*) AS line_count
+SELECT 'consult' AS category, clinic_tk, customer_tk, invoice_date, count(*) AS line_count
 FROM lines
-JOIN d_product USING (product_tk)
-JOIN (VALUES ('consult'), ('dental')) categories (category) ON contains(lower(product_name), category)
+WHERE contains(lower(product_name), 'consult')
+GROUP BY ALL
+UNION ALL
+SELECT 'dental', clinic_tk, customer_tk, invoice_date, count(*)
+FROM lines
+WHERE contains(lower(product_name), 'dental')
 GROUP BY ALL
