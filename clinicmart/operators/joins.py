@@ -4,16 +4,19 @@ A shared walk-in account, its placeholder animal or plain null can each be on a
 such a key would send them to one task, so ``lookup`` either avoids the shuffle or splits the key.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clinicmart.storage.files import source_bytes
+from clinicmart.functions.text import quoted
 from clinicmart.storage.scratch import materialize
+from clinicmart.storage.sizes import decoded_bytes, remembered, source_bytes
 
 BROADCAST_BYTES_SETTING = "spark.clinicmart.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 ROWS_PER_KEY_SETTING = "spark.clinicmart.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
@@ -23,6 +26,9 @@ _MOST_HOT_KEYS = 10_000
 _MOST_SLICES = 65_536
 # How many sampled rows a key on the verge of being hot can expect.
 _SAMPLED_ROWS_PER_KEY = 100
+# Ids come first in a row, so a few leading columns tell rows apart, and the scan may still skip all the others.
+_SALT_COLUMNS = 3
+_SALT_TYPES = (T.NumericType, T.StringType, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def rows_per_key(rows: DataFrame) -> int:
@@ -31,9 +37,19 @@ def rows_per_key(rows: DataFrame) -> int:
 
 
 def fits_in_memory(table: DataFrame) -> bool:
-    """Whether ``table``, which must be no larger than the data it reads, is small enough for every executor to hold."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return source_bytes(table) <= limit
+    """Whether ``table``, which must be no larger than the data it reads, is small enough for every executor to hold.
+
+    Small files can hold any amount of repetitive data, so they are also measured as decoded.
+    """
+    return _has_small_files(table) and decoded_bytes(table) <= _broadcast_bytes(table)
+
+
+def _has_small_files(table: DataFrame) -> bool:
+    return source_bytes(table) <= _broadcast_bytes(table)
+
+
+def _broadcast_bytes(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -71,58 +87,72 @@ def lookup(
     if how == "left_semi":
         # The same rows, but Spark would move a semi join, and its shuffle, ahead of the joins that thin them out.
         table, how = table.select(*keys), "inner"
+    # Left to itself, Spark would take small files for a small table and broadcast it after all.
+    strategy = "merge" if _has_small_files(table) else None
     if rows.isStreaming:
-        return _join(rows, table, keys, how)
+        return _join(rows, table, keys, how, strategy)
     key_source = rows if keys_from is None else keys_from
     if fits_in_memory(key_source):
-        return _join(rows, table.join(F.broadcast(key_source.select(*keys).distinct()), keys, "left_semi"), keys, how)
-    hot = _hot_keys(key_source, keys)
-    return _join(rows, table, keys, how) if hot is None else _salted_join(rows, table, keys, how, hot)
+        table = table.join(F.broadcast(key_source.select(*keys).distinct()), keys, "left_semi")
+    elif hot := _hot_keys(key_source.select(*keys)):
+        return _join(*_salted(rows, table, keys, hot), [*keys, "_slice"], how, strategy).drop("_slice")
+    return _join(rows, table, keys, how, strategy)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, strategy: str | None = None) -> DataFrame:
     """Like a join on column names, except that the keys are not moved to the front."""
     aliases = {key: f"_table_{key}" for key in keys}
     equal = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    table = table.withColumnsRenamed(aliases)
+    return rows.join(table.hint(strategy) if strategy else table, equal, how).drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys with too many rows for one task and the number of slices each needs, or ``None`` if there are none.
+def _hot_keys(keys: DataFrame) -> dict[int, int]:
+    """The hashes of the keys with too many rows for one task, each with the number of slices that it needs.
 
-    The list is bounded and is computed here and now, so both sides of the join are sure to see the same one.
+    The list is bounded, and the same key columns are sampled only once, however many joins they take part in.
     """
-    allowed = rows_per_key(rows)
+    allowed = rows_per_key(keys)
     fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / allowed)
-    slices = F.ceil(F.count("*") / (fraction * allowed))
-    hot = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(slices.alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(_MOST_HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot_key"), F.least("_slices", F.lit(_MOST_SLICES)).cast("int").alias("_slices"))
-    )
-    found = hot.toArrow()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
+    def sample() -> dict[int, int]:
+        hottest = (
+            keys.sample(fraction, seed=0)
+            .groupBy(F.xxhash64(*keys.columns))
+            .agg(F.ceil(F.count("*") / (fraction * allowed)).alias("slices"))
+            .where(F.col("slices") > 1)
+            .orderBy(F.desc("slices"))
+            .limit(_MOST_HOT_KEYS)
+        )
+        return {key: min(slices, _MOST_SLICES) for key, slices in hottest.collect()}
+
+    return remembered(("hot keys", keys.semanticHash(), source_bytes(keys), allowed), sample)
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
+
+def _salted(rows: DataFrame, table: DataFrame, keys: list[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key over its slices, and give every slice a copy of the key's table row.
 
-    A row's slice follows from the partition that it is already in. Unlike a hash of the row this also separates
-    identical copies, and unlike a random number it is the same when a lost task is run again.
+    A row's slice follows from its content, which splits a key that fills one partition, and from its partition, which
+    separates identical copies. Unlike a random number or a position, both are the same when a lost task is run again.
     """
+    listed = F.from_json(F.lit(json.dumps(list(hot.items()))), "array<array<bigint>>")
+    slices_by_key = (
+        rows.sparkSession.range(1)
+        .select(F.explode(listed).alias("entry"))
+        .select(F.col("entry")[0].alias("_hot_key"), F.col("entry")[1].cast("int").alias("_slices"))
+    )
+    # Equal keys of different types have different hashes.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
+        return side.join(F.broadcast(slices_by_key), key_hash == F.col("_hot_key"), "left").drop("_hot_key")
 
+    others = [field for field in rows.schema if field.name not in keys and isinstance(field.dataType, _SALT_TYPES)]
+    salt = F.xxhash64(F.spark_partition_id(), *(quoted(field.name) for field in others[:_SALT_COLUMNS]))
     slices = F.coalesce("_slices", F.lit(1))
-    dealt = with_slices(rows).withColumn("_slice", F.spark_partition_id() % slices).drop("_slices")
-    copied = with_slices(table).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
-    return _join(dealt, copied, [*keys, "_slice"], how).drop("_slice")
+    dealt = with_slices(rows).withColumn("_slice", F.when(slices > 1, F.pmod(salt, slices).cast("int")).otherwise(0))
+    copied = with_slices(table).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.drop("_slices"), copied.drop("_slices")
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

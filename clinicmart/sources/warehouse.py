@@ -55,7 +55,14 @@ class Warehouse:
 
     def _open(self, names: list[str]) -> None:
         closed = [name for name in dict.fromkeys(names) if name not in self._tables and name not in self._stand_ins]
-        self._tables.update(concurrently(self.spark, lambda name: self.source.table(self.spark, name), closed))
+        self._tables.update(concurrently(self.spark, self._read, closed))
+
+    def _read(self, name: str) -> DataFrame:
+        table = self.source.table(self.spark, name)
+        if name != "f_sales":
+            # Every join will ask for a dimension's size; measured here, the dimensions are measured side by side.
+            fits_in_memory(table)
+        return table
 
     @property
     def sales(self) -> DataFrame:

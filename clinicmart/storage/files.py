@@ -1,8 +1,8 @@
-"""The few calls into the JVM that the DataFrame API lacks. Paths may be on any file system that Hadoop knows."""
+"""Small files and folders, which the DataFrame API does not handle. Paths may be on any Hadoop file system."""
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,9 +48,3 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads, without running a job. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))

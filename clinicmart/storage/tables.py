@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinicmart.storage.commits import CommitLog
-from clinicmart.storage.files import list_names, source_bytes
+from clinicmart.storage.files import list_names
+from clinicmart.storage.sizes import source_bytes
 from clinicmart.storage.scratch import Location
 
 # The part that takes rows without a date or id.

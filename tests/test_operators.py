@@ -17,6 +17,7 @@ from clinicmart.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_KEY_SET
 from clinicmart.operators.near_duplicates import near_duplicate_pairs
 from clinicmart.operators.ranking import total_before
 from clinicmart.operators.versions import latest_versions
+from clinicmart.storage.sizes import source_bytes
 from tests.builders import frame, session_settings
 from tests.compare import bag, tuples
 
@@ -52,6 +53,26 @@ def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed, as_if_huge
         assert largest_task_share(lookup(rows, table, "key")) < 0.1
 
 
+def test_a_hot_key_that_fills_one_partition_is_spread_over_tasks(spark, as_if_huge):
+    key = F.when(F.col("id") < 10_000, 0).otherwise(F.col("id"))
+    rows = spark.range(30_000, numPartitions=3).withColumn("key", key)
+    table = spark.range(30_000).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("value"))
+    with session_settings(spark, {**FIXED_PARTITIONS, ROWS_PER_KEY_SETTING: "300"}):
+        found = lookup(rows, table, "key", "inner")
+        assert found.count() == 30_000
+        assert largest_task_share(found) < 0.1
+
+
+@pytest.mark.parametrize("width, broadcast", [(10, True), (100_000, False)])
+def test_a_table_is_broadcast_by_its_decoded_size_and_not_by_its_files(spark, tmp_path, width, broadcast):
+    folder = str(tmp_path / "table")
+    spark.range(1_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width).alias("text")).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    assert source_bytes(table) < 1_000_000
+    found = lookup(spark.range(100_000_000).toDF("key"), table, "key")
+    assert ("BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_few_rows_pick_what_they_need_from_a_large_table(spark, skewed, how):
     _, table = skewed
