@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from clinicmart.storage.files import create_text, list_names, read_text
+from clinicmart.storage.files import create_file, list_names, read_text
 from clinicmart.storage.scratch import Location
 
 
@@ -38,7 +38,7 @@ class CommitLog:
 
     def commit(self, record: dict) -> None:
         """Make ``record`` the newest. Raises ``FileExistsError`` if another run has committed in the meantime."""
-        create_text(self.spark, self._path(self.number + 1), json.dumps(record))
+        create_file(self.spark, self._path(self.number + 1), json.dumps(record).encode())
         self.number += 1
         self.record = record
 

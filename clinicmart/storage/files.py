@@ -28,13 +28,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
