@@ -16,7 +16,7 @@ from clinicmart.storage.scratch import materialize
 from clinicmart.storage.sizes import decoded_bytes, remembered, source_bytes
 
 BROADCAST_BYTES_SETTING = "spark.clinicmart.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 ROWS_PER_KEY_SETTING = "spark.clinicmart.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 100_000
@@ -92,9 +92,17 @@ def lookup(
     if rows.isStreaming:
         return _join(rows, table, keys, how, strategy)
     key_source = rows if keys_from is None else keys_from
-    if fits_in_memory(key_source):
-        table = table.join(F.broadcast(key_source.select(*keys).distinct()), keys, "left_semi")
-    elif hot := _hot_keys(key_source.select(*keys)):
+    if not fits_in_memory(key_source):
+        return salted_join(rows, table, keys, how, key_source, strategy)
+    needed = table.join(F.broadcast(key_source.select(*keys).distinct()), keys, "left_semi")
+    return _join(rows, needed, keys, how, strategy)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_from: DataFrame, strategy: str | None = "merge"
+) -> DataFrame:
+    """The shuffling form of ``lookup``, which splits the keys that are hot in ``keys_from``."""
+    if hot := _hot_keys(keys_from.select(*keys)):
         return _join(*_salted(rows, table, keys, hot), [*keys, "_slice"], how, strategy).drop("_slice")
     return _join(rows, table, keys, how, strategy)
 
