@@ -8,24 +8,39 @@ from pyspark.sql import functions as F
 from clinicmart.operators.joins import fits_in_memory, lookup, measured
 
 
+def with_newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Add ``_newest``: the greatest ``version`` under a row's ``key``, or null if it is the only row there.
+
+    It is found by aggregation and not by a window, so no key has to fit in one task, and only the few keys with
+    several rows take part in the join. Null keys are equal.
+    """
+    return _attach_newest(rows, key, _repeated_keys(rows, key, version))
+
+
 def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """For each ``key``, its rows with the greatest ``version``, wholly identical rows once. Null keys are equal.
 
-    Rows that tie on the version but differ in anything all stay, since a record may consist of several. The newest
-    version is found by aggregation and not by a window, so no key has to fit in one task, and only the few keys with
-    several rows take part in the join.
+    Rows that tie on the version but differ in anything all stay, since a record may consist of several.
     """
-    repeated = measured(
-        rows.groupBy(*key)
-        .agg(F.max(version).alias("_newest"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .select(F.struct(*key).alias("_key"), "_newest")
-    )
-    joined = lookup(rows.withColumn("_key", F.struct(*key)), repeated, "_key")
+    repeated = _repeated_keys(rows, key, version)
+    joined = _attach_newest(rows, key, repeated)
     alone, newest = F.col("_newest").isNull(), F.col(version) == F.col("_newest")
     if fits_in_memory(repeated):
         # The join needed no shuffle, so the rows that are alone under their key need not see one at all.
         current = joined.where(alone).union(joined.where(newest).distinct())
     else:
         current = joined.where(alone | newest).distinct()
-    return current.drop("_key", "_newest")
+    return current.drop("_newest")
+
+
+def _repeated_keys(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    return measured(
+        rows.groupBy(*key)
+        .agg(F.max(version).alias("_newest"), F.count("*").alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select(F.struct(*key).alias("_key"), "_newest")
+    )
+
+
+def _attach_newest(rows: DataFrame, key: Sequence[str], repeated: DataFrame) -> DataFrame:
+    return lookup(rows.withColumn("_key", F.struct(*key)), repeated, "_key").drop("_key")

@@ -1,8 +1,4 @@
-"""Stored tables in which a record that is delivered again replaces its older rows.
-
-A merge keeps the newest version among the stored and the new rows, so it gives the same table if a batch is applied
-twice or out of order.
-"""
+"""The current version of every sale and journal line, kept up to date from nightly batches."""
 
 from collections.abc import Sequence
 
@@ -11,58 +7,34 @@ from pyspark.sql import functions as F
 
 from clinicmart.defaults import LEDGERS, LOAD_CUTOFFS
 from clinicmart.functions.arguments import DateLike
-from clinicmart.functions.text import quoted
-from clinicmart.operators.columns import stack
-from clinicmart.operators.joins import lookup
-from clinicmart.operators.versions import latest_versions
 from clinicmart.plans.refresh.batches import batches
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.ledgers import LINE_KEY, label_and_stack, read_ledgers
 from clinicmart.sources.warehouse import SALE_KEY, Warehouse
 from clinicmart.storage.scratch import Location, output_folder
-from clinicmart.storage.tables import StoredTable, by_id_range, by_period
-
-
-def merge_latest(table: StoredTable, batch: DataFrame, key: Sequence[str], version: str, **progress) -> None:
-    """Merge a batch into a table whose parts are ranges of its key.
-
-    The key columns alone are searched for records that the batch delivers again. Only the parts that hold one are
-    rewritten; to all others the batch's rows are just added.
-    """
-    parts = []
-    if table.exists:
-        record = F.struct(*key).alias("_record")
-        in_range = table.read(table.parts_of(batch)).select(*key, record)
-        parts = table.parts_of(lookup(in_range, batch.select(record).distinct(), "_record", "left_semi"))
-        batch = stack([table.read(parts), batch])
-    table.replace(latest_versions(batch, key, version), parts, **progress)
+from clinicmart.storage.versioned import VersionedTable
 
 
 class CurrentSales:
     """The latest load of every sale in ``lines``, and the rows that have no sale number in ``quarantine``.
 
-    Identical rows are quarantined once with their number of ``copies``, which a repeated batch does not raise.
+    Identical rows are quarantined as one ``line`` with its number of ``copies``, which a repeated batch does not raise.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
-        self.lines = StoredTable(spark, f"{folder}/lines", by_id_range("sale_id"))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", by_period("year", "loaded_at", "load_year"))
+        self.lines = VersionedTable(spark, f"{folder}/lines", SALE_KEY, "loaded_at")
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", ["line"], "copies")
 
     def merge(self, batch: DataFrame) -> None:
-        numbered, columns = F.col("sale_id").isNotNull(), [quoted(name) for name in batch.columns]
-        unnumbered = batch.where(~numbered).groupBy(*columns).agg(F.count("*").alias("copies"))
-        self.quarantine.merge(unnumbered, lambda rows: rows.groupBy(*columns).agg(F.max("copies").alias("copies")))
-        merge_latest(self.lines, batch.where(numbered), SALE_KEY, "loaded_at")
+        numbered = F.col("sale_id").isNotNull()
+        unnumbered = batch.where(~numbered).select(F.struct("*").alias("line"))
+        self.quarantine.append(unnumbered.groupBy("line").agg(F.count("*").alias("copies")))
+        self.lines.append(batch.where(numbered))
 
 
-class CurrentJournal:
-    """The latest sync of every journal line of all ledgers in ``lines``. A ledger may bring new columns at any time."""
-
-    def __init__(self, spark: SparkSession, folder: Location):
-        self.lines = StoredTable(spark, f"{folder}/lines", by_id_range("journal_line_id"))
-
-    def merge(self, batch: DataFrame, **progress) -> None:
-        merge_latest(self.lines, batch, LINE_KEY, "synced_at", **progress)
+def current_journal(spark: SparkSession, folder: Location) -> VersionedTable:
+    """The latest sync of every journal line of all ledgers. A ledger may bring new columns at any time."""
+    return VersionedTable(spark, f"{folder}/lines", LINE_KEY, "synced_at")
 
 
 def sales_correction_upsert(
@@ -100,7 +72,7 @@ def journal_sync_upsert(
         since: the first sync day to merge. A nightly run gives the day of its previous run; overlap is harmless.
         cutoffs: the days on which one batch ends and the next begins.
     """
-    stored = CurrentJournal(spark, output_folder(spark, output, "current-journal"))
+    stored = current_journal(spark, output_folder(spark, output, "current-journal"))
     for batch in batches(label_and_stack(read_ledgers(spark, source, ledgers)), "synced_at", cutoffs, since):
-        stored.merge(batch)
-    return stored.lines.read()
+        stored.append(batch)
+    return stored.read()

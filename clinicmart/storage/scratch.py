@@ -2,15 +2,20 @@
 
 import os
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.storage.files import create_temporary_folder
+from clinicmart.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Location = str | os.PathLike
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -25,8 +30,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty, shared folder that lasts as long as this application."""
-    return create_temporary_folder(spark, shared_folder(spark), f"clinicmart-{purpose}")
+    """A new, empty, shared folder that lasts as long as the current ``scratch_scope``, or else this application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"clinicmart-{purpose}")
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends.
+
+    Yields a ``materialize`` for the results that must outlast the block.
+    """
+    outside, made = copy_context(), []
+    entered = _scope.set(made)
+    try:
+        yield lambda rows, purpose: outside.run(materialize, rows, purpose)
+    finally:
+        _scope.reset(entered)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, output: Location | None, purpose: str) -> str:

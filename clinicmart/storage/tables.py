@@ -1,7 +1,7 @@
 """Parquet tables that incremental and streaming jobs keep up to date.
 
-A table is divided into parts, so that an update reads and rewrites only the parts it touches. How far a job has got
-is saved in the same commit as its rows, which is what lets it restart without losing or doubling any.
+A table may be divided into parts, so that an update reads only the parts it touches. How far a job has got is saved in
+the same commit as its rows, which is what lets it restart without losing or doubling any.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinicmart.storage.commits import CommitLog
-from clinicmart.storage.files import list_names
-from clinicmart.storage.sizes import source_bytes
+from clinicmart.storage.files import folder_bytes, list_names
 from clinicmart.storage.scratch import Location
+from clinicmart.storage.sizes import source_bytes
 
-# The part that takes rows without a date or id.
+# The part that takes rows without a date.
 NO_PART = "none"
 
 _SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
+# An append first compacts the parts that have this many folders.
+CROWDED_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -38,16 +41,6 @@ def by_period(period: str, day: str, name: str) -> Layout:
     return Layout(name, f"trunc(CAST({day} AS DATE), '{period}')")
 
 
-def by_id_range(key: str) -> Layout:
-    """One part per range of ids, labelled with its first id. Ids are issued in order, so new rows touch few parts.
-
-    A range spans at least 65,536 ids and widens with their magnitude, to between 1/32 and 1/16 of it. The number of
-    parts thus stays below 1,500 for any ids and any table size, with nothing to tune.
-    """
-    bits = f"CAST(greatest(floor(log2(abs(CAST({key} AS DOUBLE)) + 1)) - 4, 16) AS INT)"
-    return Layout(f"{key}_from", f"shiftleft(shiftright(CAST({key} AS BIGINT), {bits}), {bits})")
-
-
 class StoredTable:
     """A table in ``folder``, as of its newest commit. One job at a time may write it; any number may read it.
 
@@ -91,7 +84,8 @@ class StoredTable:
         return self._open(record["removed"]), self._open(record["added"])
 
     def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows."""
+        """Add rows. Now and then this first merges the small folders that earlier appends left."""
+        self.compact(CROWDED_FOLDERS)
         self.replace(rows, parts=(), **progress)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **progress) -> None:
@@ -106,10 +100,26 @@ class StoredTable:
         """Put ``rows`` in the place of the whole table, or of some parts."""
         self._log.commit({**self._stage(rows, parts), "progress": {**self.progress, **progress}})
 
-    def compact(self) -> None:
-        """Rewrite the parts that appends have spread over several folders. This does not count as a change."""
-        if scattered := [label for label, names in self._folders.items() if len(names) > 1]:
-            self._log.commit({**self._log.record, "parts": self._stage(self.read(scattered), scattered)["parts"]})
+    def compact(self, folders: int = 2) -> None:
+        """In each part that has so many folders, merge the recent ones. This does not count as a change.
+
+        A folder that is larger than all later ones together is left alone. So the number of folders, and how often a
+        row is rewritten, grow only with the logarithm of the table's size.
+        """
+        recent = {label: self._recent(names) for label, names in self._folders.items() if len(names) >= folders}
+        if merged := sorted(name for names in recent.values() for name in names):
+            parts = {label: [name for name in names if name not in merged] for label, names in self._folders.items()}
+            for label, name in self._write(self._condensed(self._open(merged))).items():
+                parts[label].append(name)
+            self._log.commit({**self._log.record, "parts": parts})
+
+    def _recent(self, names: list[str]) -> list[str]:
+        sizes = [folder_bytes(self.spark, f"{self._log.folder}/{name}") for name in names]
+        return next((names[place:] for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), [])
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """What a compaction keeps of some stored rows."""
+        return rows
 
     def _stage(self, rows: DataFrame, parts: Iterable[str] | None) -> dict:
         """Write ``rows``, and return the record that would put them in the place of ``parts``."""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.defaults import ACTIVE_START_YEAR, LAPSE_MONTHS, LOOK_BACK_MONTHS
-from clinicmart.functions.arguments import DateLike, calendar_date, whole_number
+from clinicmart.functions.arguments import DateLike, as_of_date, whole_number
 from clinicmart.functions.dates import month_index, month_start
-from clinicmart.functions.money import revenue
+from clinicmart.functions.money import revenue, total
 from clinicmart.operators.retention import bought_within, reporting_months
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import Location
-from clinicmart.storage.tables import StoredTable, by_id_range, by_period
+from clinicmart.storage.tables import StoredTable, by_period
+from clinicmart.storage.versioned import VersionedTable
 from clinicmart.streaming.job import StreamingJob
 from clinicmart.streaming.timelines import add_line_counts, qualifying_lines
 
@@ -55,27 +56,23 @@ class LapseWatchStream(StreamingJob):
     """Keeps one status row per customer current: first and last purchase, spending, and whether they have lapsed.
 
     The state is three numbers per customer however late a sale is, so Spark's own streaming aggregation holds it and
-    hands over the customers that changed. A sale dated after the as-of month is ignored. Without ``as_of`` that is
-    the month in which the sale arrives, and the watch follows the clock.
+    hands over the customers that changed. Sales dated after the as-of month are summed apart, by month. Without
+    ``as_of`` the watch follows the clock, and they count as soon as their month comes.
     """
 
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, folder: Location, as_of: DateLike | None = None):
-        fixed_day = None if as_of is None else calendar_date(as_of, "as_of")
-        self.warehouse, self.today = warehouse, F.current_date() if fixed_day is None else F.lit(fixed_day)
-        table = StoredTable(warehouse.spark, f"{folder}/status", by_id_range("customer_tk"))
-        super().__init__(folder, table, as_of=str(fixed_day or "today"))
-
-    def _with_lapsed(self, customers: DataFrame) -> DataFrame:
-        return customers.withColumn("lapsed", month_index(self.today) - month_index("last_date") >= LAPSE_MONTHS)
+        self.warehouse, self.as_of = warehouse, as_of
+        table = VersionedTable(warehouse.spark, f"{folder}/status", ("customer_tk", "postdated_to"), "batch_id")
+        super().__init__(folder, table, as_of="today" if as_of is None else str(as_of_date(as_of)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._with_lapsed(
+        month = F.trunc("invoice_date", "month")
+        return (
             self.warehouse.replacing(f_sales=stream)
             .customer_lines()
-            .where(F.col("invoice_date") <= F.last_day(self.today))
-            .groupBy("customer_tk")
+            .groupBy("customer_tk", F.when(month > as_of_date(self.as_of), month).alias("postdated_to"))
             .agg(
                 F.min("invoice_date").alias("first_date"),
                 F.max("invoice_date").alias("last_date"),
@@ -84,17 +81,19 @@ class LapseWatchStream(StreamingJob):
         )
 
     def update(self, batch: DataFrame, progress: dict) -> None:
-        if not self.table.exists:
-            self.table.replace(batch, **progress)
-            return
-        changed = batch.persist()
-        try:
-            parts = self.table.parts_of(changed)
-            unchanged = self.table.read(parts).join(changed, "customer_tk", "left_anti")
-            self.table.replace(unchanged.unionByName(changed), parts, **progress)
-        finally:
-            changed.unpersist()
+        self.table.append(batch.withColumn("batch_id", F.lit(progress["batch_id"]).cast("long")), **progress)
 
     def result(self) -> DataFrame:
-        """A customer lapses without any sale arriving, so the stored verdict is brought up to date on reading."""
-        return self._with_lapsed(self.table.read())
+        """A customer lapses without any sale arriving, so the verdict is reached on reading."""
+        today = F.lit(as_of_date(self.as_of))
+        return (
+            self.table.read()
+            .where(F.coalesce("postdated_to", today) <= today)
+            .groupBy("customer_tk")
+            .agg(
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+                total("revenue").alias("revenue"),
+            )
+            .withColumn("lapsed", month_index(today) - month_index("last_date") >= LAPSE_MONTHS)
+        )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clinicmart.sources.warehouse import SALES_SCHEMA
-from clinicmart.storage.scratch import Location
+from clinicmart.storage.scratch import Location, scratch_scope
 from clinicmart.storage.tables import StoredTable
 
 
@@ -57,9 +57,10 @@ class StreamingJob(ABC):
         return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch, unless that has been done."""
+        """Apply a batch, unless that has been done. The scratch space that it takes is given back at once."""
         if awaits(self.table, batch_id):
-            self.update(batch, {"batch_id": batch_id, "settings": self.settings})
+            with scratch_scope():
+                self.update(batch, {"batch_id": batch_id, "settings": self.settings})
         else:
             # Spark saves the state behind a batch only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()

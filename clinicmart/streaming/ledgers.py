@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.money import total
-from clinicmart.plans.refresh.upserts import CurrentJournal
+from clinicmart.operators.columns import stack
+from clinicmart.operators.versions import latest_versions
+from clinicmart.plans.refresh.upserts import current_journal
 from clinicmart.storage.scratch import Location
 from clinicmart.storage.tables import StoredTable
 from clinicmart.streaming.job import StreamingJob, awaits
@@ -15,27 +17,30 @@ _ACCOUNT = ("ledger", "account_code")
 class JournalBalancesStream(StreamingJob):
     """Keeps every account's balance current from a stream of journal lines that are labelled with their ``ledger``.
 
-    Each batch is merged into the current lines. Whatever that took out of them is taken off the balances and whatever
-    it put in is added, so a line synced again under another account moves, and a stale version changes nothing.
+    The stored versions of a batch's lines are taken off the balances and their versions after the batch are added. So a
+    line synced again under another account moves, and a stale version changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: Location):
-        super().__init__(folder, StoredTable(spark, f"{folder}/balances"))
-        self.journal = CurrentJournal(spark, folder)
+        super().__init__(folder, current_journal(spark, folder))
+        self.balances = StoredTable(spark, f"{folder}/balances")
 
     def update(self, batch: DataFrame, progress: dict) -> None:
-        if awaits(self.journal.lines, progress["batch_id"]):
-            self.journal.merge(batch, **progress)
-        taken_out, put_in = self.journal.lines.last_change()
-
-        movements = _movements(put_in, +1).union(_movements(taken_out, -1))
-        balances = (
-            (self.table.read().union(movements) if self.table.exists else movements)
-            .groupBy(*_ACCOUNT)
-            .agg(F.sum("line_count").alias("line_count"), total("balance").alias("balance"))
-            .where(F.col("line_count") > 0)
-        )
-        self.table.replace(balances, **progress)
+        if awaits(self.balances, progress["batch_id"]):
+            before = self.table.read_records(batch, "journal_line_id") if self.table.exists else batch.limit(0)
+            after = latest_versions(stack([before, batch]), self.table.key, self.table.version)
+            movements = _movements(after, +1).union(_movements(before, -1))
+            balances = (
+                (self.balances.read().union(movements) if self.balances.exists else movements)
+                .groupBy(*_ACCOUNT)
+                .agg(F.sum("line_count").alias("line_count"), total("balance").alias("balance"))
+                .where(F.col("line_count") > 0)
+            )
+            self.balances.replace(balances, **progress)
+        self.table.append(batch, **progress)
+
+    def result(self) -> DataFrame:
+        return self.balances.read()
 
 
 def _movements(lines: DataFrame, sign: int) -> DataFrame:

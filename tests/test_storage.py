@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from clinicmart.storage.commits import superseded_folders
 from clinicmart.storage.releases import current_release, new_release
-from clinicmart.storage.scratch import materialize, shared_folder
-from clinicmart.storage.tables import StoredTable, by_id_range, by_period
+from clinicmart.storage.scratch import materialize, scratch_scope, shared_folder
+from clinicmart.storage.tables import StoredTable, by_period
+from clinicmart.storage.versioned import VersionedTable
 from tests.builders import Stopped, frame, stopping_before_commit
-from tests.compare import bag, tuples
+from tests.compare import tuples
 
 ROWS = "day date, value int"
 
@@ -31,6 +32,14 @@ def test_intermediate_results_are_stored_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_scope_removes_its_scratch_folders_but_not_what_it_keeps(spark):
+    with scratch_scope() as keep:
+        step = materialize(spark.range(3), "test")
+        result = keep(step.where("id > 0"), "test")
+    assert not any(Path(file.removeprefix("file://")).exists() for file in step.inputFiles())
+    assert result.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -108,15 +117,22 @@ def test_a_table_keeps_its_layout(spark, reopen, tmp_path):
     assert values(reopen().read(["2024-01-01"])) == [1, 2]
 
 
-def test_id_ranges_are_few_and_keep_neighbours_together(spark):
-    label = F.expr(by_id_range("id").label)
-    anywhere = spark.range(200_000).select(F.expr("shiftright(xxhash64(id), CAST(id % 64 AS INT))").alias("id"))
-    assert anywhere.select(label).distinct().count() < 1_500
-    assert spark.range(10**12, 10**12 + 10**9, 10**5).select(label).distinct().count() <= 2
-
-
-def test_extreme_ids_are_stored(spark, tmp_path):
-    ids = frame(spark, "id bigint", [(-(2**63),), (-1,), (0,), (2**63 - 1,), (None,)])
-    table = StoredTable(spark, tmp_path, by_id_range("id"))
-    table.append(ids)
-    assert bag(table.read(table.parts_of(ids))) == bag(ids)
+def test_compacting_leaves_a_large_old_folder_alone(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, ["id"], "version")
+    table.append(spark.range(50_000).withColumn("version", F.lit(0)))
+    large = set(table.read().inputFiles())
+    for version in (2, 3, 1):
+        table.append(frame(spark, "id bigint, version int", [(7, version)]))
+    table.compact()
+    (merged,) = set(table.read().inputFiles()) - large
+    assert tuples(spark.read.parquet(merged)) == [(7, 3)]
+    assert tuples(table.read().agg(F.count("*"), F.sum("version"))) == [(50_000, 3)]
+
+
+def test_records_are_found_by_any_ids(spark, tmp_path):
+    ids = [-(2**63), -1, 0, 5, 10**12, 2**63 - 1]
+    table = VersionedTable(spark, tmp_path, ["id"], "version")
+    table.append(frame(spark, "id bigint, version int", [(each, version) for each in ids for version in (1, 2)]))
+    for wanted in ([], [5], [-(2**63), 0, 2**63 - 1]):
+        batch = frame(spark, "id bigint", [(each,) for each in wanted])
+        assert sorted(tuples(table.read_records(batch, "id"))) == [(each, 2) for each in wanted]
