@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, whose options are the job's keyword parameters."""
 
 import argparse
+import dataclasses
 import inspect
 import json
 import os
@@ -32,6 +33,14 @@ SALES_STREAMS = {
 
 _SOURCE_HELP = "a folder of Parquet tables, catalog:DATABASE, or a JDBC URL"
 
+# The settings of a ``Database`` that the command line offers, each with its type and help.
+_DATABASE_OPTIONS = {
+    "fetch_size": (int, "rows fetched at a time"),
+    "connections": (int, "how many tasks read a table or a split query at the same time"),
+    "query_split_column": (str, "a numeric column by whose ranges a query's result is read in parallel"),
+    "split_columns": (json.loads, 'such a column per table, like \'{"f_sales": "visit_id"}\''),
+}
+
 
 def open_source(address: str, role: str) -> Source:
     """The source at an address. A database's login comes from the environment, to keep it off the command line."""
@@ -87,6 +96,17 @@ def _add_command(commands, name: str, job: Callable, run: Callable) -> argparse.
 
 def _add_warehouse(command: argparse.ArgumentParser) -> None:
     command.add_argument("source", type=lambda address: open_source(address, "WAREHOUSE"), help=_SOURCE_HELP)
+    database = command.add_argument_group("for a JDBC source")
+    for name, (kind, purpose) in _DATABASE_OPTIONS.items():
+        database.add_argument(f"--{name.replace('_', '-')}", type=kind, help=purpose)
+
+
+def parse_options(arguments: Sequence[str] | None) -> dict:
+    """The command line by parameter name, with the database settings applied to the sources."""
+    options = vars(build_parser().parse_args(arguments))
+    tuning = {name: options.pop(name) for name in _DATABASE_OPTIONS if name in options}
+    databases = {name: value for name, value in options.items() if isinstance(value, Database)}
+    return options | {name: dataclasses.replace(database, **tuning) for name, database in databases.items()}
 
 
 def _add_ledger_folders(command: argparse.ArgumentParser) -> None:
@@ -147,9 +167,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job named on the command line and return the exit code."""
-    options = vars(build_parser().parse_args(arguments))
-    job, run, save = options.pop("job"), options.pop("run"), options.pop("save", None)
     try:
+        options = parse_options(arguments)
+        job, run, save = options.pop("job"), options.pop("run"), options.pop("save", None)
         result = run(job, spark or build_session(), **options)
     except (SourceError, ValueError) as error:
         print(f"clinicmart: {error}", file=sys.stderr)

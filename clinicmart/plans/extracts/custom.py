@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.operators.columns import drop_empty_columns
 from clinicmart.operators.filters import sample_customers
-from clinicmart.sources.base import SourceLike, as_source
+from clinicmart.sources.base import SourceLike, as_source, reading
 from clinicmart.sources.warehouse import Warehouse
+from clinicmart.storage.scratch import materialize
 
 SALES_WITHOUT_AN_ANIMAL = "SELECT * FROM f_sales WHERE patient_tk IS NULL"
 
@@ -24,7 +25,11 @@ def warehouse_query_extract(
     result keeps its columns, and a query that fails raises ``SourceError``.
     """
     result = as_source(source).query(spark, query, limit)
-    return result if keep_empty_columns else drop_empty_columns(result)
+    if keep_empty_columns:
+        return result
+    with reading("the query's result"):
+        # A limit may pick other rows each time it is run, so the rows are fixed before their columns are judged.
+        return drop_empty_columns(result if limit is None else materialize(result, "query"))
 
 
 def customer_history_sample(spark: SparkSession, source: SourceLike, *, share: float = 0.1, seed: int = 0) -> DataFrame:

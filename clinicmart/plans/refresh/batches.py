@@ -1,14 +1,16 @@
 """Cutting a growing table into batches by the time its rows arrived."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.arguments import DateLike, calendar_date
 
+_MOST_SPANS = 50
+
 
 def instant(moment: date | str) -> Column:
     """A wall-clock time to compare arrival times with, whatever the session's time zone. A day means its start."""
@@ -30,6 +32,22 @@ def arrived(
     return rows
 
 
+def on_days(arrival: str, days: Collection[str], among: Iterable[str]) -> Column:
+    """Whether a row arrived on one of some ISO ``days``, out of all the days on which any did.
+
+    The days are also given as a few spans of time, which a database or a file scan can use to skip the other rows.
+    """
+    if not days:
+        return F.lit(False)
+    spans = [list(run) for wanted, run in groupby(sorted(among), days.__contains__) if wanted]
+    within = " OR ".join(
+        f"{arrival} >= TIMESTAMP_NTZ '{min(span)}' AND {arrival} < TIMESTAMP_NTZ '{max(span)}' + INTERVAL 1 DAY"
+        for span in (spans if len(spans) <= _MOST_SPANS else [days])
+    )
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"({within}) AND CAST({arrival} AS DATE) IN ({listed})")
+
+
 def batches(rows: DataFrame, arrival: str, cutoffs: Sequence[DateLike], since: DateLike | None) -> Iterator[DataFrame]:
     """The rows that arrived from the day ``since`` on, in one batch up to each cutoff and one for the rest."""
     start = None if since is None else calendar_date(since, "since")

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF, LAPSE_MONTHS, LAPSE_START_YEAR, LOAD_CUTOFFS
+from clinicmart.defaults import LAPSE_MONTHS, LAPSE_START_YEAR, LOAD_CUTOFFS
 from clinicmart.functions.arguments import DateLike, calendar_date
 from clinicmart.functions.dates import month_start
 from clinicmart.functions.money import total
 from clinicmart.functions.text import quoted
 from clinicmart.operators.columns import stack
 from clinicmart.operators.retention import MonthRange, distinct_customers, lapse_anchors, lapse_runs, purchase_months
-from clinicmart.plans.refresh.batches import arrived, instant, ordered_cutoffs
+from clinicmart.plans.refresh.batches import arrived, on_days, ordered_cutoffs
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import sales_view
 from clinicmart.sources.warehouse import Warehouse
@@ -29,45 +29,44 @@ def enriched_sales_table(spark: SparkSession, folder: Location) -> StoredTable:
     return StoredTable(spark, folder, by_period("month", "invoice_date", "invoice_month"))
 
 
-def _unseen_sales(sales: DataFrame, table: StoredTable) -> tuple[DataFrame, dict]:
-    """The sale lines that ``table`` does not hold yet, and the progress to commit with them.
+class _NewLoads:
+    """The sale ``lines`` of every day on which the warehouse has received more rows than a table has taken in.
 
-    The table remembers the latest ``loaded_at`` it holds and how many rows had it. Many rows share a load time, so if
-    the last run caught a load half-way, the count shows it and the rest of that load is found as well.
+    Each clinic has its own load, so a load may become visible after a later-stamped one, or in parts. A mark of how far
+    loading has got would miss it. A table therefore remembers ``rows_per_day``, one number per calendar day.
     """
-    mark = table.progress.get("loaded_through")
-    candidates = arrived(sales, "loaded_at", since=mark)
-    at_mark = F.lit(False) if mark is None else F.col("loaded_at") == instant(mark)
-    newest, rows_at_newest, rows_at_mark = (
-        candidates.groupBy("loaded_at")
-        .count()
-        .agg(F.max("loaded_at").cast("string"), F.max_by("count", "loaded_at"), F.sum(F.when(at_mark, F.col("count"))))
-        .first()
-    )
-    if newest is None:
-        return sales.limit(0), {}
 
-    unseen = candidates.where(~at_mark & (F.col("loaded_at") <= instant(newest)))
-    if (rows_at_mark or 0) > table.progress.get("rows_at_mark", 0):
-        held = table.read().where(at_mark).select(*map(quoted, sales.columns))
-        unseen = unseen.union(candidates.where(at_mark).exceptAll(held))
-    return unseen, {"loaded_through": newest, "rows_at_mark": rows_at_newest}
+    def __init__(self, warehouse: Warehouse, table: StoredTable, before: date | str | None):
+        loads = arrived(warehouse.rows_per_load(), "loaded_at", before=before)
+        counts = dict(loads.groupBy(F.col("loaded_at").cast("date").cast("string")).sum("count").collect())
+        taken = table.progress.get("rows_per_day", {})
+        grown = {day: rows for day, rows in counts.items() if rows > taken.get(day, 0)}
+        self.rows_per_day = {**taken, **grown}
+        self.lines = warehouse.sales_where(on_days("loaded_at", grown, counts))
+        self._begun = grown.keys() & taken.keys()
+
+    def not_in(self, table: StoredTable) -> DataFrame:
+        """The lines without those that a table of lines already holds."""
+        if not self._begun:
+            return self.lines
+        begun = on_days("loaded_at", self._begun, self.rows_per_day)
+        held = table.read().where(begun).select(*map(quoted, self.lines.columns))
+        return self.lines.where(~begun).union(self.lines.where(begun).exceptAll(held))
 
 
 def add_new_sales(warehouse: Warehouse, table: StoredTable, loaded_before: DateLike | None = None) -> None:
     """One run: enrich the sale lines that ``table`` has not seen, and append them under the next ``run_no``.
 
-    Loads must reach the warehouse in the order of their ``loaded_at``. A run up to a day that the table has already
-    passed is skipped, so that a restarted backlog keeps its run numbers.
+    Loads may reach the warehouse in any order. A run up to a day that the table has already passed is skipped, so that
+    a restarted backlog keeps its run numbers.
     """
     cutoff = None if loaded_before is None else str(calendar_date(loaded_before, "loaded_before"))
-    passed = max(table.progress.get(name) or "" for name in ("loaded_through", "cutoff"))
+    passed = max([table.progress.get("cutoff", ""), *table.progress.get("rows_per_day", ())])
     if cutoff is not None and cutoff <= passed:
         return
-    unseen, progress = _unseen_sales(arrived(warehouse.sales, "loaded_at", before=cutoff), table)
-    run_no = table.progress.get("run_no", 0) + 1
-    lines = sales_view(warehouse.replacing(f_sales=unseen)).withColumn("run_no", F.lit(run_no))
-    table.append(lines, run_no=run_no, cutoff=cutoff or passed, **progress)
+    loads, run_no = _NewLoads(warehouse, table, cutoff), table.progress.get("run_no", 0) + 1
+    lines = sales_view(warehouse.replacing(f_sales=loads.not_in(table))).withColumn("run_no", F.lit(run_no))
+    table.append(lines, run_no=run_no, cutoff=cutoff or passed, rows_per_day=loads.rows_per_day)
 
 
 def incremental_sales_refresh(
@@ -160,14 +159,12 @@ class LapseList:
     def _record_purchases(self, warehouse: Warehouse, loaded_before: DateLike | None) -> int:
         """Store the months of the new sales under the next run number, and return it.
 
-        The latest load is read again in case it was incomplete. That is harmless, since the months are a set.
+        A day that has grown is read again in full. That is harmless, since the months are a set.
         """
         cutoff = None if loaded_before is None else calendar_date(loaded_before, "loaded_before")
-        mark, run_no = self.months.progress.get("loaded_through"), self.months.progress.get("run_no", 0) + 1
-        new_sales = arrived(warehouse.sales, "loaded_at", mark, cutoff)
-        (newest,) = new_sales.agg(F.max("loaded_at").cast("string")).first()
-        months = purchase_months(warehouse.replacing(f_sales=new_sales).customer_lines())
-        self.months.append(months.withColumn("run_no", F.lit(run_no)), loaded_through=newest or mark, run_no=run_no)
+        loads, run_no = _NewLoads(warehouse, self.months, cutoff), self.months.progress.get("run_no", 0) + 1
+        months = purchase_months(warehouse.replacing(f_sales=loads.lines).customer_lines())
+        self.months.append(months.withColumn("run_no", F.lit(run_no)), rows_per_day=loads.rows_per_day, run_no=run_no)
         return run_no
 
 
@@ -178,7 +175,7 @@ def incremental_lapse_refresh(
     output: Location | None = None,
     start_year: int = LAPSE_START_YEAR,
     baseline: DateLike = "2025-03-15",
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Bring the list of lapsed customers stored in ``output`` up to date, and report what changed.
 

@@ -9,11 +9,16 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clinicmart.functions.arguments import row_limit
 from clinicmart.storage.files import list_names
-from clinicmart.storage.scratch import Location, materialize
+from clinicmart.storage.scratch import Location
+
+# The semicolon that ends a statement, with any comments after it. Quoted text and comments are matched to be skipped.
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r"(?P<quote>['\"`])(?:\\.|(?!(?P=quote)).)*+(?P=quote)"
+_STATEMENT_END = re.compile(rf"(?P<skipped>{_QUOTED}|{_COMMENT})|;(?:[\s;]|{_COMMENT})*+\Z", re.DOTALL)
 
 
 class SourceError(RuntimeError):
@@ -21,7 +26,8 @@ class SourceError(RuntimeError):
 
 
 @contextmanager
-def _reading(what: str) -> Iterator[None]:
+def reading(what: str) -> Iterator[None]:
+    """Report a failure inside the block as a ``SourceError``."""
     try:
         yield
     except (PySparkException, Py4JJavaError, LookupError) as error:
@@ -34,16 +40,24 @@ class Source(ABC):
     def table(self, spark: SparkSession, name: str, limit: int | None = None) -> DataFrame:
         """A table with its own schema, cut to at most ``limit`` arbitrary rows if a limit is given."""
         limit = row_limit(limit)
-        with _reading(f"table {name}"):
+        with reading(f"table {name}"):
             return self._table(spark, name, limit)
 
+    def rows_where(self, spark: SparkSession, name: str, condition: Column) -> DataFrame:
+        """The rows of a table that meet a condition. No others are fetched, as far as it is plain comparisons."""
+        return self.table(spark, name).where(condition)
+
+    def value_counts(self, spark: SparkSession, name: str, column: str) -> DataFrame:
+        """Each value of a table's column with its ``count`` of rows, without fetching the rows."""
+        return self.table(spark, name).groupBy(column).count()
+
     def query(self, spark: SparkSession, text: str, limit: int | None = None) -> DataFrame:
-        """The result of an SQL query over the tables. The query runs once, here, so that a failure is reported."""
+        """The result of an SQL query over the tables."""
         limit = row_limit(limit)
-        statement = text.strip().rstrip("; \t\r\n")
+        statement = _STATEMENT_END.sub(r"\g<skipped>", text).strip()
         if not statement:
             raise ValueError("the query is empty")
-        with _reading("the query's result"):
+        with reading("the query's result"):
             return self._query(spark, statement, limit)
 
     @abstractmethod
@@ -77,7 +91,7 @@ class SparkTables(Source):
             rows = spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **tables)
         else:
             rows = spark.sql(f"SELECT * FROM (\n{statement}\n)")
-        return materialize(rows if limit is None else rows.limit(limit), "query")
+        return rows if limit is None else rows.limit(limit)
 
 
 @dataclass(frozen=True)

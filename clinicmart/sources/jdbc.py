@@ -4,11 +4,12 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clinicmart.functions.arguments import whole_number
-from clinicmart.sources.base import Source
+from clinicmart.sources.base import Source, reading
 from clinicmart.storage.scratch import materialize
 
 _PLAIN_NAME = r"[A-Za-z_][A-Za-z0-9_$]*"
@@ -116,28 +117,43 @@ class Database(Source):
             return f"SELECT * FROM {relation} WHERE 1 = 0"
         return _LIMITS.get(self.dialect, _STANDARD_LIMIT).format(relation=relation, limit=limit)
 
+    def rows_where(self, spark: SparkSession, name: str, condition: Column) -> DataFrame:
+        with reading(f"table {name}"):
+            return materialize(self._scan_table(spark, name, None).where(condition), "jdbc")
+
+    def value_counts(self, spark: SparkSession, name: str, column: str) -> DataFrame:
+        with reading(f"table {name}"):
+            spellings = {own.lower(): own for own in self._reader(spark, _checked_name(name)).load().columns}
+            value = self._quoted(spellings[column.lower()])
+            counts = self._reader(spark, f"(SELECT {value}, COUNT(*) AS n FROM {name} GROUP BY {value}) counted").load()
+            return materialize(counts.toDF(column, "count").withColumn("count", F.col("count").cast("long")), "jdbc")
+
     def _table(self, spark: SparkSession, name: str, limit: int | None) -> DataFrame:
-        table = _checked_name(name)
-        return self._copy(spark, table, limit, self.split_columns.get(name) or self._first_integer_column(spark, table))
+        return materialize(self._scan_table(spark, name, limit), "jdbc")
 
     def _query(self, spark: SparkSession, statement: str, limit: int | None) -> DataFrame:
-        return self._copy(spark, f"(\n{statement}\n) queried", limit, self.query_split_column)
+        return materialize(self._scan(spark, f"(\n{statement}\n) queried", limit, self.query_split_column), "jdbc")
 
     def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self.reader_options(), dbtable=relation)
 
+    def _quoted(self, column: str) -> str:
+        return _checked_name(f"`{column}`" if self.dialect in ("mysql", "mariadb") else f'"{column}"')
+
     def _first_integer_column(self, spark: SparkSession, table: str) -> str | None:
         for column in self._reader(spark, table).load().schema:
             if isinstance(column.dataType, IntegralType) and re.fullmatch(_PLAIN_NAME, column.name):
-                return f"`{column.name}`" if self.dialect in ("mysql", "mariadb") else f'"{column.name}"'
+                return self._quoted(column.name)
         return None
 
-    def _copy(self, spark: SparkSession, relation: str, limit: int | None, split_column: str | None) -> DataFrame:
+    def _scan_table(self, spark: SparkSession, name: str, limit: int | None) -> DataFrame:
+        table = _checked_name(name)
+        return self._scan(spark, table, limit, self.split_columns.get(name) or self._first_integer_column(spark, table))
+
+    def _scan(self, spark: SparkSession, relation: str, limit: int | None, split_column: str | None) -> DataFrame:
         if limit is not None:
-            reader = self._reader(spark, f"({self.limited(relation, limit)}) limited")
-        else:
-            reader = self._reader(spark, relation).options(**self._ranges(spark, relation, split_column))
-        return materialize(reader.load(), "jdbc")
+            return self._reader(spark, f"({self.limited(relation, limit)}) limited").load()
+        return self._reader(spark, relation).options(**self._ranges(spark, relation, split_column)).load()
 
     def _ranges(self, spark: SparkSession, relation: str, split_column: str | None) -> dict[str, str]:
         """Options that split a read into ranges. The outer ones are open and the first takes nulls: no row is lost."""

@@ -1,6 +1,7 @@
 """The sales warehouse: one fact table of sale lines and seven dimensions, joined on ``*_tk`` keys."""
 
 import copy
+from contextvars import Context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ class Warehouse:
         self._tables.update(concurrently(self.spark, self._read, closed))
 
     def _read(self, name: str) -> DataFrame:
-        table = self.source.table(self.spark, name)
+        # A table stays open for good, so its copy must not belong to the scratch scope of the batch that opens it.
+        table = Context().run(self.source.table, self.spark, name)
         if name != "f_sales":
             # Every join will ask for a dimension's size; measured here, the dimensions are measured side by side.
             fits_in_memory(table)
@@ -78,6 +80,18 @@ class Warehouse:
         changed._stand_ins = {**self._stand_ins, **tables}
         return changed
 
+    def rows_per_load(self) -> DataFrame:
+        """Each ``loaded_at`` with its ``count`` of sale lines."""
+        if "f_sales" in self._stand_ins:
+            return self.sales.groupBy("loaded_at").count()
+        return self.source.value_counts(self.spark, "f_sales", "loaded_at")
+
+    def sales_where(self, condition: Column) -> DataFrame:
+        """Some sale lines. Unlike a filter on ``sales``, this spares a database the sending of all the others."""
+        if "f_sales" in self._stand_ins:
+            return self.sales.where(condition)
+        return self.source.rows_where(self.spark, "f_sales", condition)
+
     def between(self, start: DateLike, end: DateLike) -> "Warehouse":
         """This warehouse with only the sales dated from one day to another, both included.
 

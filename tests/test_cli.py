@@ -3,7 +3,7 @@
 import pytest
 
 from clinicmart import plans
-from clinicmart.cli import build_parser, main
+from clinicmart.cli import build_parser, main, parse_options
 from tests.compare import bag
 
 
@@ -49,3 +49,12 @@ def test_lists_and_logins_are_understood_and_the_date_is_today(monkeypatch):
     assert (options.source.database, options.as_of, options.ledgers) == ("sales", None, ["a", "b"])
     assert options.ledger_source.user == "reader"
     assert "lapsed_clients" in build_parser().format_help()
+
+
+def test_database_settings_reach_the_source(monkeypatch):
+    # The login is made up for the test.
+    monkeypatch.setenv("CLINICMART_WAREHOUSE_USER", "reader")
+    monkeypatch.setenv("CLINICMART_WAREHOUSE_PASSWORD", "made-up-secret")
+    arguments = "warehouse_query_extract jdbc:mysql://db.example --fetch-size 9 --connections 3 --query-split-column id"
+    source = parse_options(arguments.split())["source"]
+    assert (source.fetch_size, source.connections, source.query_split_column) == (9, 3, "id")
