@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from clinicmart.functions.money import total
 from clinicmart.operators.columns import stack
-from clinicmart.sources.csv_files import UNPARSED, read_csv_by_name
+from clinicmart.sources.csv_files import read_csv_by_name
 from clinicmart.sources.ledgers import JOURNAL_SCHEMA, label_and_stack
 from clinicmart.storage.scratch import Location, materialize, output_folder
 from clinicmart.storage.tables import StoredTable
@@ -23,7 +23,6 @@ def _outcome() -> Column:
         F.when(F.col("amount").isNull(), "no_amount")
         .when(F.col("journal_date").isNull(), "no_date")
         .when(F.coalesce(F.trim("account_code"), F.lit("")) == "", "no_account")
-        .when(F.col(UNPARSED).isNotNull(), "malformed")
         .otherwise(ACCEPTED)
     )
 
@@ -34,7 +33,7 @@ def ingest_journal_files(
     """Load delivered ledgers into one table, and return the number and sum of the lines per ledger and outcome.
 
     Lines that can be booked replace the table ``journal`` in ``output``. The others replace the table ``quarantine``,
-    each with its ``outcome`` and, if it could not be parsed, its raw text.
+    each with its ``outcome``. In both, a line with a value that could not be parsed keeps its raw text.
 
     Args:
         deliveries: the folder of CSV files for each ledger's name. Ledgers may differ in their columns and order.
@@ -46,7 +45,7 @@ def ingest_journal_files(
     folder = output_folder(spark, output, "ingest")
     journal, quarantine = StoredTable(spark, f"{folder}/journal"), StoredTable(spark, f"{folder}/quarantine")
     quarantine.replace(judged.where(F.col("outcome") != ACCEPTED))
-    journal.replace(judged.where(F.col("outcome") == ACCEPTED).drop("outcome", UNPARSED))
+    journal.replace(judged.where(F.col("outcome") == ACCEPTED).drop("outcome"))
 
     return (
         stack([journal.read().withColumn("outcome", F.lit(ACCEPTED)), quarantine.read()])

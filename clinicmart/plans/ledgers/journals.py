@@ -23,12 +23,17 @@ def journals_union(
 ) -> DataFrame:
     """All rows of all ledgers, with columns matched by name and without those that hold no value in any ledger.
 
+    If no ledger has a row, the empty result has all columns of the last one.
+
     Args:
         limit: the most rows to take from each ledger.
     """
-    journal = stack(read_ledgers(spark, source, ledgers, limit).values())
+    tables = list(read_ledgers(spark, source, ledgers, limit).values())
+    journal = stack(tables)
     if keep_empty_columns:
         return journal
+    if all(table.isEmpty() for table in tables):
+        return tables[-1]
     # A limit may pick other rows each time it is run, so the rows are fixed before their columns are judged.
     return drop_empty_columns(journal if limit is None else materialize(journal, "journal"))
 

@@ -3,11 +3,19 @@
 The files are UTF-8 with a header and RFC 4180 quoting. Null is an empty field and empty text is ``""``.
 """
 
+import csv
+import re
 import uuid
+from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clinicmart.operators.columns import stack
+from clinicmart.session import concurrently
+from clinicmart.storage.files import first_line
+
 # The column that receives the raw text of a record that does not fit the schema.
 UNPARSED = "unparsed_record"
 
@@ -31,8 +39,8 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     (writer if partition_by is None else writer.partitionBy(partition_by)).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str | None = "\n") -> DataFrame:
-    """Read all files below a folder. The header of each must match the schema.
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, line_end: str | None = "\n") -> DataFrame:
+    """Read some files, or all below a folder. The header of each must match the schema.
 
     A record that does not fit is an error, unless the schema has an ``UNPARSED`` column to take it.
 
@@ -40,7 +48,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str
         line_end: what ends a record, or ``None`` to detect it in each file.
     """
     return spark.read.csv(
-        folder,
+        paths,
         schema=schema,
         **_DIALECT,
         lineSep=line_end,
@@ -56,14 +64,27 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str
 
 
 def read_csv_by_name(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
-    """Read delivered files whose columns come in any order.
+    """Read delivered files whose columns come in any order, which may differ from file to file.
 
     Declared columns get their declared type and must be present. Any others are read as text. A value that does not
     fit its type becomes null, and its record's raw text is kept in the ``UNPARSED`` column.
     """
-    header = spark.read.csv(folder, **_DIALECT, multiLine=True, recursiveFileLookup=True).columns
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    headers = concurrently(spark, lambda file: first_line(spark, file), map(unquote, listing.inputFiles()))
+    files_by_header = defaultdict(list)
+    for file, line in headers.items():
+        if line is not None:
+            # Spark would take these characters in a file's name for a pattern.
+            files_by_header[line].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    if not files_by_header:
+        raise ValueError(f"{folder} holds no file with a header")
+    return stack(_read_alike(spark, files, line, declared) for line, files in sorted(files_by_header.items()))
+
+
+def _read_alike(spark: SparkSession, files: list[str], header_line: str, declared: StructType) -> DataFrame:
+    header = next(csv.reader([header_line.removeprefix("\ufeff")]))
     missing = [name for name in declared.names if name not in header]
     if missing:
-        raise ValueError(f"the files in {folder} lack the columns {', '.join(missing)}")
+        raise ValueError(f"files such as {files[0]} lack the columns {', '.join(missing)}")
     fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return read_csv(spark, folder, StructType([*fields, StructField(UNPARSED, StringType())]), line_end=None)
+    return read_csv(spark, files, StructType([*fields, StructField(UNPARSED, StringType())]), line_end=None)

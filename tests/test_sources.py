@@ -1,19 +1,21 @@
 """Reading tables and queries from files, DataFrames, the catalog, a database and CSV deliveries."""
 
 from collections import Counter
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from clinicmart import Catalog, Database, Folder, SourceError, plans
+from clinicmart import Catalog, Database, Folder, SourceError, Warehouse, plans
 from clinicmart.plans.definitions import sql_definitions
 from clinicmart.plans.ledgers.ingest import ingest_journal_files
+from clinicmart.plans.refresh.incremental import add_new_sales, enriched_sales_table
+from clinicmart.sources import jdbc
 from clinicmart.sources.csv_files import read_csv, write_csv
 from clinicmart.storage.releases import current_release
+from clinicmart.storage.scratch import materialize
 from clinicmart.storage.tables import StoredTable
-from tests.builders import AWKWARD_TEXTS, SCHEMAS, frame
+from tests.builders import AWKWARD_TEXTS, SCHEMAS, frame, session_settings
 from tests.compare import assert_same_result, bag, run_sql, tuples
 
 
@@ -29,6 +31,13 @@ def test_a_query_may_join_nest_and_hold_braces(spark, tiny):
     assert spark.catalog.listTables() == views
 
 
+@pytest.mark.parametrize("ending", ["", "; -- all", " ;; /* that's; it */\n"])
+def test_a_query_may_end_in_a_comment_and_return_any_type(spark, tiny, ending):
+    query = f"SELECT count(*) AS n, '; -- kept' AS text, make_interval(1) AS span FROM d_practice{ending}"
+    result = plans.warehouse_query_extract(spark, tiny, query=query)
+    assert tuples(result.selectExpr("n", "text", "CAST(span AS STRING)")) == [(12, "; -- kept", "1 years")]
+
+
 def test_a_query_may_repeat_a_column_name(spark, tiny):
     query = "SELECT * FROM d_clinic c JOIN d_practice p ON c.practice_tk = p.practice_tk"
     result = plans.warehouse_query_extract(spark, tiny, query=query)
@@ -38,7 +47,7 @@ def test_a_query_may_repeat_a_column_name(spark, tiny):
 
 def test_an_empty_result_keeps_its_columns(spark, tiny):
     assert plans.warehouse_query_extract(spark, tiny, limit=0).columns == list(SCHEMAS["f_sales"])
-    assert "note" in plans.journals_union(spark, tiny, limit=0).columns
+    assert plans.journals_union(spark, tiny, limit=0).columns == spark.read.parquet(f"{tiny}/journal_c.parquet").columns
     assert "note" in plans.journals_union(spark, tiny, keep_empty_columns=True).columns
 
 
@@ -113,6 +122,23 @@ def test_a_query_runs_inside_the_database(spark, database, tiny, split):
     assert_same_result(result, run_sql(tiny, sql_definitions()["warehouse_query_extract"]))
 
 
+def test_an_incremental_run_fetches_only_the_loads_that_it_needs(spark, database, tiny, tmp_path, monkeypatch):
+    table, fetches = enriched_sales_table(spark, tmp_path), []
+    add_new_sales(Warehouse(spark, database), table, "2025-06-01")
+
+    def copy(rows, purpose):
+        fetches.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(jdbc, "materialize", copy)
+    add_new_sales(Warehouse(spark, database), table)
+    (sales,) = (rows for rows in fetches if "sale_id" in rows.columns)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "*GreaterThanOrEqual(loaded_at,2025-06-0" in sales._jdf.queryExecution().executedPlan().toString()
+    assert bag(sales) == bag(run_sql(tiny, "SELECT * FROM f_sales WHERE loaded_at >= '2025-06-01'"))
+    assert_same_result(table.read().drop("run_no"), run_sql(tiny, sql_definitions()["sales_enriched"]))
+
+
 def test_limits_and_failures_over_jdbc(spark, database):
     assert database.table(spark, "journal_a", limit=5).count() == 5
     assert database.query(spark, "SELECT * FROM journal_a", limit=0).count() == 0
@@ -168,18 +194,20 @@ def test_delivered_files_are_matched_by_name_and_bad_lines_quarantined(spark, tm
     (tmp_path / "in" / "night.csv").write_bytes("\r\n".join(records).encode())
 
     report = ingest_journal_files(spark, {"east": tmp_path / "in"}, output=tmp_path / "out")
-    totals = {"accepted": 10, "no_amount": 0, "no_date": 1, "no_account": 2, "malformed": 3}
-    assert bag(report) == Counter(("east", outcome, 1, Decimal(amount)) for outcome, amount in totals.items())
-    (booked,) = StoredTable(spark, tmp_path / "out" / "journal").read().collect()
+    totals = {"accepted": (2, 13), "no_amount": (1, 0), "no_date": (1, 1), "no_account": (1, 2)}
+    assert bag(report) == Counter(("east", outcome, *figures) for outcome, figures in totals.items())
+    odd, booked = StoredTable(spark, tmp_path / "out" / "journal").read().orderBy("amount").collect()
+    assert (odd.invoice_no, booked.unparsed_record) == (None, None) and "seven" in odd.unparsed_record
     assert (booked.account_code, booked.branch, booked.synced_at.microsecond) == ("0100", "east", 120)
     assert booked.description.splitlines() == ["two", 'lines, "quoted"']
     rejected = StoredTable(spark, tmp_path / "out" / "quarantine").read()
     assert rejected.where(F.col("unparsed_record").startswith("ten,")).count() == 1
 
 
-def test_a_delivery_gives_back_the_ledger_it_was_made_from(spark, awkward, tmp_path):
+def test_a_delivery_in_two_column_orders_gives_back_its_ledger(spark, awkward, tmp_path):
     ledger = spark.read.parquet(f"{awkward}/journal_c.parquet")
-    write_csv(ledger, str(tmp_path / "in"))
+    write_csv(ledger.where("journal_id % 2 = 0"), str(tmp_path / "in" / "monday"))
+    write_csv(ledger.where("journal_id % 2 != 0").select(sorted(ledger.columns)), str(tmp_path / "in" / "late [2]"))
     ingest_journal_files(spark, {"c": tmp_path / "in"}, output=tmp_path)
     accepted, rejected = (StoredTable(spark, tmp_path / name).read() for name in ("journal", "quarantine"))
     assert bag(accepted.select(ledger.columns)) + bag(rejected.select(ledger.columns)) == bag(ledger)
