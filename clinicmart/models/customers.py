@@ -4,7 +4,7 @@ Both models learn from *snapshots*: the customers as they looked at the start of
 they did in the year that followed. Every such year ends before the cut-off, so nothing later can leak in.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicmart.defaults import LAPSE_MONTHS, MODEL_CUTOFF
@@ -12,17 +12,20 @@ from clinicmart.functions.arguments import DateLike, calendar_date
 from clinicmart.functions.dates import index_of_month, month_index, month_start
 from clinicmart.functions.money import revenue, total
 from clinicmart.models.regression import learn_amount, learn_probability, log_size
+from clinicmart.operators.joins import lookup
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize
 
-# The training snapshots are taken this many months before the cut-off.
-_TRAINING_LAGS = (12, 18, 24, 30, 36)
+# Training snapshots lie this many months apart, from a year before the cut-off back to the start of the history.
+_SNAPSHOT_MONTHS = 6
 
 
 def _snapshots(lines: DataFrame, cutoff: DateLike) -> DataFrame:
     """One row per ``lag`` (0 for the cut-off itself) and customer who had bought in the year before that time."""
-    age = index_of_month(calendar_date(cutoff, "cutoff")) - F.col("lag") - F.col("month_index")
+    months_back = index_of_month(calendar_date(cutoff, "cutoff")) - F.col("month_index")
+    age, oldest = months_back - F.col("lag"), F.greatest(F.col("oldest"), F.lit(LAPSE_MONTHS))
+    lags = F.array_prepend(F.sequence(F.lit(LAPSE_MONTHS), oldest, F.lit(_SNAPSHOT_MONTHS)), 0)
     taken_on = month_start(age + F.col("month_index"))
     past, next_year = age >= 1, age <= 0
     last_year, year_before = age.between(1, LAPSE_MONTHS), age.between(LAPSE_MONTHS + 1, 2 * LAPSE_MONTHS)
@@ -31,7 +34,8 @@ def _snapshots(lines: DataFrame, cutoff: DateLike) -> DataFrame:
         .agg(F.max("invoice_date").alias("last_date"), F.count("*").alias("lines"), revenue().alias("revenue"))
         # Shuffling here, and not after the explosion, moves each month once instead of once per snapshot.
         .repartition("customer_tk")
-        .withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
+        .withColumn("oldest", F.max(months_back).over(Window.partitionBy("customer_tk")))
+        .withColumn("lag", F.explode(lags))
         .where(age > -LAPSE_MONTHS)
         .groupBy("customer_tk", "lag")
         .agg(
@@ -91,9 +95,8 @@ def customer_spend_forecast(spark: SparkSession, source: SourceLike, *, cutoff:
     """
     snapshots = _snapshots(Warehouse(spark, source).customer_lines(), cutoff)
     typical_line = F.exp(F.avg(log_size(F.col("prior_revenue").cast("double") / F.col("lines_last_year"))))
-    price_level = F.lit(1.0)
-    for lag, level in snapshots.groupBy("lag").agg(F.round(typical_line, 2)).collect():
-        price_level = F.when(F.col("lag") == lag, level).otherwise(price_level)
+    levels = snapshots.groupBy("lag").agg(F.round(typical_line, 2).alias("price_level"))
+    snapshots, price_level = lookup(snapshots, materialize(levels, "price-levels"), "lag"), F.col("price_level")
 
     lines_worth = F.col("actual_revenue").cast("double") / price_level
     predicted = learn_amount(snapshots.where(F.col("lag") > 0), _features(price_level), lines_worth) * price_level

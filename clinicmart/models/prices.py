@@ -16,15 +16,16 @@ from clinicmart.storage.scratch import materialize
 
 # Prices are compared as logarithms in steps of 1%. A histogram of steps has a bounded size and gives exact medians.
 _STEPS = 100
-# No median is trusted that rests on fewer lines.
+# A group with fewer lines has no price level or spread of its own, and is judged by those of the wider group.
 _FEWEST_LINES = 5
 # A line is unusual beyond this many times the deviation that nine in ten of its product's lines stay within.
 _SPREADS = 3
 
+_ALL_PRODUCTS = ("basis",)
 _PRODUCT = ("basis", "product_tk")
 _CELL = (*_PRODUCT, "clinic_tk", "sale_year")
-# The usual price is the sum of these effects: the product's own, the price level of the clinic in that year, and what
-# the clinic charged differently for the product in that year.
+# The usual price is the sum of these effects: that of all products, the product's own, the price level of the clinic in
+# that year, and what the clinic charged differently for the product in that year.
 _EFFECTS = (_PRODUCT, ("basis", "clinic_tk", "sale_year"), _CELL)
 
 
@@ -51,11 +52,14 @@ def _unusual_steps(histogram: DataFrame, factor: float) -> DataFrame:
     Each effect is the median, which errors do not move, of what the earlier effects leave unexplained.
     """
     deviation, quantile = F.col("deviation"), F.col("quantile")
-    histogram = histogram.withColumn("deviation", F.col("step"))
+    pooled = _with_quantile(histogram, _ALL_PRODUCTS, F.col("step"), 0.5)
+    histogram = pooled.withColumn("deviation", F.col("step") - F.coalesce(quantile, F.lit(0))).drop("quantile")
+    histogram = _with_quantile(histogram, _ALL_PRODUCTS, F.abs(deviation), 0.9).withColumnRenamed("quantile", "pooled")
     for key in _EFFECTS:
         explained = _with_quantile(histogram, key, deviation, 0.5)
         histogram = explained.withColumn("deviation", deviation - F.coalesce(quantile, F.lit(0))).drop("quantile")
-    far = (F.abs(deviation) > _STEPS * math.log(factor)) & (F.abs(deviation) > _SPREADS * quantile)
+    spread = F.coalesce(quantile, "pooled")
+    far = (F.abs(deviation) > _STEPS * math.log(factor)) & (F.abs(deviation) > _SPREADS * spread)
     return _with_quantile(histogram, _PRODUCT, F.abs(deviation), 0.9).where(far)
 
 
@@ -64,7 +68,8 @@ def unusual_sale_lines(spark: SparkSession, source: SourceLike, *, factor: float
 
     A line must be off by at least ``factor``, up or down, and by much more than the product's prices normally vary.
     ``price_ratio`` is its ``unit_sale`` over the ``usual_price``, and ``basis`` says whether that price was scaled by
-    the line's cost. Refunds are judged like sales. Free items, and by default half prices, are taken to be meant.
+    the line's cost. Refunds are judged like sales. Free items, and by default half prices, are taken to be meant. A
+    product with under five lines is judged against all products together.
     """
     if factor <= 1:
         raise ValueError(f"factor must be above 1, got {factor!r}")

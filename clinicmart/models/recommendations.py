@@ -1,30 +1,34 @@
 """Products that a customer has not bought but similar customers have.
 
-The model is a truncated SVD of the table of who bought what, found by subspace iteration. All it holds is a few numbers
-per product, so it does not grow with the customers: each pass reads their histories where they lie and sums up a
-products-by-rank matrix, and scoring needs no shuffle. No pairs of products or of customers are ever formed.
+The model is a truncated SVD of the table of who bought what, found by subspace iteration. The factors of products and
+customers are DataFrames, and the driver sees only a square matrix of the model's width, so neither the catalogue nor
+the customers need fit on one machine. Scoring goes by tiles of customers and products, whose best few are then merged.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicmart.defaults import MODEL_CUTOFF
 from clinicmart.functions.arguments import DateLike, calendar_date, whole_number
+from clinicmart.operators.joins import lookup
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.scratch import materialize
 
-# Every task holds the whole model: about 200 MB at this size and the default rank.
-MOST_PRODUCTS = 1_000_000
+# About how many products, and how many customers, a task scores against each other.
+TILE_SIDE = 20_000
 
 _PASSES = 4
 _SPARE_DIRECTIONS = 16
-# How many numbers a task works on at a time.
+# How many scores a task holds at a time.
 _BLOCK_CELLS = 4_000_000
+# Sums of numbers on a binary grid are exact, and so the same however the rows are partitioned.
+_GRID = 2.0**32
 
 
 def product_recommendations(
@@ -35,100 +39,100 @@ def product_recommendations(
     Only sales before the cut-off are used. ``rank`` is the number of tastes that the model can tell apart.
     """
     whole_number(count, "count")
-    whole_number(rank, "rank", minimum=1)
+    names = [f"taste{place}" for place in range(whole_number(rank, "rank", minimum=1) + _SPARE_DIRECTIONS)]
     warehouse = Warehouse(spark, source)
     history = warehouse.customer_lines().where(F.col("invoice_date") < calendar_date(cutoff, "cutoff"))
-    # Only products of the catalogue are collected, so its size bounds even the walk-in account's set.
-    baskets = materialize(
-        warehouse.with_known(history, "product_tk")
-        .groupBy(F.col("customer_tk").cast("bigint").alias("customer_tk"))
-        .agg(F.sort_array(F.collect_set(F.col("product_tk").cast("bigint"))).alias("products")),
-        "histories",
-    )
-    sold = baskets.select(F.explode("products").alias("product_tk")).groupBy("product_tk").count()
-    catalogue = sold.limit(MOST_PRODUCTS + 1).toArrow().sort_by("product_tk")
-    if catalogue.num_rows > MOST_PRODUCTS:
-        raise ValueError(f"cannot recommend from more than {MOST_PRODUCTS:,} products")
-    products, buyers = catalogue["product_tk"].to_numpy(), catalogue["count"].to_numpy()
+    keys = (F.col(key).cast("bigint") for key in ("customer_tk", "product_tk"))
+    purchases = materialize(warehouse.with_known(history, "product_tk").select(*keys).distinct(), "purchases")
 
+    buyers = purchases.groupBy("product_tk").count()
+    product_count, mean_buyers = buyers.agg(F.count("*"), F.avg("count")).first()
     # Popular products are damped so that they do not drown out tastes. Adding the mean keeps rare ones from doing so.
-    damping = np.sqrt(buyers + buyers.sum() / max(len(buyers), 1))[:, None]
-    tastes = _leading_tastes(baskets, products, damping, rank)
-    return _best_unbought(baskets, products, tastes / damping, tastes * damping, count)
+    damping = F.sqrt(F.col("count") + (mean_buyers or 0.0)).alias("damping")
+    random = ((F.xxhash64("product_tk", F.lit(name)) / 2.0**63).alias(name) for name in names)
+    products = materialize(buyers.select("product_tk", damping, *random), "products")
+    for _ in range(_PASSES):
+        customers = _tastes(purchases, products, names)
+        sums = lookup(purchases, customers, "customer_tk").groupBy("product_tk")
+        sums = sums.agg(F.count("*").alias("count"), *_each(names, "sum({})")).select("*", damping)
+        products = _orthonormal(sums.select("product_tk", "damping", *_each(names, "{} / damping")), names)
 
+    names = names[:rank]
+    appeal = products.select("product_tk", *_each(names, "{} * damping"))
+    return _best_unbought(purchases, _tastes(purchases, products, names), appeal, product_count, count)
 
-def _basket_blocks(products: np.ndarray, weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
-    """A reader for use inside tasks. It yields blocks of customers with the sums of their products' ``weights``.
 
-    A block is the customer keys, those sums, and for each purchase its customer's row and its product's position.
-    """
-    block_rows = max(1, _BLOCK_CELLS // max(len(products), 1))
+def _each(names: list[str], expression: str) -> list[Column]:
+    return [F.expr(f"{expression.format(name)} AS {name}") for name in names]
+
+
+def _tastes(purchases: DataFrame, products: DataFrame, names: list[str]) -> DataFrame:
+    """For each customer, the mean of the damped factors of their products."""
+    damped = products.select("product_tk", *_each(names, f"rint({{}} / damping * {_GRID}D)"))
+    bought = lookup(purchases, damped, "product_tk").groupBy("customer_tk")
+    return materialize(bought.agg(*_each(names, f"rint(avg({{}})) / {_GRID}D")), "customers")
+
+
+def _orthonormal(products: DataFrame, names: list[str]) -> DataFrame:
+    """The same span with orthonormal columns, strongest first. Directions that the data do not have become zero."""
+    products, width = materialize(products, "products"), len(names)
+
+    def matrix(batch: pa.RecordBatch) -> np.ndarray:
+        return np.column_stack([batch[name] for name in names])
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def partial_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        square = sum((matrix(batch).T @ matrix(batch) for batch in batches), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(square.size), "value": square.ravel()})
+
+    cells = products.mapInArrow(partial_squares, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    square = np.zeros(width * width)
+    square[cells[0].to_numpy()] = cells[1].to_numpy()
+    directions, strengths, _ = np.linalg.svd(square.reshape(width, width), hermitian=True)
+    turn = directions / np.sqrt(np.where(strengths > 1e-10 * strengths[0], strengths, np.inf))
+
+    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                customers, bought = batch.slice(start, block_rows).columns
-                sizes = bought.value_lengths().to_numpy()
-                positions = np.searchsorted(products, bought.flatten().to_numpy())
-                sums = np.add.reduceat(weights[positions], np.cumsum(sizes) - sizes)
-                yield customers.to_numpy(), sums, np.repeat(np.arange(len(sizes)), sizes), positions
-
-    return blocks
-
-
-def _leading_tastes(baskets: DataFrame, products: np.ndarray, damping: np.ndarray, rank: int) -> np.ndarray:
-    """The ``rank`` directions, one column each, along which the customers' damped purchases vary most."""
-    if not len(products):
-        return np.zeros((0, 1))
-    width = min(rank + _SPARE_DIRECTIONS, len(products))
-    image = np.random.default_rng(0).standard_normal((len(products), width))
-    for _ in range(_PASSES):
-        basis = np.linalg.qr(image)[0]
-        image = _spread_through_customers(baskets, products, basis / damping) / damping
-    return np.linalg.svd(image, full_matrices=False)[0][:, :rank]
-
-
-def _spread_through_customers(baskets: DataFrame, products: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Give each customer the mean weights of their products, and each product the sum over its customers."""
-    blocks = _basket_blocks(products, weights)
-    names = [f"weight{place}" for place in range(weights.shape[1])]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(weights.shape[::-1])
-        for _, sums, rows, positions in blocks(batches):
-            # On a binary grid the sums are exact, and so the same however the customers are partitioned.
-            means = np.round(sums / np.bincount(rows)[:, None] * 2**32) / 2**32
-            for total, mean in zip(totals, means.T):
-                total += np.bincount(positions, mean[rows], len(products))
-        yield pa.record_batch([products, *totals], names=["product_tk", *names])
-
-    summed = (
-        baskets.mapInArrow(partial_sums, ", ".join(["product_tk bigint", *(f"{name} double" for name in names)]))
-        .groupBy("product_tk")
-        .sum(*names)
-        .toArrow()
-        .sort_by("product_tk")
-    )
-    return np.column_stack([values.to_numpy() for values in summed.columns[1:]])
+            yield pa.record_batch([*batch.columns[:2], *(turn.T @ matrix(batch).T)], names=batch.schema.names)
+
+    return materialize(products.mapInArrow(turned, products.schema), "products")
 
 
 def _best_unbought(
-    baskets: DataFrame, products: np.ndarray, evidence: np.ndarray, appeal: np.ndarray, count: int
+    purchases: DataFrame, customers: DataFrame, products: DataFrame, product_count: int, count: int
 ) -> DataFrame:
-    """Each customer's top products. Purchases are ``evidence`` of tastes, and products have ``appeal`` to tastes."""
-    blocks = _basket_blocks(products, evidence)
-
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for customers, tastes, rows, positions in blocks(batches):
+    """Each customer's top products by the sum of their tastes times the products' appeal to those tastes."""
+    names = customers.columns[1:]
+    blocks, groups = (max(1, math.ceil(rows / TILE_SIDE)) for rows in (product_count, customers.count()))
+    block = F.pmod(F.xxhash64("product_tk"), F.lit(blocks)).cast("int").alias("block")
+    group = F.pmod(F.xxhash64("customer_tk"), F.lit(groups)).cast("int").alias("group")
+
+    def every(name: str, many: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(many - 1))).alias(name)
+
+    def suggest(people: pa.Table, goods: pa.Table) -> pa.Table:
+        goods = goods.sort_by("product_tk")
+        keys, appeal = goods["product_tk"].to_numpy(), np.vstack([goods[name].to_numpy() for name in names])
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        for some in people.to_batches(max(1, _BLOCK_CELLS // len(keys))) if len(keys) else ():
             # Single precision turns rounding noise into ties, which go to the lower product key.
-            scores = (tastes @ appeal.T).astype(np.float32)
-            scores[rows, positions] = -np.inf
-            everyone = np.arange(len(customers))
-            for position in range(1, count + 1):
+            scores = (np.column_stack([some[name] for name in names]) @ appeal).astype(np.float32)
+            bought, everyone = some["bought"], np.arange(len(some))
+            scores[bought.value_parent_indices(), np.searchsorted(keys, bought.flatten())] = -np.inf
+            for _ in range(count):
                 best = scores.argmax(axis=1)
-                left = np.isfinite(scores[everyone, best])
+                found.append((some["customer_tk"].to_numpy(), keys[best], scores[everyone, best]))
                 scores[everyone, best] = -np.inf
-                columns = [customers[left], np.full(left.sum(), position, np.int32), products[best[left]]]
-                yield pa.record_batch(columns, names=["customer_tk", "position", "product_tk"])
-
-    return baskets.mapInArrow(suggest, "customer_tk bigint, position int, product_tk bigint")
+        return pa.table(list(map(np.concatenate, zip(*found))), names=["customer_tk", "product_tk", "score"])
+
+    # A block's size bounds even the walk-in account's list.
+    bought = purchases.groupBy("customer_tk", block).agg(F.collect_list("product_tk").alias("bought"))
+    people = customers.select("*", group, every("block", blocks)).join(bought, ["customer_tk", "block"], "left")
+    goods = products.select("*", block, every("group", groups))
+    tiles = people.groupBy("group", "block").cogroup(goods.groupBy("group", "block"))
+    position = F.row_number().over(Window.partitionBy("customer_tk").orderBy(F.desc("score"), "product_tk"))
+    return (
+        tiles.applyInArrow(suggest, "customer_tk bigint, product_tk bigint, score float")
+        .where(F.col("score") > -math.inf)
+        .select("customer_tk", position.alias("position"), "product_tk")
+        .where(F.col("position") <= count)
+    )

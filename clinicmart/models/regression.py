@@ -11,8 +11,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this on either side of an outcome, everyone is given the average.
-_FEWEST_EXAMPLES = 10
 # A light ridge penalty keeps the fit stable when features overlap or are constant.
 _PENALTY = 1e-3
 # Fitting stops once no coefficient moves by more than this.
@@ -27,9 +25,12 @@ def log_size(value: Column | str) -> Column:
 
 
 def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """The probability of a yes-or-no ``outcome`` given the features, by logistic regression."""
+    """The probability of a yes-or-no ``outcome`` given the features, by logistic regression.
+
+    Only if the examples do not have both outcomes is there nothing to fit; then everyone gets their smoothed share.
+    """
     yes, everyone = examples.agg(F.count_if(outcome), F.count("*")).first()
-    if min(yes, everyone - yes) < _FEWEST_EXAMPLES:
+    if yes in (0, everyone):
         return F.lit((yes + 1) / (everyone + 2))
     return 1 / (1 + F.exp(-_linear_score(examples, features, outcome, "binomial")))
 
@@ -41,9 +42,8 @@ def learn_amount(examples: DataFrame, features: Sequence[Column], amount: Column
     which is too low, so the product is scaled to match the examples' amounts, with large accounts counting less.
     """
     amount = F.greatest(amount, F.lit(0))
-    positive, mean = examples.agg(F.count_if(amount > 0), F.avg(amount)).first()
-    if positive < _FEWEST_EXAMPLES:
-        return F.lit(float(mean or 0))
+    if examples.where(amount > 0).isEmpty():
+        return F.lit(0.0)
     size = F.exp(_linear_score(examples.where(amount > 0), features, F.log(amount), "gaussian"))
     unscaled = learn_probability(examples, features, amount > 0) * size
     root = F.col("_root")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, whole_number
 from clinicmart.models.clustering import standardized, with_cluster
 from clinicmart.models.regression import log_size
@@ -13,7 +12,7 @@ from clinicmart.storage.scratch import materialize
 
 
 def customer_segments(
-    spark: SparkSession, source: SourceLike, *, segments: int = 5, seed: int = 0, as_of: DateLike | None = AS_OF
+    spark: SparkSession, source: SourceLike, *, segments: int = 5, seed: int = 0, as_of: DateLike | None = None
 ) -> DataFrame:
     """Group the customers into segments of similar recency, visit frequency and spending. Segment 0 spends least.
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart import Warehouse, models
-from clinicmart.models.regression import learn_amount
+from clinicmart.models import recommendations
+from clinicmart.models.regression import learn_amount, learn_probability
 from clinicmart.plans.definitions import sql_definitions
 from tests.builders import write_tables
 from tests.compare import bag, run_sql, tuples
@@ -108,6 +109,16 @@ def test_one_enormous_example_does_not_wreck_an_amount_model(spark):
     assert examples.agg(F.sum(expected) / F.sum("amount")).first()[0] == pytest.approx(1, abs=0.3)
 
 
+@pytest.mark.parametrize("count", [2, 6])
+def test_a_handful_of_examples_is_still_learned_from(spark, count):
+    examples, size = spark.range(count), F.col("id")
+    large = size >= count / 2
+    chance = learn_probability(examples, [size], large)
+    amount = learn_amount(examples, [size], F.when(large, 10 * size))
+    (low_chance, low_amount), *_, (high_chance, high_amount) = examples.select(chance, amount).collect()
+    assert low_chance < 0.5 < high_chance and low_amount < 5 < high_amount
+
+
 def test_dental_uptake_ranks_and_is_calibrated(spark, medium):
     rows = scored(spark, medium, "dental_uptake_model")
     assert auc(rows.converted, rows.chance) > 0.62
@@ -163,6 +174,12 @@ def test_recommendations_are_new_and_beat_popularity(spark, request, warehouse):
     assert warehouse == "awkward" or hits > 1.5 * popular_hits
 
 
+def test_recommendations_do_not_depend_on_the_tiling(spark, tiny, monkeypatch):
+    in_one_tile = bag(models.product_recommendations(spark, tiny))
+    monkeypatch.setattr(recommendations, "TILE_SIDE", 60)
+    assert bag(models.product_recommendations(spark, tiny)) == in_one_tile
+
+
 @pytest.mark.parametrize(
     ("name", "cutoff", "columns"),
     [
@@ -207,6 +224,11 @@ def test_planted_price_errors_are_found_among_pack_sizes_and_discounts(spark, tm
         cost = None if sale % 15 == 0 else Decimal((product + 1) * 8 * packs)
         keys = {"sale_id": sale, "product_tk": product, "clinic_tk": clinic or None, "invoice_date_tk": year}
         sales.append({**keys, "unit_cost": cost, "unit_sale": round(Decimal(price), 2), "loaded_at": datetime.min})
+    # Two products that were sold only once, one of them at a hundred times the usual markup.
+    for sale, price in ((2_000, 30), (2_001, 3_000)):
+        once = {"sale_id": sale, "product_tk": sale, "unit_cost": Decimal(11), "unit_sale": Decimal(price)}
+        sales.append({**once, "loaded_at": datetime.min})
+    errors[2_001] = 100
     tables = {
         "f_sales": sales,
         "d_date": [{"date_tk": year, "date_field": date(2023 + year, 5, 1)} for year in range(2)],
@@ -214,7 +236,7 @@ def test_planted_price_errors_are_found_among_pack_sizes_and_discounts(spark, tm
     }
     found = models.unusual_sale_lines(spark, write_tables(tmp_path, tables))
     assert dict(tuples(found.where("basis = 'cost'")[["sale_id", "price_ratio"]])) == pytest.approx(
-        {10: 100, 500: 0.01, 901: 10}, rel=0.05
+        {10: 100, 500: 0.01, 901: 10, 2_001: 100}, rel=0.05
     )
     assert {sale for (sale,) in tuples(found[["sale_id"]])} == errors.keys()
 
