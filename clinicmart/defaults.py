@@ -23,11 +23,11 @@ ACTIVE_START_YEAR = 2020
 
 LEDGERS = ("journal_a", "journal_b", "journal_c")
 
-# The closing date of the standard reports. It is fixed so that a report can be reproduced; a scheduled run passes its
-# own ``as_of``, or ``None`` for today.
-AS_OF = date(2025, 6, 15)
+# A job without an ``as_of`` date works as of today, unless this environment variable names another day. That lets a
+# scheduler repeat a past day's run, and keeps the jobs of one run on the same day across midnight.
+AS_OF_VARIABLE = "CLINICMART_AS_OF"
 
-# Models learn from the sales before this day, a year before the closing month, so that the year after can test them.
+# Models learn from the sales before this day, so that the year after can test them.
 MODEL_CUTOFF = date(2024, 7, 1)
 
 # A backlog is loaded in steps that end before these days, so that a stop loses one step at most.

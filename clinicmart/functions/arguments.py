@@ -1,10 +1,13 @@
 """Checks that reject a bad argument before any Spark job starts."""
 
+import os
 from datetime import date, datetime
 from numbers import Integral
 
 from pyspark.sql import DataFrame
 
+from clinicmart.defaults import AS_OF_VARIABLE
+
 DateLike = date | datetime | str
 
 # Accepted besides ISO 8601. Forms such as 01/07/2023 are left out because they can be read two ways.
@@ -47,8 +50,10 @@ def calendar_date(value: DateLike, name: str) -> date:
 
 
 def as_of_date(as_of: DateLike | None) -> date:
-    """The day that counts as today: the given one, or the clock's."""
-    return date.today() if as_of is None else calendar_date(as_of, "as_of")
+    """The day that counts as today: the given one, else that in ``CLINICMART_AS_OF``, else the clock's."""
+    if as_of is not None:
+        return calendar_date(as_of, "as_of")
+    return calendar_date(os.environ.get(AS_OF_VARIABLE) or date.today(), AS_OF_VARIABLE)
 
 
 def require_columns(rows: DataFrame, *names: str) -> None:

@@ -12,6 +12,7 @@ from clinicmart.functions.arguments import require_columns, whole_number
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import VISIT
 from clinicmart.operators.joins import lookup, measured, repeat_rows
+from clinicmart.storage.scratch import materialize
 
 
 def customer_timeline() -> WindowSpec:
@@ -25,6 +26,13 @@ def _on_timeline(lines: DataFrame) -> DataFrame:
     return dated.where(F.col("customer_tk").isNotNull() & F.col("invoice_date").isNotNull())
 
 
+def sale_days(lines: DataFrame, *further: str) -> DataFrame:
+    """The number of ``lines`` per customer, day, sale and any further columns. It is stored, to be read cheaply."""
+    day = F.col("invoice_date").cast("date").alias("invoice_date")
+    counts = lines.groupBy("customer_tk", day, "sale_id", *further).agg(F.count("*").alias("lines"))
+    return materialize(counts, "sale-days")
+
+
 def _day_openers(lines: DataFrame) -> DataFrame:
     """The first line of each customer's day, which is the one with the lowest sale id, with the day before it."""
     return (
@@ -40,7 +48,7 @@ def line_gaps(lines: DataFrame) -> DataFrame:
     Lines are ordered by date and then by sale id, nulls last. Only the first line of a day has its predecessor on
     another day, so that one is looked up and all others get a gap of 0.
     """
-    sales = _on_timeline(lines).groupBy("customer_tk", "invoice_date", "sale_id").agg(F.count("*").alias("lines"))
+    sales = sale_days(_on_timeline(lines))
     openers = _day_openers(sales)
     followers = (
         sales.unionByName(openers.drop("previous_date").withColumn("lines", F.lit(-1)))
@@ -57,22 +65,23 @@ def line_gaps(lines: DataFrame) -> DataFrame:
     )
 
 
-def shortest_gap_per_sale(lines: DataFrame) -> DataFrame:
-    """For each sale id, the smallest ``gap_days`` that ``line_gaps`` would give any of its lines.
+def shortest_gap_per_sale(sales: DataFrame) -> DataFrame:
+    """From ``sale_days``: each sale id's ``lines``, and the smallest ``gap_days`` that ``line_gaps`` gives any of them.
 
     A sale with more lines than it has days to open must have a line that follows another on the same day, so its
     shortest gap is 0. Counting replaces sorting the lines. Sales without any gap are left out.
     """
-    ordered = _on_timeline(lines)
-    openers = _day_openers(ordered).select(
+    openers = _day_openers(_on_timeline(sales)).select(
         "sale_id", F.lit(-1).alias("followers"), F.datediff("invoice_date", "previous_date").alias("gap_days")
     )
+    ordered = F.col("customer_tk").isNotNull() & F.col("invoice_date").isNotNull()
+    shortest = F.when(F.sum("followers") > 0, 0).otherwise(F.min("gap_days"))
     return (
-        ordered.select("sale_id", F.lit(1).alias("followers"))
+        sales.select("sale_id", "lines", F.when(ordered, F.col("lines")).alias("followers"))
         .unionByName(openers, allowMissingColumns=True)
         .where(F.col("sale_id").isNotNull())
         .groupBy("sale_id")
-        .agg(F.when(F.sum("followers") > 0, 0).otherwise(F.min("gap_days")).alias("gap_days"))
+        .agg(F.sum("lines").alias("lines"), shortest.alias("gap_days"))
         .where(F.col("gap_days").isNotNull())
     )
 
@@ -84,8 +93,9 @@ def follow_up_lines(sales: DataFrame, days: int = FOLLOW_UP_DAYS, *, keyword: st
     shares its ``sale_id`` with such a line, with all input columns.
     """
     require_columns(sales, "sale_id", "customer_tk", "invoice_date", "product_name")
+    soon = F.col("gap_days") <= whole_number(days, "days")
     consults = sales.where(has_keyword("product_name", keyword))
-    followed = shortest_gap_per_sale(consults).where(F.col("gap_days") <= whole_number(days, "days"))
+    followed = shortest_gap_per_sale(sale_days(consults)).where(soon)
     return lookup(consults, measured(followed.select("sale_id")), "sale_id", "left_semi")
 
 

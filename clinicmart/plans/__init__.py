@@ -12,6 +12,7 @@ from clinicmart.plans.audits.loads import (
     repeated_sale_ids,
     revenue_overstatement,
 )
+from clinicmart.plans.audits.ownership import clinic_ownership_history
 from clinicmart.plans.consults.categories import category_visits, keyword_products
 from clinicmart.plans.consults.dental import (
     dental_after_consult,
@@ -49,6 +50,7 @@ from clinicmart.plans.retention.activity import (
     customer_lifecycle_flows,
     trailing_customer_base,
 )
+from clinicmart.plans.retention.aftercare import aftercare_retention
 from clinicmart.plans.retention.cohorts import (
     cohort_retention,
     customer_revenue_bridge,
@@ -77,12 +79,14 @@ __all__ = [
     "account_monthly_balances",
     "active_customer_counts",
     "active_customers",
+    "aftercare_retention",
     "approx_heavy_keys",
     "approx_trailing_customers",
     "approx_visit_value_quantiles",
     "category_visits",
     "clinic_load_gaps",
     "clinic_monthly_performance",
+    "clinic_ownership_history",
     "clinic_transfers",
     "clinician_follow_up_rate",
     "cohort_retention",

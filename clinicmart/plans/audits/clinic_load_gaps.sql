@@ -12,16 +12,18 @@ trading AS (
     GROUP BY ALL
 ),
 calendar AS (
-    SELECT clinic_tk, min(trading.day) AS opened, sum(visits) AS visits,
-           unnest(generate_series(min(trading.day), DATE '2025-06-15', INTERVAL 1 DAY))::DATE AS day
+    SELECT clinic_tk, unnest(generate_series(min(trading.day), DATE '2025-06-15', INTERVAL 1 DAY))::DATE AS day
     FROM trading
     GROUP BY clinic_tk
 ),
 silent AS (
-    SELECT * FROM calendar ANTI JOIN trading USING (clinic_tk, day)
+    SELECT clinic_tk, day, avg(coalesce(visits, 0)) OVER (PARTITION BY clinic_tk, dayofweek(day)) AS usual
+    FROM calendar
+    LEFT JOIN trading USING (clinic_tk, day)
+    QUALIFY visits IS NULL
 )
 SELECT clinic_tk, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS silent_days,
-       count(*) * visits / (DATE '2025-06-15' - opened + 1) AS expected_visits
+       round(sum(usual), 6) AS expected_visits
 FROM (SELECT *, day - (row_number() OVER (PARTITION BY clinic_tk ORDER BY day))::INT AS run FROM silent)
-GROUP BY clinic_tk, opened, visits, run
+GROUP BY clinic_tk, run
 HAVING expected_visits >= 10

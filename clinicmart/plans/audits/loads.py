@@ -3,15 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date, whole_number
-from clinicmart.functions.money import money, ratio, revenue
+from clinicmart.functions.money import line_sale, money, ratio, total
 from clinicmart.functions.text import quoted
 from clinicmart.operators.joins import lookup, measured
-from clinicmart.operators.versions import latest_versions
+from clinicmart.operators.versions import with_newest
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import SALE_KEY, Warehouse
 
@@ -51,17 +50,27 @@ def revenue_overstatement(spark: SparkSession, source: SourceLike) -> DataFrame:
     once. Rows without a sale number cannot be matched to a reload and count in both.
     """
     warehouse, numbered = Warehouse(spark, source), F.col("sale_id").isNotNull()
-    sales, corrected = warehouse.sales, F.col("_corrected")
-    current = latest_versions(sales.where(numbered), SALE_KEY, "loaded_at").union(sales.where(~numbered))
-    both = sales.withColumn("_corrected", F.lit(False)).union(current.withColumn("_corrected", F.lit(True)))
+    stands_alone = (~numbered | F.col("_newest").isNull()).alias("alone")
+    # Only the latest rows of the few sales with several rows are told apart, to count their copies once.
+    whole_row = F.struct(*map(quoted, warehouse.sales.columns))
+    latest = F.when(numbered & (F.col("loaded_at") == F.col("_newest")), whole_row)
+    groups = (
+        with_newest(warehouse.sales, SALE_KEY, "loaded_at")
+        .groupBy("clinic_tk", "invoice_date_tk", stands_alone, latest.alias("latest"))
+        .agg(F.count("*").alias("lines"), F.sum(line_sale()).alias("billed"), F.max(line_sale()).alias("billed_once"))
+    )
+
+    def corrected(in_all: str, once: Column) -> Column:
+        return F.when(F.col("alone"), F.col(in_all)).when(F.col("latest").isNotNull(), once).otherwise(0)
+
     return (
-        warehouse.attach(both, "invoice_date_tk", F.trunc("date_field", "month").alias("month_start"))
+        warehouse.attach(groups, "invoice_date_tk", F.trunc("date_field", "month").alias("month_start"))
         .groupBy("clinic_tk", "month_start")
         .agg(
-            F.count_if(~corrected).alias("reported_lines"),
-            F.count_if(corrected).alias("corrected_lines"),
-            revenue(~corrected).alias("reported_revenue"),
-            revenue(corrected).alias("corrected_revenue"),
+            F.sum("lines").alias("reported_lines"),
+            F.sum(corrected("lines", F.lit(1))).alias("corrected_lines"),
+            total("billed").alias("reported_revenue"),
+            total(corrected("billed", F.col("billed_once"))).alias("corrected_revenue"),
         )
         .withColumn("overstatement", money(F.col("reported_revenue") - F.col("corrected_revenue")))
     )
@@ -93,28 +102,30 @@ def late_arrival_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def clinic_load_gaps(
-    spark: SparkSession, source: SourceLike, *, missing_visits: int = 10, as_of: DateLike | None = AS_OF
+    spark: SparkSession, source: SourceLike, *, missing_visits: int = 10, as_of: DateLike | None = None
 ) -> DataFrame:
     """The stretches of days without any sale at a clinic that is normally too busy for that.
 
-    A lost load makes the clinic's customers look lapsed. A stretch is listed if the clinic's average rate since its
-    first sale would have put at least ``missing_visits`` into it. One that ends on the as-of date is still going on.
+    A lost load makes the clinic's customers look lapsed. Each silent day is expected to have the clinic's average
+    visits on that day of the week, since its first sale, so a day on which it is always closed counts for nothing. A
+    stretch is listed if that makes at least ``missing_visits``. One that ends on the as-of date is still going on.
     """
     warehouse, today = Warehouse(spark, source), as_of_date(as_of)
-    clinic, day = Window.partitionBy("clinic_tk"), F.col("invoice_date")
-    gap_end = F.coalesce(F.date_sub(F.lead(day).over(clinic.orderBy(day)), 1), F.lit(today))
-    silent_days, days_open = F.datediff(gap_end, day), F.datediff(F.lit(today), F.min(day).over(clinic)) + 1
+    traded, day = F.col("invoice_date"), F.col("day")
+    next_traded = F.lead(traded).over(Window.partitionBy("clinic_tk").orderBy(traded))
+    gap_end = F.coalesce(F.date_sub(next_traded, 1), F.lit(today))
+    weekday = Window.partitionBy("clinic_tk", F.dayofweek(day))
+    usual = ratio(F.sum(F.when(day == traded, F.col("visits"))).over(weekday), F.count("*").over(weekday))
     return (
-        warehouse.with_known(warehouse.lines().where(day <= today), "clinic_tk")
-        .groupBy("clinic_tk", day)
+        warehouse.with_known(warehouse.lines().where(traded <= today), "clinic_tk")
+        .groupBy("clinic_tk", traded)
         .agg(F.count_distinct("visit_id").alias("visits"))
-        .select(
-            "clinic_tk",
-            F.date_add(day, 1).alias("gap_start"),
-            gap_end.alias("gap_end"),
-            silent_days.alias("silent_days"),
-            ratio(silent_days * F.sum("visits").over(clinic), days_open).alias("expected_visits"),
-        )
+        .withColumn("gap_end", gap_end)
+        .withColumn("day", F.explode(F.sequence(traded, "gap_end")))
+        .withColumn("usual", usual)
+        .where(day > traded)
+        .groupBy("clinic_tk", F.date_add(traded, 1).alias("gap_start"), "gap_end")
+        .agg(F.count("*").cast("int").alias("silent_days"), F.round(F.sum("usual"), 6).alias("expected_visits"))
         .where(F.col("expected_visits") >= whole_number(missing_visits, "missing_visits", minimum=1))
     )
 

@@ -13,6 +13,7 @@ from clinicmart.operators.sequences import (
     days_since,
     follow_up_lines,
     line_gaps,
+    sale_days,
     shortest_gap_per_sale,
 )
 from clinicmart.sources.base import SourceLike
@@ -22,7 +23,9 @@ from clinicmart.sources.warehouse import Warehouse
 
 def follow_up_consults(spark: SparkSession, source: SourceLike, *, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """The enriched consult lines of sales that came within days of the same customer's previous consult line."""
-    return sales_view(Warehouse(spark, source), pick=lambda lines: follow_up_lines(lines, days))
+    warehouse = Warehouse(spark, source)
+    named = warehouse.attach(warehouse.lines(), "product_tk", "product_name")
+    return sales_view(warehouse, follow_up_lines(named, days))
 
 
 def consult_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -65,12 +68,12 @@ def follow_up_threshold_sweep(spark: SparkSession, source: SourceLike, *, max_da
     """
     whole_number(max_days, "max_days")
     warehouse = Warehouse(spark, source)
-    lines = warehouse.categorized(warehouse.lines())
-    consults = lines.where(F.col("is_consult"))
-    lines_per_sale = consults.groupBy("sale_id").agg(F.count("*").alias("follow_up_lines"))
+    consult, dental = F.col("is_consult"), F.col("is_dental")
+    lines = warehouse.categorized(warehouse.lines()).where(consult | dental)
+    days = sale_days(lines, "clinic_tk", "is_consult", "is_dental")
 
-    sales = shortest_gap_per_sale(consults).join(lines_per_sale, "sale_id")
-    visits = days_since(lines, F.col("is_consult"), F.col("is_dental")).withColumn("dental_visits", F.lit(1))
+    sales = shortest_gap_per_sale(days.where(consult)).withColumnRenamed("lines", "follow_up_lines")
+    visits = days_since(days, consult, dental).withColumn("dental_visits", F.lit(1))
     # A gap of 0 that counts for nothing makes every threshold appear.
     no_sale = spark.range(1, numPartitions=1).select(F.lit(0).alias("gap_days"))
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("follow_up_lines", "dental_visits")]

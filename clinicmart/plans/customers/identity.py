@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike
 from clinicmart.functions.dates import first_day_of
 from clinicmart.operators.components import connected_components
@@ -68,7 +67,7 @@ def customer_households(spark: SparkSession, source: SourceLike) -> DataFrame:
     return _households(Warehouse(spark, source))
 
 
-def household_lapses(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+def household_lapses(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = None) -> DataFrame:
     """The accounts that lapsed in the latest period, and whether their whole household did.
 
     An account whose household still buys has not been lost, and its owner should not be called as if it had.

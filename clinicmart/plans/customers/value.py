@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.money import MONEY, revenue
 from clinicmart.operators.ranking import total_before
@@ -29,7 +28,7 @@ def customer_value(warehouse: Warehouse, as_of: DateLike | None) -> DataFrame:
     )
 
 
-def customer_value_scores(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+def customer_value_scores(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = None) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and spending, by the share of customers who do worse.
 
     The scores are exact and equal values get equal scores. Only the distinct values are ranked. That gives the value

@@ -5,22 +5,22 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF, LEDGERS
+from clinicmart.defaults import ACTIVE_START_YEAR, LAPSE_START_YEAR, LEDGERS
 from clinicmart.functions.arguments import DateLike, as_of_date, row_limit
-from clinicmart.operators.columns import stack
-from clinicmart.operators.joins import fits_in_memory
-from clinicmart.operators.retention import active_customer_lines, lapsed_customer_lines
+from clinicmart.operators.retention import active_customer_lines, lapse_anchors, lapsed_customer_lines, reporting_months
 from clinicmart.operators.sequences import dental_visits_after_consult, follow_up_lines
 from clinicmart.plans.ledgers.journals import journals_union
+from clinicmart.plans.retention.activity import active_lines
+from clinicmart.plans.retention.lapses import lapsed_lines
 from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import roster_view, sales_view, visit_view
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.releases import current_release, new_release
-from clinicmart.storage.scratch import Location, materialize, output_folder, shared_folder
+from clinicmart.storage.scratch import Location, output_folder, scratch_folder, shared_folder
 
 # An extract is built from the warehouse tables by a function, or by SQL text that is run on the source.
 Extract = Callable[[Warehouse], DataFrame] | str
@@ -42,30 +42,35 @@ DATASETS = {
     "active_customers": "visit_lines",
 }
 
-# A limited run first tries this many sale lines per row wanted.
-_SPARE_LINES = 4
+
+@dataclass(frozen=True)
+class Stored:
+    """A dataset or extract as it was written, with the rows that were counted on the way."""
+
+    rows: DataFrame
+    row_count: int
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """A finished refresh: the folder of its release, and its stored datasets and extracts by name."""
+    """A finished refresh: the folder of its release, and what it stored by name."""
 
     folder: str
-    stored: Mapping[str, DataFrame]
+    stored: Mapping[str, Stored]
 
     def sizes(self) -> DataFrame:
-        """The ``row_count`` and ``column_count`` of each ``dataset``, and the ``fetched_rows`` of its extract."""
-        rows = stack(rows.select(F.lit(name).alias("name")) for name, rows in self.stored.items())
+        """The ``row_count`` and ``column_count`` of each ``dataset``, and its extract's ``fetched_rows`` if stored."""
+        counts = {name: stored.row_count for name, stored in self.stored.items()}
         entries = (
             F.struct(
                 F.lit(dataset).alias("dataset"),
-                F.count_if(F.col("name") == extract).alias("fetched_rows"),
-                F.count_if(F.col("name") == dataset).alias("row_count"),
-                F.lit(len(self.stored[dataset].columns)).alias("column_count"),
+                F.lit(counts.get(extract)).cast("long").alias("fetched_rows"),
+                F.lit(counts[dataset]).cast("long").alias("row_count"),
+                F.lit(len(self.stored[dataset].rows.columns)).alias("column_count"),
             )
             for dataset, extract in DATASETS.items()
         )
-        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+        return self.stored["sales_enriched"].rows.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
 
 def refresh_dashboard(
@@ -81,8 +86,8 @@ def refresh_dashboard(
 ) -> Refresh:
     """Build all seven datasets and publish them together, in place of the previous run's.
 
-    The analyses read the extracts as stored, so the star joins run once. Datasets that do not wait for each other are
-    written at the same time. If anything fails, the previous release stays current.
+    Datasets that do not wait for each other are written at the same time. If anything fails, the previous release
+    stays current.
 
     Args:
         output: where releases are kept. Without it the run is a trial that publishes to scratch space.
@@ -96,47 +101,55 @@ def refresh_dashboard(
     warehouse = Warehouse(spark, source)
     inputs = {name: _extract(warehouse, extracts[name], limit) for name in EXTRACTS}
     inputs["journals_union"] = journals_union(spark, ledger_source or source, ledgers=ledgers, limit=limit)
+    whole = {name for name in EXTRACTS if limit is None and extracts[name] is EXTRACTS[name]}
     with new_release(spark, output_folder(spark, output, "dashboard")) as release:
-        return Refresh(release, _write_datasets(spark, inputs, release, today))
+        return Refresh(release, _write_datasets(warehouse, inputs, whole, release, today))
 
 
 def _extract(warehouse: Warehouse, definition: Extract, limit: int | None) -> DataFrame:
     if isinstance(definition, str):
         return warehouse.source.query(warehouse.spark, definition, limit)
-    if limit is None:
-        return definition(warehouse)
-    if definition in (sales_view, visit_view) and not fits_in_memory(warehouse.sales):
-        # These work line by line, so a few lines usually fill the limit. Only if they do not are all lines joined.
-        few_lines = materialize(warehouse.sales.limit(_SPARE_LINES * limit), "trial")
-        rows = materialize(definition(warehouse.replacing(f_sales=few_lines)).limit(limit), "trial")
-        if rows.count() == limit:
-            return rows
-    return definition(warehouse).limit(limit)
+    return definition(warehouse) if limit is None else definition(warehouse).limit(limit)
 
 
 def _write_datasets(
-    spark: SparkSession, inputs: Mapping[str, DataFrame], release: str, as_of: date
-) -> dict[str, DataFrame]:
-    """Store each extract and then the analyses made from it, and return them all as stored."""
-    analyses = {
+    warehouse: Warehouse, inputs: Mapping[str, DataFrame], whole: set[str], release: str, as_of: date
+) -> dict[str, Stored]:
+    """Store each extract that is published or read again, and then the analyses made from it.
+
+    Where an extract is the ``whole`` standard one, the lapsed and the active lines come straight from the warehouse.
+    There they share the extract's join to the customers, instead of shuffling its wide lines once more.
+    """
+    spark = warehouse.spark
+    from_extract = {
         "follow_up_consults": follow_up_lines,
         "dental_after_consult": dental_visits_after_consult,
         "lapsed_clients": lambda sales: lapsed_customer_lines(sales, as_of=as_of),
         "active_customers": lambda visits: active_customer_lines(visits, as_of=as_of),
     }
+    from_warehouse = {
+        "lapsed_clients": lambda: lapsed_lines(warehouse, lapse_anchors(LAPSE_START_YEAR, as_of)),
+        "active_customers": lambda: active_lines(warehouse, reporting_months(ACTIVE_START_YEAR, as_of)),
+    }
+    direct = [name for name in from_warehouse if DATASETS[name] in whole]
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        if name not in DATASETS:
-            return materialize(rows, "extract")
-        rows.write.parquet(f"{release}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{release}/{name}")
+    def store(name: str, rows: DataFrame) -> Stored:
+        folder = f"{release if name in DATASETS else scratch_folder(spark, 'extract')}/{name}"
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+        return Stored(spark.read.schema(rows.schema).parquet(folder), written.get["rows"])
 
-    def store_with_analyses(extract: str) -> dict[str, DataFrame]:
-        rows = store(extract, inputs[extract])
-        made_from_it = [name for name in analyses if DATASETS[name] == extract]
-        return {extract: rows, **concurrently(spark, lambda name: store(name, analyses[name](rows)), made_from_it)}
+    def build(name: str) -> dict[str, Stored]:
+        if name in direct:
+            return {name: store(name, from_warehouse[name]())}
+        analyses = [dataset for dataset in from_extract if DATASETS[dataset] == name and dataset not in direct]
+        if name not in DATASETS and not analyses:
+            return {}
+        extract = store(name, inputs[name])
+        analysed = concurrently(spark, lambda dataset: store(dataset, from_extract[dataset](extract.rows)), analyses)
+        return {name: extract, **analysed}
 
-    return dict(ChainMap(*concurrently(spark, store_with_analyses, inputs).values()))
+    return dict(ChainMap(*concurrently(spark, build, [*inputs, *direct]).values()))
 
 
 def _check_settings(
@@ -169,7 +182,7 @@ def full_refresh(
     ledger_source: SourceLike | None = None,
     extracts: Mapping[str, Extract] = EXTRACTS,
     limit: int | None = None,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Rebuild and publish every dashboard dataset, and report the number of rows and columns of each."""
     refresh = refresh_dashboard(
@@ -186,7 +199,7 @@ def limited_refresh(
     ledger_source: SourceLike | None = None,
     extracts: Mapping[str, Extract] = EXTRACTS,
     limit: int = 10_000,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Try out the whole refresh on a limited number of rows, and report the rows fetched and produced.
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import ACTIVE_START_YEAR, AS_OF, LOOK_BACK_MONTHS
+from clinicmart.defaults import ACTIVE_START_YEAR, LOOK_BACK_MONTHS
 from clinicmart.functions.arguments import DateLike, whole_number
 from clinicmart.functions.dates import month_index, month_start
 from clinicmart.functions.money import revenue, total
 from clinicmart.operators.joins import lookup
 from clinicmart.operators.retention import (
+    MonthRange,
     active_months_per_customer,
     bought_within,
     customer_months,
@@ -32,10 +33,14 @@ def active_customers(
     *,
     start_year: int = ACTIVE_START_YEAR,
     months: int = LOOK_BACK_MONTHS,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Each month's visit lines of the customers who had also bought in the months before it."""
-    warehouse, reported = Warehouse(spark, source), reporting_months(start_year, as_of)
+    return active_lines(Warehouse(spark, source), reporting_months(start_year, as_of), months)
+
+
+def active_lines(warehouse: Warehouse, reported: MonthRange, months: int = LOOK_BACK_MONTHS) -> DataFrame:
+    """``active_customers`` of an open warehouse."""
     warehouse.open_sales_with(*DIMENSIONS)
     # Only lines of the visit extract count. The customer needs no check here, since the extract itself makes it.
     sightings = warehouse.catalogued(warehouse.dated_lines()).select(
@@ -43,7 +48,7 @@ def active_customers(
     )
     bought = purchase_months(warehouse.with_known(sightings.distinct(), "patient_tk"))
     active = active_months_per_customer(bought, months, reported)
-    lines = visit_view(warehouse.between(*reported.days), per_customer=active)
+    lines = visit_view(warehouse, warehouse.between(*reported.days).sales, per_customer=active)
     return lines.where(in_active_month(month_index("date_field"))).drop("_active_months")
 
 
@@ -53,7 +58,7 @@ def active_customer_counts(
     *,
     start_year: int = ACTIVE_START_YEAR,
     months: int = LOOK_BACK_MONTHS,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Each clinic's customers per month, with the number, animals and revenue of the active ones."""
     reported, month = reporting_months(start_year, as_of), F.col("month_index")
@@ -79,7 +84,7 @@ def trailing_customer_base(
     *,
     start_year: int = ACTIVE_START_YEAR,
     months: int = LOOK_BACK_MONTHS,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """The exact number of distinct customers and animals that each clinic saw in the look-back of each month.
 
@@ -119,7 +124,7 @@ def approx_trailing_customers(
     output: Location | None = None,
     start_year: int = ACTIVE_START_YEAR,
     months: int = LOOK_BACK_MONTHS,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Estimate each clinic's distinct customers in the look-back of each month, from stored monthly sketches.
 
@@ -157,7 +162,7 @@ def customer_lifecycle_flows(
     *,
     start_year: int = ACTIVE_START_YEAR,
     months: int = LOOK_BACK_MONTHS,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """The monthly change in the customer base: new, continuing, returning and dropped customers.
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date, calendar_date
 from clinicmart.functions.dates import month_index, month_start
-from clinicmart.functions.money import ratio, revenue, total
+from clinicmart.functions.money import money, ratio, revenue, total
 from clinicmart.operators.sequences import customer_timeline
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
@@ -60,16 +59,17 @@ def retained_customers(
     )
 
 
-def customer_revenue_bridge(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+def customer_revenue_bridge(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = None) -> DataFrame:
     """Each clinic's change in revenue from one finished year to the next, by the customers that it came from.
 
-    ``revenue = prior_revenue + gained - lost + retained_change``: what customers spent who had not been at the clinic
-    the year before, what those had spent who did not come back to it, and how the spending of the others changed.
+    ``revenue = prior_revenue + gained - lost + retained_change + unidentified_change``: what customers spent who had
+    not been at the clinic the year before, what those had spent who did not come back to it, how the spending of the
+    others changed, and how that on lines without a customer did.
     """
-    this_year, last_year = F.col("this_year"), F.col("last_year")
+    this_year, last_year, known = F.col("this_year"), F.col("last_year"), F.col("customer_tk").isNotNull()
     return (
         Warehouse(spark, source)
-        .customer_lines()
+        .dated_lines()
         .groupBy("clinic_tk", "customer_tk", F.year("invoice_date").alias("spent_in"))
         .agg(revenue().alias("spent"))
         .withColumn("sale_year", F.explode(F.array("spent_in", F.col("spent_in") + 1)))
@@ -82,9 +82,10 @@ def customer_revenue_bridge(spark: SparkSession, source: SourceLike, *, as_of: D
         .groupBy("clinic_tk", "sale_year")
         .agg(
             total(last_year).alias("prior_revenue"),
-            total(this_year, last_year.isNull()).alias("gained"),
-            total(last_year, this_year.isNull()).alias("lost"),
-            total(this_year - last_year).alias("retained_change"),
+            total(this_year, known & last_year.isNull()).alias("gained"),
+            total(last_year, known & this_year.isNull()).alias("lost"),
+            total(this_year - last_year, known).alias("retained_change"),
+            total(money(this_year) - money(last_year), ~known).alias("unidentified_change"),
             total(this_year).alias("revenue"),
         )
     )
@@ -112,7 +113,7 @@ def cohort_retention(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
-def return_time_curve(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+def return_time_curve(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = None) -> DataFrame:
     """The chance that a customer is still away a given number of days after a visit.
 
     This is the Kaplan-Meier estimate: a wait that is still running on the as-of date counts for as long as it has

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF, LAPSE_MONTHS, LAPSE_START_YEAR
+from clinicmart.defaults import LAPSE_MONTHS, LAPSE_START_YEAR
 from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.dates import first_day_of, index_of_month, last_day_of, month_index, month_start
 from clinicmart.functions.money import ratio, revenue, total
+from clinicmart.operators.joins import fits_in_memory, lookup
 from clinicmart.operators.ranking import total_before
 from clinicmart.operators.retention import (
+    MonthRange,
     customer_months,
     lapse_anchors,
     lapse_periods,
@@ -24,15 +26,25 @@ from clinicmart.sources.warehouse import Warehouse
 
 
 def lapsed_clients(
-    spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = AS_OF
+    spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = None
 ) -> DataFrame:
     """For every monthly period, the previous year's enriched lines of customers who bought nothing the year after."""
-    warehouse, anchors = Warehouse(spark, source), lapse_anchors(start_year, as_of)
-    return repeat_per_lapsed_period(sales_view(warehouse, per_customer=lapses_per_customer(warehouse.lines())), anchors)
+    return lapsed_lines(Warehouse(spark, source), lapse_anchors(start_year, as_of))
+
+
+def lapsed_lines(warehouse: Warehouse, anchors: MonthRange) -> DataFrame:
+    """``lapsed_clients`` of an open warehouse. Only the lines of the years before the anchors are read in full."""
+    lapses = lapses_per_customer(warehouse.lines())
+    lines = warehouse.between(*MonthRange(anchors.first - LAPSE_MONTHS, anchors.last - 1).days).sales
+    if fits_in_memory(lapses) and not fits_in_memory(warehouse.customers):
+        # The customers who never lapse are known without a shuffle, so their lines are spared the one that follows.
+        may_lapse = F.col("customer_tk").isNull() | F.col("_lapses").isNotNull()
+        lines = lookup(lines, lapses, "customer_tk").where(may_lapse)
+    return repeat_per_lapsed_period(sales_view(warehouse, lines, per_customer=lapses), anchors)
 
 
 def lapse_period_summary(
-    spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = AS_OF
+    spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = None
 ) -> DataFrame:
     """The calendar of lapse periods, with each period's customers, lapsed customers and lapse rate.
 
@@ -74,7 +86,7 @@ def _with_lapse_range(months: DataFrame) -> DataFrame:
 
 
 def lapsed_revenue_by_clinic(
-    spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = AS_OF
+    spark: SparkSession, source: SourceLike, *, start_year: int = LAPSE_START_YEAR, as_of: DateLike | None = None
 ) -> DataFrame:
     """For each lapse period and clinic, how much of the previous year's revenue came from customers who then lapsed.
 
@@ -110,7 +122,7 @@ def lapsed_revenue_by_clinic(
     )
 
 
-def lapse_spells(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+def lapse_spells(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = None) -> DataFrame:
     """Every spell of at least twelve whole months in which a customer stayed away, and when they came back.
 
     A spell that has not ended has no ``return_date`` and is counted through the as-of month.
@@ -129,7 +141,7 @@ def lapse_spells(spark: SparkSession, source: SourceLike, *, as_of: DateLike | N
     )
 
 
-def lapsed_recall_list(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+def lapsed_recall_list(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = None) -> DataFrame:
     """Each clinic's call list of the open accounts that lapsed in the latest period, most valuable first."""
     warehouse = Warehouse(spark, source)
     anchor = latest_anchor(as_of)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date, whole_number
-from clinicmart.functions.dates import first_day_of, index_of_month
+from clinicmart.functions.dates import month_index
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.joins import lookup
 from clinicmart.sources.base import SourceLike
@@ -19,24 +18,29 @@ def overdue_patients(
     *,
     keyword: str = "vacc",
     months: int = 12,
-    as_of: DateLike | None = AS_OF,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """The animals that are overdue for a treatment repeated every so many months, by default the yearly vaccination.
 
     Each is listed with the customer who paid for the last one, the highest key if there were several, provided that
-    account is open. An animal that has missed two in a row has probably died or moved, and is left out.
+    account is open. None is left out for being long overdue: ``missed`` counts the due dates that have passed, and
+    ``last_seen`` is the animal's latest sale of any kind, so a list can be narrowed to those still likely to come.
     """
-    warehouse, today = Warehouse(spark, source), as_of_date(as_of)
-    since = first_day_of(index_of_month(today) - 2 * whole_number(months, "months", minimum=1))
-    lines = warehouse.attach(warehouse.between(since, today).customer_lines(), "product_tk", "product_name")
-    treatments = lines.where(has_keyword("product_name", keyword))
+    warehouse, today, day = Warehouse(spark, source), as_of_date(as_of), F.col("invoice_date")
+    whole_number(months, "months", minimum=1)
+    treated = has_keyword("product_name", keyword).alias("treated")
+    lines = warehouse.attach(warehouse.lines().where(day <= today), "product_tk", treated)
+    paid_for = F.col("treated") & F.col("customer_tk").isNotNull()
+    treatment = F.when(paid_for, F.struct(day.alias("last_date"), "customer_tk"))
     overdue = (
-        treatments.groupBy("patient_tk")
-        .agg(F.max(F.struct(F.col("invoice_date").alias("last_date"), "customer_tk")).alias("latest"))
-        .select("patient_tk", "latest.*", F.add_months("latest.last_date", months).alias("due_date"))
-        .where((F.col("due_date") < today) & (F.add_months("last_date", 2 * months) >= today))
+        lines.groupBy("patient_tk")
+        .agg(F.max(treatment).alias("latest"), F.max(day).alias("last_seen"))
+        .select("patient_tk", "latest.*", "last_seen", F.add_months("latest.last_date", months).alias("due_date"))
+        .where(F.col("due_date") < today)
         .join(warehouse.dimension("patient_tk", "patient_id"), "patient_tk")
     )
+    begun = F.floor((month_index(F.lit(today)) - month_index("last_date")) / months).cast("int")
+    missed = begun - (F.add_months("last_date", begun * months) >= today).cast("int")
     owners = open_accounts(warehouse).select("customer_tk", "name", "clinic_tk")
     return lookup(overdue, owners, "customer_tk", "inner", keys_from=warehouse.sales).select(
         "patient_tk",
@@ -47,4 +51,6 @@ def overdue_patients(
         "last_date",
         "due_date",
         F.datediff(F.lit(today), "due_date").alias("days_overdue"),
+        missed.alias("missed"),
+        "last_seen",
     )

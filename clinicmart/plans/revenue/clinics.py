@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicmart.defaults import AS_OF
 from clinicmart.functions.arguments import DateLike, as_of_date
 from clinicmart.functions.dates import (
     days_in_month,
@@ -120,7 +119,7 @@ def revenue_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
-def revenue_year_over_year(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = AS_OF) -> DataFrame:
+def revenue_year_over_year(spark: SparkSession, source: SourceLike, *, as_of: DateLike | None = None) -> DataFrame:
     """Each clinic's monthly revenue beside that of a year before, with its growth and moving annual total."""
     final_month = index_of_month(as_of_date(as_of))
     months = (

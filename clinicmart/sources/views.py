@@ -1,7 +1,5 @@
 """The three extracts that the dashboard takes from the warehouse."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def _further_columns(per_customer: DataFrame | None) -> list[str]:
 
 
 def sales_view(
-    warehouse: Warehouse, pick: Callable[[DataFrame], DataFrame] | None = None, per_customer: DataFrame | None = None
+    warehouse: Warehouse, lines: DataFrame | None = None, per_customer: DataFrame | None = None
 ) -> DataFrame:
     """Every sale line with all its columns, the names behind its keys, its calendar details and its totals.
 
@@ -33,21 +31,18 @@ def sales_view(
     that made the sale, which need not be the clinic's present owner.
 
     Args:
-        pick: selects the lines to keep, seeing their ``invoice_date`` and ``product_name``. It runs before the join
-            to the customers, the only one that may need a shuffle, so that only kept lines pay for it.
-        per_customer: further columns by ``customer_tk``. They ride on that same join instead of needing another.
+        lines: the sale lines to show, if not all.
+        per_customer: further columns by ``customer_tk``. They ride on the join to the customers.
     """
     warehouse.open_sales_with("invoice_date_tk", "product_tk", "practice_tk", "clinic_tk", "customer_tk")
-    lines = warehouse.attach(
-        warehouse.sales, "invoice_date_tk", F.col("date_field").alias("invoice_date"), *_MONTH_COLUMNS
-    )
-    lines = warehouse.attach(lines, "product_tk", "product_name")
-    if pick is not None:
-        lines = pick(lines)
+    lines = warehouse.sales if lines is None else lines.select(*map(quoted, warehouse.sales.columns))
     customers = warehouse.dimension("customer_tk", "customer_id", "name")
     if per_customer is not None:
         customers = customers.join(per_customer, "customer_tk", "full")
+    # Only this join may need a shuffle, so it comes before all the text that the others add.
     lines = lookup(lines, customers, "customer_tk", keys_from=warehouse.sales)
+    lines = warehouse.attach(lines, "invoice_date_tk", F.col("date_field").alias("invoice_date"), *_MONTH_COLUMNS)
+    lines = warehouse.attach(lines, "product_tk", "product_name")
     lines = warehouse.attach(lines, "practice_tk", "practice_name")
     lines = warehouse.attach(lines, "clinic_tk", "clinic_name")
     return lines.select(
@@ -82,14 +77,18 @@ def roster_view(warehouse: Warehouse) -> DataFrame:
     return roster
 
 
-def visit_view(warehouse: Warehouse, per_customer: DataFrame | None = None) -> DataFrame:
+def visit_view(
+    warehouse: Warehouse, lines: DataFrame | None = None, per_customer: DataFrame | None = None
+) -> DataFrame:
     """The sale lines whose keys all match a dimension row. The practice is the clinic's present owner.
 
     Args:
+        lines: the sale lines to choose from, if not all.
         per_customer: the only customers to keep, with further columns. It rides on the join to the customers.
     """
     warehouse.open_sales_with(*DIMENSIONS)
-    lines = warehouse.attach(warehouse.sales, "invoice_date_tk", "date_tk", "date_field", "month", "year", how="inner")
+    lines = warehouse.sales if lines is None else lines
+    lines = warehouse.attach(lines, "invoice_date_tk", "date_tk", "date_field", "month", "year", how="inner")
     lines = warehouse.attach(lines, "patient_tk", "patient_id", how="inner")
     customers = warehouse.dimension("customer_tk", "customer_id", "active")
     if per_customer is not None:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clinicmart.defaults import AS_OF_VARIABLE
 from clinicmart.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_KEY_SETTING
 from clinicmart.session import build_session
 from tests.builders import session_settings, write_awkward_warehouse, write_empty_warehouse
@@ -33,9 +34,19 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_folder() -> Path:
     """The folder that holds the sample warehouses ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_today() -> Iterator[None]:
+    """The sample warehouses end on this day."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, "2025-06-15")
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny(data_folder) -> str:
     return str(data_folder / "sf0.001")

@@ -49,6 +49,23 @@ def test_a_date_range_reaches_the_scan_of_a_large_fact_table(spark, medium, expl
 
 def test_small_dimensions_cost_no_shuffle_and_large_ones_are_not_broadcast(spark, medium, explain):
     assert "hashpartitioning" not in explain(plans.sales_enriched(spark, medium))
-    with session_settings(spark, {BROADCAST_BYTES_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled_by = re.findall(r"hashpartitioning\((\w+)", explain(plans.sales_enriched(spark, medium)))
     assert len(shuffled_by) == 2 and all(key.endswith("customer_tk") for key in shuffled_by)
+
+
+def test_lapsed_lines_are_cut_by_date_and_shuffled_without_their_text(spark, medium, explain):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(plans.lapsed_clients(spark, medium))
+    shuffled = re.search(r"(?s)Exchange hashpartitioning\(customer_tk.*?FileScan parquet \[sale_id.*?\n", plan)[0]
+    assert "In(invoice_date_tk, [20170801," in shuffled
+    assert "product_name" not in shuffled and "month_desc" not in shuffled
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("follow_up_consults", 1), ("consult_gaps", 0), ("follow_up_threshold_sweep", 0), ("revenue_overstatement", 2)],
+)
+def test_the_sales_are_not_scanned_again_and_again(spark, small, explain, name, scans):
+    """The three reports on consults have already made one scan, for the summary that they store."""
+    assert explain(getattr(plans, name)(spark, small)).count("f_sales.parquet") == scans

@@ -21,7 +21,8 @@ DEFINITIONS = sql_definitions()
 
 
 def test_a_full_refresh_publishes_every_dataset_in_place_of_the_last(spark, empty, awkward, tmp_path):
-    assert {rows for _, rows, _ in tuples(plans.full_refresh(spark, empty, output=tmp_path))} == {0}
+    nothing = tuples(plans.full_refresh(spark, empty, output=tmp_path))
+    assert {rows for _, rows, _ in nothing} == {0} and ("journals_union", 0, 11) in nothing
     report = plans.full_refresh(spark, awkward, output=tmp_path)
 
     expected = {name: run_sql(awkward, DEFINITIONS[name]) for name in DATASETS}
@@ -35,6 +36,12 @@ def test_a_full_refresh_publishes_every_dataset_in_place_of_the_last(spark, empt
     assert current_release(spark, tmp_path) == release
 
 
+def test_only_a_limited_refresh_stores_the_visit_lines_and_a_wide_limit_changes_nothing(spark, awkward):
+    whole, limited = (refresh_dashboard(spark, awkward, limit=limit).stored for limit in (None, 100_000))
+    assert whole.keys() == DATASETS.keys() == limited.keys() - {"visit_lines"}
+    assert all(bag(whole[name].rows) == bag(limited[name].rows) for name in DATASETS)
+
+
 def test_a_limited_refresh_cuts_each_extract_and_ledger(spark, tiny, awkward):
     extracts = {**EXTRACTS, "customer_roster": "SELECT * FROM d_customer ORDER BY customer_tk LIMIT 3"}
     report = plans.limited_refresh(spark, tiny, limit=150, extracts=extracts, ledger_source=awkward)
@@ -92,6 +99,19 @@ def test_the_rest_of_a_half_seen_load_is_added_once(spark, awkward, tmp_path):
     assert table.last_change()[1].count() == 0
 
 
+def test_a_load_that_shows_up_after_a_later_one_is_not_lost(spark, awkward, tmp_path):
+    warehouse = Warehouse(spark, awkward)
+    table, lapses = enriched_sales_table(spark, tmp_path / "sales"), LapseList(spark, tmp_path / "updated")
+    delayed = warehouse.sales.where("NOT (clinic_tk <=> 1 AND year(loaded_at) < 2023)")
+    for visible in (warehouse.replacing(f_sales=delayed), warehouse):
+        add_new_sales(visible, table)
+        changes = lapses.update(visible, "2025-06-15")
+    assert_same_result(table.read().drop("run_no"), run_sql(awkward, DEFINITIONS["sales_enriched"]))
+    assert changes.count() > 0
+    fresh = LapseList(spark, tmp_path / "fresh").update(warehouse, "2025-06-15")
+    assert bag(lapses.lapses.read()) == bag(fresh.drop("change"))
+
+
 def test_the_updated_lapse_list_equals_a_fresh_one_and_then_stays(spark, awkward, tmp_path):
     plans.incremental_lapse_refresh(spark, awkward, output=tmp_path / "updated")
     fresh = LapseList(spark, tmp_path / "fresh")
@@ -117,17 +137,18 @@ def test_corrections_may_be_merged_twice_and_out_of_order(spark, awkward, tmp_pa
     for years in ("> 2022", "<= 2020", "BETWEEN 2019 AND 2023"):
         stored.merge(sales.where(f"year(loaded_at) {years}"))
     assert_same_result(stored.lines.read(), run_sql(awkward, DEFINITIONS["sales_correction_upsert"]))
-    assert bag(stored.quarantine.read()) == bag(sales.where("sale_id IS NULL").groupBy(sales.columns).count())
+    quarantined = stored.quarantine.read().select("line.*", "copies")
+    assert bag(quarantined) == bag(sales.where("sale_id IS NULL").groupBy(sales.columns).count())
 
 
-def test_a_merge_rewrites_only_the_range_of_a_reloaded_sale(spark, tmp_path):
+def test_a_correction_writes_only_itself(spark, tmp_path):
     schema, stored = "sale_id bigint, visit_id bigint, loaded_at timestamp_ntz", CurrentSales(spark, tmp_path)
-    stored.merge(frame(spark, schema, [(1, 1, "2024-01-01"), (900_000, None, "2024-01-01")]))
-    untouched = stored.lines.read(["0"]).inputFiles()
-    stored.merge(frame(spark, schema, [(1, 2, "2024-01-02"), (900_000, None, "2024-01-02")]))
-    lines = stored.lines.read()
-    assert set() < set(untouched) < set(lines.inputFiles())
-    assert sorted(tuples(lines.select("sale_id", F.day("loaded_at")))) == [(1, 1), (1, 2), (900_000, 2)]
+    stored.merge(frame(spark, schema, [(10**12 + sale, None, "2024-01-01") for sale in range(1_000)]))
+    untouched = stored.lines.read().inputFiles()
+    stored.merge(frame(spark, schema, [(10**12 + 5, None, "2024-01-02")]))
+    assert [rows.count() for rows in stored.lines.last_change()] == [0, 1]
+    assert set(untouched) < set(stored.lines.read().inputFiles())
+    assert bag(stored.lines.read().select(F.day("loaded_at"))) == Counter({(1,): 999, (2,): 1})
 
 
 def test_a_ledger_with_new_columns_can_join_later(spark, awkward, tmp_path):

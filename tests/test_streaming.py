@@ -13,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clinicmart import Warehouse, plans, streaming
-from clinicmart.defaults import AS_OF, LEDGERS
+from clinicmart.defaults import AS_OF_VARIABLE, LEDGERS
 from clinicmart.functions.money import revenue, total
 from clinicmart.sources.ledgers import current_journal_lines, label_and_stack, read_ledgers
-from tests.builders import stopping_before_commit, write_tables
+from tests.builders import frame, stopping_before_commit, write_tables
 from tests.compare import bag
 
 
@@ -57,8 +57,8 @@ SALES_JOBS = {
     "daily": (streaming.DailyRevenueStream, {}, daily_revenue, 4),
     "follow-up": (streaming.FollowUpStream, {}, follow_up_days, 2),
     "dental": (streaming.DentalAfterConsultStream, {}, plans.dental_after_consult, 4),
-    "active": (streaming.ActiveCustomersStream, {"as_of": AS_OF}, active_months, 2),
-    "lapse": (streaming.LapseWatchStream, {"as_of": AS_OF}, customer_status, 2),
+    "active": (streaming.ActiveCustomersStream, {"as_of": "2025-06-15"}, active_months, 2),
+    "lapse": (streaming.LapseWatchStream, {"as_of": "2025-06-15"}, customer_status, 2),
 }
 
 
@@ -100,7 +100,7 @@ def test_a_late_sale_changes_the_verdicts_of_later_quarters(spark, tmp_path):
     }
     warehouse = Warehouse(spark, write_tables(tmp_path, tables))
     follow_ups = streaming.FollowUpStream(warehouse, tmp_path / "follow-ups")
-    active = streaming.ActiveCustomersStream(warehouse, tmp_path / "active", as_of=AS_OF)
+    active = streaming.ActiveCustomersStream(warehouse, tmp_path / "active")
     for batch_id, arrived in enumerate(["< 3", "= 3", "= 4"]):
         for job in (follow_ups, active):
             job.apply(warehouse.sales.where(f"invoice_date_tk {arrived}"), batch_id)
@@ -127,7 +127,8 @@ def test_a_running_stream_takes_up_a_file_with_an_old_timestamp(spark, awkward,
     assert job.result().count() == recent.num_rows + restored.num_rows
 
 
-def test_a_lapse_watch_without_a_date_follows_the_clock(spark, tmp_path):
+def test_a_lapse_watch_without_a_date_follows_the_clock(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
     days = [date.today() + timedelta(days=offset) for offset in (-400, -300, 60)]
     tables = {
         "d_date": [{"date_tk": key, "date_field": day} for key, day in enumerate(days)],
@@ -137,6 +138,20 @@ def test_a_lapse_watch_without_a_date_follows_the_clock(spark, tmp_path):
     watch = streaming.LapseWatchStream(Warehouse(spark, folder), tmp_path / "out")
     status = watch.catch_up(streaming.arriving_files(spark, f"{folder}/f_sales.parquet"))
     assert bag(status.select("customer_tk", "lapsed")) == Counter([(0, True), (1, False)])
+    monkeypatch.setenv(AS_OF_VARIABLE, str(days[2] + timedelta(days=40)))
+    assert bag(watch.result().select("customer_tk", "lapsed")) == Counter([(0, True), (1, True), (2, False)])
+
+
+def test_many_batches_leave_few_folders_and_no_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clinicmart.storage.tables.CROWDED_FOLDERS", 3)
+    job, scratch = streaming.JournalBalancesStream(spark, tmp_path / "out"), tmp_path / "scratch"
+    schema = "ledger string, journal_line_id bigint, account_code string, amount decimal(12,2), synced_at timestamp_ntz"
+    monkeypatch.setattr("clinicmart.storage.scratch.shared_folder", lambda spark: str(scratch))
+    for night in range(1, 8):
+        job.apply(frame(spark, schema, [("a", 10**12 + night % 3, "100", night, f"2024-01-0{night}")]), night)
+    assert list(scratch.iterdir()) == []
+    assert len({Path(file).parent for file in job.table.read().inputFiles()}) <= 3
+    assert bag(job.result()) == Counter([("a", "100", 3, 5 + 6 + 7)])
 
 
 def test_a_batch_that_is_offered_again_is_not_applied_again(spark, awkward, tmp_path):
