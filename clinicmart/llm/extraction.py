@@ -5,7 +5,9 @@ container's points are discounted by the share of its text that lies in links. T
 with those of its siblings that continue it.
 """
 
+import math
 from collections import Counter
+from itertools import compress, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,14 +16,21 @@ from clinicmart.llm.batches import over_texts
 from clinicmart.llm.html_tree import HEADINGS, Block, Element, parse
 
 # Elements that are paragraphs or parts of the flow of text. Their points go to the container around them.
-_FLOW = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre ul".split())
+_FLOW = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre ul".split()
+)
 # The share of a paragraph's points that its container gets, that container's parent, and so on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
-_PROMISING_FACTOR = 1.5
+# What a container's score is multiplied by for a promising name, for being an article element, and for holding the
+# first paragraph after the headline.
+_NAME_FACTOR, _ARTICLE_FACTOR, _LEAD_FACTOR = 1.5, 2, 2
+# A sibling needs this share of the best container's points and, unless it is styled the same, this many points.
 _SIBLING_SHARE = 0.2
+_SIBLING_POINTS = 10
 _MOST_LINK_DENSITY = 0.5
+_MOST_PARAGRAPH_LINK_DENSITY = 0.8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -67,7 +76,7 @@ def _subtree_sums(elements: list[Element], blocks: list[Block], amounts: list[fl
 
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop the blocks in furniture. Of an article's own header only the headings stay."""
+    """Drop the blocks in furniture. Of an article's own header only headings and long paragraphs stay."""
     chars = _subtree_sums(elements, blocks, [len(block.text) for block in blocks])
     around_landmark = {element for element in elements if element.tag in ("h1", "main")}
     for element in reversed(elements):
@@ -85,11 +94,27 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
             in_article.add(element)
         if element.tag == "header" or element.parent in in_header:
             in_header.add(element)
-    return [
-        block
-        for block in blocks
-        if block.element not in dropped and (block.element not in in_header or block.element.tag in HEADINGS)
-    ]
+
+    def is_byline(block: Block) -> bool:
+        return block.element in in_header and block.element.tag not in HEADINGS and not _is_long(block)
+
+    return [block for block in blocks if block.element not in dropped and not is_byline(block)]
+
+
+def _is_long(block: Block) -> bool:
+    return len(block.text) - block.link_chars >= _LONG_PARAGRAPH_CHARS
+
+
+def _containers(elements: list[Element], blocks: list[Block]) -> dict[Element, Element]:
+    """For each element, the one that its text scores for. An inner ``div`` with a single run of text is a paragraph."""
+    contents = Counter(block.element for block in blocks)
+    parents = {element.parent for element in elements}
+    container_of = {}
+    for element in elements:
+        bare = element.tag == "div" and contents[element] == 1 and element not in parents and not element.promising
+        flows = element.tag in _FLOW or bare and element.parent.tag not in ("root", "html", "body")
+        container_of[element] = container_of[element.parent] if flows else element
+    return container_of
 
 
 class _ScoredTree:
@@ -100,9 +125,10 @@ class _ScoredTree:
         self.points: Counter[Element] = Counter()
         self.own_points: Counter[Element] = Counter()
 
-        container_of = {}
-        for element in elements:
-            container_of[element] = container_of[element.parent] if element.tag in _FLOW else element
+        container_of = _containers(elements, blocks)
+        after_headline = dropwhile(lambda block: block.element.tag != "h1", blocks)
+        leads = (block for block in after_headline if block.element.tag not in HEADINGS and _is_long(block))
+        self.lead = next((container_of[block.element] for block in leads), None)
         for block in blocks:
             points, ancestor = _points(block.text), container_of[block.element]
             self.own_points[ancestor] += points
@@ -115,15 +141,18 @@ class _ScoredTree:
         return self.link_chars[element] / max(self.chars[element], 1)
 
     def score(self, element: Element) -> float:
-        return self.points[element] * (1 - self.link_density(element)) * (_PROMISING_FACTOR if element.promising else 1)
+        signs = (element.promising, element.tag == "article", element is self.lead)
+        factor = math.prod(compress((_NAME_FACTOR, _ARTICLE_FACTOR, _LEAD_FACTOR), signs))
+        return factor * self.points[element] * (1 - self.link_density(element))
 
     def is_link_list(self, element: Element) -> bool:
         """Whether an element is navigation. A heading, list item or table cell is judged with what it is part of."""
         if element.tag in HEADINGS or element.tag in ("li", "td", "th", "tr"):
             return False
-        unlinked = self.chars[element] - self.link_chars[element]
-        is_prose = element.tag == "p" and unlinked >= _FULL_PARAGRAPH_CHARS
-        return not is_prose and self.link_density(element) > _MOST_LINK_DENSITY
+        if element.tag == "p":
+            is_linked_phrase = self.chars[element] < _FULL_PARAGRAPH_CHARS
+            return not is_linked_phrase and self.link_density(element) > _MOST_PARAGRAPH_LINK_DENSITY
+        return self.link_density(element) > _MOST_LINK_DENSITY
 
     def best_with_siblings(self) -> set[Element]:
         best = max(self.elements, key=self.score)
@@ -153,7 +182,7 @@ class _ScoredTree:
             return alike and self.score(sibling) >= needed
         if sibling.tag in _FLOW:
             return sibling.tag in HEADINGS or self.chars[sibling] >= _LONG_PARAGRAPH_CHARS
-        if alike:
-            return bool(best.classes) or best.tag == "section" or self.score(sibling) >= needed
+        if alike and (best.classes or best.tag == "section"):
+            return best.promising or self.score(sibling) >= needed
         # A thread of comments wraps each of them, and so has no paragraphs of its own.
-        return self.own_points[sibling] * (1 - self.link_density(sibling)) >= needed
+        return self.own_points[sibling] * (1 - self.link_density(sibling)) >= max(needed, _SIBLING_POINTS)

@@ -112,7 +112,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(self._open[-1][1].tag)
         if tag in _VOID:
             if tag not in _INLINE:
-                self._pieces.append(" ")
+                self.end_block()
             return
         _, around, in_link, hidden = self._open[-1]
         element = _describe(tag, around, attrs)

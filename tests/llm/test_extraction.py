@@ -13,24 +13,38 @@ from tests.llm.corpora import documents, records, with_clashes
 
 ONE = "The kettle, which had been on since dawn, finally boiled, and the cook, relieved, poured the tea for all."
 TWO = "Nobody drank it, because the cups, as it turned out, had been lent to a neighbour, who had moved away."
-REMARK = "I disagree, strongly, with all of this, and I will say so, at length, again, and again, until I am heard. " * 3
+REMARK = "I disagree, strongly, with all of this, and I will say so, at length, again, and again, until heard. " * 3
 LINKS = "".join(f'<li><a href="/{place}">Another story, number {place}, worth reading</a></li>' for place in range(9))
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+FRAGMENTS = "< > </ <![ <!-- --> &# ; p li td tr a div form svg script <p> <li> <td> <b> x".split()
 
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><footer>{REMARK}</footer>",
-    "class names": f'<div class="cookieNotice"><p>{REMARK}</p></div><div id="a">{BODY}</div><div class="side-bar">{REMARK}',
+    "class names": (
+        f'<div class="cookieNotice"><p>{REMARK}</p></div><div id="a">{BODY}</div><div class="side-bar">{REMARK}'
+    ),
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>All rights reserved</div>",
     "longer comments": f'<div class="post">{BODY}</div><section id="comments">{f"<article><p>{REMARK}</article>" * 9}',
-    "unnamed comments": f'<div class="a">{BODY}</div><div class="b">{"<div><p>Well said, I think so too.</p></div>" * 4}',
-    "split by an advert": f'<div class="c"><p>{ONE}</p></div><div class="ad">{REMARK}</div><div class="c"><p>{TWO}</p></div>',
-    "sections": f"<article><section><div><p>{ONE}</p></div></section><section><div><p>{TWO}</p></div></section></article>",
-    "furniture inside": f"<article><p>{ONE}<aside>{REMARK}</aside><form><p>{REMARK}</form><p>{TWO}<ul>{LINKS}</ul></article>",
+    "unnamed comments": (
+        f'<div class="a">{BODY}</div><div class="b">{"<div><p>Well said, I think so too.</p></div>" * 4}'
+    ),
+    "split by an advert": (
+        f'<div class="c"><p>{ONE}</p></div><div class="ad">{REMARK}</div><div class="c"><p>{TWO}</p></div>'
+    ),
+    "sections": (
+        f"<article><section><div><p>{ONE}</p></div></section><section><div><p>{TWO}</p></div></section></article>"
+    ),
+    "furniture inside": (
+        f"<article><p>{ONE}<aside>{REMARK}</aside><form><p>{REMARK}</form><p>{TWO}<ul>{LINKS}</ul></article>"
+    ),
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>",
     "hidden": f'<div><p>{ONE}<span hidden>{REMARK}</span></p><p style="display: none">{REMARK}</p><p>{TWO}</p></div>',
-    "scripts": f'<title>T</title><div><p>{ONE}<script>a="</p>"</script></p><!-- <p>x</p> --><style>p{{}}</style><p>{TWO}',
+    "scripts": (
+        f'<title>T</title><div><p>{ONE}<script>a="</p>"</script></p><!-- <p>x</p> --><style>p{{}}</style><p>{TWO}'
+    ),
     "unclosed": f"<div><p><b>{ONE}<br><p><i>{TWO}</b></div></span></p>",
     "page state": f'<body class="comments-open"><div class="layout has-sidebar"><div>{BODY}</div></div>',
+    "unnamed notice": f"<div><p>We use cookies, sadly, to count you.</p></div><div>{BODY}</div>",
     "no markup": f"{ONE}\n\n{TWO}",
 }
 
@@ -49,7 +63,18 @@ def test_short_blocks_headings_lists_and_links_in_prose_stay():
 
 
 def test_references_are_decoded_once_and_inline_tags_add_no_space():
-    assert main_text("<p> un<b>bro</b>ken &amp;lt; &#233;&#x1F43E; &lt;p&gt;\n\t end </p>") == "unbroken &lt; é🐾 <p> end"
+    page = "<p> un<b>bro</b>ken &amp;lt; &#233;&#x1F43E; &lt;p&gt;\n\t end </p>"
+    assert main_text(page) == "unbroken &lt; é🐾 <p> end"
+
+
+def test_paragraphs_may_be_divisions_of_very_different_lengths():
+    page = f"<div>Menu</div><div><div>Yes.</div><div>{REMARK}</div><div>No.</div></div>"
+    assert main_text(page) == f"Yes. {REMARK}No."
+
+
+def test_the_text_under_the_headline_beats_a_longer_unnamed_thread():
+    thread = f"<div><b>Someone</b><p>{ONE}</p></div>" * 5
+    assert main_text(f'<div class="a"><h1>Tea</h1>{BODY}</div><div class="b">{thread}</div>') == f"Tea {ONE} {TWO}"
 
 
 def test_link_density_outweighs_points():
@@ -57,7 +82,7 @@ def test_link_density_outweighs_points():
     assert main_text(f'{teasers}<div class="x">{BODY}</div>') == f"{ONE} {TWO}"
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- --> &# ; p li td tr a div form svg script <p> <li> <td> <b> x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(max_examples=500, deadline=None, database=None)
 def test_any_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
@@ -68,7 +93,8 @@ def test_odd_pages(spark):
     pages = [None, "", f"<nav>{LINKS}</nav>", "<div>" * 20_000 + ONE, BODY * 10_000, BODY, BODY]
     rows = with_clashes(documents(spark, ["replaced"] * 7, [None, 1, 2, 3, 4, 5, 5], html=pages))
     both = f"{ONE} {TWO}"
-    assert [row["text"] for row in records(extract_main_text(rows))] == ["", "", ONE, " ".join([both] * 10_000), both, both, ""]
+    found = [row["text"] for row in records(extract_main_text(rows))]
+    assert found == ["", "", ONE, " ".join([both] * 10_000), both, both, ""]
     assert extract_main_text(rows.limit(0)).collect() == []
 
 
