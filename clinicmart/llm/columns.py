@@ -1,6 +1,7 @@
 """Adding an operator's results to rows whose other columns may have any names."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def text_key() -> Column:
     return F.unhex(F.md5(text_or_empty()))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where it is used inside a loop over an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     holder = f"_{uuid.uuid4().hex}"
@@ -33,4 +39,5 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left")
     added = [name for name in findings.columns if name != "key"] if how in ("left", "inner") else []
     slots = {f"_column{place}": name for place, name in enumerate(rows.columns)}
     joined = lookup(rows.select("*", key).toDF(*slots, "key"), findings, "key", how)
-    return joined.select(*(F.col(slot).alias(name) for slot, name in slots.items() if name.lower() not in added), *added)
+    own = (F.col(slot).alias(name) for slot, name in slots.items() if name.lower() not in added)
+    return joined.select(*own, *added)

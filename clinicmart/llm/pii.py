@@ -6,14 +6,13 @@ form a graph that is scored in rounds: a pattern is trusted if most of its insta
 its patterns are. So "reach me at" is learned from e-mail addresses, and then finds a handle that no rule describes.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicmart.llm.columns import attach, text_key, text_or_empty
+from clinicmart.llm.columns import attach, let, text_key, text_or_empty
 from clinicmart.operators.joins import lookup
 from clinicmart.storage.scratch import materialize
 
@@ -125,12 +124,7 @@ def redact(text: Column, spans: Column) -> Column:
 
         return F.array_join(F.zip_with(spans, ends, up_to), "")
 
-    return F.when(F.size(spans) > 0, _let(F.split(text, ""), rewrite)).otherwise(text)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, also where it is used inside a loop over an array."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(F.size(spans) > 0, let(F.split(text, ""), rewrite)).otherwise(text)
 
 
 def _span(start: Column, end: Column, kind: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm.batches import over_texts, record
-from clinicmart.llm.columns import text_or_empty, with_fields
+from clinicmart.llm.columns import let, text_or_empty, with_fields
 from clinicmart.llm.words import AS_WRITTEN, SHINGLE_WORDS, Lists, Words, windows
 
 LEAST_WORDS = 10
@@ -29,17 +29,20 @@ class Band(NamedTuple):
     highest: float
 
 
-# Short texts cannot earn back the frame and its tables, so both limits fall with length. The lower limits leave room
-# for scripts of two or three bytes a letter; from two kilobytes on, the upper ones lie below Base64.
+# Short texts cannot earn back the frame and its tables, so both limits fall with length. From 256 bytes on, the upper
+# ones lie below the ratio of Base64.
 PROSE_BANDS = (
-    Band(16, 0.60, 1.70),
-    Band(64, 0.48, 1.30),
-    Band(256, 0.36, 1.06),
-    Band(1_024, 0.28, 0.82),
-    Band(2_048, 0.24, 0.75),
-    Band(8_192, 0.19, 0.68),
-    Band(65_536, 0.14, 0.60),
+    Band(16, 0.75, 1.70),
+    Band(64, 0.58, 1.25),
+    Band(256, 0.42, 0.90),
+    Band(1_024, 0.33, 0.72),
+    Band(2_048, 0.29, 0.66),
+    Band(8_192, 0.24, 0.58),
+    Band(65_536, 0.19, 0.53),
 )
+# Scripts of several bytes a letter compress better (Hindi) or worse (Chinese). Their bands widen by these factors times
+# the share of bytes that only continue a letter.
+_WIDER_BELOW, _WIDER_ABOVE = 0.5, 0.25
 
 
 def judge_quality(
@@ -71,9 +74,11 @@ def judge_quality(
         "ratio double, chunk_ratios array<double>",
     )
     n_words, ratio, chunks = F.col("n_words"), F.col("ratio"), F.col("chunk_ratios")
-    lowest, highest = _limits(bands, F.octet_length(text_or_empty()))
-    chunk_limits = _limits(bands, F.lit(chunk_bytes))
-    odd_chunks = F.size(F.filter(chunks, lambda chunk: ~chunk.between(*chunk_limits)))
+    n_bytes = F.octet_length(text_or_empty())
+    continuing = 1 - F.try_divide(F.length(text_or_empty()), n_bytes)
+    lowest, highest = _limits(bands, n_bytes, continuing)
+    chunk_band = F.array(*_limits(bands, F.lit(chunk_bytes), continuing))
+    odd_chunks = F.size(let(chunk_band, lambda band: F.filter(chunks, lambda chunk: ~chunk.between(band[0], band[1]))))
     too_short = n_words < LEAST_WORDS
     repeats_words = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * n_words
     reason = (
@@ -87,7 +92,7 @@ def judge_quality(
     return judged.withColumn("kept", F.col("reason").isNull())
 
 
-def _limits(bands: Sequence[Band], n_bytes: Column) -> tuple[Column, Column]:
+def _limits(bands: Sequence[Band], n_bytes: Column, continuing: Column) -> tuple[Column, Column]:
     """The band at a length, interpolated over the logarithm of the length."""
     bands = sorted(bands)
     lowest, highest = F.lit(bands[0].lowest), F.lit(bands[0].highest)
@@ -96,7 +101,7 @@ def _limits(bands: Sequence[Band], n_bytes: Column) -> tuple[Column, Column]:
         progress = F.log(longer.n_bytes / shorter.n_bytes, within / shorter.n_bytes)
         lowest += progress * (longer.lowest - shorter.lowest)
         highest += progress * (longer.highest - shorter.highest)
-    return lowest, highest
+    return lowest * (1 - _WIDER_BELOW * continuing), highest * (1 + _WIDER_ABOVE * continuing)
 
 
 def _compression_ratios(texts: list[bytes], chunk_bytes: int) -> dict[str, pa.Array]:

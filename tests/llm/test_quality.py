@@ -31,7 +31,8 @@ def noise(rng: random.Random, words: int) -> str:
 
 def template(lines: int) -> str:
     """Nearly the same line again and again, but never five words in a row."""
-    return "\n".join(f"unbeatable_bargains_every_single_day click_here_to_subscribe_now {line}" for line in range(lines))
+    slogan = "unbeatable_bargains_every_single_day click_here_to_subscribe_now"
+    return "\n".join(f"{slogan} {line}" for line in range(lines))
 
 
 def test_statistics_match_brute_force(spark):
@@ -61,6 +62,12 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
     assert [(row["reason"], row["kept"]) for row in rows] == [(reason, reason is None) for reason in reasons.values()]
 
 
+def test_prose_in_wide_scripts_is_kept(spark):
+    text = prose(random.Random(4), 3_000)
+    texts = [text.translate({letter: first + letter - 97 for letter in range(97, 123)}) for first in (0x430, 0x915)]
+    assert [row["reason"] for row in records(judge_quality(documents(spark, texts)))] == [None, None]
+
+
 def test_limits_depend_on_length(spark):
     rng = random.Random(3)
     texts = [prose(rng, 30), prose(rng, 5_000)]
