@@ -25,7 +25,7 @@ from clinicmart.llm.columns import attach, text_key
 from clinicmart.llm.words import GOLDEN, SHINGLE_WORDS, Lists, scramble, shingle_sets
 from clinicmart.operators.components import connected_components
 from clinicmart.operators.joins import lookup
-from clinicmart.storage.scratch import materialize
+from clinicmart.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -88,13 +88,15 @@ def near_duplicate_groups(documents: DataFrame, method: MinMaxHash = MinMaxHash(
     repeated rows get the same result; a null id names a component only if that has no other id. Other columns are
     ignored.
     """
-    return _groups(documents, method).drop("text_key")
+    with scratch_scope() as keep:
+        return keep(_groups(documents, method).drop("text_key"), "groups")
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows with the same id and text, one stays."""
-    verdicts = _groups(documents, method).groupBy(F.struct("doc_id", "text_key").alias("key"), "kept").count()
-    surplus = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "surplus")
+    with scratch_scope() as keep:
+        verdicts = _groups(documents, method).groupBy(F.struct("doc_id", "text_key").alias("key"), "kept").count()
+        surplus = keep(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "surplus")
     key = F.struct("doc_id", text_key().alias("text_key"))
     single = attach(documents, key, surplus, "left_anti")
     if surplus.where("kept").isEmpty():
@@ -109,8 +111,9 @@ def _groups(documents: DataFrame, method: MinMaxHash) -> DataFrame:
     signed = materialize(signed, "signatures")
     nodes = materialize(
         signed.where(F.col("n_shingles") > 0)
-        .groupBy("set_key", F.col("n_shingles").alias("size"))
-        .agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("buckets").alias("buckets"))
+        .groupBy("set_key", "n_shingles")
+        .agg(F.min("doc_id"), F.min("text_key"), F.first("buckets"))
+        .toDF("set_key", "size", "first_id", "text_key", "buckets")
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )

@@ -56,7 +56,7 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the token ids of all documents into pieces, and lay the pieces end to end in sequences.
 
-    Returns one row per piece: ``doc_id``, ``copy``, ``start`` and ``length`` (within the document's ``doc_tokens`` ids),
+    Returns one row per piece: ``doc_id``, ``copy``, ``start`` and ``length`` (within the document's ``doc_tokens``),
     ``sequence_id``, ``offset`` (in the sequence), ``score`` (BM25 against the seed; null for a seed) and ``token_ids``
     (little-endian unsigned 32-bit numbers). Every sequence is full but the last of each task.
 
@@ -82,11 +82,10 @@ def pack_documents(
         packer = _Packer(path, statistics.value, packing)
         return map(packer.pack, _shards(batches, packing.shard_bytes * 5 // 4))
 
-    id_type = documents.select("doc_id").schema[0].dataType.simpleString()
-    schema = f"doc_id {id_type}, {', '.join(f'`{name}` long' for name in _PIECE_COLUMNS)}, score double, token_ids binary"
-    return routed.repartitionById(tasks, "task").sortWithinPartitions("topic", "doc_id", "text_hash").mapInArrow(
-        pack, schema
-    )
+    figures = ", ".join(f"`{name}` long" for name in _PIECE_COLUMNS)
+    schema = f"doc_id {routed.schema[0].dataType.simpleString()}, {figures}, score double, token_ids binary"
+    in_order = routed.repartitionById(tasks, "task").sortWithinPartitions("topic", "doc_id", "text_hash")
+    return in_order.mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -154,8 +153,8 @@ class _Packer:
         self._tokens_placed = bounds[-1]
 
         stream = np.concatenate([ids[each] for each in order.tolist()]).astype("<u4", copy=False)
-        byte_cuts = (4 * (cuts - cuts[0])).astype(np.int32)
-        token_ids = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(byte_cuts), pa.py_buffer(stream)])
+        byte_cuts = pa.py_buffer((4 * (cuts - cuts[0])).astype(np.int32))
+        token_ids = pa.Array.from_buffers(pa.binary(), len(start), [None, byte_cuts, pa.py_buffer(stream)])
         sequence_id = shard["task"][0].as_py() << _SEQUENCE_BITS | sequence
         figures = (self._copies(shard)[document], start, np.diff(cuts), sizes[document], sequence_id, offset)
         return pa.record_batch(

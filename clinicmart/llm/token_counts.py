@@ -1,8 +1,8 @@
 """Exact token counts from a finite-state transducer, run data-parallel (Mytkowicz and others, ASPLOS 2014).
 
 Texts are cut into chunks of fixed length, without regard for words, and all chunks of a batch are read side by side. A
-chunk yields a state map: for each state in which it may be entered, the state in which it is left and the tokens emitted
-on the way. Maps compose associatively, so a prefix scan gives the running count at the end of every chunk.
+chunk yields a state map: for each state in which it may be entered, the state in which it is left and the tokens
+emitted on the way. Maps compose associatively, so a prefix scan gives the running count at the end of every chunk.
 """
 
 import functools

@@ -8,6 +8,7 @@ The model is a logistic regression on words and word beginnings. No weight of a
 cannot cancel abuse, however many surround it.
 """
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from clinicmart.llm.batches import over_texts, record, ship_library, slices, utf
 from clinicmart.llm.counterfactuals import IDENTITY_TERMS, IdentityTerms, Swapper
 from clinicmart.llm.words import BARE_TERMS, LOW_BYTES, Lists, Words, first_of_equals, scramble
 from clinicmart.operators.joins import lookup
-from clinicmart.storage.scratch import materialize
+from clinicmart.storage.scratch import materialize, scratch_scope
 
 _STEM_BYTES = range(3, 9)
 _FILTER_BITS = 18
@@ -90,11 +91,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     if min(training.most_examples, training.most_features) < 1:
         raise ValueError("most_examples and most_features must be positive")
     ship_library(documents.sparkSession)
-    examples = _examples(documents, labels, training.most_examples)
-    features, strengths = _telling_features(examples, training.most_features)
-    rows = examples.select("lot", "toxic", _counted(features).alias("counts")).select("lot", "toxic", "counts.*")
-    rows = rows.toArrow().sort_by("lot").combine_chunks()
-    penalty = training.pairing * _pairing_matrix(examples, features, training.identity_terms)
+    with scratch_scope():
+        examples = _examples(documents, labels, training.most_examples)
+        features, strengths = _telling_features(examples, training.most_features)
+        rows = examples.select("lot", "toxic", _counted(features).alias("counts")).select("lot", "toxic", "counts.*")
+        rows = rows.toArrow().sort_by("lot").combine_chunks()
+        penalty = training.pairing * _pairing_matrix(examples, features, training.identity_terms)
     weights, length_weight, intercept = _fit(rows, strengths, penalty, training)
     return ToxicityModel(features[weights > 0], weights[weights > 0], length_weight, intercept)
 
@@ -199,8 +201,8 @@ def _pairing_matrix(examples: DataFrame, features: np.ndarray, terms: IdentityTe
                 counts = _FeatureCounts([sentence.encode(), twin.encode()], features)
                 signs = np.repeat([1, -1], np.diff(counts.bounds))
                 change = np.bincount(counts.columns, signs * counts.values)
-                changed = np.flatnonzero(change).tolist()
-                sums.update({(one, other): weight * change[one] * change[other] for one in changed for other in changed})
+                for one, other in itertools.product(np.flatnonzero(change).tolist(), repeat=2):
+                    sums[one, other] += weight * change[one] * change[other]
         if sums:
             yield pa.record_batch([*map(list, zip(*sums)), list(sums.values())], names=["one", "other", "product"])
 
@@ -216,7 +218,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits.clip(-30, 30)))
 
 
-def _fit(rows: pa.Table, strengths: np.ndarray, penalty: np.ndarray, training: Training) -> tuple[np.ndarray, float, float]:
+def _fit(
+    rows: pa.Table, strengths: np.ndarray, penalty: np.ndarray, training: Training
+) -> tuple[np.ndarray, float, float]:
     """Minimise the penalised log loss by Newton steps on one weight at a time. Strong features are penalised less."""
     weights, length_weight, intercept = np.zeros(len(strengths)), 0.0, -1.0
     if not rows:

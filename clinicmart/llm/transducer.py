@@ -18,7 +18,7 @@ from clinicmart.llm.words import GOLDEN
 
 START = 0
 
-# What the text read so far ends in. The other modes are beginnings of contractions, held back until their fate is known.
+# What the text read so far ends in. The other modes are beginnings of contractions, whose fate is still open.
 _BETWEEN, _LETTERS, _OTHERS, _NUMBER = "between", "letters", "others", "number"
 _HELD = sorted({contraction[:end] for contraction in CONTRACTIONS for end in range(1, len(contraction))})
 _MODES = (_BETWEEN, _LETTERS, _OTHERS, *_HELD)

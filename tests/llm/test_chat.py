@@ -12,7 +12,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def rotated(spark, turns: list[tuple], **options) -> list[dict]:
-    return records(rotate_perspectives(with_clashes(frame(spark, TURNS, turns)), **options), "conv_id", "part", "assistant")
+    views = rotate_perspectives(with_clashes(frame(spark, TURNS, turns)), **options)
+    return records(views, "conv_id", "part", "assistant")
 
 
 def masked(row: dict) -> list[str]:
@@ -20,9 +21,10 @@ def masked(row: dict) -> list[str]:
 
 
 def test_each_of_three_participants_is_the_assistant_once(spark):
-    turns = [(1, 3, "cy", "Me too"), (1, 1, "al", "Tea? 🐾"), (1, 0, "system", "Be brief"), (1, 2, "bo", "Yes"), (1, 4, "al", "Good")]
-    rows = rotated(spark, turns)
-    assert {row["assistant"]: masked(row) for row in rows} == {"al": ["Tea? 🐾", "Good"], "bo": ["Yes"], "cy": ["Me too"]}
+    turns = [(1, 3, "cy", "Me too"), (1, 1, "al", "Tea? 🐾"), (1, 0, "system", "Be brief"), (1, 2, "bo", "Yes")]
+    rows = rotated(spark, [*turns, (1, 4, "al", "Good")])
+    said = {row["assistant"]: masked(row) for row in rows}
+    assert said == {"al": ["Tea? 🐾", "Good"], "bo": ["Yes"], "cy": ["Me too"]}
     assert rows[1]["text"] == (
         "<|im_start|>system\nBe brief<|im_end|>\n<|im_start|>user name=al\nTea? 🐾<|im_end|>\n"
         "<|im_start|>assistant\nYes<|im_end|>\n<|im_start|>user name=cy\nMe too<|im_end|>\n"

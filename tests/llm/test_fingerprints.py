@@ -15,7 +15,7 @@ def compared(spark, pairs: list[tuple]) -> list[dict]:
     rows = documents(spark, [one for one, _ in pairs], other=[other for _, other in pairs])
     rows = rows.select("doc_id", sketch("text").alias("one"), sketch("other").alias("other"))
     one, other = F.col("one"), F.col("other")
-    return records(rows.select("doc_id", resemblance(one, other).alias("alike"), containment(one, other).alias("within")))
+    return records(rows.withColumns({"alike": resemblance(one, other), "within": containment(one, other)}))
 
 
 def test_short_texts_are_compared_exactly(spark):
@@ -39,7 +39,8 @@ def test_estimates_for_long_texts_are_close_and_unbiased(spark):
 
 def test_distinct_counts_are_exact_below_k_and_unbiased_above(spark):
     rng = random.Random(2)
-    texts = [*ODD_TEXTS, "a b c " * 50_000, prose(rng, 131), prose(rng, 300_000)] + [prose(rng, 2_000) for _ in range(99)]
+    texts = [*ODD_TEXTS, "a b c " * 50_000, prose(rng, 131), prose(rng, 300_000)]
+    texts += [prose(rng, 2_000) for _ in range(99)]
     ratios = []
     for text, row in zip(texts, records(fingerprint_documents(with_clashes(documents(spark, texts)))), strict=True):
         exact = len(shingles_of(text))

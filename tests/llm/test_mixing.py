@@ -66,7 +66,8 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     corpus = with_clashes(documents(spark, texts, ids, source=["a"] * (len(texts) - 3) + [None, None, "blank"]))
     planned = records(plan_mix(corpus, (1,), budget=1.5))
     assert len(planned) == len(texts) and all(row["size"] == len(words_of(row["text"])) for row in planned)
-    assert [(row["source_size"], row["copies"]) for row in planned if row["doc_id"] in (50, 51)] == [(4, 2), (4, 2), (0, 0)]
+    repeated_and_blank = [(row["source_size"], row["copies"]) for row in planned if row["doc_id"] in (50, 51)]
+    assert repeated_and_blank == [(4, 2), (4, 2), (0, 0)]
 
     mixed = mix_sources(corpus, (1,), budget=1.5)
     assert mixed.columns == corpus.columns

@@ -58,11 +58,14 @@ def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, name):
 
     rebuilt = defaultdict(bytes)
     for piece in pieces:
-        assert (4 * piece["start"], 4 * piece["length"]) == (len(rebuilt[piece["doc_id"], piece["copy"]]), len(piece["token_ids"]))
+        assert 4 * piece["start"] == len(rebuilt[piece["doc_id"], piece["copy"]])
+        assert 4 * piece["length"] == len(piece["token_ids"])
         rebuilt[piece["doc_id"], piece["copy"]] += piece["token_ids"]
     tokenizer = Tokenizer.from_file(str(path))
     assert rebuilt == {
-        (doc_id, copy): encoded(tokenizer, text) for (doc_id, text), count in Counter(rows).items() for copy in range(count)
+        (doc_id, copy): encoded(tokenizer, text)
+        for (doc_id, text), count in Counter(rows).items()
+        for copy in range(count)
     }
     unfilled = [own for own in sequences_of(pieces, 128) if sum(piece["length"] for piece in own) < 128]
     assert len(unfilled) <= len({piece["sequence_id"] >> 32 for piece in pieces})
@@ -91,7 +94,8 @@ def test_assembled_sequences_and_an_empty_table(spark):
 
 def test_the_sample_is_packed_into_the_fewest_sequences(spark, small):
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    ids = {row["doc_id"]: encoded(tokenizer, row["text"]) for row in records(spark.read.parquet(f"{small}/documents.parquet"))}
+    rows = records(spark.read.parquet(f"{small}/documents.parquet"))
+    ids = {row["doc_id"]: encoded(tokenizer, row["text"]) for row in rows}
     pieces = records(packed_pieces(spark, small))
     for piece in pieces:
         own = ids[piece["doc_id"]]

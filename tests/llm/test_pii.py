@@ -18,7 +18,8 @@ def digits_of(text: str) -> list[int]:
 
 def is_card(text: str) -> bool:
     digits = digits_of(text)[::-1]
-    return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 12 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 RULES = {
@@ -87,7 +88,8 @@ def test_known_values_are_seeds_too(spark):
     known = frame(spark, "value string", [(f"KD-{number:05}",) for number in range(5)] + [(None,)])
     findings = find_personal_data(documents(spark, texts), known)
     assert [row["pattern"] for row in records(findings.patterns, "pattern")] == ["account no. <*>", "no. <*>"]
-    assert all(row["pii_spans"] == [{"start": 12, "end": 20, "kind": "identifier"}] for row in records(findings.documents))
+    spans = [row["pii_spans"] for row in records(findings.documents)]
+    assert spans == [[{"start": 12, "end": 20, "kind": "identifier"}]] * 7
 
 
 def test_redaction_of_overlaps_odd_rows_and_very_long_texts(spark):

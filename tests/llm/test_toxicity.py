@@ -67,7 +67,8 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
 
 
 def test_held_out_accuracy_on_the_sample(spark, medium):
-    rows = records(toxicity_scores(spark, medium).where("held_out").join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id"))
+    labels = spark.read.parquet(f"{medium}/labels.parquet")
+    rows = records(toxicity_scores(spark, medium).where("held_out").join(labels, "doc_id"))
     assert mean(row["predicted"] for row in rows if row["toxic"]) > 0.88
     assert mean(row["predicted"] for row in rows if not row["toxic"]) < 0.005
 
