@@ -5,6 +5,7 @@ import io
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import Context
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +22,8 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library without having it installed. It is sent once per application."""
-    _ship(spark.sparkContext.applicationId, spark)
+    # An executor that replaces a lost one fetches the archive anew, so it must not belong to a scratch scope.
+    Context().run(_ship, spark.sparkContext.applicationId, spark)
 
 
 @functools.cache

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clinicmart.llm.chat import rotate_perspectives
 from clinicmart.llm.dedup import near_duplicate_groups
 from clinicmart.llm.extraction import extract_main_text
+from clinicmart.llm.fingerprints import fingerprint_documents
 from clinicmart.llm.mixing import plan_mix
 from clinicmart.llm.packing import pack_documents
 from clinicmart.llm.pii import SEED_KINDS, find_personal_data
@@ -88,3 +89,22 @@ def token_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every document's bytes and tokens, and whether it is too long for the context."""
     counted = count_tokens(_documents(spark, source))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def document_fingerprints(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Every document's fingerprint, and how many distinct shingles it is estimated to have."""
+    return fingerprint_documents(_documents(spark, source)).select("doc_id", "fingerprint", "distinct_shingles")
+
+
+JOBS = (
+    page_texts,
+    personal_data,
+    toxicity_scores,
+    packed_pieces,
+    chat_perspectives,
+    source_mix,
+    quality_verdicts,
+    near_duplicates,
+    token_counts,
+    document_fingerprints,
+)
