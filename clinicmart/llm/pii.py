@@ -49,6 +49,8 @@ _PATTERN_AFTER = rf"\A{_GAP}{_WORD}{_GAP}{_WORD}"
 _CONTEXT_CHARS = 64
 SLOT = "<*>"
 
+_SLAB_CHARS = 256
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -115,16 +117,23 @@ def redact(text: Column, spans: Column) -> Column:
     # Starts and ends sorted each by themselves pair up so that text is uncovered from an end to the next start.
     ends = F.array_prepend(F.sort_array(spans.end), F.lit(0).cast("long"))
 
-    def rewrite(chars: Column) -> Column:
+    def rewrite(slabs: Column) -> Column:
         def up_to(span: Column, covered: Column) -> Column:
-            start = F.coalesce(span.start, F.size(chars))
-            uncovered = F.array_join(F.slice(chars, (covered + 1).cast("int"), (start - covered).cast("int")), "")
+            start = F.coalesce(span.start, F.size(slabs) * _SLAB_CHARS)
             mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(start >= covered, F.concat_ws("", uncovered, mark))
+            return F.when(start >= covered, F.concat_ws("", _excerpt(slabs, covered, start), mark))
 
         return F.array_join(F.zip_with(spans, ends, up_to), "")
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), rewrite)).otherwise(text)
+    slabs = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_SLAB_CHARS}}}+"), 0)
+    return F.when(F.size(spans) > 0, let(slabs, rewrite)).otherwise(text)
+
+
+def _excerpt(slabs: Column, start: Column, end: Column) -> Column:
+    """Part of a text that is cut into slabs. ``substring`` on the whole text would count from its beginning."""
+    first, last = (F.floor(place / _SLAB_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(slabs, first + 1, last - first + 1), "")
+    return F.substring(around, (start % _SLAB_CHARS + 1).cast("int"), (end - start).cast("int"))
 
 
 def _span(start: Column, end: Column, kind: Column) -> Column:
