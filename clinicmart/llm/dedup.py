@@ -24,7 +24,7 @@ from clinicmart.llm.batches import over_texts, record
 from clinicmart.llm.columns import attach, text_key
 from clinicmart.llm.words import GOLDEN, SHINGLE_WORDS, Lists, scramble, shingle_sets
 from clinicmart.operators.components import connected_components
-from clinicmart.operators.joins import lookup
+from clinicmart.operators.joins import lookup, salted_join
 from clinicmart.storage.scratch import materialize, scratch_scope
 
 
@@ -173,13 +173,16 @@ def _trees(members: DataFrame, candidates: DataFrame, sets: DataFrame, method: M
     A node tries the hub that it meets most often. Hubs outrank their members, so the links form no cycle.
     """
     hubs = lookup(members, candidates, "node", "inner").groupBy("bucket")
-    hubs = materialize(hubs.agg(F.max(F.struct("centrality", "node")).alias("hub")), "hubs")
-    meetings = lookup(members, hubs, "bucket", "inner").where(F.col("node") != F.col("hub.node"))
+    hubs = materialize(hubs.agg(F.max(F.struct("centrality", "node", "size")).alias("hub")), "hubs")
+    sizes_fit = method.suffices(F.least("size", "hub.size"), F.col("size"), F.col("hub.size"))
+    meetings = lookup(members, hubs, "bucket", "inner").where(sizes_fit & (F.col("node") != F.col("hub.node")))
     favourite = F.max(F.struct("count", "hub"))["hub"]["node"]
     tries = meetings.groupBy("node", "hub").count().groupBy("node").agg(favourite.alias("tree"))
     tries = materialize(tries, "tries")
 
-    pairs = lookup(lookup(tries, sets, "node", "inner"), sets.toDF("tree", "others"), "tree", "inner")
+    # Sets are too wide to broadcast. Only a hub can be in many pairs, and only the sets that take part are shuffled.
+    hub_sets = lookup(sets.toDF("tree", "others"), tries.select("tree").distinct(), "tree", "left_semi")
+    pairs = salted_join(lookup(sets, tries, "node", "inner"), hub_sets, ["tree"], "inner", keys_from=tries)
     sizes = (F.size(found).cast("long") for found in (F.array_intersect("shingles", "others"), "shingles", "others"))
     parents = materialize(pairs.where(method.suffices(*sizes)).select("node", "tree"), "parents")
     while True:
