@@ -154,7 +154,7 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataF
     contested = _contested(lookup(members.drop("crowd"), trees, "node", "inner"))
     if contested.isEmpty():
         return trees
-    links = _compare_in_tiles(_contested(_within_reach(contested, sets, method)), sets, method)
+    links = _compare_in_tiles(_entrants(contested, sets, method), sets, method)
     merged = lookup(trees, connected_components(links).toDF("tree", "component"), "tree")
     return materialize(merged.select("node", F.coalesce("component", "tree").alias("tree")), "trees")
 
@@ -223,14 +223,31 @@ def _within_reach(contested: DataFrame, sets: DataFrame, method: MinMaxHash) ->
     return lookup(hopeful, smallest, "bucket", "inner").where(method.suffices(most, size, F.col("smallest")))
 
 
-def _compare_in_tiles(contested: DataFrame, sets: DataFrame, method: MinMaxHash) -> DataFrame:
+def _entrants(contested: DataFrame, sets: DataFrame, method: MinMaxHash) -> DataFrame:
+    """The nodes that stay in play in each ``arena``, with the ``rows`` and ``columns`` of tiles that the arena needs.
+
+    A node that drops out no longer lends its shingles to others, which can part two large trees for good. So pruning
+    is repeated as long as it has an effect and some arena has more outsiders than one row of tiles holds.
+    """
+    outsiders_size = F.sum(F.when(F.col("tree") != F.col("arena"), F.col("size")))
+    earlier = None
+    while True:
+        contested = materialize(_contested(_within_reach(contested, sets, method)), "members")
+        entrants = contested.drop("bucket").distinct()
+        grids = entrants.groupBy("arena").agg(
+            F.ceil(outsiders_size / method.tile_shingles).alias("rows"),
+            F.ceil(F.sum("size") / method.tile_shingles).alias("columns"),
+            F.count("*").alias("entrants"),
+        )
+        grids = materialize(grids, "grids")
+        crowded, remaining = grids.agg(F.count_if(F.col("rows") > 1), F.sum("entrants")).first()
+        if not crowded or remaining == earlier:
+            return lookup(entrants, grids, "arena", "inner")
+        earlier = remaining
+
+
+def _compare_in_tiles(entrants: DataFrame, sets: DataFrame, method: MinMaxHash) -> DataFrame:
     """Links ``a``, ``b`` between trees, from comparing each arena's outsiders with everyone in it."""
-    entrants = materialize(contested.select("node", "size", "tree", "arena").distinct(), "entrants")
-    outsider = F.col("tree") != F.col("arena")
-    grids = entrants.groupBy("arena").agg(
-        F.ceil(F.sum(F.when(outsider, F.col("size"))) / method.tile_shingles).alias("rows"),
-        F.ceil(F.sum("size") / method.tile_shingles).alias("columns"),
-    )
 
     def seat(row: Column, column: Column, challenger: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(challenger).alias("challenger"))
@@ -238,9 +255,11 @@ def _compare_in_tiles(contested: DataFrame, sets: DataFrame, method: MinMaxHash)
     rows, columns, lot = F.col("rows"), F.col("columns"), F.xxhash64("node")
     as_challenger = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: seat(F.pmod(lot, rows), at, True))
     as_defender = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: seat(at, F.pmod(lot, columns), False))
-    seats = F.when(outsider, F.concat(as_challenger, as_defender)).otherwise(as_defender)
-    seated = lookup(lookup(entrants, materialize(grids, "grids"), "arena", "inner"), sets, "node", "inner")
-    tiles = seated.select("arena", "tree", "shingles", F.inline(seats)).groupBy("arena", "row", "column")
+    seats = F.when(F.col("tree") != F.col("arena"), F.concat(as_challenger, as_defender)).otherwise(as_defender)
+    # A node enters at most one arena per band, so this join has no hot key.
+    their_sets = lookup(sets, entrants.select("node").distinct(), "node", "left_semi")
+    seated = entrants.join(their_sets.hint("merge"), "node").select("arena", "tree", "shingles", F.inline(seats))
+    tiles = seated.groupBy("arena", "row", "column")
     return tiles.applyInArrow(lambda tile: _links_in_tile(tile, method), "a long, b long")
 
 

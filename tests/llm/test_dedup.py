@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from clinicmart.llm import dedup
 from clinicmart.llm.dedup import MinMaxHash, drop_near_duplicates, near_duplicate_groups
 from clinicmart.llm.queries import near_duplicates
 from clinicmart.llm.words import shingle_sets
@@ -71,6 +72,22 @@ def test_dominant_groups_of_copies_and_a_very_long_text(spark, as_if_huge):
     assert [row["component_id"] for row in rows] == [0] * 500 + [500] * 500 + [1_000] * 2
 
 
+def test_related_groups_stragglers_and_boilerplate_are_parted_without_comparing_their_members(spark, monkeypatch):
+    rng, compared, compare = random.Random(3), [], dedup._compare_in_tiles
+    originals = numbered("w", 0, 204), numbered("w", 40, 244)
+    texts = [f"{original} own{copy}" for original in originals for copy in range(150)]
+    texts += [f"{original} {numbered(f'own{rng.random()}', 0, 75)}" for original in originals for _ in range(50)]
+
+    def counting(entrants, *more):
+        compared.append(entrants.count())
+        return compare(entrants, *more)
+
+    monkeypatch.setattr(dedup, "_compare_in_tiles", counting)
+    rows = records(near_duplicate_groups(documents(spark, texts), MinMaxHash(tile_shingles=2_000)))
+    assert [row["component_id"] for row in rows] == [0] * 150 + [150] * 150 + [*range(300, 400)]
+    assert compared == [0]
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     rows = [(5, "a b"), (5, "a b"), (7, "A B"), (None, "a  b"), (None, "alone"), (7, "other"), (8, None), (9, None)]
     corpus = with_clashes(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]))
