@@ -17,11 +17,18 @@ from clinicmart.storage.scratch import scratch_folder
 
 # The arrays made from this much text stay in the processor's cache.
 _SLICE_BYTES = 1024 * 1024
+# Buffers for one batch stay allocated in the JVM and in every worker, and a larger one gains nothing.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLICE_BYTES
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library without having it installed. It is sent once per application."""
+    """Let the executors import this library without having it installed. It is sent once per application.
+
+    Unless the session has its own limit, this also keeps the batches that go to Python small.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     # An executor that replaces a lost one fetches the archive anew, so it must not belong to a scratch scope.
     Context().run(_ship, spark.sparkContext.applicationId, spark)
 

@@ -11,9 +11,9 @@ from tokenizers import Tokenizer
 from clinicmart.llm.vocabulary import BYTE_LETTERS, load_tokenizer, read_word_bpe
 from clinicmart.llm.words import AS_WRITTEN, Lists, Words, bounds_of, runs
 
-# Together these bound a worker's memory for words at about 130 MB.
-_SLOT_BITS = 22
-_MOST_STORED_IDS = 1 << 24
+# Together these bound a worker's memory for words at about 50 MB.
+_SLOT_BITS = 21
+_MOST_STORED_IDS = 1 << 23
 
 # Latin letters and perhaps punctuation: two pieces, with nothing to compose, no contraction and no doubt about case.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
@@ -53,7 +53,7 @@ class _WordCache:
     def _clear(self) -> None:
         # A slot holds a word's hash, and where its ids start (high half) and how many they are (low half).
         self._slots = np.zeros((1 << _SLOT_BITS, 2), np.int64)
-        self._ids = np.empty(_MOST_STORED_IDS, np.uint32)
+        self._ids = np.empty(_MOST_STORED_IDS, np.min_scalar_type(self._tokenizer.get_vocab_size()))
         self._stored = 0
 
     def encode(self, texts: list[bytes]) -> Lists:

@@ -143,6 +143,7 @@ class _Packer:
         ids, index = self._read(shard["text"].to_pylist())
         sizes = np.array([len(own) for own in ids])
         order, scores = self._arrange(index, sizes.tolist(), shard["text_hash"].to_numpy())
+        del index
 
         # Laid end to end, the documents are cut wherever one of them or a sequence ends.
         window, bounds = self._packing.window, self._tokens_placed + bounds_of(sizes[order])
@@ -152,7 +153,7 @@ class _Packer:
         sequence, offset = np.divmod(cuts[:-1], window)
         self._tokens_placed = bounds[-1]
 
-        stream = np.concatenate([ids[each] for each in order.tolist()]).astype("<u4", copy=False)
+        stream = np.concatenate([ids[each] for each in order.tolist()], dtype="<u4")
         byte_cuts = pa.py_buffer((4 * (cuts - cuts[0])).astype(np.int32))
         token_ids = pa.Array.from_buffers(pa.binary(), len(start), [None, byte_cuts, pa.py_buffer(stream)])
         sequence_id = shard["task"][0].as_py() << _SEQUENCE_BITS | sequence
@@ -170,7 +171,8 @@ class _Packer:
         ids, terms, weights = [], [], []
         for group in slices(texts):
             encoded, counted = encoder(self._path)(group), count_terms(group)
-            ended = np.insert(encoded.values, encoded.bounds[1:], self._packing.end_id)
+            wide_enough = np.promote_types(encoded.values.dtype, np.min_scalar_type(self._packing.end_id))
+            ended = np.insert(encoded.values.astype(wide_enough), encoded.bounds[1:], self._packing.end_id)
             ids += np.split(ended, np.cumsum(encoded.sizes + 1)[:-1])
             terms.append(counted.terms)
             weights.append(self._statistics.weights(counted).values)
