@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 Finding = TypeVar("Finding")
 
 _SLOT_BYTES = 8
+# What a hash table takes for each row besides its values, which for narrow rows is most of it.
+_ROW_BYTES = 64
 _MOST_FINDINGS = 1_000
 _findings: dict[Hashable, object] = {}
 
@@ -20,14 +22,14 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def decoded_bytes(rows: DataFrame) -> int:
-    """The size in memory of everything that ``rows`` reads. Each source is scanned for it once per application."""
+    """The size, as hash tables, of everything that ``rows`` reads. Each source is scanned for it only once."""
     spark = rows.sparkSession
 
     def measure(source) -> int:
         table = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source), spark)
         table = table.toDF(*(f"column{place}" for place in range(len(table.columns))))
         widths = [_width(F.col(field.name), field.dataType) for field in table.schema]
-        return table.agg(F.sum(sum(widths, F.lit(_SLOT_BYTES).cast("long")))).first()[0] or 0
+        return table.agg(F.sum(sum(widths, F.lit(_ROW_BYTES).cast("long")))).first()[0] or 0
 
     return sum(
         remembered(("decoded bytes", source.semanticHash(), _stored_bytes(source)), lambda: measure(source))
