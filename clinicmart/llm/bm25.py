@@ -1,5 +1,6 @@
 """BM25 (Robertson and Zaragoza, 2009): statistics of the whole corpus, and an inverted index over one shard of it."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,8 +16,8 @@ K1, B = 1.2, 0.75
 
 # Document frequencies are counted in this many cells, by a term's hash, so their size is fixed at 8 MB.
 _CELLS = 1 << 20
-# The counts of all tasks are added up by this many tasks first.
-_FAN_IN = 8
+# About how many tasks' counts one task adds up.
+_FAN_IN = 16
 _LOW_HALF = 0xFFFFFFFF
 
 
@@ -60,7 +61,7 @@ class CorpusStatistics(NamedTuple):
 
 
 def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
-    """Count over every ``text``. Each task hands on one array of fixed size, and these are added up in two stages."""
+    """Count over every ``text``. Each task hands on one array of fixed size, and these are added up in a tree."""
     ship_library(documents.sparkSession)
 
     def as_row(totals: np.ndarray) -> pa.RecordBatch:
@@ -82,8 +83,11 @@ def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
             yield as_row(sum(rows, first))
 
     counts = documents.select(utf8("text").alias("text")).mapInArrow(count, "totals binary")
-    for tasks in (_FAN_IN, 1):
-        counts = counts.repartition(tasks, F.pmod(F.crc32("totals"), F.lit(tasks))).mapInArrow(add, "totals binary")
+    spark = documents.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    while tasks > 1:
+        tasks = math.ceil(tasks / _FAN_IN)
+        counts = counts.repartition(tasks).mapInArrow(add, "totals binary")
     totals = sum((np.frombuffer(row.totals, np.int64) for row in counts.collect()), np.zeros(_CELLS + 3, np.int64))
     return CorpusStatistics(*totals[_CELLS:].tolist(), totals[:_CELLS])
 
