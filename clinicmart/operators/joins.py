@@ -41,10 +41,11 @@ def fits_in_memory(table: DataFrame) -> bool:
 
     Small files can hold any amount of repetitive data, so they are also measured as decoded.
     """
-    return _has_small_files(table) and decoded_bytes(table) <= _broadcast_bytes(table)
+    return has_small_files(table) and decoded_bytes(table) <= _broadcast_bytes(table)
 
 
-def _has_small_files(table: DataFrame) -> bool:
+def has_small_files(table: DataFrame) -> bool:
+    """Whether reading ``table`` is cheap, whatever it may hold."""
     return source_bytes(table) <= _broadcast_bytes(table)
 
 
@@ -88,7 +89,7 @@ def lookup(
         # The same rows, but Spark would move a semi join, and its shuffle, ahead of the joins that thin them out.
         table, how = table.select(*keys), "inner"
     # Left to itself, Spark would take small files for a small table and broadcast it after all.
-    strategy = "merge" if _has_small_files(table) else None
+    strategy = "merge" if has_small_files(table) else None
     if rows.isStreaming:
         return _join(rows, table, keys, how, strategy)
     key_source = rows if keys_from is None else keys_from

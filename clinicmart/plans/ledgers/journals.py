@@ -32,10 +32,9 @@ def journals_union(
     journal = stack(tables)
     if keep_empty_columns:
         return journal
-    if all(table.isEmpty() for table in tables):
-        return tables[-1]
     # A limit may pick other rows each time it is run, so the rows are fixed before their columns are judged.
-    return drop_empty_columns(journal if limit is None else materialize(journal, "journal"))
+    filled = drop_empty_columns(journal if limit is None else materialize(journal, "journal"))
+    return tables[-1] if filled.columns == journal.columns and filled.isEmpty() else filled
 
 
 def journals_limited(

@@ -11,7 +11,7 @@ from clinicmart.functions.arguments import DateLike
 from clinicmart.functions.dates import month_index
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import in_date_range
-from clinicmart.operators.joins import fits_in_memory, lookup
+from clinicmart.operators.joins import fits_in_memory, has_small_files, lookup
 from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike, as_source
 
@@ -101,7 +101,7 @@ class Warehouse:
         key = "invoice_date_tk"
         self.open_sales_with(key)
         days = in_date_range(self.dimension(key, "date_field"), start, end).select(key)
-        if fits_in_memory(self.sales):
+        if has_small_files(self.sales):
             return self.replacing(f_sales=lookup(self.sales, days, key, "left_semi"))
         return self.replacing(f_sales=self.sales.where(F.col(key).isin([day[key] for day in days.collect()])))
 

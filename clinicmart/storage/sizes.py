@@ -3,10 +3,11 @@
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from clinicmart.functions.text import quoted
+
 Finding = TypeVar("Finding")
 
 _SLOT_BYTES = 8
@@ -22,14 +23,14 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def decoded_bytes(rows: DataFrame) -> int:
-    """The size, as hash tables, of everything that ``rows`` reads. Each source is scanned for it only once."""
+    """The size, as hash tables, of the small sources that ``rows`` reads. Each is scanned for it only once."""
     spark = rows.sparkSession
 
     def measure(source) -> int:
         table = DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source), spark)
         table = table.toDF(*(f"column{place}" for place in range(len(table.columns))))
-        widths = [_width(F.col(field.name), field.dataType) for field in table.schema]
-        return table.agg(F.sum(sum(widths, F.lit(_ROW_BYTES).cast("long")))).first()[0] or 0
+        widths = " + ".join([f"{_ROW_BYTES}L", *(_width(field.name, field.dataType) for field in table.schema)])
+        return table.coalesce(1).selectExpr(f"sum({widths})").collect()[0][0] or 0
 
     return sum(
         remembered(("decoded bytes", source.semanticHash(), _stored_bytes(source)), lambda: measure(source))
@@ -56,17 +57,16 @@ def _stored_bytes(source) -> int:
     return int(source.stats().sizeInBytes())
 
 
-def _width(value: Column, kind: T.DataType) -> Column | int:
-    """A slot for the value, plus its content if that does not fit into the slot."""
+def _width(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes of a value: a slot, plus its content if that does not fit into the slot."""
+    contents = []
     if isinstance(kind, T.StructType):
-        return _SLOT_BYTES + sum(_width(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, T.MapType):
-        keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
-        return _width(F.map_keys(value), keys) + _width(F.map_values(value), values)
-    if isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind.elementType))
-    elif isinstance(kind, (T.StringType, T.BinaryType)):
-        content = F.octet_length(value)
-    else:
-        return _SLOT_BYTES
-    return _SLOT_BYTES + F.coalesce(content, F.lit(0))
+        contents = [_width(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+    elif isinstance(kind, T.MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        contents = [_width(f"{side}({value})", T.ArrayType(items)) for side, items in sides.items()]
+    elif isinstance(kind, T.ArrayType):
+        contents = [f"coalesce(aggregate({value}, 0L, (total, item) -> total + {_width('item', kind.elementType)}), 0)"]
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        contents = [f"coalesce(octet_length({value}), 0)"]
+    return " + ".join([str(_SLOT_BYTES), *contents])
