@@ -151,7 +151,8 @@ def _salted(rows: DataFrame, table: DataFrame, keys: list[str], hot: dict[int, i
         .select(F.col("entry")[0].alias("_hot_key"), F.col("entry")[1].cast("int").alias("_slices"))
     )
     # Equal keys of different types have different hashes.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
 
     def with_slices(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(slices_by_key), key_hash == F.col("_hot_key"), "left").drop("_hot_key")

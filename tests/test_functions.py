@@ -40,7 +40,10 @@ def test_a_bad_or_ambiguous_date_is_rejected_by_name(value):
         calendar_date(value, "end")
 
 
-def test_the_as_of_date_defaults_to_today():
+def test_the_as_of_date_defaults_to_today(monkeypatch):
+    monkeypatch.setenv("CLINICMART_AS_OF", "2024-02-29")
+    assert (as_of_date(None), as_of_date("2020-01-01")) == (date(2024, 2, 29), date(2020, 1, 1))
+    monkeypatch.delenv("CLINICMART_AS_OF")
     assert abs((as_of_date(None) - date.today()).days) <= 1
 
 
