@@ -41,6 +41,31 @@ def _as_lists(encodings: Iterable[Iterable[int]]) -> Lists:
     return Lists(np.array(ids, np.uint32), np.array(bounds))
 
 
+class _Units(Words):
+    """Words without a leading capital, and with a closing stop or comma as a word of its own.
+
+    Next to a small letter neither changes the ids, and without them a third fewer distinct words need encoding.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        super().__init__(texts, AS_WRITTEN)
+        data, last = np.frombuffer(self.data, np.uint8).copy(), self.starts + self.lengths - 1
+
+        def is_letter(places: np.ndarray, first: str) -> np.ndarray:
+            return data[places] - np.uint8(ord(first)) < 26
+
+        capitals = self.starts[is_letter(self.starts, "A")]
+        data[capitals[is_letter(capitals + 1, "a")]] += ord("a") - ord("A")
+        closing = data[last]
+        closed = np.flatnonzero((closing == ord(".")) | (closing == ord(",")))
+        closed = closed[is_letter(last[closed] - 1, "a")]
+        self.lengths[closed] -= 1
+        self.starts = np.insert(self.starts, closed + 1, last[closed])
+        self.lengths = np.insert(self.lengths, closed + 1, 1)
+        self.bounds += np.searchsorted(closed, self.bounds)
+        self.data = data.tobytes()
+
+
 class _WordCache:
     """The ids of recent words by their hashes, for a tokenizer to which white space only separates words."""
 
@@ -59,7 +84,7 @@ class _WordCache:
     def encode(self, texts: list[bytes]) -> Lists:
         if self._stored > 0.9 * _MOST_STORED_IDS:
             self._clear()
-        words = Words(texts, AS_WRITTEN)
+        words = _Units(texts)
         hashes = words.hashes().values.view(np.int64)
         slots = hashes & (len(self._slots) - 1)
         found = self._slots.take(slots, axis=0)

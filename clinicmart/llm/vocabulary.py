@@ -3,6 +3,7 @@
 import functools
 import json
 import os
+import re
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -57,7 +58,7 @@ def read_word_bpe(path: str) -> dict | None:
         and (content["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
         and model.get("end_of_word_suffix")
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        and all(added["content"].startswith("<") for added in content["added_tokens"])
+        and all(re.fullmatch(r"<\S+>", added["content"]) for added in content["added_tokens"])
         and not any(added["normalized"] or added["single_word"] for added in content["added_tokens"])
     )
     return content if fits else None
