@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clinicmart.llm.batches import ship_library, slices, utf8
 from clinicmart.llm.words import BARE_TERMS, Lists, Words, bounds_of, first_of_equals, runs
