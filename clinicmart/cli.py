@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart import models, plans, streaming
 from clinicmart.plans.ledgers.ingest import ingest_journal_files
+from clinicmart.plans.refresh.erasure import ErasureIncomplete, erase_closed_accounts
 from clinicmart.plans.refresh.full import EXTRACTS
 from clinicmart.session import build_session
 from clinicmart.sources.base import Catalog, Folder, Source, SourceError
@@ -154,6 +155,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_warehouse(_add_command(commands, name, job, _run_batch))
     _add_ledger_folders(_add_command(commands, "journal_file_ingest", ingest_journal_files, _run_ingest))
+    command = _add_command(commands, "customer_erasure", erase_closed_accounts, _run_batch)
+    _add_warehouse(command)
+    command.add_argument("--output", required=True, help="the folder that full_refresh publishes to")
     for name, job in SALES_STREAMS.items():
         command = _add_command(commands, name, job, _run_sales_stream)
         _add_warehouse(command)
@@ -171,7 +175,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options = parse_options(arguments)
         job, run, save = options.pop("job"), options.pop("run"), options.pop("save", None)
         result = run(job, spark or build_session(), **options)
-    except (SourceError, ValueError) as error:
+    except (SourceError, ErasureIncomplete, FileNotFoundError, ValueError) as error:
         print(f"clinicmart: {error}", file=sys.stderr)
         return 1
     if save is None:

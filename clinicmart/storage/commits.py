@@ -2,7 +2,7 @@
 
 A job writes its data into a fresh subfolder and then adds one small numbered record saying what is current. Readers
 follow the newest record, so a run that stops half-way changes nothing and can simply be started again. Nothing is
-ever overwritten or deleted.
+ever overwritten, and nothing that an earlier run wrote is deleted.
 """
 
 import json
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from clinicmart.storage.files import create_file, list_names, read_text
+from clinicmart.storage.files import OwnFolder, create_file, list_names, read_text
 from clinicmart.storage.scratch import Location
 
 
@@ -24,7 +24,7 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
-        self.folder = os.fspath(folder)
+        self.folder = os.fspath(folder).rstrip("/")
         names = [name for name in list_names(spark, f"{self.folder}/_commits") if name.endswith(".json")]
         self.number = int(names[-1].removesuffix(".json")) if names else 0
         self.record: dict = json.loads(read_text(spark, self._path(self.number))) if names else {}
@@ -36,6 +36,10 @@ class CommitLog:
         """A name for the data of the next commit, which no other attempt shares."""
         return f"v{self.number + 1:06d}-{uuid.uuid4().hex[:8]}"
 
+    def fresh_folder(self) -> OwnFolder:
+        """A folder for that data, named in the same way, which this run may remove again."""
+        return OwnFolder(self.spark, self.folder, f"v{self.number + 1:06d}", random_digits=8)
+
     def commit(self, record: dict) -> None:
         """Make ``record`` the newest. Raises ``FileExistsError`` if another run has committed in the meantime."""
         create_file(self.spark, self._path(self.number + 1), json.dumps(record).encode())

@@ -59,15 +59,28 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-class TemporaryFolder:
-    """A new folder with a fresh name inside ``parent``. It is removed when this application ends, or on request."""
+class OwnFolder:
+    """A folder with a fresh name inside ``parent``, which this run makes by writing to it. No other is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, random_digits: int = 32):
+        self.name = f"{prefix}-{uuid.uuid4().hex[:random_digits]}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
+        if self._system.exists(self._location):
+            raise FileExistsError(f"{self.path} was made by another run")
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is removed when this application ends, unless that was done before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)

@@ -5,21 +5,50 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from clinicmart.storage.commits import CommitLog
+from clinicmart.storage.commits import CommitLog, superseded_folders
+from clinicmart.storage.files import OwnFolder
 from clinicmart.storage.scratch import Location
 
+# The releases that this run has begun, by their paths.
+_own_releases: dict[str, OwnFolder] = {}
+
 
 @contextmanager
-def new_release(spark: SparkSession, output: Location) -> Iterator[str]:
-    """Yield a fresh folder to fill. It becomes the current release of ``output`` if the block ends without error."""
+def new_release(spark: SparkSession, output: Location, successor_of: str | None = None) -> Iterator[str]:
+    """Yield a fresh folder to fill. It becomes the current release of ``output`` if the block ends without error.
+
+    Args:
+        successor_of: the release that the new one is made from. If another run has replaced it, or does so before the
+            block ends, ``FileExistsError`` is raised and that run's release stays current.
+    """
     log = CommitLog(spark, output)
-    name = log.fresh_name()
-    yield f"{log.folder}/{name}"
-    log.commit({"parts": {"release": [name]}})
+    if successor_of is not None and _release_of(log) != successor_of:
+        raise FileExistsError(f"{successor_of} was replaced by another run")
+    folder = log.fresh_folder()
+    _own_releases[folder.path] = folder
+    yield folder.path
+    log.commit({"parts": {"release": [folder.name]}})
 
 
 def current_release(spark: SparkSession, output: Location) -> str:
     """The folder of the latest complete release in ``output``."""
+    return _release_of(CommitLog(spark, output))
+
+
+def withdraw_other_releases(spark: SparkSession, output: Location, release: str) -> list[str]:
+    """Give up every release but the current ``release``, unfinished ones included, which can then never be committed.
+
+    Those that this run made are removed. Those of other runs are returned, for their owner to remove.
+    """
     log = CommitLog(spark, output)
+    if _release_of(log) != release:
+        raise FileExistsError(f"{release} was replaced by another run")
+    log.commit(log.record)
+    for path in _own_releases.keys() & superseded_folders(spark, output):
+        _own_releases.pop(path).remove()
+    return superseded_folders(spark, output)
+
+
+def _release_of(log: CommitLog) -> str:
     (name,) = log.current()["parts"]["release"]
     return f"{log.folder}/{name}"
