@@ -2,27 +2,38 @@
 
 Each paragraph earns points for its length and its commas and passes them to its ancestors, fewer with each level. A
 container's points are discounted by the share of its text that lies in links. The best container is kept, together
-with those of its siblings that continue it.
+with those of its siblings that continue it. Reader comments earn no points, however many there are.
 """
 
 import math
 from collections import Counter
-from itertools import compress, dropwhile
+from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clinicmart.llm.batches import over_texts
 from clinicmart.llm.html_tree import HEADINGS, Block, Element, parse
+from clinicmart.llm.page_outline import (
+    LONG_PARAGRAPH_CHARS,
+    find_headline,
+    find_lead,
+    find_threads,
+    is_long,
+    subtree_sums,
+    with_ancestors,
+    with_descendants,
+)
 
 # Elements that are paragraphs or parts of the flow of text. Their points go to the container around them.
 _FLOW = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre ul".split()
 )
-# The share of a paragraph's points that its container gets, that container's parent, and so on.
+_WHOLE_PAGE = ("root", "html", "body")
+# The share of a paragraph's points that its container gets, the next ancestor that holds more text, and so on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_LONG_PARAGRAPH_CHARS = 80
 # What a container's score is multiplied by for a promising name, for being an article element, and for holding the
 # first paragraph after the headline.
 _NAME_FACTOR, _ARTICLE_FACTOR, _LEAD_FACTOR = 1.5, 2, 2
@@ -30,6 +41,7 @@ _NAME_FACTOR, _ARTICLE_FACTOR, _LEAD_FACTOR = 1.5, 2, 2
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 _MOST_LINK_DENSITY = 0.5
+_MOST_PROSE_LINK_DENSITY = 0.25
 _MOST_PARAGRAPH_LINK_DENSITY = 0.8
 
 
@@ -39,7 +51,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, each run of white space becomes one space, and the blocks are joined by one space
     in page order. The whole page is read, however long or deeply nested. Null or empty HTML, and a page with nothing
     but furniture, give the empty text. Of equally good containers the first wins. Each row is handled by itself, so
-    repeated rows stay repeated.
+    repeated rows stay repeated and an empty table stays empty. Other columns are kept, except one named ``text``.
     """
 
     def extract(batch: list[bytes]) -> pa.Array:
@@ -51,11 +63,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = parse(html)
+    title = next((block.text for block in blocks if block.element.tag == "title"), "")
     blocks = _without_furniture(elements, blocks)
-    tree = _ScoredTree(elements, blocks)
+    tree = _ScoredTree(elements, blocks, title)
     kept = tree.best_with_siblings()
     for element in elements:
-        if element.parent in kept and not tree.is_link_list(element):
+        if element.parent in kept and element not in tree.titled_threads and not tree.is_link_list(element):
             kept.add(element)
     return " ".join(block.text for block in blocks if block.element in kept)
 
@@ -65,30 +78,29 @@ def _points(text: str) -> float:
     return min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3) + commas
 
 
-def _subtree_sums(elements: list[Element], blocks: list[Block], amounts: list[float]) -> Counter[Element]:
-    """For each element, the sum of the amounts of all blocks inside it."""
-    sums: Counter[Element] = Counter()
-    for block, amount in zip(blocks, amounts):
-        sums[block.element] += amount
-    for element in reversed(elements[1:]):
-        sums[element.parent] += sums[element]
-    return sums
+def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that look like furniture, but hold a landmark and most of the text that is left without the rest.
+
+    Some sites wrap the whole page in a form, or name the wrapper after the sidebar that it makes room for.
+    """
+    around_landmark = with_ancestors(elements, (element for element in elements if element.tag in ("h1", "main")))
+    around_promise = with_ancestors(elements, (element for element in elements if element.promising))
+    suspects = {element for element in elements if element.suspect}
+    possible = suspects & (around_landmark | {element for element in around_promise if element.tag == "form"})
+    if not possible:
+        return possible
+    certain = with_descendants(elements, suspects - possible | {element for element in elements if element.furniture})
+    chars = subtree_sums(elements, blocks, [len(block.text) * (block.element not in certain) for block in blocks])
+    return {element for element in possible if 2 * chars[element] > chars[elements[0]]}
 
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Drop the blocks in furniture. Of an article's own header only headings and long paragraphs stay."""
-    chars = _subtree_sums(elements, blocks, [len(block.text) for block in blocks])
-    around_landmark = {element for element in elements if element.tag in ("h1", "main")}
-    for element in reversed(elements):
-        if element in around_landmark:
-            around_landmark.add(element.parent)
-
+    wrappers = _page_wrappers(elements, blocks)
     dropped, in_article, in_header = set(), set(), set()
     for element in elements[1:]:
-        # Some sites wrap the whole page in a form, or name the wrapper after the sidebar that it makes room for.
-        wraps_page = element in around_landmark and 2 * chars[element] > chars[elements[0]]
         page_header = element.tag == "header" and element.parent not in in_article
-        if element.parent in dropped or element.furniture or page_header or element.suspect and not wraps_page:
+        if element.parent in dropped or element.furniture or page_header or element.suspect and element not in wrappers:
             dropped.add(element)
         if element.tag in ("article", "main", "section") or element.parent in in_article:
             in_article.add(element)
@@ -96,15 +108,11 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
             in_header.add(element)
 
     def is_byline(block: Block) -> bool:
-        return block.element in in_header and block.element.tag not in HEADINGS and not _is_long(block)
+        return block.element in in_header and block.element.tag not in HEADINGS and not is_long(block)
 
     return [block for block in blocks if block.element not in dropped and not is_byline(block)]
 
 
-def _is_long(block: Block) -> bool:
-    return len(block.text) - block.link_chars >= _LONG_PARAGRAPH_CHARS
-
-
 def _containers(elements: list[Element], blocks: list[Block]) -> dict[Element, Element]:
     """For each element, the one that its text scores for. An inner ``div`` with a single run of text is a paragraph."""
     contents = Counter(block.element for block in blocks)
@@ -112,38 +120,68 @@ def _containers(elements: list[Element], blocks: list[Block]) -> dict[Element, E
     container_of = {}
     for element in elements:
         bare = element.tag == "div" and contents[element] == 1 and element not in parents and not element.promising
-        flows = element.tag in _FLOW or bare and element.parent.tag not in ("root", "html", "body")
+        flows = element.tag in _FLOW or bare and element.parent.tag not in _WHOLE_PAGE
         container_of[element] = container_of[element.parent] if flows else element
     return container_of
 
 
+def _ancestry(element: Element | None) -> Iterator[Element]:
+    """An element, its parent, and so on."""
+    while element is not None:
+        yield element
+        element = element.parent
+
+
 class _ScoredTree:
-    def __init__(self, elements: list[Element], blocks: list[Block]):
+    def __init__(self, elements: list[Element], blocks: list[Block], title: str):
         self.elements = elements
-        self.chars = _subtree_sums(elements, blocks, [len(block.text) for block in blocks])
-        self.link_chars = _subtree_sums(elements, blocks, [block.link_chars for block in blocks])
+        self.chars = subtree_sums(elements, blocks, [len(block.text) for block in blocks])
+        self.link_chars = subtree_sums(elements, blocks, [block.link_chars for block in blocks])
+        container_of = _containers(elements, blocks)
+
+        headline = find_headline(blocks, title)
+        lead = find_lead(blocks, headline or 0)
+        threads, self.titled_threads = find_threads(elements, blocks, self.chars, len(blocks) if lead is None else lead)
+        self.in_thread = with_descendants(elements, threads)
+        # The container of the first paragraph after the headline, and the headline's own if the two belong together.
+        self.lead = self.story = None
+        if headline is not None and lead is not None:
+            self.lead, story = container_of[blocks[lead].element], container_of[blocks[headline].element]
+            menu_items = sum(block.link_chars > 0 for block in blocks[headline + 1 : lead])
+            if story.tag not in _WHOLE_PAGE and story in _ancestry(self.lead) and menu_items < 2:
+                self.story = story
+        self.around_story = set(_ancestry(self.story))
+        self._pass_points([block for block in blocks if block.element not in self.in_thread], container_of)
+
+    def _pass_points(self, blocks: list[Block], container_of: dict[Element, Element]) -> None:
         self.points: Counter[Element] = Counter()
         self.own_points: Counter[Element] = Counter()
-
-        container_of = _containers(elements, blocks)
-        after_headline = dropwhile(lambda block: block.element.tag != "h1", blocks)
-        leads = (block for block in after_headline if block.element.tag not in HEADINGS and _is_long(block))
-        self.lead = next((container_of[block.element] for block in leads), None)
         for block in blocks:
-            points, ancestor = _points(block.text), container_of[block.element]
-            self.own_points[ancestor] += points
+            self.own_points[container_of[block.element]] += _points(block.text)
+        larger = {self.elements[0]: None}
+        for element in self.elements[1:]:
+            only_wraps = self.chars[element.parent] == self.chars[element]
+            larger[element] = larger[element.parent] if only_wraps else element.parent
+        for ancestor, points in self.own_points.items():
             for share in _ANCESTOR_SHARES:
                 self.points[ancestor] += share * points
-                if (ancestor := ancestor.parent) is None:
+                if (ancestor := larger[ancestor]) is None:
                     break
+        # A mere wrapper is as good as what it wraps.
+        for element in reversed(self.elements[1:]):
+            if self.chars[element.parent] == self.chars[element]:
+                for points in (self.points, self.own_points):
+                    points[element.parent] = max(points[element.parent], points[element])
 
     def link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(self.chars[element], 1)
 
     def score(self, element: Element) -> float:
-        signs = (element.promising, element.tag == "article", element is self.lead)
+        signs = (element.promising, element.tag == "article", element in (self.lead, self.story))
         factor = math.prod(compress((_NAME_FACTOR, _ARTICLE_FACTOR, _LEAD_FACTOR), signs))
-        return factor * self.points[element] * (1 - self.link_density(element))
+        # Inherited points are discounted twice, or the page around a short article and its menus would outscore it.
+        unlinked, own = 1 - self.link_density(element), self.own_points[element]
+        return factor * unlinked * (own + unlinked * (self.points[element] - own))
 
     def is_link_list(self, element: Element) -> bool:
         """Whether an element is navigation. A heading, list item or table cell is judged with what it is part of."""
@@ -155,34 +193,40 @@ class _ScoredTree:
         return self.link_density(element) > _MOST_LINK_DENSITY
 
     def best_with_siblings(self) -> set[Element]:
-        best = max(self.elements, key=self.score)
-        needed = _SIBLING_SHARE * self.points[best]
-        if self.score(best) <= 0:
+        best = max((element for element in self.elements if self.points[element]), key=self.score, default=None)
+        if best is None or self.score(best) <= 0:
             return set()
+        needed = _SIBLING_SHARE * self.points[best]
         best = self._widened(best)
         siblings = (element for element in self.elements if element.parent is best.parent)
         return {element for element in siblings if element is best or self._continues(best, element, needed)}
 
     def _widened(self, best: Element) -> Element:
-        """The article element around the best container, or else the outermost wrapper that holds nothing more."""
-        ancestor = best
-        while ancestor is not None and ancestor.tag != "article":
-            ancestor = ancestor.parent
-        if ancestor is not None:
-            return ancestor
-        while best.parent is not None and self.chars[best.parent] == self.chars[best]:
-            best = best.parent
-        return best
+        """The article element around the best container, the part of the story it is in, or its outermost wrapper."""
+        around = list(_ancestry(best))
+        articles = (ancestor for ancestor in around if ancestor.tag == "article")
+        parts = (ancestor for ancestor in around[:-1] if ancestor.parent is self.story)
+        wrappers = [ancestor for ancestor in around if self.chars[ancestor] == self.chars[best]]
+        return next(articles, None) or next(filter(self._is_prose, parts), None) or wrappers[-1]
+
+    def _is_prose(self, element: Element) -> bool:
+        return self.chars[element] >= LONG_PARAGRAPH_CHARS and self.link_density(element) <= _MOST_PROSE_LINK_DENSITY
 
     def _continues(self, best: Element, sibling: Element, needed: float) -> bool:
-        if self.is_link_list(sibling):
+        if self.is_link_list(sibling) or sibling in self.in_thread:
             return False
         alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
         if best.tag in ("article", "main"):
             return alike and self.score(sibling) >= needed
+        if best.parent is self.story:
+            return alike or sibling.tag in _FLOW or sibling.tag == "table" or self._is_prose(sibling)
+        if sibling.tag in HEADINGS:
+            return best not in self.around_story
         if sibling.tag in _FLOW:
-            return sibling.tag in HEADINGS or self.chars[sibling] >= _LONG_PARAGRAPH_CHARS
+            return self.chars[sibling] >= LONG_PARAGRAPH_CHARS
         if alike and (best.classes or best.tag == "section"):
             return best.promising or self.score(sibling) >= needed
+        if sibling is self.story:
+            return True
         # A thread of comments wraps each of them, and so has no paragraphs of its own.
         return self.own_points[sibling] * (1 - self.link_density(sibling)) >= max(needed, _SIBLING_POINTS)

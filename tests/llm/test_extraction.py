@@ -1,6 +1,7 @@
 """Main-text extraction. All pages are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from clinicmart.llm.extraction import extract_main_text, main_text
 from clinicmart.llm.queries import page_texts
 from tests.llm.corpora import documents, records, with_clashes
+from tests.llm.layouts import SHAPES, STYLES, made_up_page
 
 ONE = "The kettle, which had been on since dawn, finally boiled, and the cook, relieved, poured the tea for all."
 TWO = "Nobody drank it, because the cups, as it turned out, had been lent to a neighbour, who had moved away."
@@ -45,6 +47,12 @@ LAYOUTS = {
     "unclosed": f"<div><p><b>{ONE}<br><p><i>{TWO}</b></div></span></p>",
     "page state": f'<body class="comments-open"><div class="layout has-sidebar"><div>{BODY}</div></div>',
     "unnamed notice": f"<div><p>We use cookies, sadly, to count you.</p></div><div>{BODY}</div>",
+    "form around the page": f'<form><ul>{LINKS}</ul><div id="content">{BODY}</div><input name="q"></form>',
+    "wrapper named after its sidebar": (
+        f'<style>{"p{margin:0}" * 99}</style><div class="sidebar-left"><main>{BODY}</main></div><footer>{REMARK * 3}'
+    ),
+    "titled comments inside": f"<article>{BODY}<div><h3>1 Kommentar</h3><div><b>Jo</b><p>{REMARK}</p></div></div>",
+    "signed comments, no headline": f"<div>{BODY}</div><ol>{f'<li><cite>Jo</cite><p>{REMARK}</p>' * 40}</ol>",
     "no markup": f"{ONE}\n\n{TWO}",
 }
 
@@ -54,6 +62,25 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == f"{ONE} {TWO}"
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_assembled_pages_give_exactly_their_article(style, shape):
+    pages = [made_up_page(random.Random(seed), style, shape) for seed in range(100, 140)]
+    assert sum(main_text(page.html) == page.article for page in pages) >= 0.9 * len(pages)
+
+
+def test_steps_and_a_section_about_comments_are_no_thread():
+    steps = f"<div><div><b>Step 1</b><p>{ONE}</p></div><div><b>Step 2</b><p>{TWO}</p></div></div>"
+    page = f"<div><h1>Tea</h1>{BODY}{steps}<section><h2>Comments</h2>{BODY}</section></div>"
+    assert main_text(page) == f"Tea {ONE} {TWO} Step 1 {ONE} Step 2 {TWO} Comments {ONE} {TWO}"
+
+
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    story = f"<div><h2>Tea at dawn</h2><div><p>{ONE}</p></div><div><p>{TWO}</p></div></div>"
+    page = f"<title>Tea at dawn | Site</title><div><h1>Site</h1><ul>{LINKS}</ul>{story}<div>Imprint</div></div>"
+    assert main_text(page) == f"Tea at dawn {ONE} {TWO}"
+
+
 def test_short_blocks_headings_lists_and_links_in_prose_stay():
     page = (
         f'<form><article><header><h1>Tea</h1><p>By a writer</p></header><p>{ONE} See <a href="/">this</a>.</p>'
