@@ -1,6 +1,6 @@
 """Quality rules by compression: prose compresses within a band, repetitive text below it and noise above it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +44,48 @@ PROSE_BANDS = (
 # the share of bytes that only continue a letter.
 _WIDER_BELOW, _WIDER_ABOVE = 0.5, 0.25
 
+# Ratios are counted in two classes of length per doubling, from 2 ** 4 to 2 ** 16 bytes, and in steps of 0.001.
+_CLASSES_PER_DOUBLING, _SHORTEST_CLASS, _LONGEST_CLASS = 2, 8, 32
+_RATIO_STEPS = 1000
+# How many standard deviations a quartile of the normal distribution lies from its median.
+_QUARTILE_DEVIATIONS = 0.6745
+
+
+def fit_bands(documents: DataFrame, deviations: float = 3.5, widest: Sequence[Band] = PROSE_BANDS) -> list[Band]:
+    """Raise the lower limits of ``widest`` to what is usual at each length in this corpus, counting every ``text``.
+
+    That catches prose which is padded with symbols or other filler. A limit lies so many robust standard ``deviations``
+    below the median ratio, and further where there are few texts. It is never stricter than half and twice its length
+    suggest, so a huge group of copies cannot narrow the band around itself. The upper limits stay, since names and
+    rare words make good prose compress badly too. Null and empty texts do not count, and an empty table changes no
+    limit. Only a histogram of bounded size is collected.
+    """
+    ratio = over_texts("text", lambda texts: _whole_ratios(texts, _compressor()), "double")
+    length = F.round(F.log2(F.octet_length("text")) * _CLASSES_PER_DOUBLING)
+    length = F.least(F.greatest(length, F.lit(_SHORTEST_CLASS)), F.lit(_LONGEST_CLASS))
+    cells = documents.where(F.col("text") != "").select(length, F.round(ratio * _RATIO_STEPS)).toDF("length", "step")
+    histogram = cells.groupBy("length", "step").count().toArrow().sort_by("step")
+    lengths, steps, counts = (column.to_numpy() for column in histogram.columns)
+
+    classes = np.arange(_SHORTEST_CLASS, _LONGEST_CLASS + 1)
+    own = [_lower_fence(steps[lengths == at] / _RATIO_STEPS, counts[lengths == at], deviations) for at in classes]
+    around = np.pad(own, _CLASSES_PER_DOUBLING, mode="reflect")
+    fitted = np.minimum(own, (around[: len(classes)] + around[-len(classes) :]) / 2)
+
+    sizes = np.round(2 ** (classes / _CLASSES_PER_DOUBLING))
+    given_sizes, *given_limits = zip(*sorted(widest))
+    lowest, highest = (np.interp(np.log(sizes), np.log(given_sizes), limits) for limits in given_limits)
+    return list(map(Band, sizes.astype(int).tolist(), np.clip(fitted, lowest, highest).tolist(), highest.tolist()))
+
+
+def _lower_fence(ratios: np.ndarray, counts: np.ndarray, deviations: float) -> float:
+    """The spread is taken from above the median, where no repetitive text widens it."""
+    texts = counts.sum()
+    if not texts:
+        return 0.0
+    median, upper_quartile = ratios[np.searchsorted(counts.cumsum(), [0.5 * texts, 0.75 * texts])]
+    return median * (1 - 0.25 / texts**0.5) - deviations * (upper_quartile - median) / _QUARTILE_DEVIATIONS
+
 
 def judge_quality(
     documents: DataFrame,
@@ -58,10 +100,12 @@ def judge_quality(
     10 words or with over 20% repeated words. Any other text is kept if its zstandard ``ratio`` lies in the band for its
     length and few enough ``chunk_ratios`` lie outside theirs. The chunks catch a text whose repetitive and
     incompressible parts average out. A ratio on a limit is inside. A null or empty text has counts of 0 and a null
-    ratio, and is ``too_short``. Each row is judged by itself and in full.
+    ratio, and is ``too_short``. Each row is judged by itself and in full, so repeated rows agree and an empty table
+    stays empty. Other columns are kept, except those named like a result.
 
     Args:
-        bands: the limits at some lengths. Between those they are interpolated, and beyond them constant.
+        bands: the limits at some lengths. Between those they are interpolated, and beyond them constant. The default
+            suits any prose; ``fit_bands`` gives narrower ones for a corpus.
         chunk_bytes: the size of every chunk. The last one reaches back to be full; a shorter text has none.
         most_odd_chunks: the share of chunks that may lie outside their band.
     """
@@ -104,8 +148,16 @@ def _limits(bands: Sequence[Band], n_bytes: Column, continuing: Column) -> tuple
     return lowest * (1 - _WIDER_BELOW * continuing), highest * (1 + _WIDER_ABOVE * continuing)
 
 
+def _compressor() -> Callable[[bytes], bytes]:
+    return zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, write_content_size=False).compress
+
+
+def _whole_ratios(texts: list[bytes], compress: Callable[[bytes], bytes]) -> pa.Array:
+    return pa.array([len(compress(text)) / len(text) if text else None for text in texts], pa.float64())
+
+
 def _compression_ratios(texts: list[bytes], chunk_bytes: int) -> dict[str, pa.Array]:
-    compress = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, write_content_size=False).compress
+    compress = _compressor()
 
     def chunk_ratios(text: bytes) -> list[float]:
         last = len(text) - chunk_bytes
@@ -113,7 +165,7 @@ def _compression_ratios(texts: list[bytes], chunk_bytes: int) -> dict[str, pa.Ar
         return [len(compress(text[start : start + chunk_bytes])) / chunk_bytes for start in starts]
 
     return {
-        "ratio": pa.array([len(compress(text)) / len(text) if text else None for text in texts], pa.float64()),
+        "ratio": _whole_ratios(texts, compress),
         "chunk_ratios": pa.array([chunk_ratios(text) for text in texts], pa.list_(pa.float64())),
     }
 

@@ -1,5 +1,7 @@
 """Each operator as a job over the whole tables of a corpus, with the settings used in production."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from clinicmart.llm.fingerprints import fingerprint_documents
 from clinicmart.llm.mixing import plan_mix
 from clinicmart.llm.packing import pack_documents
 from clinicmart.llm.pii import SEED_KINDS, find_personal_data
-from clinicmart.llm.quality import judge_quality
+from clinicmart.llm.quality import fit_bands, judge_quality
 from clinicmart.llm.token_counts import count_tokens
 from clinicmart.llm.toxicity import fit_toxicity, score_toxicity
 from clinicmart.sources.base import SourceLike, as_source
@@ -20,6 +22,9 @@ STANDARD_MIX = {"weights": (3, 1, 2), "budget": 1.5, "most_epochs": 2}
 CONTEXT_TOKENS = 2048
 LABEL_FOLDS = 5
 
+# What ``near_duplicates`` returns, in DuckDB's dialect and without regard for speed.
+NEAR_DUPLICATES_SQL = files(__package__).joinpath("near_duplicates.sql").read_text(encoding="utf-8")
+
 
 def _documents(spark: SparkSession, source: SourceLike) -> DataFrame:
     return as_source(source).table(spark, "documents")
@@ -75,9 +80,10 @@ def source_mix(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every document's word statistics, whether it is kept, and why not."""
+    """Every document's word statistics, whether the bands fitted to the corpus keep it, and why not."""
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(_documents(spark, source)).select("doc_id", *statistics, "base_failed", "kept", "reason")
+    documents = _documents(spark, source)
+    return judge_quality(documents, fit_bands(documents)).select("doc_id", *statistics, "base_failed", "kept", "reason")
 
 
 def near_duplicates(spark: SparkSession, source: SourceLike) -> DataFrame:

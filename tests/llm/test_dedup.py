@@ -7,8 +7,9 @@ import pytest
 
 from clinicmart.llm import dedup
 from clinicmart.llm.dedup import MinMaxHash, drop_near_duplicates, near_duplicate_groups
-from clinicmart.llm.queries import near_duplicates
+from clinicmart.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
 from clinicmart.llm.words import shingle_sets
+from tests.compare import assert_same_result, run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, shingles_of, with_clashes
 
 
@@ -102,3 +103,7 @@ def test_an_empty_table(spark):
 def test_the_sample_matches_brute_force(spark, tiny):
     texts = [row["text"] for row in records(spark.read.parquet(f"{tiny}/documents.parquet"))]
     assert records(near_duplicates(spark, tiny)) == brute_force(texts)
+
+
+def test_a_larger_sample_matches_the_definition_in_sql(spark, small):
+    assert_same_result(near_duplicates(spark, small), run_sql(small, NEAR_DUPLICATES_SQL))

@@ -4,7 +4,7 @@ import base64
 import random
 from collections import Counter
 
-from clinicmart.llm.quality import Band, judge_quality
+from clinicmart.llm.quality import PROSE_BANDS, Band, fit_bands, judge_quality
 from clinicmart.llm.queries import quality_verdicts
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashes, words_of
 
@@ -76,6 +76,23 @@ def test_limits_depend_on_length(spark):
     assert [len(row["chunk_ratios"]) for row in rows] == [0, -(-len(texts[1].encode()) // 2048)]
 
 
+def test_fitted_bands_catch_padded_prose_and_a_flood_of_copies_does_not_narrow_them(spark):
+    rng = random.Random(5)
+    clean = [prose(rng, int(2 ** rng.uniform(5, 12))) for _ in range(600)]
+    padded = [prose(rng, length).replace(" ", "~~~ ") for length in (400, 800, 1_600)]
+    denser = f"{prose(rng, 400)} {noise(rng, 10)}"
+    corpus = with_clashes(documents(spark, [*clean, *padded, *ODD_TEXTS, *(f"{denser} {copy}" for copy in range(400))]))
+
+    fixed, fitted = (records(judge_quality(corpus, bands))[:603] for bands in (PROSE_BANDS, fit_bands(corpus)))
+    assert all(row["kept"] for row in fixed)
+    assert [row["reason"] for row in fitted] == [None] * 600 + ["repetitive"] * 3
+
+
+def test_without_texts_the_fitted_bands_are_the_widest(spark):
+    corpus = documents(spark, [None, ""], [None, None])
+    assert set(fit_bands(corpus)) == set(fit_bands(corpus.limit(0))) >= set(PROSE_BANDS)
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = documents(spark, ["a b"] * 3, [1, 1, None])
     assert [row["n_words"] for row in records(judge_quality(rows))] == [2, 2, 2]
@@ -86,3 +103,9 @@ def test_the_bands_keep_the_sample_documents_labelled_good(spark, small):
     good = spark.read.parquet(f"{small}/labels.parquet").where("quality = 1")
     verdicts = records(quality_verdicts(spark, small).join(good, "doc_id").where("NOT base_failed"))
     assert len(verdicts) > 100 and all(row["kept"] for row in verdicts)
+
+
+def test_the_bands_reject_many_poor_sample_documents_that_the_base_rule_passes(spark, small):
+    poor = spark.read.parquet(f"{small}/labels.parquet").where("quality = 0")
+    verdicts = records(quality_verdicts(spark, small).join(poor, "doc_id").where("NOT base_failed"))
+    assert sum(not row["kept"] for row in verdicts) > len(verdicts) / 3
