@@ -86,7 +86,8 @@ def near_duplicate_groups(documents: DataFrame, method: MinMaxHash = MinMaxHash(
     The component is the smallest id that can be reached over links, and its document is the one that is kept. A null
     text, or one without words, has no shingles and is linked with nothing. Rows are grouped by their texts alone, so
     repeated rows get the same result; a null id names a component only if that has no other id. Other columns are
-    ignored.
+    ignored, a very long text is compared in full, a pair right at the threshold is linked, and an empty table stays
+    empty.
     """
     with scratch_scope() as keep:
         return keep(_groups(documents, method).drop("text_key"), "groups")

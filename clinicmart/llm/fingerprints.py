@@ -37,7 +37,8 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 def fingerprint_documents(documents: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add each text's ``sketch``, the same as a string in ``fingerprint``, and its estimated ``distinct_shingles``.
 
-    Equal texts get equal results. A null or empty text gets an empty sketch, an empty fingerprint and 0.
+    Equal texts get equal results. A null or empty text gets an empty sketch, an empty fingerprint and 0. A very long
+    text is read in full, and an empty table stays empty. Other columns are kept, except those named like a result.
     """
     sketched = documents.withColumn("sketch", sketch("text", k, shingle_words))
     own = F.col("sketch")

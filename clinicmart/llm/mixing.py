@@ -46,7 +46,8 @@ def plan_mix(
     Documents are taken whole. A source's taken words differ from its target by less than its largest document, and
     usually by about its smallest. The draw depends on the rows and the seed, not on their order or partitioning. A null
     text has no words, a null source is a source of its own, and an id may be null. Rows that agree in ``doc_id``,
-    ``source`` and ``text`` all count, and are drawn together.
+    ``source`` and ``text`` all count, and are drawn together. Texts of equal size go by a hash of these three. An
+    empty table stays empty. Other columns are kept, except those named like a result.
 
     Args:
         weights: by source, where a source not listed gets nothing; or a list that is dealt out, again and again, to the

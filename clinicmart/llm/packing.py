@@ -63,7 +63,7 @@ def pack_documents(
     A null or empty text is just the end id, and a very long one fills several sequences. An id may be null. Rows with
     the same id and text are all packed, numbered by ``copy`` from 0. A text is never retrieved into a sequence that
     already holds it. Ties go by key term and id, so the result does not depend on the order or partitioning of the
-    rows. Other columns are ignored.
+    rows. Other columns are ignored, and an empty table gives no pieces.
 
     Args:
         tokenizer: a file for the ``tokenizers`` library; by default the one in ``TOKENIZER_DIR``.

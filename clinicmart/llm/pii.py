@@ -86,7 +86,8 @@ def find_personal_data(
 
     Spans are ordered by start and then as in ``KINDS``. Seeds of different kinds may overlap; a discovered span never
     overlaps a seed. Whole texts are searched, in linear time. A null or empty text has no spans. Spans depend only on
-    the text, so ids may be null or repeated, and copies add nothing to a pattern's support.
+    the text, so ids may be null or repeated, and copies add nothing to a pattern's support. An empty table gives no
+    rows and no patterns. Other columns are kept, except one named ``pii_spans``.
 
     Args:
         known: further seeds in a column ``value``, such as customer numbers.

@@ -38,7 +38,8 @@ def count_tokens(
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, the length of the tokenizer's encoding without added special tokens.
 
     A special string inside a text counts as one token. A null or empty text has 0 of both. Every row is counted by
-    itself and in full, and the counts do not depend on ``chunk_chars``.
+    itself and in full, and the counts do not depend on ``chunk_chars``. So repeated rows agree, and an empty table
+    stays empty. Other columns are kept, null or not, except those named like a result.
 
     Args:
         tokenizer: the file of a lower-casing BPE with word ends; by default the one in ``TOKENIZER_DIR``.

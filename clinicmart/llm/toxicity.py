@@ -70,7 +70,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that a whole text is toxic, and ``predicted``, which is 1 from 0.5 on.
 
     The score depends on the text alone, so repeated rows agree. A null or empty text scores like any text without
-    evidence.
+    evidence, and an empty table stays empty. Other columns are kept, null or not, except those named like a result.
     """
     score = over_texts("text", lambda texts: pa.array(model.probabilities(texts)), "double")
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
