@@ -6,11 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm.batches import over_texts, record
-from clinicmart.llm.columns import let, text_or_empty, with_fields
+from clinicmart.llm.columns import let, with_fields
 from clinicmart.llm.words import AS_WRITTEN, SHINGLE_WORDS, Lists, Words, windows
 
 LEAST_WORDS = 10
@@ -73,8 +74,7 @@ def fit_bands(documents: DataFrame, deviations: float = 3.5, widest: Sequence[Ba
     fitted = np.minimum(own, (around[: len(classes)] + around[-len(classes) :]) / 2)
 
     sizes = np.round(2 ** (classes / _CLASSES_PER_DOUBLING))
-    given_sizes, *given_limits = zip(*sorted(widest))
-    lowest, highest = (np.interp(np.log(sizes), np.log(given_sizes), limits) for limits in given_limits)
+    lowest, highest = _limits(widest, sizes)
     return list(map(Band, sizes.astype(int).tolist(), np.clip(fitted, lowest, highest).tolist(), highest.tolist()))
 
 
@@ -98,10 +98,12 @@ def judge_quality(
     The statistics are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier line) and ``n_repeat_words`` (words in a run of five that occurs twice). ``base_failed`` marks texts under
     10 words or with over 20% repeated words. Any other text is kept if its zstandard ``ratio`` lies in the band for its
-    length and few enough ``chunk_ratios`` lie outside theirs. The chunks catch a text whose repetitive and
-    incompressible parts average out. A ratio on a limit is inside. A null or empty text has counts of 0 and a null
-    ratio, and is ``too_short``. Each row is judged by itself and in full, so repeated rows agree and an empty table
-    stays empty. Other columns are kept, except those named like a result.
+    length, from ``lowest_ratio`` to ``highest_ratio``, and few enough ``chunk_ratios`` lie outside theirs. The chunks
+    catch a text whose repetitive and incompressible parts average out.
+
+    A ratio on a limit is inside. A null or empty text has counts of 0 and null ratios, and is ``too_short``. Each row
+    is judged by itself and in full, so repeated rows agree and an empty table stays empty. Other columns are kept,
+    except those named like a result.
 
     Args:
         bands: the limits at some lengths. Between those they are interpolated, and beyond them constant. The default
@@ -111,17 +113,21 @@ def judge_quality(
     """
     if chunk_bytes < 1 or not bands:
         raise ValueError("chunk_bytes must be positive, and at least one band is needed")
+
+    def measure(texts: list[bytes]) -> pa.Array:
+        low, high = _limits(bands, [len(text) for text in texts])
+        ratios = _compression_ratios(texts, chunk_bytes)
+        return record(**_word_statistics(texts), **ratios, lowest_ratio=low, highest_ratio=high)
+
     measures = over_texts(
         "text",
-        lambda texts: record(**_word_statistics(texts), **_compression_ratios(texts, chunk_bytes)),
+        measure,
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "ratio double, chunk_ratios array<double>",
+        "ratio double, chunk_ratios array<double>, lowest_ratio double, highest_ratio double",
     )
     n_words, ratio, chunks = F.col("n_words"), F.col("ratio"), F.col("chunk_ratios")
-    n_bytes = F.octet_length(text_or_empty())
-    continuing = 1 - F.try_divide(F.length(text_or_empty()), n_bytes)
-    lowest, highest = _limits(bands, n_bytes, continuing)
-    chunk_band = F.array(*_limits(bands, F.lit(chunk_bytes), continuing))
+    lowest, highest = F.col("lowest_ratio"), F.col("highest_ratio")
+    chunk_band = F.array(*_widened(*(F.lit(float(limit)) for limit in _limits(bands, chunk_bytes))))
     odd_chunks = F.size(let(chunk_band, lambda band: F.filter(chunks, lambda chunk: ~chunk.between(band[0], band[1]))))
     too_short = n_words < LEAST_WORDS
     repeats_words = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * n_words
@@ -132,19 +138,22 @@ def judge_quality(
         .when(ratio > highest, "incompressible")
         .when(odd_chunks > most_odd_chunks * F.size(chunks), "odd_chunks")
     )
-    judged = with_fields(documents, measures).withColumns({"base_failed": too_short | repeats_words, "reason": reason})
+    band = dict(zip(("lowest_ratio", "highest_ratio"), _widened(lowest, highest)))
+    measured = with_fields(documents, measures).withColumns(band)
+    judged = measured.withColumns({"base_failed": too_short | repeats_words, "reason": reason})
     return judged.withColumn("kept", F.col("reason").isNull())
 
 
-def _limits(bands: Sequence[Band], n_bytes: Column, continuing: Column) -> tuple[Column, Column]:
-    """The band at a length, interpolated over the logarithm of the length."""
-    bands = sorted(bands)
-    lowest, highest = F.lit(bands[0].lowest), F.lit(bands[0].highest)
-    for shorter, longer in zip(bands, bands[1:]):
-        within = F.least(F.greatest(n_bytes, F.lit(shorter.n_bytes)), F.lit(longer.n_bytes))
-        progress = F.log(longer.n_bytes / shorter.n_bytes, within / shorter.n_bytes)
-        lowest += progress * (longer.lowest - shorter.lowest)
-        highest += progress * (longer.highest - shorter.highest)
+def _limits(bands: Sequence[Band], n_bytes: ArrayLike) -> tuple[np.ndarray, np.ndarray]:
+    """The band at each length, interpolated over the logarithm of the length."""
+    lengths, lowest, highest = zip(*sorted(bands))
+    wanted, known = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
+    return np.interp(wanted, known, lowest), np.interp(wanted, known, highest)
+
+
+def _widened(lowest: Column, highest: Column) -> tuple[Column, Column]:
+    """A band for the script of the row's text."""
+    continuing = 1 - F.try_divide(F.length("text"), F.octet_length("text"))
     return lowest * (1 - _WIDER_BELOW * continuing), highest * (1 + _WIDER_ABOVE * continuing)
 
 
