@@ -17,7 +17,12 @@ K1, B = 1.2, 0.75
 _CELLS = 1 << 20
 # About how many tasks' counts one task adds up.
 _FAN_IN = 16
-_LOW_HALF = 0xFFFFFFFF
+# A term in this share of the queries is scored by a matrix product, which is then faster than walking its postings.
+_COMMON_SHARE = 1 / 14
+# The numbers in the matrix of common terms, and in one block of scores.
+_MATRIX_CELLS, _BLOCK_CELLS = 1 << 23, 1 << 20
+# The postings of so many queries stay in the processor's cache.
+_WALKED_QUERIES = 8
 
 
 class TermCounts(NamedTuple):
@@ -91,27 +96,85 @@ def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(*totals[_CELLS:].tolist(), totals[:_CELLS])
 
 
-class ShardIndex:
-    """The postings of some documents: for each term, the documents that have it and its weight in each."""
-
-    def __init__(self, terms: Lists, weights: np.ndarray):
-        keys = np.sort(terms.values.astype(np.int64) << 32 | np.arange(len(terms.values)))
-        order, first = (keys & _LOW_HALF).astype(np.int32), first_of_equals(keys >> 32)
-        self._count = len(terms.sizes)
-        self._documents, self._weights = terms.owners.astype(np.int32)[order], weights[order]
-        self._lengths = np.diff(np.flatnonzero(first), append=len(keys))
-        self._starts = bounds_of(self._lengths)
-        # The other direction: each document's terms as the numbers of their postings lists.
-        self._lists = Lists(np.empty(len(keys), np.int32), terms.bounds)
-        self._lists.values[order] = np.cumsum(first, dtype=np.int32) - 1
-        self._own_weights = Lists(weights, terms.bounds)
-
-    def scores(self, document: int, query_terms: int) -> np.ndarray:
-        """Every document's score for a query of the weightiest terms that ``document`` shares with any other."""
-        lists, weights = self._lists.of(document), self._own_weights.of(document)
-        shared = self._lengths[lists] > 1
-        lists, weights = lists[shared], weights[shared]
-        if len(lists) > query_terms:
-            lists = lists[np.argsort(-weights, kind="stable")[:query_terms]]
-        postings = runs(self._starts[lists], self._lengths[lists])
-        return np.bincount(self._documents[postings], self._weights[postings], self._count)
+class Queries(NamedTuple):
+    """Many queries: the terms common among them and which has each, and the others as places in ``rare_terms``."""
+
+    common_terms: np.ndarray
+    has_common: np.ndarray
+    rare_terms: np.ndarray
+    rare: Lists
+
+    @classmethod
+    def of(cls, terms: Lists, shard_documents: int) -> "Queries":
+        """One query per list of distinct terms, for shards of up to so many documents."""
+        distinct, places, counts = np.unique(terms.values, return_inverse=True, return_counts=True)
+        is_common = counts > max(1, _COMMON_SHARE * len(terms.sizes))
+        is_common[np.argsort(-counts, kind="stable")[_MATRIX_CELLS // shard_documents :]] = False
+        common = is_common[places]
+        has_common = np.zeros((len(terms.sizes), is_common.sum()), bool)
+        has_common[terms.owners[common], (np.cumsum(is_common) - 1)[places[common]]] = True
+        rare = Lists((np.cumsum(~is_common, dtype=np.int32) - 1)[places[~common]], bounds_of(~common)[terms.bounds])
+        return cls(distinct[is_common], has_common, distinct[~is_common], rare)
+
+
+class ShardIndex(NamedTuple):
+    """The postings of ``count`` documents: for each term, the documents that have it and its weight in each."""
+
+    terms: np.ndarray
+    bounds: np.ndarray
+    documents: np.ndarray
+    weights: np.ndarray
+    count: int
+
+    @classmethod
+    def of(cls, terms: Lists, weights: np.ndarray) -> "ShardIndex":
+        order, count = np.argsort(terms.values), len(terms.sizes)
+        firsts = np.flatnonzero(first_of_equals(terms.values[order]))
+        bounds = np.append(firsts, len(order)).astype(np.int32)
+        documents = terms.owners.astype(np.min_scalar_type(count))[order]
+        return cls(terms.values[order[firsts]], bounds, documents, weights[order].astype(np.float32), count)
+
+    def only(self, wanted: np.ndarray) -> "ShardIndex":
+        """The index of the documents for which ``wanted`` is true, numbered anew."""
+        is_kept = wanted.take(self.documents)
+        kept = np.flatnonzero(is_kept)
+        documents = (np.cumsum(wanted) - 1).astype(self.documents.dtype).take(self.documents[kept])
+        return ShardIndex(self.terms, bounds_of(is_kept)[self.bounds], documents, self.weights[kept], int(wanted.sum()))
+
+    def terms_of(self, wanted: np.ndarray) -> tuple[Lists, np.ndarray]:
+        """The terms of the documents for which ``wanted`` is true, and their weights."""
+        postings = np.flatnonzero(wanted.take(self.documents))
+        terms, owners = self.terms[np.searchsorted(self.bounds, postings, "right") - 1], self.documents[postings]
+        order, sizes = np.argsort(owners, kind="stable"), np.bincount(owners, minlength=self.count)[wanted]
+        return Lists(terms[order], bounds_of(sizes)), self.weights[postings[order]]
+
+    def scores(self, queries: Queries) -> Iterator[tuple[int, np.ndarray]]:
+        """Every document's score for every query, in blocks of one row per query, each after its first row's number."""
+        starts, lengths = self._postings(queries.common_terms)
+        common, postings = np.zeros((len(starts), self.count), np.float32), runs(starts, lengths)
+        cells = np.repeat(np.arange(len(starts)) * self.count, lengths) + self.documents[postings]
+        common.ravel()[cells] = self.weights[postings]
+
+        starts, lengths = self._postings(queries.rare_terms)
+        rows = max(1, _BLOCK_CELLS // self.count)
+        for first in range(0, len(queries.has_common), rows):
+            block = queries.has_common[first : first + rows].astype(np.float32) @ common
+            for row in range(0, len(block), _WALKED_QUERIES):
+                scores = block[row : row + _WALKED_QUERIES]
+                bounds = queries.rare.bounds[first + row : first + row + len(scores) + 1]
+                terms = queries.rare.values[bounds[0] : bounds[-1]]
+                sizes = lengths.take(terms)
+                found = np.flatnonzero(sizes > 0)
+                sizes = sizes[found]
+                postings = runs(starts.take(terms[found]), sizes)
+                per_query = np.diff(bounds_of(sizes)[np.searchsorted(found, bounds - bounds[0])])
+                cells = np.repeat(np.arange(len(scores)) * self.count, per_query)
+                cells += self.documents.take(postings)
+                np.add.at(scores.ravel(), cells, self.weights.take(postings))
+            yield first, block
+
+    def _postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each term's postings start, and how many they are."""
+        places = np.searchsorted(self.terms, terms)
+        found = (places < len(self.terms)) & (np.append(self.terms, 0)[places] == terms)
+        return self.bounds[places], self.bounds[places + found] - self.bounds[places]

@@ -1,32 +1,39 @@
 """Packing documents into training sequences so that each sequence holds related ones (Staniszewski and others, 2023).
 
-Every document is routed by its key term, the weightiest one that other documents have too, so that related documents
-meet in a shard. Each shard has its own BM25 inverted index. A sequence begins with a seed, and the seed's best unused
-neighbours fill it. The document that overflows is cut, and its rest seeds the next sequence.
+A sequence begins with a seed, and the seed's best unused BM25 neighbours in the whole corpus fill it. The document that
+overflows is cut, and its rest seeds the next sequence. Many sequences are open at once, so that one pass over the index
+serves all their seeds. They take their hits in turn, and one whose hits were taken by others searches again.
 """
 
+import itertools
 import math
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.llm.batches import over_texts, record, slices, utf8
+from clinicmart.llm.batches import slices, utf8
 from clinicmart.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, count_terms
 from clinicmart.llm.encoding import encoder
+from clinicmart.llm.retrieval import SHARD_SCHEMA, CorpusIndex, Hits, from_bytes, shard_row, to_bytes
 from clinicmart.llm.vocabulary import tokenizer_file
-from clinicmart.llm.words import Lists, bounds_of
+from clinicmart.llm.words import Lists, bounds_of, first_of_equals
+from clinicmart.storage.scratch import scratch_scope
 
-# A key term must be in at least so many documents. One that is in more than a topic holds is dealt over several topics.
-_LEAST_KEY_FREQUENCY = 8
-_TOPIC_DOCUMENTS = 64
-_SEQUENCE_BITS = 32
+# At most this share of all sequences is open at once, since those left open in the end are joined whatever they hold.
+_OPEN_SHARE = 1 / 32
+# So many placed pieces are held before they are stored.
+_HELD_PIECES = 200_000
 
 _PIECE_COLUMNS = ("copy", "start", "length", "doc_tokens", "sequence_id", "offset")
+_PLACED = np.dtype(
+    [("document", "i8"), ("start", "i4"), ("length", "i4"), ("score", "f4"), ("offset", "i4"), ("sequence_id", "i8")]
+)
 
 
 @dataclass(frozen=True)
@@ -38,17 +45,22 @@ class Packing:
         end_id: the id that follows each document.
         query_terms: how many of a seed's terms make its query.
         shard_bytes: the text that a task gets on average. A task that gets over a quarter more makes several shards of
-            it, so this bounds its memory.
+            it, so this bounds its memory. Every seed searches all shards.
+        open_sequences: the most sequences that are filled side by side.
+        hits_per_search: how many hits a seed is given at a time. One that needs more searches again.
     """
 
     window: int = 4096
     end_id: int = 2
     query_terms: int = 64
     shard_bytes: int = 12 * 1024 * 1024
+    open_sequences: int = 2048
+    hits_per_search: int = 512
 
     def __post_init__(self):
-        if min(self.window, self.query_terms, self.shard_bytes) < 1 or self.end_id < 0:
-            raise ValueError("window, query_terms and shard_bytes must be positive, and end_id not negative")
+        sizes = (self.window, self.query_terms, self.shard_bytes, self.open_sequences, self.hits_per_search)
+        if min(sizes) < 1 or self.end_id < 0:
+            raise ValueError("end_id must not be negative, and all other settings must be positive")
 
 
 def pack_documents(
@@ -58,34 +70,44 @@ def pack_documents(
 
     Returns one row per piece: ``doc_id``, ``copy``, ``start`` and ``length`` (within the document's ``doc_tokens``),
     ``sequence_id``, ``offset`` (in the sequence), ``score`` (BM25 against the seed; null for a seed) and ``token_ids``
-    (little-endian unsigned 32-bit numbers). Every sequence is full but the last of each task.
+    (little-endian unsigned 32-bit numbers). The sequences that are open when the documents run out are laid end to end
+    and cut anew, so every sequence is full but the last.
 
     A null or empty text is just the end id, and a very long one fills several sequences. An id may be null. Rows with
     the same id and text are all packed, numbered by ``copy`` from 0. A text is never retrieved into a sequence that
-    already holds it. Ties go by key term and id, so the result does not depend on the order or partitioning of the
-    rows. Other columns are ignored, and an empty table gives no pieces.
+    already holds it. Ties go by hashes of text and id, so the result does not depend on the order or partitioning of
+    the rows. Other columns are ignored, and an empty table gives no pieces.
+
+    Every seed is scored against every unused document, so the work grows with the square of the corpus. The calling
+    process holds some 25 bytes per document. ``documents`` is read three times and must give the same rows each time.
 
     Args:
         tokenizer: a file for the ``tokenizers`` library; by default the one in ``TOKENIZER_DIR``.
     """
-    path, corpus = tokenizer_file(tokenizer), corpus_statistics(documents)
-    statistics = documents.sparkSession.sparkContext.broadcast(corpus)
+    spark, path, corpus = documents.sparkSession, tokenizer_file(tokenizer), corpus_statistics(documents)
     tasks = max(1, math.ceil(_footprint(corpus.bytes, corpus.documents) / packing.shard_bytes))
-
-    key = over_texts("text", lambda texts: _key_terms(texts, statistics.value), "term long, topics long")
-    routed = documents.select("doc_id", utf8("text").alias("text"), key.alias("key"))
-    topic = F.xxhash64("key.term", F.pmod(F.xxhash64("doc_id", "text_hash"), "key.topics"))
-    routed = routed.withColumn("text_hash", F.xxhash64("text")).withColumn("topic", topic).drop("key")
-    routed = routed.withColumn("task", F.pmod("topic", F.lit(tasks)).cast("int"))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(path, statistics.value, packing)
-        return map(packer.pack, _shards(batches, packing.shard_bytes * 5 // 4))
+    rows = documents.select("doc_id", utf8("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    rows = rows.withColumn("task", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(tasks)).cast("int"))
 
     figures = ", ".join(f"`{name}` long" for name in _PIECE_COLUMNS)
-    schema = f"doc_id {routed.schema[0].dataType.simpleString()}, {figures}, score double, token_ids binary"
-    in_order = routed.repartitionById(tasks, "task").sortWithinPartitions("topic", "doc_id", "text_hash")
-    return in_order.mapInArrow(pack, schema)
+    schema = f"doc_id {rows.schema[0].dataType.simpleString()}, {figures}, score double, token_ids binary"
+    if not corpus.documents:
+        return spark.createDataFrame([], schema)
+    statistics = spark.sparkContext.broadcast(corpus)
+
+    def in_order(dealt: DataFrame) -> DataFrame:
+        return dealt.repartitionById(tasks, "task").sortWithinPartitions("text_hash", "doc_id")
+
+    shards = in_order(rows).mapInArrow(lambda batches: _index(batches, path, statistics.value, packing), SHARD_SCHEMA)
+    with scratch_scope() as keep:
+        index = CorpusIndex(shards, packing.shard_bytes)
+        plans = [
+            keep(spark.createDataFrame(_plans(pieces, index.task_starts)), "placements")
+            for pieces in _Arrangement(index, packing).pieces()
+        ]
+    # Plans travel in the column of the texts. Having no hash, they reach each task ahead of its documents.
+    planned = rows.unionByName(reduce(lambda some, more: some.union(more), plans), allowMissingColumns=True)
+    return in_order(planned).mapInArrow(lambda batches: _Cutter(path, packing).cut(batches), schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -104,18 +126,6 @@ def _footprint(text_bytes, documents):
     return text_bytes + 256 * documents
 
 
-def _key_terms(texts: list[bytes], statistics: CorpusStatistics) -> pa.Array:
-    """Each text's key ``term``, and over how many ``topics`` the documents with that term are dealt."""
-    counted = count_terms(texts)
-    terms = counted.terms
-    eligible = statistics.frequencies(terms.values) >= _LEAST_KEY_FREQUENCY
-    ranked = ((statistics.weights(counted).values * 4096).astype(np.int64) + 1) << 32 | terms.values
-    best = Lists(ranked * eligible, terms.bounds).reduce(np.maximum)
-    term = best & 0xFFFFFFFF
-    sharing = np.where(best > 0, statistics.frequencies(term), statistics.documents)
-    return record(term=term, topics=sharing // _TOPIC_DOCUMENTS + 1)
-
-
 def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:
     """A task's rows in consecutive groups of bounded size."""
     held, size = [], 0
@@ -131,79 +141,168 @@ def _shards(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-class _Packer:
-    """Packs the shards of one task. The sequence that a shard leaves unfinished is filled by the next."""
-
-    def __init__(self, path: str, statistics: CorpusStatistics, packing: Packing):
-        self._path, self._statistics, self._packing = path, statistics, packing
-        self._tokens_placed = 0
+def _index(
+    batches: Iterator[pa.RecordBatch], path: str, statistics: CorpusStatistics, packing: Packing
+) -> Iterator[pa.RecordBatch]:
+    """One row per shard of a task. A term that only one document has can find no other, and is left out."""
+    first = 0
+    for shard in _shards(batches, packing.shard_bytes * 5 // 4):
+        parts = []
+        for group in slices(shard["text"].to_pylist()):
+            counted = count_terms(group)
+            shared = statistics.frequencies(counted.terms.values) > 1
+            counts, weights = np.diff(bounds_of(shared)[counted.terms.bounds]), statistics.weights(counted).values
+            parts.append((encoder(path)(group).sizes + 1, counts, counted.terms.values[shared], weights[shared]))
+        sizes, counts, terms, weights = map(np.concatenate, zip(*parts))
+        index = ShardIndex.of(Lists(terms, bounds_of(counts)), weights)
+        yield shard_row(shard["task"][0].as_py(), first, sizes.astype(np.int32), shard["text_hash"].to_numpy(), index)
+        first += len(shard)
+
+
+@dataclass
+class _Sequence:
+    """An open sequence. ``held`` are the hashes of its texts, and ``spent`` those of its seeds without further hits."""
+
+    seed: int | None = None
+    filled: int = 0
+    pieces: list[tuple] = field(default_factory=list)
+    held: set[int] = field(default_factory=set)
+    spent: set[int] = field(default_factory=set)
+
+
+class _Arrangement:
+    """Decides where each document goes. A retrieved one is always its seed's best among all that are still unused."""
+
+    def __init__(self, index: CorpusIndex, packing: Packing):
+        self._index, self._packing = index, packing
+        self._unused = unused = np.ones(len(index.sizes), bool)
+        # Seeds are drawn in a scattered order, since copies of a text lie side by side.
+        self._seeds = (int(seed) for seed in np.random.default_rng(0).permutation(len(unused)) if unused[seed])
+        self._placed, self._sequences = [], 0
+
+    def pieces(self) -> Iterator[np.ndarray]:
+        """The pieces of all documents, in portions of bounded size."""
+        packing = self._packing
+        count = min(packing.open_sequences, math.ceil(_OPEN_SHARE * self._index.sizes.sum() / packing.window))
+        sequences = [_Sequence() for _ in range(count)]
+        for sequence in sequences:
+            self._draw_seed(sequence)
+        while self._unused.any():
+            seeds, held = np.array([each.seed for each in sequences]), [each.held for each in sequences]
+            barred = Lists(np.fromiter(itertools.chain(*held), np.int64), bounds_of([len(texts) for texts in held]))
+            found = self._index.search(seeds, barred, self._unused, packing.hits_per_search, packing.query_terms)
+            for sequence, hits in zip(sequences, found):
+                self._fill(sequence, hits)
+                self._draw_seed(sequence)
+                if len(self._placed) >= _HELD_PIECES:
+                    yield np.array(self._placed, _PLACED)
+                    self._placed = []
+
+        last = _Sequence()
+        for sequence in sequences:
+            for document, start, length, score, _ in sequence.pieces:
+                self._append(last, document, start, start + length, score)
+        self._close(last)
+        if self._placed:
+            yield np.array(self._placed, _PLACED)
+
+    def _fill(self, sequence: _Sequence, hits: Hits) -> None:
+        unused, text_hashes = self._unused[hits.documents], self._index.text_hashes
+        for document, score in zip(hits.documents[unused], hits.scores[unused]):
+            if text_hashes[document] not in sequence.held and self._take(sequence, int(document), float(score)):
+                return
+        if hits.complete:
+            sequence.spent.add(text_hashes[sequence.seed])
+            sequence.seed = None
+
+    def _draw_seed(self, sequence: _Sequence) -> None:
+        """Unless the sequence has a seed, add documents to it until one of them may have neighbours."""
+        while sequence.seed is None and (document := next(self._seeds, None)) is not None:
+            has_hope = self._index.term_counts[document] and self._index.text_hashes[document] not in sequence.spent
+            if not self._take(sequence, document, 0.0) and has_hope:
+                sequence.seed = document
+
+    def _take(self, sequence: _Sequence, document: int, score: float) -> bool:
+        """Place a document, and tell whether it ended the sequence. If so, any rest of it is the next seed."""
+        self._unused[document], before = False, self._sequences
+        self._append(sequence, document, 0, int(self._index.sizes[document]), score)
+        if ended := self._sequences > before:
+            sequence.seed = document if sequence.filled and self._index.term_counts[document] else None
+        return ended
+
+    def _append(self, sequence: _Sequence, document: int, start: int, end: int, score: float) -> None:
+        while start < end:
+            length = min(end - start, self._packing.window - sequence.filled)
+            sequence.pieces.append((document, start, length, score, sequence.filled))
+            sequence.held.add(self._index.text_hashes[document])
+            sequence.filled += length
+            start += length
+            if sequence.filled == self._packing.window:
+                self._close(sequence)
+
+    def _close(self, sequence: _Sequence) -> None:
+        self._placed += [(*piece, self._sequences) for piece in sequence.pieces]
+        self._sequences += 1
+        sequence.filled, sequence.pieces, sequence.held, sequence.spent = 0, [], set(), set()
+
+
+def _plans(pieces: np.ndarray, task_starts: np.ndarray) -> pa.Table:
+    """One row per task with the pieces of its documents, which are numbered within the task."""
+    pieces = pieces[np.argsort(pieces["document"])]
+    task = np.searchsorted(task_starts, pieces["document"], "right") - 1
+    pieces["document"] -= task_starts[task]
+    firsts = np.flatnonzero(first_of_equals(task))
+    return pa.table({"task": task[firsts].astype(np.int32), "text": [*map(to_bytes, np.split(pieces, firsts[1:]))]})
+
+
+class _Cutter:
+    """Cuts the documents of one task into the pieces that were planned for them."""
+
+    def __init__(self, path: str, packing: Packing):
+        self._path, self._packing = path, packing
+        self._plan, self._documents_cut = np.empty(0, _PLACED), 0
         self._last_row, self._copy = None, 0
 
-    def pack(self, shard: pa.Table) -> pa.RecordBatch:
-        ids, index = self._read(shard["text"].to_pylist())
-        sizes = np.array([len(own) for own in ids])
-        order, scores = self._arrange(index, sizes.tolist(), shard["text_hash"].to_numpy())
-        del index
-
-        # Laid end to end, the documents are cut wherever one of them or a sequence ends.
-        window, bounds = self._packing.window, self._tokens_placed + bounds_of(sizes[order])
-        cuts = np.union1d(bounds, np.arange(bounds[0] + -bounds[0] % window, bounds[-1], window))
-        place = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        document, start = order[place], cuts[:-1] - bounds[place]
-        sequence, offset = np.divmod(cuts[:-1], window)
-        self._tokens_placed = bounds[-1]
-
-        stream = np.concatenate([ids[each] for each in order.tolist()], dtype="<u4")
-        byte_cuts = pa.py_buffer((4 * (cuts - cuts[0])).astype(np.int32))
+    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(self._cut, _shards(map(self._without_plans, batches), self._packing.shard_bytes * 5 // 4))
+        self._expect(not len(self._plan))
+
+    def _without_plans(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if plans := batch["text_hash"].null_count:
+            plan = np.concatenate([self._plan, *(from_bytes(row)[0] for row in batch["text"][:plans])])
+            self._plan = plan[np.lexsort((plan["start"], plan["document"]))]
+        return batch[plans:]
+
+    def _cut(self, shard: pa.Table) -> pa.RecordBatch:
+        ids, sizes = [], []
+        for group in slices(shard["text"].to_pylist()):
+            encoded = encoder(self._path)(group)
+            ids.append(np.insert(encoded.values.astype("<u4"), encoded.bounds[1:], self._packing.end_id))
+            sizes.append(encoded.sizes + 1)
+        stream, sizes = np.concatenate(ids), np.concatenate(sizes)
+
+        first, self._documents_cut = self._documents_cut, self._documents_cut + len(shard)
+        pieces, self._plan = np.split(self._plan, [np.searchsorted(self._plan["document"], self._documents_cut)])
+        document, start, cuts = pieces["document"] - first, pieces["start"], bounds_of(pieces["length"])
+        self._expect(np.array_equal(cuts[np.append(start == 0, True)], bounds_of(sizes)))
+
+        byte_cuts = pa.py_buffer((4 * cuts).astype(np.int32))
         token_ids = pa.Array.from_buffers(pa.binary(), len(start), [None, byte_cuts, pa.py_buffer(stream)])
-        sequence_id = shard["task"][0].as_py() << _SEQUENCE_BITS | sequence
-        figures = (self._copies(shard)[document], start, np.diff(cuts), sizes[document], sequence_id, offset)
+        copy = self._copies(shard)[document]
+        figures = (copy, start, pieces["length"], sizes[document], pieces["sequence_id"], pieces["offset"])
         return pa.record_batch(
             {
                 "doc_id": shard["doc_id"].take(document).combine_chunks(),
-                **dict(zip(_PIECE_COLUMNS, figures)),
-                "score": pa.array(scores[place], mask=(scores[place] == 0) | (start > 0)),
+                **{name: values.astype(np.int64) for name, values in zip(_PIECE_COLUMNS, figures)},
+                "score": pa.array(pieces["score"].astype(float), mask=(pieces["score"] == 0) | (start > 0)),
                 "token_ids": token_ids,
             }
         )
 
-    def _read(self, texts: list[bytes]) -> tuple[list[np.ndarray], ShardIndex]:
-        ids, terms, weights = [], [], []
-        for group in slices(texts):
-            encoded, counted = encoder(self._path)(group), count_terms(group)
-            wide_enough = np.promote_types(encoded.values.dtype, np.min_scalar_type(self._packing.end_id))
-            ended = np.insert(encoded.values.astype(wide_enough), encoded.bounds[1:], self._packing.end_id)
-            ids += np.split(ended, np.cumsum(encoded.sizes + 1)[:-1])
-            terms.append(counted.terms)
-            weights.append(self._statistics.weights(counted).values)
-        sizes = np.concatenate([part.sizes for part in terms])
-        all_terms = Lists(np.concatenate([part.values for part in terms]), bounds_of(sizes))
-        return ids, ShardIndex(all_terms, np.concatenate(weights))
-
-    def _arrange(self, index: ShardIndex, sizes: list[int], text_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The documents in the order in which they are placed, each with its score against its seed, or 0."""
-        window, query_terms = self._packing.window, self._packing.query_terms
-        unused, filled = np.ones(len(sizes), bool), self._tokens_placed % window
-        # Seeds are drawn in a scattered order, since copies of a text lie side by side.
-        seeds = (seed for seed in np.random.default_rng(0).permutation(len(sizes)).tolist() if unused[seed])
-        order, scores, candidates, in_sequence = [], [], np.zeros(len(sizes)), np.zeros(len(sizes), bool)
-        for _ in sizes:
-            document = candidates.argmax()
-            scores.append(candidates[document])
-            if is_seed := scores[-1] <= 0:
-                document = next(seeds)
-            order.append(document)
-            unused[document] = False
-            sequences_ended, filled = divmod(filled + sizes[document], window)
-            if sequences_ended:
-                in_sequence[:] = False
-            same_text = text_hashes == text_hashes[document]
-            in_sequence |= same_text
-            if is_seed or sequences_ended:
-                candidates = index.scores(document, query_terms) * (unused & ~in_sequence & (filled > 0))
-            else:
-                candidates[same_text] = 0
-        return np.array(order), np.array(scores, float)
+    @staticmethod
+    def _expect(as_planned: bool) -> None:
+        if not as_planned:
+            raise RuntimeError("the documents changed while they were being packed; store them first")
 
     def _copies(self, shard: pa.Table) -> np.ndarray:
         """How many rows with the same id and text came before each row. Such rows are adjacent."""

@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clinicmart.llm.bm25 import ShardIndex, corpus_statistics, count_terms
-from clinicmart.llm.packing import Packing, assemble_sequences, pack_documents
+from clinicmart.llm import retrieval
+from clinicmart.llm.bm25 import Queries, ShardIndex, corpus_statistics, count_terms
+from clinicmart.llm.packing import Packing, _Arrangement, assemble_sequences, pack_documents
 from clinicmart.llm.queries import packed_pieces
 from clinicmart.llm.vocabulary import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashes
@@ -32,6 +33,16 @@ def sequences_of(pieces: list[dict], window: int) -> list[list[dict]]:
     return list(sequences.values())
 
 
+def all_scores(texts: list[str]) -> np.ndarray:
+    """BM25 by brute force, for texts without capitals and punctuation: a row for each text as the query."""
+    counted = [Counter(text.split()) for text in texts]
+    terms = sorted(set().union(*counted))
+    counts = np.array([[own[term] for term in terms] for own in counted], float)
+    frequencies, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(texts) - frequencies + 0.5) / (frequencies + 0.5))
+    return (counts > 0) @ (rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+
+
 def test_scores_follow_the_bm25_formula(spark):
     texts = ["Tea, tea and cake", "cake and coffee", "tea", "nothing shared here", ""]
     terms = [text.lower().replace(",", "").split() for text in texts]
@@ -42,9 +53,49 @@ def test_scores_follow_the_bm25_formula(spark):
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(words) / mean(map(len, terms))))
 
     counted = count_terms([text.encode() for text in texts])
-    index = ShardIndex(counted.terms, corpus_statistics(documents(spark, texts)).weights(counted).values)
+    index = ShardIndex.of(counted.terms, corpus_statistics(documents(spark, texts)).weights(counted).values)
     wanted = [sum(weight(term, words) for term in set(terms[0])) for words in terms]
-    assert index.scores(0, query_terms=10) == pytest.approx(wanted, rel=1e-5)
+    [(_, scores)] = index.scores(Queries.of(counted.terms, len(texts)))
+    assert scores[0] == pytest.approx(wanted, rel=1e-5)
+
+
+def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randrange(20, 50)) for _ in range(120)]
+    packed = pack_documents(documents(spark, texts), packing=Packing(window=1024, shard_bytes=4_000))
+    scores, unused = all_scores(texts), np.ones(len(texts), bool)
+    for piece in records(packed, "sequence_id", "offset"):
+        if piece["score"] is None:
+            seed = piece["doc_id"]
+        else:
+            assert piece["score"] == pytest.approx(scores[seed, piece["doc_id"]], rel=1e-4)
+            assert piece["score"] == pytest.approx(scores[seed, unused].max(), rel=1e-4)
+        assert piece["score"] is not None or piece["offset"] == 0 or unused.sum() < 10
+        unused[piece["doc_id"]] = False
+
+
+def test_sequences_that_compete_for_hits_still_get_the_best_unused_ones(spark, monkeypatch):
+    rng, taken, take = random.Random(4), [], _Arrangement._take
+
+    def noted(arrangement, sequence, document, score):
+        text_hashes = arrangement._index.text_hashes
+        taken.append((text_hashes[sequence.seed] if score else None, text_hashes[document]))
+        return take(arrangement, sequence, document, score)
+
+    monkeypatch.setattr(_Arrangement, "_take", noted)
+    monkeypatch.setattr("clinicmart.llm.packing._OPEN_SHARE", 0.5)
+    monkeypatch.setattr(retrieval, "_FAN_IN", 4)
+    texts = [prose(rng, rng.randrange(20, 50)) for _ in range(150)]
+    corpus = documents(spark, texts)
+    pack_documents(corpus, packing=Packing(window=400, shard_bytes=6_000, hits_per_search=3))
+    by_hash = dict(corpus.selectExpr("xxhash64(text)", "doc_id").collect())
+    scores, unused = all_scores(texts), np.ones(len(texts), bool)
+    for seed, document in taken:
+        if seed is not None:
+            own = scores[by_hash[seed]]
+            assert own[by_hash[document]] == pytest.approx(own[unused].max(), rel=1e-4)
+        unused[by_hash[document]] = False
+    assert not unused.any() and sum(seed is not None for seed, _ in taken) > 120
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
