@@ -1,22 +1,18 @@
 """BM25 (Robertson and Zaragoza, 2009): statistics of the whole corpus, and an inverted index over one shard of it."""
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinicmart.llm.batches import ship_library, slices, utf8
 from clinicmart.llm.words import BARE_TERMS, Lists, Words, bounds_of, first_of_equals, runs
 
 K1, B = 1.2, 0.75
 
-# Document frequencies are counted in this many cells, by a term's hash, so their size is fixed at 8 MB.
-_CELLS = 1 << 20
-# About how many tasks' counts one task adds up.
-_FAN_IN = 16
 # A term in this share of the queries is scored by a matrix product, which is then faster than walking its postings.
 _COMMON_SHARE = 1 / 14
 # The numbers in the matrix of common terms, and in one block of scores.
@@ -26,7 +22,7 @@ _WALKED_QUERIES = 8
 
 
 class TermCounts(NamedTuple):
-    """Each text's distinct terms, as 31-bit hashes, with how often each occurs, and each text's number of words."""
+    """Each text's distinct terms, as 64-bit hashes, with how often each occurs, and each text's number of words."""
 
     terms: Lists
     counts: np.ndarray
@@ -36,10 +32,12 @@ class TermCounts(NamedTuple):
 def count_terms(texts: list[bytes]) -> TermCounts:
     """Terms are words without ASCII punctuation, and with A to Z in lower case."""
     words = Words(texts, BARE_TERMS).hashes()
-    keys = np.sort(words.owners << 32 | (words.values >> np.uint64(33)).view(np.int64))
-    firsts = np.flatnonzero(first_of_equals(keys))
-    terms = Lists(keys[firsts].astype(np.int32), np.searchsorted(firsts, words.bounds))
-    return TermCounts(terms, np.diff(firsts, append=len(keys)), words.sizes)
+    ordered, bounds = words.values.view(np.int64), words.bounds.tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        ordered[start:end].sort()
+    firsts = np.flatnonzero(first_of_equals(ordered) | first_of_equals(words.owners))
+    terms = Lists(ordered[firsts], np.searchsorted(firsts, words.bounds))
+    return TermCounts(terms, np.diff(firsts, append=len(ordered)), words.sizes)
 
 
 class CorpusStatistics(NamedTuple):
@@ -48,15 +46,21 @@ class CorpusStatistics(NamedTuple):
     documents: int
     words: int
     bytes: int
-    cells: np.ndarray
+    shared_terms: np.ndarray
+    shared_frequencies: np.ndarray
 
     def frequencies(self, terms: np.ndarray) -> np.ndarray:
-        """In how many documents each term occurs, or somewhat more."""
-        return self.cells[terms & (_CELLS - 1)]
+        """In how many documents each term of the corpus occurs. Only those in more than one are listed, in order."""
+        distinct, inverse = np.unique(terms, return_inverse=True)
+        places, frequencies = np.searchsorted(self.shared_terms, distinct), np.ones(len(distinct), np.int64)
+        listed = np.flatnonzero(places < len(self.shared_terms))
+        listed = listed[self.shared_terms[places[listed]] == distinct[listed]]
+        frequencies[listed] = self.shared_frequencies[places[listed]]
+        return frequencies[inverse]
 
     def weights(self, counted: TermCounts) -> Lists:
         """The BM25 weight of each term in each text."""
-        frequencies = np.minimum(self.frequencies(counted.terms.values), self.documents).astype(np.float32)
+        frequencies = self.frequencies(counted.terms.values).astype(np.float32)
         rarity = np.log(np.float32(self.documents + 1) / (frequencies + 0.5))
         damping = K1 * (1 - B + B * counted.lengths * self.documents / max(self.words, 1))
         counts = counted.counts.astype(np.float32)
@@ -65,35 +69,28 @@ class CorpusStatistics(NamedTuple):
 
 
 def corpus_statistics(documents: DataFrame) -> CorpusStatistics:
-    """Count over every ``text``. Each task hands on one array of fixed size, and these are added up in a tree."""
+    """Count over every ``text``, term by term. The result takes 12 bytes for each term that documents share."""
     ship_library(documents.sparkSession)
 
-    def as_row(totals: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"totals": [totals.tobytes()]})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_CELLS + 3, np.int64)
-        for batch in batches:
-            for texts in slices(batch["text"].to_pylist()):
-                counted = count_terms(texts)
-                np.add.at(totals, counted.terms.values & (_CELLS - 1), 1)
-                totals[_CELLS:] += len(texts), counted.lengths.sum(), sum(map(len, texts))
-        if totals[_CELLS]:
-            yield as_row(totals)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (np.frombuffer(row.as_buffer(), np.int64) for batch in batches for row in batch["totals"])
-        if (first := next(rows, None)) is not None:
-            yield as_row(sum(rows, first))
-
-    counts = documents.select(utf8("text").alias("text")).mapInArrow(count, "totals binary")
-    spark = documents.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
-    while tasks > 1:
-        tasks = math.ceil(tasks / _FAN_IN)
-        counts = counts.repartition(tasks).mapInArrow(add, "totals binary")
-    totals = sum((np.frombuffer(row.totals, np.int64) for row in counts.collect()), np.zeros(_CELLS + 3, np.int64))
-    return CorpusStatistics(*totals[_CELLS:].tolist(), totals[:_CELLS])
+        for texts in filter(None, (batch["text"].to_pylist() for batch in batches)):
+            counted = [count_terms(group) for group in slices(texts)]
+            terms, counts = np.unique(np.concatenate([part.terms.values for part in counted]), return_counts=True)
+            yield pa.record_batch({"is_term": np.ones(len(terms), bool), "key": terms, "count": counts})
+            totals = [len(texts), sum(int(part.lengths.sum()) for part in counted), sum(map(len, texts))]
+            yield pa.record_batch({"is_term": [False] * 3, "key": [0, 1, 2], "count": totals})
+
+    summed = (
+        documents.select(utf8("text").alias("text"))
+        .mapInArrow(count, "is_term boolean, key long, count long")
+        .groupBy("is_term", "key")
+        .agg(F.sum("count").alias("count"))
+        .where(~F.col("is_term") | (F.col("count") > 1))
+        .toArrow()
+        .sort_by([("is_term", "ascending"), ("key", "ascending")])
+    )
+    keys, counts = summed["key"].to_numpy(), summed["count"].to_numpy()
+    return CorpusStatistics(*(counts[:3].tolist() or (0, 0, 0)), keys[3:], counts[3:].astype(np.uint32))
 
 
 class Queries(NamedTuple):

@@ -59,6 +59,12 @@ def test_scores_follow_the_bm25_formula(spark):
     assert scores[0] == pytest.approx(wanted, rel=1e-5)
 
 
+def test_document_frequencies_are_exact_in_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, start + 150_000)) for start in (0, 100_000)]
+    terms = count_terms([texts[0].encode()]).terms.values
+    assert Counter(corpus_statistics(documents(spark, texts)).frequencies(terms).tolist()) == {1: 100_000, 2: 50_000}
+
+
 def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark):
     rng = random.Random(3)
     texts = [prose(rng, rng.randrange(20, 50)) for _ in range(120)]
