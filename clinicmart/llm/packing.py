@@ -43,7 +43,6 @@ class Packing:
     Attributes:
         window: the tokens in a sequence.
         end_id: the id that follows each document.
-        query_terms: how many of a seed's terms make its query.
         shard_bytes: the text that a task gets on average. A task that gets over a quarter more makes several shards of
             it, so this bounds its memory. Every seed searches all shards.
         open_sequences: the most sequences that are filled side by side.
@@ -52,13 +51,12 @@ class Packing:
 
     window: int = 4096
     end_id: int = 2
-    query_terms: int = 64
     shard_bytes: int = 12 * 1024 * 1024
     open_sequences: int = 2048
     hits_per_search: int = 512
 
     def __post_init__(self):
-        sizes = (self.window, self.query_terms, self.shard_bytes, self.open_sequences, self.hits_per_search)
+        sizes = (self.window, self.shard_bytes, self.open_sequences, self.hits_per_search)
         if min(sizes) < 1 or self.end_id < 0:
             raise ValueError("end_id must not be negative, and all other settings must be positive")
 
@@ -190,7 +188,7 @@ class _Arrangement:
         while self._unused.any():
             seeds, held = np.array([each.seed for each in sequences]), [each.held for each in sequences]
             barred = Lists(np.fromiter(itertools.chain(*held), np.int64), bounds_of([len(texts) for texts in held]))
-            found = self._index.search(seeds, barred, self._unused, packing.hits_per_search, packing.query_terms)
+            found = self._index.search(seeds, barred, self._unused, packing.hits_per_search)
             for sequence, hits in zip(sequences, found):
                 self._fill(sequence, hits)
                 self._draw_seed(sequence)

@@ -85,18 +85,16 @@ class CorpusIndex:
         counts = [len(sizes) for sizes in columns[0]]
         self.task_starts, self._largest = bounds_of(np.bincount(listed["task"].to_numpy(), counts)), max(counts)
 
-    def search(self, seeds: np.ndarray, barred: Lists, unused: np.ndarray, depth: int, query_terms: int) -> list[Hits]:
+    def search(self, seeds: np.ndarray, barred: Lists, unused: np.ndarray, depth: int) -> list[Hits]:
         """Each seed's ``depth`` best ``unused`` documents, other than those with one of its ``barred`` text hashes.
 
-        Seeds must have terms. A document that is neither unused nor a seed may not be either in a later search.
+        A seed's query is all its terms, of which it must have some. A document that is neither unused nor a seed may
+        not be either in a later search.
         """
         if self._local is None:
             self._fetch_if_small(seeds, unused)
-        terms, weights = self._terms_of(seeds)
-        kept = np.minimum(terms.sizes, query_terms)
-        weightiest = np.lexsort((-weights, terms.owners))[runs(terms.bounds[:-1], kept)]
-        queries = Queries.of(Lists(terms.values[weightiest], bounds_of(kept)), self._largest)
-        question = (queries, barred, np.packbits(unused), depth)
+        terms, _ = self._terms_of(seeds)
+        question = (Queries.of(terms, self._largest), barred, np.packbits(unused), depth)
         best = _merged(hits for (hits,) in self._ask(_best_hits, question, merge=True))
         best = np.sort(best, axis=1)[:, ::-1]
         found = zip(_LOW_HALF - (best & _LOW_HALF), _score_of(best), np.count_nonzero(best, axis=1).tolist())

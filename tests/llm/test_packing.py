@@ -80,6 +80,14 @@ def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark):
         unused[piece["doc_id"]] = False
 
 
+def test_a_neighbour_is_found_by_the_least_of_many_terms(spark):
+    texts = [" ".join([f"{letter}{number}" for number in range(100)] + ["link"]) for letter in "aabb"]
+    pieces = records(pack_documents(documents(spark, texts)), "offset")
+    seed, neighbour = pieces[0]["doc_id"], pieces[1]["doc_id"]
+    assert texts[seed] != texts[neighbour]
+    assert pieces[1]["score"] == pytest.approx(all_scores(texts)[seed, neighbour], rel=1e-4)
+
+
 def test_sequences_that_compete_for_hits_still_get_the_best_unused_ones(spark, monkeypatch):
     rng, taken, take = random.Random(4), [], _Arrangement._take
 
