@@ -1,6 +1,7 @@
 """Perspective rotation. All speakers and turns are made up for the tests."""
 
 import random
+import re
 from itertools import groupby
 
 from clinicmart.llm.chat import rotate_perspectives
@@ -66,6 +67,19 @@ def test_a_dominant_dialogue_is_cut_into_parts_and_loses_no_turn(spark, as_if_hu
         assert said[: len(numbered)] == numbered and sorted(said) == sorted(text for _, text in own)
 
 
+def test_later_parts_repeat_the_opening_and_the_turns_before_without_training_on_them(spark):
+    turns = [(1, 0, "system", "Be brief"), *((1, place, "ab"[place % 2], f"t{place}") for place in range(1, 513))]
+    rows = rotated(spark, turns * 2)
+    assert [(row["part"], row["n_turns"]) for row in rows] == [(0, 256), (0, 256), (1, 256), (1, 256), (2, 1)]
+    for row in rows[2:]:
+        first = 256 * row["part"]
+        shown = re.findall(r"\n(.*)<\|im_end\|>", row["text"])
+        assert shown == ["Be brief", *(text for *_, text in turns[first - 4 : first + 256])]
+        assert masked(row) == [text for *_, role, text in turns[first : first + 256] if role == row["assistant"]]
+        assert row["text"].startswith("<|im_start|>system\n")
+        assert row["text"].count("<|im_start|>assistant\n") == len(masked(row)) + 2
+
+
 def test_every_sample_turn_is_trained_on_once_without_python_in_the_plan(spark, small):
     result = chat_perspectives(spark, small)
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
