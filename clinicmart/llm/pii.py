@@ -28,16 +28,17 @@ SEED_KINDS = tuple(_SEED_SHAPES)
 DISCOVERED = "identifier"
 KINDS = (*SEED_KINDS, DISCOVERED)
 
-# What else could identify someone: groups of digits, or a word with a digit or an at sign in it.
+# What else could identify someone, at any length: groups of digits, or a word with a digit or an at sign in it.
 _CANDIDATE_SHAPE = (
     r"(?<![\p{L}0-9_.@/+-])(?:\(?[0-9]{2,}+\)?(?:[\x20-][0-9]{2,}+)++"
     r"|(?=[\p{L}_./+-]*+[0-9@])[\p{L}0-9_.@/+-]*[\p{L}0-9])"
 )
-_CANDIDATE_CHARS = (6, 128)
+# A longer instance stands in the graph as its digest.
+_SPELLED_CHARS = 128
 # Dates, spans of years, decimals, versions and quantities, which identify nobody.
 _IMPERSONAL_SHAPE = (
     r"^(?:[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}(?:[T\x20][0-9]+)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{2,4}"
-    r"|[12][0-9]{3}(?:[-/\x20][12][0-9]{3})+|v?[0-9]+(?:\.[0-9]+)+|[0-9.]{1,5}-?[\p{L}/-]+)$"
+    r"|[12][0-9]{3}(?:[-/\x20][12][0-9]{3})++|v?[0-9]++(?:\.[0-9]++)++|[0-9.]{1,5}-?[\p{L}/-]+)$"
 )
 # Every shape needs one of these characters, so most texts need no closer look.
 _TELLTALE = "[0-9@]"
@@ -89,6 +90,9 @@ def find_personal_data(
     the text, so ids may be null or repeated, and copies add nothing to a pattern's support. An empty table gives no
     rows and no patterns. Other columns are kept, except one named ``pii_spans``.
 
+    A candidate may have any length: its patterns decide, for a short PIN as for a long access token. Strings shaped
+    like dates, decimals, versions or quantities are not candidates.
+
     Args:
         known: further seeds in a column ``value``, such as customer numbers.
     """
@@ -98,7 +102,7 @@ def find_personal_data(
     is_seed = F.col("kind") != DISCOVERED
     seeds = mentions.where(is_seed).select("instance")
     if known is not None:
-        seeds = seeds.union(known.select(F.col("value").cast("string")).dropna())
+        seeds = seeds.union(known.select(_node(F.col("value").cast("string"))).dropna())
     edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "contexts")
     patterns, trusted = _spread_trust(edges, seeds.withColumn("trust", F.lit(1.0)), bootstrap)
 
@@ -207,10 +211,15 @@ def _mentions(documents: DataFrame) -> DataFrame:
     return (
         matches.withColumn("in_seed", F.coalesce(seed_before | seed_within, F.lit(False)))
         .where(is_seed | ~F.col("in_seed"))
-        .select("key", "start", "end", "kind", "instance", "patterns")
+        .select("key", "start", "end", "kind", _node(F.col("instance")).alias("instance"), "patterns")
     )
 
 
+def _node(instance: Column) -> Column:
+    digest = F.concat(F.lit("sha256:"), F.sha2(instance, 256))
+    return F.when(F.length(instance) > _SPELLED_CHARS, digest).otherwise(instance)
+
+
 def _pieces(text: Column, kind: str, shape: str) -> Column:
     """A text cut after each match: the match, and the length and both ends of the gap before it.
 
@@ -238,7 +247,7 @@ def _is_valid(kind: Column, instance: Column) -> Column:
         .when(kind == "ip", F.forall(F.split(instance, r"\."), lambda part: part.try_cast("double") <= 255))
         .when(kind == "card", F.length(digits).between(12, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .when(kind == DISCOVERED, F.length(instance).between(*_CANDIDATE_CHARS) & ~instance.rlike(_IMPERSONAL_SHAPE))
+        .when(kind == DISCOVERED, ~instance.rlike(_IMPERSONAL_SHAPE))
         .otherwise(True)
     )
 

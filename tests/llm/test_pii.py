@@ -77,6 +77,15 @@ def test_patterns_learned_from_seeds_find_identifiers_that_teach_further_pattern
     assert discovered(spark, CHAIN) == handles | {"zorro77x"}
 
 
+def test_patterns_judge_candidates_of_any_length(spark):
+    # The PIN and the tokens are made up for the test. The tokens differ only in their last character.
+    token, listed, unrelated = ("tok_" + "a1" * 200 + last for last in "xyz")
+    texts = [*CHAIN[:30], *(f"Please reach me at {value} today." for value in ("@bob1", "4821", token))]
+    texts += [f"We sold 77 of {unrelated}", listed, "Version 1" + ".999" * 20_000]
+    known = frame(spark, "value string", [(listed,)])
+    assert discovered(spark, texts, known=known) == {"@bob1", "4821", token, listed}
+
+
 def test_copies_and_loose_contexts_teach_nothing(spark):
     texts = ["Write to only@example.com"] * 20 + ["Write to ABC-123456"]
     texts += [f"See the p{number}@example.com" for number in range(4)] + [f"See the part-{n:04}" for n in range(40)]
