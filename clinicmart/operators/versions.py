@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.operators.joins import fits_in_memory, lookup, measured
+from clinicmart.operators.joins import fits_in_memory, lookup, measured, split_candidates
 
 
 def with_newest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -23,14 +23,15 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     Rows that tie on the version but differ in anything all stay, since a record may consist of several.
     """
     repeated = _repeated_keys(rows, key, version)
-    joined = _attach_newest(rows, key, repeated)
     alone, newest = F.col("_newest").isNull(), F.col(version) == F.col("_newest")
     if fits_in_memory(repeated):
-        # The join needed no shuffle, so the rows that are alone under their key need not see one at all.
-        current = joined.where(alone).union(joined.where(newest).distinct())
-    else:
-        current = joined.where(alone | newest).distinct()
-    return current.drop("_newest")
+        # The join needs no shuffle, so the rows that are alone under their key need not see one at all.
+        joined = _attach_newest(rows, key, repeated)
+        return joined.where(alone).union(joined.where(newest).distinct()).drop("_newest")
+    keyed = rows.withColumn("_key", F.struct(*key))
+    candidates, single = split_candidates(keyed, repeated, "_key")
+    joined = lookup(candidates, repeated, "_key", keys_from=keyed)
+    return single.drop("_key").union(joined.where(alone | newest).drop("_key", "_newest").distinct())
 
 
 def _repeated_keys(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:

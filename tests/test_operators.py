@@ -13,13 +13,14 @@ from clinicmart.operators import filters
 from clinicmart.operators.columns import drop_empty_columns, stack
 from clinicmart.operators.components import connected_components
 from clinicmart.operators.itemsets import frequent_itemsets
-from clinicmart.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_KEY_SETTING, lookup, repeat_rows
+from clinicmart.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_KEY_SETTING, lookup, repeat_rows, sparse_lookup
 from clinicmart.operators.near_duplicates import near_duplicate_pairs
 from clinicmart.operators.ranking import total_before
 from clinicmart.operators.versions import latest_versions
 from clinicmart.storage.sizes import source_bytes
 from tests.builders import frame, session_settings
 from tests.compare import bag, tuples
+from tests.shuffles import shuffled_rows
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
@@ -201,3 +202,20 @@ def test_a_date_range_includes_both_whole_days(spark):
     assert sorted(tuples(filters.in_date_range(rows, "2024-01-01", date(2024, 1, 31)).select("number"))) == [(1,), (2,)]
     with pytest.raises(ValueError, match="start is not a date"):
         filters.in_date_range(rows, "yesterday", "2024-01-31")
+
+
+def test_records_with_one_version_are_not_shuffled_however_many_have_several(spark, as_if_huge):
+    first = [(key, None if key % 2 else key, 1, "first") for key in range(3_000)]
+    again = [(key, part, 2, "again") for key, part, *_ in first[:50]]
+    rows = frame(spark, "id BIGINT, part BIGINT, version INT, content STRING", first + again * 2)
+    current = latest_versions(rows, ["id", "part"], "version")
+    assert shuffled_rows(current, "content") < 300
+    assert bag(current) == Counter(again + first[50:])
+
+
+@pytest.mark.parametrize(("how", "kind"), [("left", "BIGINT"), ("left", "INT"), ("left_semi", "BIGINT")])
+def test_a_sparse_lookup_is_exact_even_with_a_crowded_filter(spark, as_if_huge, monkeypatch, how, kind):
+    monkeypatch.setattr("clinicmart.operators.joins._FILTER_WORDS", 2)
+    rows = frame(spark, "id BIGINT, content INT", [(key, 0) for key in (None, *range(-150, 150))] * 2)
+    table = frame(spark, f"id {kind}, detail INT", [(key, 1) for key in (None, *range(-200, 200, 9))])
+    assert bag(sparse_lookup(rows, table, "id", how)) == bag(rows.join(table, "id", how))
