@@ -64,10 +64,8 @@ def _with_missing_dimensions(warehouse: Warehouse) -> DataFrame:
     """All sale lines with their clinic's ``owner_tk`` and ``missing``, the sorted list of dimensions they fail."""
     warehouse.open_sales_with(*DIMENSIONS)
     lines = lookup(warehouse.sales, warehouse.owned_clinics().select("clinic_tk", "owner_tk"), "clinic_tk")
-    failed = {}
-    for name, key in _VISIT_KEYS.items():
-        lines = warehouse.attach(lines, key, F.lit(True).alias(f"_has_{name}"))
-        failed[name] = F.col(f"_has_{name}").isNull()
+    lines = warehouse.flag_known(lines, *_VISIT_KEYS.values())
+    failed = {name: ~F.col(f"_known_{key}") for name, key in _VISIT_KEYS.items()}
     failed["practice"] = ~failed["clinic"] & F.col("owner_tk").isNull()
     missing = F.concat_ws(",", *(F.when(failed[name], name) for name in sorted(failed)))
     return lines.select(*map(quoted, warehouse.sales.columns), "owner_tk", missing.alias("missing"))

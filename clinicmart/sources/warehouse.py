@@ -11,9 +11,10 @@ from clinicmart.functions.arguments import DateLike
 from clinicmart.functions.dates import month_index
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import in_date_range
-from clinicmart.operators.joins import fits_in_memory, has_small_files, lookup
+from clinicmart.operators.joins import fits_in_memory, flag_candidates, has_small_files, lookup
 from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike, as_source
+from clinicmart.storage.scratch import materialize
 
 SALES_SCHEMA = (
     "sale_id BIGINT, visit_id BIGINT, practice_tk BIGINT, clinic_tk BIGINT, customer_tk BIGINT, patient_tk BIGINT, "
@@ -144,6 +145,35 @@ class Warehouse:
             lines = self.attach(lines, key, how="left_semi")
         return lines
 
+    def flag_known(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """Add to sale lines, for each of these keys, ``_known_<key>``: whether its value is in its dimension.
+
+        A large dimension meets only the distinct keys of the sales, which yields the stray ones. Only the lines that
+        may have one of those are joined to them, so all others are never shuffled.
+        """
+        strays = {}
+        for key in keys:
+            if fits_in_memory(self.dimension(key)):
+                lines = self.attach(lines, key, F.lit(True).alias("_found"))
+                lines = lines.withColumn(f"_known_{key}", F.col("_found").isNotNull()).drop("_found")
+            else:
+                used = self.sales.select(key).dropna().distinct()
+                strays[key] = materialize(used.join(self.dimension(key).hint("merge"), key, "left_anti"), "strays")
+        if not strays:
+            return lines
+
+        lines, doubtful = lines.withColumn("_doubtful", F.lit(False)), F.col("_doubtful")
+        for key, stray in strays.items():
+            flagged = flag_candidates(lines, stray, key, "_stray")
+            lines = flagged.withColumn("_doubtful", doubtful | F.col("_stray")).drop("_stray")
+        clear = lines.where(~doubtful).withColumns({f"_known_{key}": F.col(key).isNotNull() for key in strays})
+        checked = lines.where(doubtful)
+        for key, stray in strays.items():
+            joined = lookup(checked, stray.withColumn("_stray", F.lit(True)), key, keys_from=self.sales)
+            known = F.col(key).isNotNull() & F.col("_stray").isNull()
+            checked = joined.withColumn(f"_known_{key}", known).drop("_stray")
+        return clear.unionByName(checked).drop("_doubtful")
+
     def attendance(self, *figures: Column) -> DataFrame:
         """The visit extract's dated lines as ``line_count`` and figures per clinic, customer, animal and month.
 

@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.defaults import AS_OF_VARIABLE
 from clinicmart.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_KEY_SETTING
@@ -82,6 +82,17 @@ def as_if_huge(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def many_customers(spark, awkward) -> Iterator[dict[str, DataFrame]]:
+    """The awkward warehouse with customers and patients of unknown size, which count as too many to broadcast."""
+    tables = {path.stem: spark.read.parquet(str(path)) for path in Path(awkward).glob("[df]_*.parquet")}
+    for name in ("d_customer", "d_patient"):
+        stored = tables[name]._jdf
+        tables[name] = DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield tables
+
+
 @pytest.fixture(scope="session")
 def outcomes() -> dict[str, Future]:
     return {}
