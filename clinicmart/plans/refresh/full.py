@@ -20,7 +20,7 @@ from clinicmart.sources.base import SourceLike
 from clinicmart.sources.views import roster_view, sales_view, visit_view
 from clinicmart.sources.warehouse import Warehouse
 from clinicmart.storage.releases import current_release, new_release
-from clinicmart.storage.scratch import Location, output_folder, scratch_folder, shared_folder
+from clinicmart.storage.scratch import Location, materialize, output_folder, scratch_folder, shared_folder
 
 # An extract is built from the warehouse tables by a function, or by SQL text that is run on the source.
 Extract = Callable[[Warehouse], DataFrame] | str
@@ -42,6 +42,9 @@ DATASETS = {
     "active_customers": "visit_lines",
 }
 
+# A limit gathers its rows in one task. An extract that needs more sale lines than this is made from all of them.
+_MOST_GATHERED_LINES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -109,7 +112,27 @@ def refresh_dashboard(
 def _extract(warehouse: Warehouse, definition: Extract, limit: int | None) -> DataFrame:
     if isinstance(definition, str):
         return warehouse.source.query(warehouse.spark, definition, limit)
-    return definition(warehouse) if limit is None else definition(warehouse).limit(limit)
+    if limit is None:
+        return definition(warehouse)
+    if definition in (sales_view, visit_view):
+        return _limited_view(warehouse, definition, limit)
+    return definition(warehouse).limit(limit)
+
+
+def _limited_view(warehouse: Warehouse, view: Callable[[Warehouse], DataFrame], limit: int) -> DataFrame:
+    """``limit`` rows of a view that treats each sale line by itself, or all its rows if it has fewer.
+
+    Spark would shuffle every line for the joins and cut afterwards. Instead the view is given more and more lines, in
+    the end all, until it fills the limit.
+    """
+    wanted = 2 * limit
+    while wanted <= _MOST_GATHERED_LINES:
+        lines = materialize(warehouse.sales.limit(wanted), "lines")
+        rows = materialize(view(warehouse.replacing(f_sales=lines)).limit(limit), "extract")
+        if rows.count() == limit or lines.count() < wanted:
+            return rows
+        wanted *= 8
+    return view(warehouse).limit(limit)
 
 
 def _write_datasets(

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from clinicmart import SourceError, Warehouse, plans, published_dataset, refresh_dashboard
 from clinicmart.operators.joins import BROADCAST_BYTES_SETTING
 from clinicmart.plans.definitions import sql_definitions
-from clinicmart.plans.refresh.full import DATASETS, EXTRACTS
+from clinicmart.plans.refresh.full import DATASETS, EXTRACTS, _extract
 from clinicmart.plans.refresh.incremental import LapseList, add_new_sales, enriched_sales_table
 from clinicmart.plans.refresh.upserts import CurrentSales
 from clinicmart.storage.releases import current_release
 from clinicmart.storage.tables import StoredTable
 from tests.builders import Stopped, frame, session_settings, stopping_before_commit
 from tests.compare import assert_same_result, bag, run_sql, tuples
+from tests.shuffles import shuffled_rows
 
 DEFINITIONS = sql_definitions()
 
@@ -62,6 +63,28 @@ def test_a_trial_on_a_large_warehouse_still_fills_its_limit(spark, awkward, limi
         assert fetched[dataset] == min(limit, run_sql(awkward, DEFINITIONS[DATASETS[dataset]]).num_rows)
 
 
+@pytest.mark.parametrize("name", ["sales_enriched", "visit_lines"])
+def test_a_limited_extract_does_not_join_all_sale_lines(spark, many_customers, monkeypatch, name):
+    joined, attach = set(), Warehouse.attach
+
+    def noted(warehouse, *arguments, **options):
+        joined.add(warehouse.sales.count())
+        return attach(warehouse, *arguments, **options)
+
+    monkeypatch.setattr(Warehouse, "attach", noted)
+    rows = _extract(Warehouse(spark, many_customers), EXTRACTS[name], 10)
+    assert max(joined) <= 160 and shuffled_rows(rows, "unit_sale") <= 160
+    assert rows.count() == 10
+
+
+@pytest.mark.parametrize("most_lines", [100, 1_000_000])
+def test_a_limit_is_filled_even_if_the_first_lines_are_all_incomplete(spark, awkward, monkeypatch, most_lines):
+    monkeypatch.setattr("clinicmart.plans.refresh.full._MOST_GATHERED_LINES", most_lines)
+    warehouse = Warehouse(spark, awkward)
+    sales = warehouse.sales.withColumn("patient_tk", F.lit(None).cast("long")).union(warehouse.sales).coalesce(1)
+    assert _extract(warehouse.replacing(f_sales=sales), EXTRACTS["visit_lines"], 50).count() == 50
+
+
 def test_settings_are_checked_before_anything_is_read(spark, tmp_path):
     with pytest.raises(ValueError, match="extract customer_roster.*extract visit_lines.*list of ledgers"):
         refresh_dashboard(spark, "nowhere", tmp_path, extracts={"sales_enriched": "SELECT 1"}, ledgers=[])
