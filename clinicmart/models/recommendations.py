@@ -25,6 +25,8 @@ TILE_SIDE = 20_000
 
 _PASSES = 4
 _SPARE_DIRECTIONS = 16
+# Purchases are narrow but their factors are wide, so a task gets fewer than Spark would give it by their size.
+_PURCHASES_PER_TASK = 500_000
 # How many scores a task holds at a time.
 _BLOCK_CELLS = 4_000_000
 # Sums of numbers on a binary grid are exact, and so the same however the rows are partitioned.
@@ -51,15 +53,26 @@ def product_recommendations(
     damping = F.sqrt(F.col("count") + (mean_buyers or 0.0)).alias("damping")
     random = ((F.xxhash64("product_tk", F.lit(name)) / 2.0**63).alias(name) for name in names)
     products = materialize(buyers.select("product_tk", damping, *random), "products")
+    # With a customer's purchases in one task, their factors are made and used there and never shuffled. Purchases are
+    # distinct, so the catalogue bounds even those of the walk-in account.
+    tasks = math.ceil(product_count * (mean_buyers or 0.0) / _PURCHASES_PER_TASK)
+    by_customer = _by_customer(purchases, max(tasks, spark.sparkContext.defaultParallelism))
     for _ in range(_PASSES):
-        customers = _tastes(purchases, products, names)
-        sums = lookup(purchases, customers, "customer_tk").groupBy("product_tk")
+        customers = _tastes(by_customer, products, names)
+        sums = by_customer.join(customers.hint("shuffle_hash"), "customer_tk").groupBy("product_tk")
         sums = sums.agg(F.count("*").alias("count"), *_each(names, "sum({})")).select("*", damping)
         products = _orthonormal(sums.select("product_tk", "damping", *_each(names, "{} / damping")), names)
 
     names = names[:rank]
     appeal = products.select("product_tk", *_each(names, "{} * damping"))
-    return _best_unbought(purchases, _tastes(purchases, products, names), appeal, product_count, count)
+    customers = materialize(_tastes(by_customer, products, names), "customers")
+    return _best_unbought(by_customer, customers, appeal, product_count, count)
+
+
+def _by_customer(purchases: DataFrame, tasks: int) -> DataFrame:
+    # No key is null. Saying so here gives all joins the same scan, so that they share one shuffle.
+    filled = F.col("customer_tk").isNotNull() & F.col("product_tk").isNotNull()
+    return purchases.where(filled).repartition(tasks, "customer_tk")
 
 
 def _each(names: list[str], expression: str) -> list[Column]:
@@ -70,7 +83,7 @@ def _tastes(purchases: DataFrame, products: DataFrame, names: list[str]) -> Data
     """For each customer, the mean of the damped factors of their products."""
     damped = products.select("product_tk", *_each(names, f"rint({{}} / damping * {_GRID}D)"))
     bought = lookup(purchases, damped, "product_tk").groupBy("customer_tk")
-    return materialize(bought.agg(*_each(names, f"rint(avg({{}})) / {_GRID}D")), "customers")
+    return bought.agg(*_each(names, f"rint(avg({{}})) / {_GRID}D"))
 
 
 def _orthonormal(products: DataFrame, names: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from clinicmart.models.regression import learn_amount, learn_probability
 from clinicmart.plans.definitions import sql_definitions
 from tests.builders import write_tables
 from tests.compare import bag, run_sql, tuples
+from tests.shuffles import shuffled_rows
 
 LINES = """
     WITH dated AS (
@@ -174,6 +175,18 @@ def test_recommendations_are_new_and_beat_popularity(spark, request, warehouse):
     assert warehouse == "awkward" or hits > 1.5 * popular_hits
 
 
+def test_the_factors_of_customers_are_found_without_shuffling_any(spark, tiny, monkeypatch):
+    moved, tastes = [], recommendations._tastes
+
+    def noted(*arguments):
+        moved.append(shuffled_rows(tastes(*arguments), "sum"))
+        return tastes(*arguments)
+
+    monkeypatch.setattr(recommendations, "_tastes", noted)
+    models.product_recommendations(spark, tiny)
+    assert set(moved) == {0}
+
+
 def test_recommendations_do_not_depend_on_the_tiling(spark, tiny, monkeypatch):
     in_one_tile = bag(models.product_recommendations(spark, tiny))
     monkeypatch.setattr(recommendations, "TILE_SIDE", 60)
