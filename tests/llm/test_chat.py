@@ -69,7 +69,8 @@ def test_a_dominant_dialogue_is_cut_into_parts_and_loses_no_turn(spark, as_if_hu
 
 def test_later_parts_repeat_the_opening_and_the_turns_before_without_training_on_them(spark):
     turns = [(1, 0, "system", "Be brief"), *((1, place, "ab"[place % 2], f"t{place}") for place in range(1, 513))]
-    rows = rotated(spark, turns * 2)
+    assert [(row["part"], row["n_turns"]) for row in rotated(spark, turns * 2)] == [(0, 513), (0, 513)]
+    rows = rotated(spark, turns * 2, turns_per_part=256)
     assert [(row["part"], row["n_turns"]) for row in rows] == [(0, 256), (0, 256), (1, 256), (1, 256), (2, 1)]
     for row in rows[2:]:
         first = 256 * row["part"]
@@ -80,6 +81,17 @@ def test_later_parts_repeat_the_opening_and_the_turns_before_without_training_on
         assert row["text"].count("<|im_start|>assistant\n") == len(masked(row)) + 2
 
 
+def test_a_dialogue_is_rendered_whole_whatever_its_length(spark):
+    lengths = (3, 256, 257, 30_000)
+    turns = [(length, place, "ab"[place % 2], f"t{place}") for length in lengths for place in range(length)]
+    rows = rotated(spark, turns)
+    assert [(row["part"], row["n_turns"]) for row in rows] == [(0, length) for length in lengths for _ in "ab"]
+    for row in rows:
+        said = [f"t{place}" for place in range(row["conv_id"])]
+        assert re.findall(r"\n(.*)<\|im_end\|>", row["text"]) == said
+        assert masked(row) == said["ab".index(row["assistant"]) :: 2]
+
+
 def test_every_sample_turn_is_trained_on_once_without_python_in_the_plan(spark, small):
     result = chat_perspectives(spark, small)
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
