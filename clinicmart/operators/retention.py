@@ -22,7 +22,7 @@ from clinicmart.functions.dates import (
     month_start,
     period_label,
 )
-from clinicmart.operators.joins import lookup, measured
+from clinicmart.operators.joins import flag_candidates, lookup, measured
 
 
 def customer_months() -> WindowSpec:
@@ -114,6 +114,26 @@ def lapses_per_customer(lines: DataFrame) -> DataFrame:
     return measured(runs.groupBy("customer_tk").agg(F.collect_list(F.struct("first", "last")).alias("_lapses")))
 
 
+def possibly_lapsed(lines: DataFrame, lapses: DataFrame) -> DataFrame:
+    """The lines without a customer, all from the year before one of ``lapses_per_customer``, and some others.
+
+    This thins the lines out ahead of their shuffle. They are matched by half-years, which keeps the filter's keys few.
+    """
+
+    def half_year(month: Column) -> Column:
+        return F.floor(month / 6)
+
+    def key(half: Column) -> Column:
+        return F.struct("customer_tk", half.alias("half")).alias("_key")
+
+    first = F.col("first")
+    halves = F.explode(F.sequence(half_year(first - LAPSE_MONTHS), half_year(first - 1))).alias("half")
+    runs = lapses.select("customer_tk", F.explode("_lapses.first").alias("first"))
+    wanted = runs.select("customer_tk", halves).select(key(F.col("half")))
+    flagged = flag_candidates(lines.select("*", key(half_year(month_index("invoice_date")))), wanted, "_key", "_wanted")
+    return flagged.where(F.col("customer_tk").isNull() | F.col("_wanted")).drop("_key", "_wanted")
+
+
 def repeat_per_lapsed_period(lines: DataFrame, anchors: MonthRange) -> DataFrame:
     """Turn lines that carry their customer's ``_lapses`` into one row per lapsed anchor, labelled ``l_period``."""
     month = F.col("_month")

@@ -11,7 +11,7 @@ from clinicmart.defaults import CONSULT, DENTAL, FOLLOW_UP_DAYS
 from clinicmart.functions.arguments import require_columns, whole_number
 from clinicmart.functions.text import has_keyword
 from clinicmart.operators.filters import VISIT
-from clinicmart.operators.joins import lookup, measured, repeat_rows
+from clinicmart.operators.joins import measured, repeat_rows, sparse_lookup
 from clinicmart.storage.scratch import materialize
 
 
@@ -96,7 +96,7 @@ def follow_up_lines(sales: DataFrame, days: int = FOLLOW_UP_DAYS, *, keyword: st
     soon = F.col("gap_days") <= whole_number(days, "days")
     consults = sales.where(has_keyword("product_name", keyword))
     followed = shortest_gap_per_sale(sale_days(consults)).where(soon)
-    return lookup(consults, measured(followed.select("sale_id")), "sale_id", "left_semi")
+    return sparse_lookup(consults, measured(followed.select("sale_id")), "sale_id", "left_semi")
 
 
 def category_days(sales: DataFrame, first: Column, then: Column) -> DataFrame:

@@ -42,6 +42,9 @@ DATASETS = {
     "active_customers": "visit_lines",
 }
 
+# Every release writes all datasets anew, so they are packed tighter than by Spark's default.
+DATASET_COMPRESSION = "zstd"
+
 # A limit gathers its rows in one task. An extract that needs more sale lines than this is made from all of them.
 _MOST_GATHERED_LINES = 1_000_000
 
@@ -159,7 +162,7 @@ def _write_datasets(
     def store(name: str, rows: DataFrame) -> Stored:
         folder = f"{release if name in DATASETS else scratch_folder(spark, 'extract')}/{name}"
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, compression=DATASET_COMPRESSION)
         return Stored(spark.read.schema(rows.schema).parquet(folder), written.get["rows"])
 
     def build(name: str) -> dict[str, Stored]:

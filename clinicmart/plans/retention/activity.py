@@ -43,10 +43,8 @@ def active_lines(warehouse: Warehouse, reported: MonthRange, months: int = LOOK_
     """``active_customers`` of an open warehouse."""
     warehouse.open_sales_with(*DIMENSIONS)
     # Only lines of the visit extract count. The customer needs no check here, since the extract itself makes it.
-    sightings = warehouse.catalogued(warehouse.dated_lines()).select(
-        "customer_tk", "patient_tk", F.trunc("invoice_date", "month").alias("invoice_date")
-    )
-    bought = purchase_months(warehouse.with_known(sightings.distinct(), "patient_tk"))
+    sightings = warehouse.flag_known(warehouse.catalogued(warehouse.dated_lines()), "patient_tk")
+    bought = purchase_months(sightings.where(F.col("_known_patient_tk")))
     active = active_months_per_customer(bought, months, reported)
     lines = visit_view(warehouse, warehouse.between(*reported.days).sales, per_customer=active)
     return lines.where(in_active_month(month_index("date_field"))).drop("_active_months")

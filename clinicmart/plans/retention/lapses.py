@@ -16,6 +16,7 @@ from clinicmart.operators.retention import (
     lapse_periods,
     lapses_per_customer,
     latest_anchor,
+    possibly_lapsed,
     purchase_months,
     repeat_per_lapsed_period,
     years_around,
@@ -40,6 +41,8 @@ def lapsed_lines(warehouse: Warehouse, anchors: MonthRange) -> DataFrame:
         # The customers who never lapse are known without a shuffle, so their lines are spared the one that follows.
         may_lapse = F.col("customer_tk").isNull() | F.col("_lapses").isNotNull()
         lines = lookup(lines, lapses, "customer_tk").where(may_lapse)
+    elif not fits_in_memory(lapses):
+        lines = possibly_lapsed(warehouse.replacing(f_sales=lines).lines(), lapses)
     return repeat_per_lapsed_period(sales_view(warehouse, lines, per_customer=lapses), anchors)
 
 

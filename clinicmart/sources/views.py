@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.money import line_cost, line_sale
 from clinicmart.functions.text import quoted
-from clinicmart.operators.joins import lookup
+from clinicmart.operators.joins import fits_in_memory, lookup
 from clinicmart.sources.warehouse import DIMENSIONS, Warehouse
 
 _MONTH_COLUMNS = ("year", "month", "month_desc", "month_short_desc")
@@ -89,11 +89,20 @@ def visit_view(
     warehouse.open_sales_with(*DIMENSIONS)
     lines = warehouse.sales if lines is None else lines
     lines = warehouse.attach(lines, "invoice_date_tk", "date_tk", "date_field", "month", "year", how="inner")
-    lines = warehouse.attach(lines, "patient_tk", "patient_id", how="inner")
     customers = warehouse.dimension("customer_tk", "customer_id", "active")
     if per_customer is not None:
         customers = customers.join(per_customer, "customer_tk")
-    lines = lookup(lines, customers, "customer_tk", "inner", keys_from=warehouse.sales)
+
+    def identified(rows: DataFrame) -> DataFrame:
+        rows = warehouse.attach(rows, "patient_tk", "patient_id", how="inner")
+        return lookup(rows, customers, "customer_tk", "inner", keys_from=warehouse.sales)
+
+    if fits_in_memory(warehouse.dimension("patient_tk")) or fits_in_memory(customers):
+        lines = identified(lines)
+    else:
+        # An animal has few owners, so the pairs take the two shuffles, and the many wide lines only one.
+        pair = ["customer_tk", "patient_tk"]
+        lines = lookup(lines, identified(lines.select(*pair).distinct()), pair, "inner", keys_from=warehouse.sales)
 
     # The small dimensions drop few lines and add much text, so they come after any shuffle.
     lines = lookup(lines, warehouse.owned_clinics(), "clinic_tk", "inner", keys_from=warehouse.sales)
