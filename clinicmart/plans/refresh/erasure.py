@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.operators.columns import stack
-from clinicmart.operators.joins import lookup
-from clinicmart.plans.refresh.full import DATASETS
+from clinicmart.operators.joins import sparse_lookup
+from clinicmart.plans.refresh.full import DATASET_COMPRESSION, DATASETS
 from clinicmart.session import concurrently
 from clinicmart.sources.base import SourceLike
 from clinicmart.sources.warehouse import Warehouse
@@ -51,9 +51,11 @@ def erase_customers(spark: SparkSession, output: Location, customers: DataFrame)
         keys = materialize(customers.select("customer_tk").dropna().distinct(), "erased")
         if any(_holds_details(rows, keys) for rows in datasets.values()):
             with new_release(spark, output, successor_of=release) as release:
+                # Planned in this thread, so that the scratch scope also removes the filters made of the keys.
+                erased = {name: without_details(rows, keys) for name, rows in datasets.items()}
 
                 def rewrite(name: str) -> None:
-                    without_details(datasets[name], keys).write.parquet(f"{release}/{name}")
+                    erased[name].write.parquet(f"{release}/{name}", compression=DATASET_COMPRESSION)
 
                 concurrently(spark, rewrite, datasets)
     if remaining := withdraw_other_releases(spark, output, release):
@@ -65,7 +67,7 @@ def without_details(rows: DataFrame, keys: DataFrame) -> DataFrame:
     personal = _personal_columns(rows)
     if not personal:
         return rows
-    marked = lookup(rows, keys.withColumn("_erased", F.lit(True)), "customer_tk")
+    marked = sparse_lookup(rows, keys.withColumn("_erased", F.lit(True)), "customer_tk")
     blanked = {name: F.when(F.col("_erased").isNull(), F.col(name)) for name in personal}
     return marked.withColumns(blanked).drop("_erased")
 
@@ -100,4 +102,4 @@ def _holds_details(rows: DataFrame, keys: DataFrame) -> bool:
     if not personal:
         return False
     named = rows.dropna(how="all", subset=personal).select("customer_tk")
-    return not lookup(named, keys, "customer_tk", "left_semi").isEmpty()
+    return not sparse_lookup(named, keys, "customer_tk", "left_semi").isEmpty()

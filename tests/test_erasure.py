@@ -14,6 +14,7 @@ from clinicmart.storage import releases
 from clinicmart.storage.releases import current_release, new_release
 from tests.builders import Stopped, frame, stopping_before_commit
 from tests.compare import bag
+from tests.shuffles import shuffled_rows
 
 SCHEMA = "customer_tk BIGINT, customer_id STRING, name STRING, patient_id STRING, total INT"
 NAMESAKE, STRAY = (2, "C1", "Ada", "P2", 7), (None, "C9", "Walk-in", None, 9)
@@ -109,3 +110,10 @@ def test_a_long_list_and_a_dominant_customer(spark, as_if_huge):
 def test_the_command_needs_published_datasets(spark, tiny, tmp_path, capsys):
     assert main(["customer_erasure", tiny, "--output", str(tmp_path)], spark) == 1
     assert "nothing has been stored" in capsys.readouterr().err
+
+
+def test_a_long_list_of_customers_does_not_shuffle_the_rows_of_all_others(spark, as_if_huge):
+    rows = [(key, f"C{key}", "Ada", "P1", 5) for key in range(2_000)]
+    erased = without_details(frame(spark, SCHEMA, [*rows, STRAY]), spark.range(50).toDF("customer_tk"))
+    assert shuffled_rows(erased, "total") < 100
+    assert bag(erased) == Counter([*((key, None, None, None, 5) for key in range(50)), *rows[50:], STRAY])
