@@ -65,8 +65,9 @@ def add_new_sales(warehouse: Warehouse, table: StoredTable, loaded_before: DateL
     if cutoff is not None and cutoff <= passed:
         return
     loads, run_no = _NewLoads(warehouse, table, cutoff), table.progress.get("run_no", 0) + 1
-    lines = sales_view(warehouse.replacing(f_sales=loads.not_in(table))).withColumn("run_no", F.lit(run_no))
-    table.append(lines, run_no=run_no, cutoff=cutoff or passed, rows_per_day=loads.rows_per_day)
+    lines = sales_view(warehouse.replacing(f_sales=loads.not_in(table)), arrange=table.gather)
+    lines = lines.withColumn("run_no", F.lit(run_no))
+    table.append(lines, gathered=True, run_no=run_no, cutoff=cutoff or passed, rows_per_day=loads.rows_per_day)
 
 
 def incremental_sales_refresh(

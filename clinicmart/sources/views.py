@@ -1,5 +1,7 @@
 """The three extracts that the dashboard takes from the warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from clinicmart.operators.joins import fits_in_memory, lookup
 from clinicmart.sources.warehouse import DIMENSIONS, Warehouse
 
 _MONTH_COLUMNS = ("year", "month", "month_desc", "month_short_desc")
+_NAME_COLUMNS = {"product_tk": "product_name", "practice_tk": "practice_name", "clinic_tk": "clinic_name"}
 
 _VISIT_COLUMNS = (
     "visit_id", "sale_id", "clinic_tk", "customer_tk", "customer_id", "active", "patient_id",
@@ -23,7 +26,10 @@ def _further_columns(per_customer: DataFrame | None) -> list[str]:
 
 
 def sales_view(
-    warehouse: Warehouse, lines: DataFrame | None = None, per_customer: DataFrame | None = None
+    warehouse: Warehouse,
+    lines: DataFrame | None = None,
+    per_customer: DataFrame | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
     """Every sale line with all its columns, the names behind its keys, its calendar details and its totals.
 
@@ -33,6 +39,8 @@ def sales_view(
     Args:
         lines: the sale lines to show, if not all.
         per_customer: further columns by ``customer_tk``. They ride on the join to the customers.
+        arrange: deals the lines to tasks, for instance by ``invoice_date``. They stay there, and get the names from
+            small dimensions only afterwards, so that this text is not shuffled.
     """
     warehouse.open_sales_with("invoice_date_tk", "product_tk", "practice_tk", "clinic_tk", "customer_tk")
     lines = warehouse.sales if lines is None else lines.select(*map(quoted, warehouse.sales.columns))
@@ -42,9 +50,13 @@ def sales_view(
     # Only this join may need a shuffle, so it comes before all the text that the others add.
     lines = lookup(lines, customers, "customer_tk", keys_from=warehouse.sales)
     lines = warehouse.attach(lines, "invoice_date_tk", F.col("date_field").alias("invoice_date"), *_MONTH_COLUMNS)
-    lines = warehouse.attach(lines, "product_tk", "product_name")
-    lines = warehouse.attach(lines, "practice_tk", "practice_name")
-    lines = warehouse.attach(lines, "clinic_tk", "clinic_name")
+    small = [key for key in _NAME_COLUMNS if fits_in_memory(warehouse.dimension(key))]
+    for key, name in _NAME_COLUMNS.items():
+        if key not in small:
+            lines = warehouse.attach(lines, key, name)
+    lines = arrange(lines)
+    for key in small:
+        lines = warehouse.attach(lines, key, _NAME_COLUMNS[key])
     return lines.select(
         *map(quoted, warehouse.sales.columns),
         "practice_name",

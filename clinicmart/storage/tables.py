@@ -83,10 +83,20 @@ class StoredTable:
         record = self._log.current()
         return self._open(record["removed"]), self._open(record["added"])
 
-    def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows. Now and then this first merges the small folders that earlier appends left."""
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each part together ahead of a write, while they still lack their widest columns."""
+        if self.layout == UNDIVIDED:
+            return rows
+        return _gathered_by(rows.withColumn("_part", self.part), "_part").drop("_part")
+
+    def append(self, rows: DataFrame, *, gathered: bool = False, **progress) -> None:
+        """Add rows. Now and then this first merges the small folders that earlier appends left.
+
+        Args:
+            gathered: whether the rows have been through ``gather``, so that they need no further shuffle.
+        """
         self.compact(CROWDED_FOLDERS)
-        self.replace(rows, parts=(), **progress)
+        self.replace(rows, parts=(), gathered=gathered, **progress)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **progress) -> None:
         """Replace the parts that ``rows`` touch by ``resolve`` of their stored rows and ``rows`` together."""
@@ -96,9 +106,11 @@ class StoredTable:
         parts = self.parts_of(rows)
         self.replace(resolve(self.read(parts).unionByName(rows, allowMissingColumns=True)), parts, **progress)
 
-    def replace(self, rows: DataFrame, parts: Iterable[str] | None = None, **progress) -> None:
+    def replace(
+        self, rows: DataFrame, parts: Iterable[str] | None = None, *, gathered: bool = False, **progress
+    ) -> None:
         """Put ``rows`` in the place of the whole table, or of some parts."""
-        self._log.commit({**self._stage(rows, parts), "progress": {**self.progress, **progress}})
+        self._log.commit({**self._stage(rows, parts, gathered), "progress": {**self.progress, **progress}})
 
     def compact(self, folders: int = 2) -> None:
         """In each part that has so many folders, merge the recent ones. This does not count as a change.
@@ -121,12 +133,12 @@ class StoredTable:
         """What a compaction keeps of some stored rows."""
         return rows
 
-    def _stage(self, rows: DataFrame, parts: Iterable[str] | None) -> dict:
+    def _stage(self, rows: DataFrame, parts: Iterable[str] | None, gathered: bool = False) -> dict:
         """Write ``rows``, and return the record that would put them in the place of ``parts``."""
         whole = parts is None or not self.exists
         schema = rows.schema if whole else self._widened(rows.schema)
         dropped = set(self._folders if whole else parts)
-        added = self._write(rows)
+        added = self._write(rows, gathered)
 
         folders = {label: list(names) for label, names in self._folders.items() if label not in dropped}
         for label, name in added.items():
@@ -157,11 +169,11 @@ class StoredTable:
                 raise ValueError(f"{field.name} is stored as {stored}, not {field.dataType.simpleString()}")
         return StructType(list(fields.values()))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gathered: bool = False) -> dict[str, str]:
         """Write rows into a fresh folder and return its subfolder for each part."""
         name, key = self._log.fresh_name(), self.layout.name
         labelled = rows.withColumn(key, self.part)
-        if self.layout != UNDIVIDED:
+        if self.layout != UNDIVIDED and not gathered:
             labelled = _gathered_by(labelled, key)
         labelled.write.partitionBy(key).parquet(f"{self._log.folder}/{name}")
         entries = list_names(self.spark, f"{self._log.folder}/{name}")

@@ -21,7 +21,8 @@ class EnrichedSalesStream(StreamingJob):
         self.warehouse = warehouse
 
     def update(self, batch: DataFrame, progress: dict) -> None:
-        self.table.append(sales_view(self.warehouse.replacing(f_sales=batch)), **progress)
+        lines = sales_view(self.warehouse.replacing(f_sales=batch), arrange=self.table.gather)
+        self.table.append(lines, gathered=True, **progress)
 
 
 class DailyRevenueStream(StreamingJob):
