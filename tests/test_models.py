@@ -176,13 +176,19 @@ def test_recommendations_are_new_and_beat_popularity(spark, request, warehouse):
 
 
 def test_the_factors_of_customers_are_found_without_shuffling_any(spark, tiny, monkeypatch):
-    moved, tastes = [], recommendations._tastes
+    moved, tastes, materialize = [], recommendations._tastes, recommendations.materialize
 
     def noted(*arguments):
         moved.append(shuffled_rows(tastes(*arguments), "sum"))
         return tastes(*arguments)
 
+    def stored(rows, purpose):
+        if purpose == "customers":
+            moved.append(shuffled_rows(rows, "sum"))
+        return materialize(rows, purpose)
+
     monkeypatch.setattr(recommendations, "_tastes", noted)
+    monkeypatch.setattr(recommendations, "materialize", stored)
     models.product_recommendations(spark, tiny)
     assert set(moved) == {0}
 
