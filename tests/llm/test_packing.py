@@ -8,12 +8,14 @@ from pathlib import Path
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from clinicmart.llm import retrieval
 from clinicmart.llm.bm25 import Queries, ShardIndex, corpus_statistics, count_terms
-from clinicmart.llm.packing import Packing, _Arrangement, assemble_sequences, pack_documents
+from clinicmart.llm.encoding import encoder
+from clinicmart.llm.packing import Packing, _Arrangement, _index, assemble_sequences, pack_documents
 from clinicmart.llm.queries import packed_pieces
 from clinicmart.llm.vocabulary import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashes
@@ -112,6 +114,47 @@ def test_sequences_that_compete_for_hits_still_get_the_best_unused_ones(spark, m
     assert not unused.any() and sum(seed is not None for seed, _ in taken) > 120
 
 
+def test_a_worker_holds_no_tokenizer_while_it_searches(spark, monkeypatch):
+    def checked(*question):
+        assert not encoder.cache_info().currsize
+        return best_hits(*question)
+
+    best_hits, rng = retrieval._best_hits, random.Random(7)
+    monkeypatch.setattr(retrieval, "_best_hits", checked)
+    corpus = documents(spark, [prose(rng, 200) for _ in range(24)]).repartition(24)
+    assert pack_documents(corpus, packing=Packing(window=65_536, shard_bytes=1_500)).count() == 24
+
+
+def test_copies_of_a_text_share_their_postings(spark):
+    texts = ["tea and cake"] * 3 + ["tea and coffee too"]
+    rows = pa.record_batch({"task": [0] * 4, "text_hash": [5, 5, 5, 6], "text": [text.encode() for text in texts]})
+    [shard] = _index(iter([rows]), tokenizer_file(), corpus_statistics(documents(spark, texts)), Packing())
+    stored = {name: retrieval.from_bytes(shard[name][0])[0].tolist() for name in ("sizes", "term_counts", "documents")}
+    assert stored["sizes"] == [4, 4, 4, 5] and stored["term_counts"] == [3, 3, 3, 2]
+    assert sorted(stored["documents"]) == [0, 0, 0, 1, 1]
+
+
+def test_seeds_with_many_terms_are_searched_in_portions_with_the_same_result(spark, monkeypatch):
+    rng, asked, queries_of = random.Random(5), [], Queries.of
+
+    def noted(terms, shard_documents):
+        asked.append(terms.sizes[:-1].sum())
+        return queries_of(terms, shard_documents)
+
+    monkeypatch.setattr(Queries, "of", noted)
+    monkeypatch.setattr("clinicmart.llm.packing._OPEN_SHARE", 0.5)
+    corpus = documents(spark, [prose(rng, 20 + place) for place in range(30)] * 2, [*range(30)] * 2)
+    packing = Packing(window=400, shard_bytes=4_000)
+    at_once = records(pack_documents(corpus, packing=packing), "sequence_id", "offset")
+    assert max(asked) > 100
+
+    asked.clear()
+    monkeypatch.setattr(retrieval, "_QUERY_TERMS", 100)
+    in_portions = records(pack_documents(corpus, packing=packing), "sequence_id", "offset")
+    assert max(asked) < 100
+    assert in_portions == [piece | {"score": piece["score"] and pytest.approx(piece["score"])} for piece in at_once]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, name):
     rng, path = random.Random(1), Path(tokenizer_file()).with_name(name)
