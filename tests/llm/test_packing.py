@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -155,6 +156,18 @@ def test_seeds_with_many_terms_are_searched_in_portions_with_the_same_result(spa
     assert in_portions == [piece | {"score": piece["score"] and pytest.approx(piece["score"])} for piece in at_once]
 
 
+def test_the_first_hits_are_chosen_without_listing_every_document():
+    scores = np.random.default_rng(6).integers(0, 2_000, (50, 10_000)).astype(np.float32)
+    best = np.zeros((50, 8), np.int64)
+    tracemalloc.start()
+    retrieval._admit(best, scores, np.arange(10_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    found = 0xFFFFFFFF - (np.sort(best, axis=1)[:, ::-1] & 0xFFFFFFFF)
+    assert found.tolist() == np.argsort(-scores, axis=1, kind="stable")[:, :8].tolist()
+    assert peak < 3 * scores.nbytes
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, name):
     rng, path = random.Random(1), Path(tokenizer_file()).with_name(name)
