@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 from statistics import mean
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from clinicmart.llm.encoding import encoder
 from clinicmart.llm.packing import Packing, _Arrangement, _index, assemble_sequences, pack_documents
 from clinicmart.llm.queries import packed_pieces
 from clinicmart.llm.vocabulary import tokenizer_file
+from clinicmart.llm.words import Lists
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashes
 
 
@@ -156,6 +158,64 @@ def test_seeds_with_many_terms_are_searched_in_portions_with_the_same_result(spa
     assert in_portions == [piece | {"score": piece["score"] and pytest.approx(piece["score"])} for piece in at_once]
 
 
+def stored_index(spark, shards: list[list[str]]) -> retrieval.CorpusIndex:
+    """An index with one task for each list of texts, which is always searched by Spark jobs."""
+    statistics, rows = corpus_statistics(documents(spark, sum(shards, []))), []
+    for task, texts in enumerate(shards):
+        hashes = [task << 32 | place for place in range(len(texts))]
+        batch = pa.record_batch({"task": [task] * len(texts), "text_hash": hashes, "text": [*map(str.encode, texts)]})
+        [shard] = _index(iter([batch]), tokenizer_file(), statistics, Packing())
+        rows += shard.to_pylist()
+    dealt = spark.sparkContext.parallelize(rows, len(rows))
+    return retrieval.CorpusIndex(spark.createDataFrame(dealt, retrieval.SHARD_SCHEMA), 0)
+
+
+def check_search(index: retrieval.CorpusIndex, texts: list[str], seeds: np.ndarray, depth: int) -> None:
+    """Compare the hits of seeds, each barred from finding itself, with those by brute force."""
+    barred = Lists(index.text_hashes[seeds], np.arange(len(seeds) + 1))
+    scores = all_scores(texts) * (1 - np.eye(len(texts)))
+    for seed, hits in zip(seeds, index.search(seeds, barred, np.ones(len(texts), bool), depth), strict=True):
+        best = np.sort(scores[seed][scores[seed] > 0])[::-1][:depth]
+        assert hits.scores == pytest.approx(best, rel=1e-4)
+        assert scores[seed, hits.documents] == pytest.approx(best, rel=1e-4)
+
+
+def test_the_hits_that_reach_the_caller_do_not_multiply_with_the_tasks(spark, monkeypatch):
+    rng, received, to_arrow = random.Random(8), [], type(spark.range(1)).toArrow
+
+    def noted(rows):
+        table = to_arrow(rows)
+        received.append(table.nbytes)
+        return table
+
+    shards = [[prose(rng, 30, [f"w{number}" for number in range(200)]) for _ in range(300)] for _ in range(8)]
+    index = stored_index(spark, shards)
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", noted)
+    check_search(index, sum(shards, []), np.arange(0, 2400, 48), 256)
+    assert max(received) < 3.5 * 50 * 256 * 8
+
+
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_hits_that_all_lie_in_one_task_are_all_found(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(retrieval, "_FAN_IN", fan_in)
+    rng, topics = random.Random(9), [[f"{letter}{number}" for number in range(40)] for letter in "abcdef"]
+    shards = [[prose(rng, 20, topic) for _ in range(count)] for topic, count in zip(topics, [120, 10] * 3)]
+    shards += [[prose(rng, 20) for _ in range(300)] for _ in range(2)]
+    check_search(stored_index(spark, shards), sum(shards, []), np.array([385, 3, 125, 140]), 100)
+
+
+def test_placed_pieces_take_little_memory():
+    count = 20_000
+    index = SimpleNamespace(sizes=np.full(count, 1_000), text_hashes=np.arange(count), term_counts=np.zeros(count, int))
+    arrangement = _Arrangement(index, Packing())
+    tracemalloc.start()
+    [pieces] = arrangement.pieces()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pieces["length"].sum() == 1_000 * count
+    assert peak < 2 * pieces.nbytes
+
+
 def test_the_first_hits_are_chosen_without_listing_every_document():
     scores = np.random.default_rng(6).integers(0, 2_000, (50, 10_000)).astype(np.float32)
     best = np.zeros((50, 8), np.int64)
