@@ -204,6 +204,46 @@ def test_hits_that_all_lie_in_one_task_are_all_found(spark, monkeypatch, fan_in)
     check_search(stored_index(spark, shards), sum(shards, []), np.array([385, 3, 125, 140]), 100)
 
 
+def in_three_languages(rng: random.Random, count: int) -> list[str]:
+    """Texts of very different lengths from three made-up vocabularies in turn, which share one word."""
+    languages = [["ok", *(f"{letter}{number}" for number in range(1_500))] for letter in "abc"]
+    return [prose(rng, rng.choice([40, 100, 400, 2_000]), languages[place % 3]) for place in range(count)]
+
+
+def test_seeds_are_scored_in_groups_of_one_language():
+    texts = in_three_languages(random.Random(10), 300)
+    groups = Queries.of(count_terms([*map(str.encode, texts)]).terms, len(texts)).groups
+    assert sorted(np.concatenate([group.members for group in groups])) == [*range(300)]
+    assert sorted([*set(group.members % 3)] for group in groups if len(group.members) > 90) == [[0], [1], [2]]
+
+
+@pytest.mark.parametrize("cells", [None, 3_000])
+def test_grouped_scores_equal_those_by_brute_force(spark, monkeypatch, cells):
+    for name in ("_MATRIX_CELLS", "_BLOCK_CELLS", "_STEP_CELLS") if cells else ():
+        monkeypatch.setattr(f"clinicmart.llm.bm25.{name}", cells)
+    texts = [*in_three_languages(random.Random(11), 300), "", "alone", "a1 b1 c1"]
+    counted, columns = count_terms([*map(str.encode, texts)]), np.repeat(np.arange(len(texts)), 2)
+    index = ShardIndex.of(counted.terms, corpus_statistics(documents(spark, texts)).weights(counted).values)
+    scores = np.full((len(texts), len(columns)), np.nan)
+    for members, block in index.scores(Queries.of(counted.terms, len(texts)), columns):
+        scores[members] = block
+    np.testing.assert_allclose(scores, all_scores(texts)[:, columns], rtol=1e-5)
+
+
+@pytest.mark.parametrize("seeds", [7, 150])
+def test_equal_texts_tie_exactly_wherever_they_lie(spark, seeds):
+    texts = in_three_languages(random.Random(13), 151) * 3
+    counted = count_terms([*map(str.encode, texts)])
+    index = ShardIndex.of(counted.terms, corpus_statistics(documents(spark, texts)).weights(counted).values)
+    for _, block in index.scores(Queries.of(count_terms([*map(str.encode, texts[:seeds])]).terms, len(texts))):
+        assert np.array_equal(block, np.tile(block[:, :151], 3))
+
+
+def test_seeds_of_several_languages_each_get_their_own_hits(spark):
+    texts = in_three_languages(random.Random(12), 300)
+    check_search(stored_index(spark, [texts[:140], texts[140:]]), texts, np.arange(299, 0, -2), 20)
+
+
 def test_placed_pieces_take_little_memory():
     count = 20_000
     index = SimpleNamespace(sizes=np.full(count, 1_000), text_hashes=np.arange(count), term_counts=np.zeros(count, int))
