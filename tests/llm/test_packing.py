@@ -204,6 +204,77 @@ def test_hits_that_all_lie_in_one_task_are_all_found(spark, monkeypatch, fan_in)
     check_search(stored_index(spark, shards), sum(shards, []), np.array([385, 3, 125, 140]), 100)
 
 
+def searched_bytes(index: retrieval.CorpusIndex) -> int:
+    """How much of the index reaches the workers in a search."""
+    return index._stored.toArrow().nbytes
+
+
+def test_a_search_reads_few_bytes_for_each_posting(spark):
+    rng = random.Random(14)
+    index = stored_index(spark, [[prose(rng, 200) for _ in range(600)]])
+    assert searched_bytes(index) < 3 * index.term_counts.sum()
+
+
+def test_used_documents_leave_the_index_and_the_hits_stay_exact(spark):
+    rng, seeds = random.Random(15), np.array([3, 250])
+    shards = [*([prose(rng, 100) for _ in range(200)] for _ in range(3)), ["", "alone"]]
+    index, scores = stored_index(spark, shards), all_scores(sum(shards, []))
+    for used in (260, 420, 590):
+        before, unused = searched_bytes(index), np.arange(602) >= used
+        found = index.search(seeds, Lists(index.text_hashes[seeds], np.arange(3)), unused, 5)
+        assert searched_bytes(index) < 0.7 * before
+        for seed, hits in zip(seeds, found, strict=True):
+            assert hits.documents.tolist() == np.argsort(-scores[seed] * unused)[:5].tolist()
+            assert hits.scores == pytest.approx(scores[seed, hits.documents], rel=1e-5)
+
+
+def test_a_task_holds_only_its_share_of_the_hits_and_bounds_the_others(monkeypatch):
+    held, admit, terms = [], retrieval._admit, Lists(np.zeros(300, np.int64), np.arange(301))
+
+    def noted(best, *arguments):
+        floors = admit(best, *arguments)
+        held.append(np.count_nonzero(best))
+        return floors
+
+    monkeypatch.setattr(retrieval, "_admit", noted)
+    numbers = np.arange(900).reshape(3, 300)
+    shards = [retrieval._Shard(own, own, np.arange(300), ShardIndex.of(terms, 1_000.0 - own)) for own in numbers]
+    query, unused = Lists(np.array([0]), np.arange(2)), np.packbits(np.ones(9_000, bool))
+    barred = Lists(np.array([-1]), np.arange(2))
+    [(hits, _, withheld)] = retrieval._best_hits(shards, Queries.of(query, 300), barred, unused, 512, 32)
+    assert max(held) < 512 / 3
+    assert retrieval._score_of(hits).tolist() == [*range(1_001 - len(hits), 1_001)]
+    assert retrieval._score_of(withheld)[0] >= 1_000 - len(hits)
+
+
+def test_portions_of_seeds_share_a_pass_over_the_index(spark, monkeypatch):
+    rng, asked, ask = random.Random(16), [], retrieval.CorpusIndex._ask
+
+    def noted(index, stored, answer, *arguments, **options):
+        asked.append(answer)
+        return ask(index, stored, answer, *arguments, **options)
+
+    texts, seeds = [prose(rng, 30) for _ in range(100)], np.arange(0, 100, 5)
+    index = stored_index(spark, [texts[:50], texts[50:]])
+    monkeypatch.setattr(retrieval.CorpusIndex, "_ask", noted)
+    monkeypatch.setattr(retrieval, "_QUERY_TERMS", index.term_counts[seeds].sum() // 2)
+    check_search(index, texts, seeds, 10)
+    assert asked == [retrieval._own_terms, retrieval._best_hits]
+
+
+def test_a_word_that_a_text_repeats_very_often_keeps_its_count(spark):
+    texts = ["tea " * 65_536 + "cake", "tea " * 256 + "milk", "tea cake", "milk tea tea", "cake"]
+    check_search(stored_index(spark, [texts[:1], texts[1:]]), texts, np.arange(5), 4)
+
+
+def test_packing_leaves_no_index_on_the_executors(spark):
+    rng, persisted = random.Random(17), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(persisted())
+    corpus = documents(spark, [prose(rng, 30) for _ in range(30)])
+    pack_documents(corpus, packing=Packing(window=400, shard_bytes=1_000))
+    assert set(persisted()) <= before
+
+
 def in_three_languages(rng: random.Random, count: int) -> list[str]:
     """Texts of very different lengths from three made-up vocabularies in turn, which share one word."""
     languages = [["ok", *(f"{letter}{number}" for number in range(1_500))] for letter in "abc"]
